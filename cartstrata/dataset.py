@@ -42,7 +42,7 @@ class Dataset:
         self.spark = spark
         self.location = location
         warehouse = Warehouse(spark, location)
-        self.warehouse = warehouse if warehouse.storage.exists(f"{location}/{BRONZE}") else None
+        self.warehouse = warehouse if warehouse.is_in_use() else None
 
     def bronze(self, table: SourceTable) -> DataFrame:
         """Every delivered row with every delivered column, including unknown ones."""

@@ -40,7 +40,9 @@ def elapsed_days(start: Column | str, end: Column | str) -> Column:
 
     23:00 to 01:00 the next day is 0, unlike ``datediff``, and minus one hour is -1.
     """
-    return F.floor(F.floor(exact_seconds(start, end)) / SECONDS_PER_DAY).cast("int")
+    gap = as_column(end) - as_column(start)
+    toward_zero = F.extract(F.lit("DAY"), gap)
+    return toward_zero - (gap < F.make_dt_interval(toward_zero)).cast("int")
 
 
 def fractional_days(start: Column | str, end: Column | str) -> Column:

@@ -72,7 +72,7 @@ def repeat_purchase_model(
         .withColumn("label", F.col("bought_again").cast("double"))
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    predicted = predict_probability(examples, [assembler], penalty=0.001)
+    predicted = predict_probability(examples, assembler, penalty=0.001)
     return predicted.selectExpr(PERSON, "prior_orders", "bought_again", "predicted AS probability")
 
 

@@ -40,7 +40,7 @@ def delivery_days_model(spark: SparkSession, location: str, cutoff: date = CUTOF
     inputs = ["log_promised", "no_promise", "seller_pace", "is_local", "origin", "destination"]
     predicted = predict_value(
         examples.fillna({"log_promised": 0.0, "seller_pace": 0.0}),
-        [FeatureHasher(numFeatures=256, inputCols=inputs, outputCol="features")],
+        FeatureHasher(numFeatures=256, inputCols=inputs, outputCol="features"),
         penalty=0.001,
         default=math.log(UNINFORMED_DAYS),
     )

@@ -49,7 +49,7 @@ def low_review_model(spark: SparkSession, location: str, cutoff: date = CUTOFF)
         F.concat("words", F.coalesce("record", F.lit(["unknown order"]))).alias("terms"),
     )
     hasher = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features")
-    predicted = predict_probability(examples, [hasher], penalty=0.01)
+    predicted = predict_probability(examples, hasher, penalty=0.01)
     return predicted.selectExpr("review_id", "is_low", "predicted AS probability")
 
 

@@ -30,6 +30,7 @@ class OrderedRows:
 
     rows: DataFrame
     group_by: tuple[str, ...]
+    is_filtered: bool = False
 
     @classmethod
     def of(
@@ -50,8 +51,8 @@ class OrderedRows:
         return cls(materialize(sliced), tuple(group_by) or (_ONLY_GROUP,))
 
     def with_row_number(self, name: str) -> OrderedRows:
-        """Number each group's rows from 1."""
-        if self.group_by != (_ONLY_GROUP,):
+        """Number each group's rows from 1. For a whole table this needs no further shuffle."""
+        if self.is_filtered or self.group_by != (_ONLY_GROUP,):
             return self.with_running_sums({name: F.lit(1)})
         carried = self._with_carry({name: F.count("*")}, F.sum)
         number = F.col(_PLACE) % ROWS_PER_TASK + 1 + F.coalesce(F.col(_CARRY)[name], F.lit(0))
@@ -89,7 +90,7 @@ class OrderedRows:
 
     def where(self, condition: Column) -> OrderedRows:
         """Keep some rows in their slices. They are written, so earlier steps don't run again."""
-        return replace(self, rows=materialize(self.rows.where(condition)))
+        return replace(self, rows=materialize(self.rows.where(condition)), is_filtered=True)
 
     def result(self) -> DataFrame:
         return self.rows.drop(_SLICE, _PLACE, _ONLY_GROUP)

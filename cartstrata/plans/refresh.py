@@ -14,7 +14,7 @@ from cartstrata.plans.silver import build_silver
 from cartstrata.quality.profile import text_statistics
 from cartstrata.schema import EXPORTS, MART
 from cartstrata.sources.scratch import small_table
-from cartstrata.sources.warehouse import BRONZE, GOLD, Journal, Warehouse
+from cartstrata.sources.warehouse import BRONZE, GOLD, Warehouse
 
 
 def refresh(warehouse: Warehouse, sources: Mapping[str, str]) -> list[Load]:
@@ -23,7 +23,7 @@ def refresh(warehouse: Warehouse, sources: Mapping[str, str]) -> list[Load]:
     A layer starts only when the one below is complete. The run is recorded in the warehouse first,
     and labels every table that it writes, so :func:`resume` can finish it.
     """
-    runs = _runs(warehouse)
+    runs = warehouse.refreshes()
     previous = runs.latest()
     runs.add({"number": previous["number"] + 1 if previous else 1, "sources": dict(sources)})
     return resume(warehouse)
@@ -31,7 +31,7 @@ def refresh(warehouse: Warehouse, sources: Mapping[str, str]) -> list[Load]:
 
 def resume(warehouse: Warehouse) -> list[Load]:
     """Finish the latest refresh from stored state alone. Tables that it has published are kept."""
-    latest = _runs(warehouse).latest()
+    latest = warehouse.refreshes().latest()
     if latest is None:
         raise LookupError(f"No refresh has been started in {warehouse.root}")
     run = f"refresh {latest['number']}"
@@ -78,7 +78,3 @@ def load_audit(spark: SparkSession, source_folder: str, target: str | None = Non
     loads = refresh(Warehouse(spark, target), sources)
     ddl = "layer string, table_name string, rows_written bigint, status string"
     return small_table(spark, loads, ddl)
-
-
-def _runs(warehouse: Warehouse) -> Journal:
-    return Journal(warehouse.storage, f"{warehouse.root}/_refreshes")

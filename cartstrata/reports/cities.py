@@ -24,11 +24,13 @@ ADDRESS_PREFIXES = {CUSTOMERS: "customer", SELLERS: "seller", GEOLOCATION: "geol
 
 # A spelling needs this many rows in zip prefixes that it leads to count as a city of its own.
 ESTABLISHED_ROWS = 3
-# One typing error is allowed per this many letters, and never more than two.
+# One typing error is allowed per this many letters: up to two within a zip, and else one.
 LETTERS_PER_ERROR = 5
 # Text longer than any place name is matched by its letters and its zip, not by single deletions.
 LONGEST_NAME = 100
 
+_ANY_REGION = ""
+
 
 def resolve_cities(addresses: DataFrame) -> DataFrame:
     """Map each distinct (``state``, ``city``) of addresses that also have a ``zip`` to one name.
@@ -43,21 +45,21 @@ def resolve_cities(addresses: DataFrame) -> DataFrame:
         .groupBy("region", "spelling", "letters", "zip")
         .agg(F.sum("count").alias("rows"))
     )
-    corrections = connected_components(_best_matches(usage), "name", "match").selectExpr(
-        "node.region", "node.spelling", "root.spelling AS correction", "root.letters AS new_letters"
-    )
+    corrections = connected_components(_best_matches(usage), "name", "match")
     rule = (
         F.when(F.isnull("spelling"), "not_a_name")
-        .when(F.col("new_letters") != F.col("letters"), "typing_error")
-        .when(F.isnotnull("correction"), "accents_or_punctuation")
+        .when(F.col("root.letters") != F.col("letters"), "typing_error")
+        .when(F.col("root.spelling") != F.col("spelling"), "accents_or_punctuation")
         .when(F.col("spelling") != F.col("city"), "formatting")
         .otherwise("unchanged")
     )
-    return lookup(variants, corrections, ["region", "spelling"]).select(
+    roots = corrections.select("node.region", "node.spelling", "root")
+    states = [F.nullif(name, F.lit(_ANY_REGION)) for name in ("region", "root.region")]
+    return lookup(variants, roots, ["region", "spelling"]).select(
         "state",
         "city",
-        F.nullif("region", F.lit("")).alias("resolved_state"),
-        F.coalesce("correction", "spelling").alias("resolved_city"),
+        F.coalesce(*states).alias("resolved_state"),
+        F.coalesce("root.spelling", "spelling").alias("resolved_city"),
         rule.alias("match_rule"),
         "row_count",
     )
@@ -80,76 +82,79 @@ def city_name_resolution(spark: SparkSession, location: str) -> DataFrame:
     return resolve_cities(addresses)
 
 
-def _unicode_form(text: Column, form: str) -> Column:
-    """Spark has no Unicode normalisation. This runs on distinct names only."""
+def _unicode_forms(text: Column) -> Column:
+    """The text with its accents composed and decomposed, which Spark has no function for."""
 
-    @F.pandas_udf("string")
-    def normalise(names: pd.Series) -> pd.Series:
-        return names.str.normalize(form)
+    @F.pandas_udf("composed string, decomposed string")
+    def normalise(names: pd.Series) -> pd.DataFrame:
+        forms = {"composed": names.str.normalize("NFC"), "decomposed": names.str.normalize("NFKD")}
+        return pd.DataFrame(forms)
 
     return normalise(text)
 
 
 def _standardise(per_zip: DataFrame) -> DataFrame:
-    """Give each written variant its ``region``, its tidy ``spelling`` and that one's bare ``letters``.
+    """Give each written variant a ``region``, a tidy ``spelling`` and that one's bare ``letters``.
 
-    A district after a comma is dropped. A missing state is the one in which the name is most used.
+    A district after a comma is dropped.
     """
     name = F.substring_index(without_null_words("city"), ",", 1)
     tidy = F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
-    letters = F.regexp_replace(_unicode_form(tidy, "NFKD"), r"[^\p{L}\p{N}]", "")
-    variants = materialize(
+    return (
         per_zip.groupBy("state", "city")
         .agg(F.sum("count").alias("row_count"))
-        .withColumns({"region": clean_state("state"), "letters": letters})
-        .withColumn("spelling", F.when(F.col("letters") != "", _unicode_form(tidy, "NFC")))
-    )
-    usual = (
-        variants.groupBy("letters", "region")
-        .agg(F.sum("row_count").alias("rows"))
-        .groupBy("letters")
-        .agg(leading("region", by="rows").alias("usual_region"))
+        .withColumn("region", F.coalesce(clean_state("state"), F.lit(_ANY_REGION)))
+        .withColumn("forms", _unicode_forms(tidy))
+        .withColumn("letters", F.regexp_replace("forms.decomposed", r"[^\p{L}\p{N}]", ""))
+        .withColumn("spelling", F.when(F.col("letters") != "", F.col("forms.composed")))
+        .drop("forms")
     )
-    region = F.coalesce("region", "usual_region", F.lit(""))
-    return lookup(variants, usual, "letters").withColumn("region", region).drop("usual_region")
 
 
 def _best_matches(usage: DataFrame) -> DataFrame:
-    """For each ``name`` that is not established, the closest more frequent one, as ``match``.
+    """For each ``name`` that is not established, the closest more frequent one, as ``match``."""
+    shares_zip = F.isnotnull("rows")
+    errors = _typing_errors("name.letters", "match.letters")
+    allowed = F.least(F.length("match.letters") / LETTERS_PER_ERROR, shares_zip.cast("int") + 1)
+    is_candidate = (F.col("match") < F.col("name")) & (errors <= allowed)
+    best = F.min(F.when(is_candidate, F.struct(~shares_zip, errors, "match")))["match"]
+
+    home_rows = total("rows", where=F.col("match") == F.col("name"))
+    is_established = (home_rows >= ESTABLISHED_ROWS) & (2 * home_rows > total("rows"))
+    matches = _block_leaders(usage).groupBy("name")
+    return matches.agg(F.when(~is_established, best).alias("match")).dropna()
+
 
-    Names are never compared in pairs. They fall into blocks, by zip prefix and by each way of
-    deleting one letter, and meet only the most frequent name of each block.
+def _block_leaders(usage: DataFrame) -> DataFrame:
+    """Each ``name`` beside the leader, or ``match``, of each of its blocks.
+
+    Names are never compared in pairs. They fall into blocks by zip prefix, where their ``rows``
+    are given too, and by each way of deleting a letter. A name without a state may match in any.
     """
     spelling = ["region", "spelling", "letters"]
     # A name sorts before every less frequent one, so the minimum of a block is its leader.
     name = F.struct((-F.sum("rows")).alias("behind"), *spelling).alias("name")
-    names = usage.groupBy(*spelling).agg(name)
+    names = materialize(usage.groupBy(*spelling).agg(name))
 
-    located = skew_join(usage.where("zip IS NOT NULL"), names, spelling)
+    located = skew_join(usage, names, spelling)
     zip_leaders = located.groupBy("zip").agg(leading("name", by="rows").alias("match"))
-    by_zip = materialize(skew_join(located, zip_leaders, "zip").select("name", "match", "rows"))
+    by_zip = skew_join(located, zip_leaders, "zip").select("name", "match", "rows")
 
     blocked = names.select("region", "name", F.explode(_deletion_keys("letters")).alias("block"))
-    block_leaders = blocked.groupBy("region", "block").agg(F.min("name").alias("match"))
-    by_letters = skew_join(blocked, block_leaders, ["region", "block"]).select("name", "match")
-
-    allowed = F.least(F.floor(F.length("match.letters") / LETTERS_PER_ERROR), F.lit(2))
-    errors = F.levenshtein("name.letters", "match.letters", 2)
-    is_neighbour = F.isnotnull("rows")
-    is_alike = errors.between(0, F.when(is_neighbour, allowed).otherwise(F.least(allowed, F.lit(1))))
-    is_better = F.col("match") < F.col("name")
-    option = F.struct(~is_neighbour, errors, F.col("match"))
-    home_rows = total("rows", where=F.col("match") == F.col("name"))
-    is_established = (home_rows >= ESTABLISHED_ROWS) & (2 * home_rows > total("rows"))
-    return (
-        by_zip.unionByName(by_letters, allowMissingColumns=True)
-        .groupBy("name")
-        .agg(
-            F.min(F.when(is_better & is_alike, option))["match"].alias("match"),
-            is_established.alias("is_established"),
-        )
-        .where("match IS NOT NULL AND NOT is_established")
+    leaders = (
+        blocked.withColumn("region", F.explode(F.array("region", F.lit(_ANY_REGION))))
+        .groupBy("region", "block")
+        .agg(F.min("name").alias("match"))
     )
+    by_letters = skew_join(blocked, leaders, ["region", "block"]).select("name", "match")
+    return by_zip.unionByName(by_letters, allowMissingColumns=True)
+
+
+def _typing_errors(one: str, other: str) -> Column:
+    """The edit distance, where misplacing a letter is one error; null if it is more than two."""
+    edits = F.nullif(F.levenshtein(one, other, 2), F.lit(-1))
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    return F.when((edits == 2) & same_letters, 1).otherwise(edits)
 
 
 def _deletion_keys(letters: str) -> Column:

@@ -21,7 +21,7 @@ from cartstrata.sources.storage import Entry, Storage
 
 LARGE_FILE_BYTES = 256 << 20
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _IRREGULAR = "_irregular_record"
 _MAX_SPLITS = 1 << 29
 

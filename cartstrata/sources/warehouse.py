@@ -35,6 +35,7 @@ AUDIT = "audit"
 STATE = "state"
 
 _PARTITION = "partition_value"
+_REFRESHES = "_refreshes"
 
 
 class MissingTableError(LookupError):
@@ -234,6 +235,13 @@ class Warehouse:
         self.storage = Storage(spark, root)
         self.root = self.storage.absolute(root)
 
+    def is_in_use(self) -> bool:
+        """Whether exports have been landed here, or a refresh has at least been started."""
+        return any(self.storage.exists(f"{self.root}/{name}") for name in (BRONZE, _REFRESHES))
+
+    def refreshes(self) -> Journal:
+        return Journal(self.storage, f"{self.root}/{_REFRESHES}")
+
     def table(self, layer: str, name: str) -> Table:
         return Table(self, layer, name)
 

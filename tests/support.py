@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata.schema import EXPORTS, LANDING_FILES, ORDER_UPDATES, POSITION, SourceTable
@@ -66,6 +68,31 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def computed_ahead(
+    request: pytest.FixtureRequest, compute: Callable[..., object]
+) -> Iterator[Callable[..., object]]:
+    """Run ``compute`` for all selected cases of a module side by side, and yield a result getter.
+
+    On tiny tables a job spends its time waiting for Spark's scheduler, not computing.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    futures = {frozenset(case.items()): pool.submit(compute, **case) for case in cases}
+    try:
+        yield lambda **case: futures[frozenset(case.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
