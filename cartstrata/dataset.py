@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartstrata.functions.numbers import item_total, read_number
+from cartstrata.functions.numbers import item_total, read_number, read_score
 from cartstrata.functions.text import clean_category
 from cartstrata.functions.times import read_time
 from cartstrata.operators.dedup import keep_first
@@ -19,12 +19,15 @@ from cartstrata.schema import (
     CUSTOMERS,
     DELIVERED,
     EXPORTS,
+    HIGHEST_LOW_SCORE,
     ITEMS,
     ORDER_TIMES,
     ORDERS,
+    PERSON,
     POSITION,
     PRODUCTS,
     PURCHASED,
+    REVIEWS,
     SourceTable,
 )
 from cartstrata.session import concurrently
@@ -92,11 +95,33 @@ class Dataset:
         dated = self.orders().where(F.col(PURCHASED).isNotNull())
         return lookup(dated, self.accounts(), ACCOUNT)
 
+    def buyer_activity(self, period: Column) -> DataFrame:
+        """The ``orders`` of each known person's account per ``period`` of the purchase time.
+
+        Orders are counted before they meet their owner, so the calendar bounds an account's rows.
+        """
+        counts = self.orders().groupBy(ACCOUNT, period.alias("period")).count().dropna()
+        owners = self.accounts().where(F.col(PERSON).isNotNull())
+        return counts.withColumnRenamed("count", "orders").join(owners, ACCOUNT)
+
     def sales(self) -> DataFrame:
         """Items whose order has a readable purchase time, with that time and the account."""
         dated = self.orders().where(F.col(PURCHASED).isNotNull())
         return skew_join(self.items(), dated.select("order_id", ACCOUNT, PURCHASED), "order_id")
 
+    def order_reviews(self) -> DataFrame:
+        """Per order id: validly scored ``reviews``, their ``points``, and ``low_reviews``."""
+        scores = self.kept(REVIEWS).select("order_id", read_score("review_score").alias("score"))
+        return (
+            scores.where("score IS NOT NULL")
+            .groupBy("order_id")
+            .agg(
+                F.count("*").alias("reviews"),
+                F.sum("score").alias("points"),
+                F.count_if(F.col("score") <= HIGHEST_LOW_SCORE).alias("low_reviews"),
+            )
+        )
+
     def per_table(
         self, report: Callable[[SourceTable], DataFrame], tables: Sequence[SourceTable] = EXPORTS
     ) -> DataFrame:

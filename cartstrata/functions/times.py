@@ -14,7 +14,7 @@ from cartstrata.functions.text import as_column
 SECONDS_PER_DAY = 86_400
 
 # A cast alone would also accept fragments such as "2024" and silently drop a zone.
-_TIME = r"\A\s*+\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?\s*+\z"
+_TIME = r"\A\s*+(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?\s*+\z"
 
 
 def read_time(text: Column | str) -> Column:

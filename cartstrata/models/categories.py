@@ -49,10 +49,13 @@ def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
 
     model = profiles.agg(F.collect_list(F.struct("*"))).scalar()
     likeliest = F.array_min(F.transform("model", surprise))["category"]
-    return products.withColumn("model", model).withColumn("predicted_category", likeliest).drop("model")
+    scored = products.withColumn("model", model).withColumn("predicted_category", likeliest)
+    return scored.drop("model")
 
 
-def missing_category_model(spark: SparkSession, location: str, hold_out_one_in: int = 5) -> DataFrame:
+def missing_category_model(
+    spark: SparkSession, location: str, hold_out_one_in: int = 5
+) -> DataFrame:
     """Infer a category for products that lack one, so that their spend can count toward favourites.
 
     Products whose position is a multiple of ``hold_out_one_in`` are predicted as well instead of

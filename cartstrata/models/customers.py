@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
-from cartstrata.functions.times import calendar_days
+from cartstrata.functions.aggregates import total
+from cartstrata.functions.times import calendar_days, day_of
 from cartstrata.models.training import CUTOFF, predict_probability
 from cartstrata.plans.mart import load_mart
 from cartstrata.schema import PERSON, PURCHASED
@@ -38,7 +39,8 @@ def customer_clusters(spark: SparkSession, location: str, clusters: int = 5) ->
     )
     if measured["points"] < 2:
         return persons.withColumn("cluster_id", F.lit(0))
-    model = _fit_clusters(points.withColumn("features", features), min(clusters, measured["points"]))
+    clusters = min(clusters, measured["points"])
+    model = _fit_clusters(points.withColumn("features", features), clusters)
     return model.transform(persons.withColumn("features", features)).drop("features")
 
 
@@ -50,21 +52,21 @@ def repeat_purchase_model(
     The model learns from the same question asked one horizon earlier, whose answers are all known
     by the cutoff. ``bought_again`` is what really happened, for judging it.
     """
-    purchases = Dataset(spark, location).purchases().where(F.col(PERSON).isNotNull())
+    activity = Dataset(spark, location).buyer_activity(day_of(PURCHASED))
     viewpoints = F.explode(F.lit([cutoff - timedelta(days=horizon_days), cutoff]))
     age = F.col("days_before")
     features = {
-        "log_orders": F.count_if(age > 0),
-        "log_recent_orders": F.count_if(age.between(1, horizon_days)),
+        "log_orders": total("orders", where=age > 0),
+        "log_recent_orders": total("orders", where=age.between(1, horizon_days)),
         "log_days_since_last": F.min(F.when(age > 0, age)),
         "log_days_since_first": F.max(age),
     }
     examples = (
-        purchases.withColumn("as_of", viewpoints)
-        .withColumn("days_before", calendar_days(PURCHASED, "as_of"))
+        activity.withColumn("as_of", viewpoints)
+        .withColumn("days_before", calendar_days("period", "as_of"))
         .groupBy(PERSON, (F.col("as_of") < cutoff).alias("is_training"))
         .agg(
-            F.count_if(age > 0).alias("prior_orders"),
+            total("orders", where=age > 0).alias("prior_orders"),
             F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
             *(F.log1p(value).alias(name) for name, value in features.items()),
         )
@@ -93,7 +95,9 @@ def _standardised(mart: DataFrame) -> DataFrame:
 
 def _fit_clusters(points: DataFrame, clusters: int) -> KMeansModel:
     """Cluster distinct points weighted by ``count``, starting anew if a cluster stays empty."""
-    learner = KMeans(k=clusters, maxIter=100, tol=0.005, weightCol="count", predictionCol="cluster_id")
+    learner = KMeans(
+        k=clusters, maxIter=100, tol=0.005, weightCol="count", predictionCol="cluster_id"
+    )
     for seed in range(CLUSTERING_ATTEMPTS):
         model = learner.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:

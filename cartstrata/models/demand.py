@@ -20,7 +20,7 @@ WEEKLY_DECAY = 0.9
 
 
 def forecast_demand(history: DataFrame, start: date, days: int) -> DataFrame:
-    """Forecast ``days`` days from ``start``, given earlier ``units`` per category and ``sales_date``.
+    """Forecast from ``start`` on, given the earlier ``units`` per category and ``sales_date``.
 
     A category's weekly level is the exponentially weighted mean of its past weeks, in which days
     without a sale count as zero. It is spread over the week by the whole marketplace's weekday

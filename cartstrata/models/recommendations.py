@@ -43,7 +43,7 @@ def recommend(history: DataFrame, picks: int) -> DataFrame:
         return history.select(PERSON, F.lit(1).alias("pick_no"), CATEGORY)
     names = [row[CATEGORY] for row in catalogue]
 
-    affinities = _affinities(history, names, [row["buyers"] for row in catalogue])
+    affinities = materialize(_affinities(history, names, [row["buyers"] for row in catalogue]))
     scores = (
         skew_join(history, affinities, CATEGORY)
         .groupBy(PERSON)
@@ -93,7 +93,8 @@ def _affinities(history: DataFrame, names: list[str], buyers: list[int]) -> Data
         inputCol="shared",
         outputCol="damped",
     )
-    baskets = encoder.transform(history.groupBy(PERSON).agg(F.collect_list(CATEGORY).alias("bought")))
+    bought = history.groupBy(PERSON).agg(F.collect_list(CATEGORY).alias("bought"))
+    baskets = encoder.transform(bought)
     shared_buyers = (
         baskets.select(F.explode("bought").alias(CATEGORY), "basket")
         .groupBy(CATEGORY)

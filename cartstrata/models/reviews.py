@@ -13,7 +13,7 @@ from cartstrata.functions.numbers import read_score
 from cartstrata.functions.times import calendar_days, day_of, read_time
 from cartstrata.models.training import CUTOFF, predict_probability
 from cartstrata.operators.joins import lookup
-from cartstrata.schema import DELIVERED, ESTIMATED, PURCHASED, REVIEWS
+from cartstrata.schema import DELIVERED, ESTIMATED, HIGHEST_LOW_SCORE, PURCHASED, REVIEWS
 
 HASHED_TERMS = 1 << 16
 
@@ -29,7 +29,7 @@ def low_review_model(spark: SparkSession, location: str, cutoff: date = CUTOFF)
     reviews = data.kept(REVIEWS).select(
         "review_id",
         "order_id",
-        (read_score("review_score") <= 2).alias("is_low"),
+        (read_score("review_score") <= HIGHEST_LOW_SCORE).alias("is_low"),
         (day_of(read_time("review_creation_date")) < cutoff).alias("is_training"),
         F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?U)\w+|\p{So}"), 0)).alias("words"),
     )

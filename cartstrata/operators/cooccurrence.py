@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartstrata.operators.dedup import top_per_key
 from cartstrata.operators.joins import lookup, skew_join
 from cartstrata.operators.ordered import OrderedRows
-from cartstrata.session import concurrently
+from cartstrata.session import side_by_side
 from cartstrata.sources.scratch import materialize
 
 # Up to this size a basket yields a bounded number of pairs per row and needs no special care.
@@ -56,10 +56,10 @@ def basket_centrality(members: DataFrame, passes: int, damping: float) -> DataFr
     nodes = materialize(_number_items(linked))
     network = materialize(skew_join(linked, nodes, "item").drop("item"))
 
-    neighbours, scores = concurrently(
+    neighbours, scores = side_by_side(
         members.sparkSession,
-        lambda measure: materialize(measure(network)),
-        [count_neighbours, lambda rows: page_rank(rows, passes, damping)],
+        lambda: materialize(count_neighbours(network)),
+        lambda: materialize(page_rank(network, passes, damping)),
     )
     centrality = F.col("score") / nodes.agg(F.count("*")).scalar()
     ranked = nodes.join(neighbours, "node").join(scores, "node")

@@ -26,7 +26,7 @@ class Load(NamedTuple):
 
 
 def export_paths(folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Where each of the nine exports lies: ``<table>.csv``, unless ``file_names`` says otherwise."""
+    """The path of each of the nine exports: ``<table>.csv``, unless ``file_names`` has another."""
     names = {table.name: f"{table.name}.csv" for table in EXPORTS} | dict(file_names or {})
     return {table: f"{folder}/{name}" for table, name in names.items()}
 
@@ -51,7 +51,7 @@ def land(warehouse: Warehouse, name: str, path: str, run: str | None = None) ->
 def build_bronze(
     warehouse: Warehouse, sources: Mapping[str, str], run: str | None = None
 ) -> list[Load]:
-    """Land every source, given as table name and path. A bad one fails without stopping the rest."""
+    """Land every source, given as table name and path. A bad one doesn't stop the rest."""
     return concurrently(
         warehouse.spark, lambda name: land(warehouse, name, sources[name], run), sources
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartstrata.dataset import Dataset
 from cartstrata.operators.joins import left_join_many, lookup, skew_join
 from cartstrata.operators.reshape import decimals_as_doubles
+from cartstrata.plans.mart import order_categories, residents
 from cartstrata.schema import ACCOUNT, CATEGORY, DELIVERED, PERSON, PURCHASED
 
 
@@ -25,14 +26,13 @@ def items_with_categories(data: Dataset) -> DataFrame:
 
 def category_spend(data: Dataset) -> DataFrame:
     """The ``units`` and exact ``spend`` of each person in each known category."""
-    known = data.categories().where(F.col(CATEGORY).isNotNull())
-    items = skew_join(data.items(), known, "product_id")
+    lines = order_categories(data.items(), data.categories()).where(F.col(CATEGORY).isNotNull())
     per_account = (
-        skew_join(items, data.orders().select("order_id", ACCOUNT), "order_id")
+        lines.join(data.orders(), "order_id")
         .groupBy(ACCOUNT, CATEGORY)
-        .agg(F.count("*").alias("units"), F.sum("item_total").alias("spend"))
+        .agg(F.sum("units").alias("units"), F.sum("spend").alias("spend"))
     )
-    holders = data.customers().select(ACCOUNT, PERSON).where(F.col(PERSON).isNotNull())
+    holders = residents(data.customers())
     return skew_join(per_account, holders, ACCOUNT).select(PERSON, CATEGORY, "units", "spend")
 
 

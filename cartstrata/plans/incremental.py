@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset, typed_orders
@@ -13,14 +13,12 @@ from cartstrata.plans.gold import build_gold, publish_mart
 from cartstrata.plans.mart import as_published, build_mart, latest_purchase, with_recency
 from cartstrata.plans.recipes import clean_zips
 from cartstrata.schema import ACCOUNT, CUSTOMERS, MART, ORDER_UPDATES, ORDERS, PERSON, POSITION
-from cartstrata.session import concurrently
+from cartstrata.session import concurrently, side_by_side
 from cartstrata.sources.scratch import materialize
-from cartstrata.sources.warehouse import GOLD, SILVER, Table, Warehouse
+from cartstrata.sources.warehouse import GOLD, SILVER, STATE, Table, Warehouse
 
-CURRENT_ORDERS = "current_orders"
 
-
-def merge_customer_batch(table: Table, batch: DataFrame, batch_no: int) -> int:
+def merge_customer_batch(table: Table, batch: DataFrame, batch_no: int) -> None:
     """Merge a batch of bronze customers into a stored table of one row per person.
 
     A stored row gives way only to one that came earlier in the export, so batches may overlap or
@@ -37,67 +35,68 @@ def merge_customer_batch(table: Table, batch: DataFrame, batch_no: int) -> int:
             .alias("row")
         ).select("row.*")
 
-    return table.merge(incoming, CUSTOMERS.key, earliest)
-
-
-def newest_first() -> list[Column]:
-    """The order in which an order's states supersede each other. An exported row comes last."""
-    return [F.desc_nulls_last("exported_at"), F.desc(POSITION)]
-
-
-def start_orders(table: Table, data: Dataset) -> int:
-    """Store the kept orders as the state that updates are applied to."""
-    never_updated = F.lit(None).cast("timestamp_ntz")
-    return table.replace(typed_orders(data.kept(ORDERS)).withColumn("exported_at", never_updated))
+    table.merge(incoming, CUSTOMERS.key, earliest)
 
 
-def upsert_orders(table: Table, updates: DataFrame) -> DataFrame:
-    """Apply order states to the stored orders, and return the orders whose values changed.
+class CurrentOrders:
+    """The stored orders that the update feed keeps current, and the mart that follows them.
 
-    Rows remember which update they came from, so an older update never overwrites a newer one,
-    in whatever batches the feed arrives. The result has each order's ``merge_action``, and its
-    ``accounts`` before and after.
+    Changes are logged before they are applied, and stay pending until the mart has them. Any step
+    can therefore be repeated after a failure, and several upserts can share one mart refresh.
     """
-    identified = updates.where(F.col("order_id").isNotNull())
-    latest = typed_orders(keep_first(identified, ORDERS.key, newest_first()))
-    state, values = F.struct("exported_at", POSITION), F.struct(*ORDERS.columns)
-    stored = table.read().select("order_id", state.alias("old_state"), values.alias("old"))
-    is_new = F.col("old").isNull()
-    applied = materialize(
-        latest.join(stored, "order_id", "left").where(is_new | (state > F.col("old_state")))
-    )
-    table.upsert(applied.drop("old_state", "old"), ORDERS.key)
-    return applied.where(is_new | (values != F.col("old"))).select(
-        "order_id",
-        F.when(is_new, "inserted").otherwise("updated").alias("merge_action"),
-        F.array(f"old.{ACCOUNT}", ACCOUNT).alias("accounts"),
-    )
 
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.orders = warehouse.table(SILVER, "current_orders")
+        self.pending = warehouse.table(STATE, "pending_order_changes")
+
+    def start(self, data: Dataset) -> None:
+        """Store the kept orders as the state that updates are applied to."""
+        never = F.lit(None).cast("timestamp_ntz")
+        self.orders.replace(typed_orders(data.kept(ORDERS)).withColumn("exported_at", never))
+
+    def upsert(self, updates: DataFrame) -> DataFrame:
+        """Apply order states; return the orders that took one, with their ``merge_action``.
+
+        Rows remember which update they came from, so an older update never overwrites a newer
+        one, in whatever batches the feed arrives. Updates without an order id are ignored.
+        """
+        identified = updates.where(F.col("order_id").isNotNull())
+        latest = keep_first(identified, ORDERS.key, [F.desc("exported_at"), F.desc(POSITION)])
+        # Structs compare field by field, with null equal to null and before any value.
+        age, values = F.struct("exported_at", POSITION), F.struct(*ORDERS.columns)
+        stored = self.orders.read().select("order_id", age.alias("old_age"), values.alias("old"))
+        action = F.when(F.isnull("old"), "inserted").when(values != F.col("old"), "updated")
+        applied = self.pending.append(
+            typed_orders(latest)
+            .join(stored, "order_id", "left")
+            .where(F.isnull("old") | (age > F.col("old_age")))
+            .select(
+                *latest.columns,
+                action.otherwise("unchanged").alias("merge_action"),
+                F.col("old")[ACCOUNT].alias("old_account"),
+            )
+        )
+        self.orders.upsert(applied.select(*latest.columns), ORDERS.key)
+        return applied.select("order_id", "merge_action")
 
-def refresh_persons(
-    warehouse: Warehouse, data: Dataset, orders: DataFrame, changes: DataFrame
-) -> DataFrame:
-    """Bring the stored mart up to date with ``orders``, given the changes that led to them.
+    def refresh_mart(self, data: Dataset) -> DataFrame:
+        """Bring the stored mart up to date, and return it with each person's ``merge_action``.
 
-    Only the persons whom a changed order belongs to, before or after, are computed again. All
-    others are carried over with a new recency. Returns the new mart with each ``merge_action``.
-    """
-    table = warehouse.table(GOLD, MART)
-    before = table.read()
-    accounts = changes.select(F.explode("accounts").alias(ACCOUNT)).distinct()
-    touched, their_orders = concurrently(
-        warehouse.spark,
-        lambda rows: materialize(skew_join(rows, accounts, ACCOUNT, "left_semi")),
-        [data.customers(), orders],
-    )
-    their_items = skew_join(data.items(), their_orders.select("order_id"), "order_id", "left_semi")
-    recomputed = as_published(build_mart(their_orders, touched, their_items, data.categories()))
-    persons = before.join(touched, PERSON, "left_anti").unionByName(recomputed)
-    publish_mart(warehouse, as_published(with_recency(persons, latest_purchase(orders).scalar())))
+        Only the persons whom a changed order belongs to, before or after, are computed again. All
+        others are carried over with a new recency.
+        """
+        mart = self.warehouse.table(GOLD, MART)
+        before, orders, changes = mart.read(), self.orders.read(), self.pending.read()
+        touched, recomputed = _recompute(data, orders, changes.where("merge_action <> 'unchanged'"))
+        persons = before.join(touched, PERSON, "left_anti").unionByName(recomputed)
+        persons = with_recency(persons, latest_purchase(orders).scalar())
+        publish_mart(self.warehouse, as_published(persons))
+        self.pending.replace(changes.limit(0))
 
-    known = before.select(PERSON, F.lit("refreshed").alias("merge_action"))
-    actions = touched.select(PERSON).join(known, PERSON, "left").fillna({"merge_action": "inserted"})
-    return table.read().join(actions, PERSON, "left").fillna({"merge_action": "carried"})
+        known = before.select(PERSON, F.lit("refreshed").alias("merge_action"))
+        actions = touched.join(known, PERSON, "left").fillna({"merge_action": "inserted"})
+        return mart.read().join(actions, PERSON, "left").fillna({"merge_action": "carried"})
 
 
 def status_periods(updates: DataFrame) -> DataFrame:
@@ -127,30 +126,40 @@ def status_periods(updates: DataFrame) -> DataFrame:
 
 def order_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Store the orders, merge the feed of order states into them, and say what became of each."""
-    data = Dataset(spark, location)
-    table = Warehouse(spark, target).table(SILVER, CURRENT_ORDERS)
-    start_orders(table, data)
-    changes = upsert_orders(table, data.raw(ORDER_UPDATES))
-    merged = table.read().join(changes, "order_id", "left").fillna({"merge_action": "unchanged"})
-    return merged.select(*ORDERS.columns, "merge_action")
+    data, current = Dataset(spark, location), CurrentOrders(Warehouse(spark, target))
+    current.start(data)
+    actions = current.upsert(data.raw(ORDER_UPDATES))
+    merged = current.orders.read().select(*ORDERS.columns).join(actions, "order_id", "left")
+    return merged.fillna({"merge_action": "unchanged"})
 
 
 def mart_incremental_refresh(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Store the mart, then update it for the feed of order states. It ends as a rebuild would."""
-    data, warehouse = Dataset(spark, location), Warehouse(spark, target)
-    orders = warehouse.table(SILVER, CURRENT_ORDERS)
+    data, current = Dataset(spark, location), CurrentOrders(Warehouse(spark, target))
 
-    def apply_feed() -> DataFrame:
-        start_orders(orders, data)
-        return upsert_orders(orders, data.raw(ORDER_UPDATES))
+    def apply_feed() -> None:
+        current.start(data)
+        current.upsert(data.raw(ORDER_UPDATES))
 
-    steps = [apply_feed, lambda: build_gold(warehouse, data=data)]
-    changes, _ = concurrently(spark, lambda step: step(), steps)
-    return refresh_persons(warehouse, data, orders.read(), changes)
+    side_by_side(spark, apply_feed, lambda: build_gold(current.warehouse, data=data))
+    return current.refresh_mart(data)
 
 
 def order_status_history(spark: SparkSession, location: str) -> DataFrame:
     """The periods during which each order of the update feed had each status."""
     return status_periods(Dataset(spark, location).raw(ORDER_UPDATES))
+
+
+def _recompute(data: Dataset, orders: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The persons that the changes touch, and the mart rows of those who still have an order."""
+    accounts = changes.select(F.explode(F.array("old_account", ACCOUNT)).alias(ACCOUNT)).distinct()
+    customers, orders = concurrently(
+        data.spark,
+        lambda rows: materialize(skew_join(rows, accounts, ACCOUNT, "left_semi")),
+        [data.customers(), orders],
+    )
+    items = skew_join(data.items(), orders.select("order_id"), "order_id", "left_semi")
+    mart = build_mart(orders, customers, items, data.categories())
+    return customers.select(PERSON), as_published(mart)

@@ -80,7 +80,7 @@ def file_records(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     Values under any other header name are kept in ``extra_fields``.
     """
     places = F.col("places")
-    named = F.transform("header", lambda name, place: F.struct(name.alias("name"), place.alias("at")))
+    named = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
     others = F.filter(named, lambda other: ~F.array_contains(places, other["at"]))
     laid_out = parsed.withColumn("places", _places(columns)).withColumn("others", others)
     records = laid_out.select(
@@ -104,7 +104,7 @@ def file_records(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def judge_order_times(parsed: DataFrame) -> DataFrame:
-    """Add to each loaded order file how many of its times are unreadable, and where the first is."""
+    """Add to each loaded order file its number of unreadable times, and where the first is."""
 
     def unreadable(fields: Column) -> Column:
         times = F.transform("places", lambda place: _value(fields, place))

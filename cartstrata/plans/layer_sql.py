@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata.dataset import Dataset
 from cartstrata.plans.gold import build_gold
 from cartstrata.plans.silver import curated
 from cartstrata.schema import EXPORTS, MART, SourceTable
-from cartstrata.session import concurrently
+from cartstrata.session import side_by_side
 from cartstrata.sources.catalog import run_sql
 from cartstrata.sources.warehouse import BRONZE, SILVER, Warehouse
 
@@ -48,7 +50,8 @@ def _store_mentioned_tables(data: Dataset, text: str) -> Warehouse:
         warehouse.table(BRONZE, table.name).replace(data.bronze(table))
         warehouse.table(SILVER, table.name).replace(curated(data, table))
 
-    concurrently(data.spark, store, [table for table in EXPORTS if table.name in text])
+    steps = [partial(store, table) for table in EXPORTS if table.name in text]
     if MART in text:
-        build_gold(warehouse, data=data)
+        steps.append(partial(build_gold, warehouse, data=data))
+    side_by_side(data.spark, *steps)
     return warehouse

@@ -2,7 +2,7 @@
 
 The mart is defined on orders joined to customers, items and products, but that wide table is never
 built. Items are first summed per order and category, then per account, and only the finished
-figures meet the customers. Every step aggregates before its shuffle, so a huge order, a best-selling
+figures meet the customers. Every step aggregates before its shuffle, so a huge order, a top-selling
 product or a wholesale account doesn't pile up in one task.
 """
 
@@ -26,7 +26,7 @@ DeliveryWeight = Literal["item", "order"]
 
 
 def load_mart(data: Dataset) -> DataFrame:
-    """The mart with ``total_gasto`` as a decimal: the stored one, or else built from the exports."""
+    """The mart with a decimal ``total_gasto``: the stored one, or else built from the exports."""
     if data.warehouse:
         stored = data.warehouse.table(GOLD, MART).read()
         return stored.withColumn("total_gasto", F.col("total_gasto").cast(TOTAL))
@@ -68,24 +68,27 @@ def build_mart_over_accounts(
     return with_recency(persons, latest_purchase(orders).scalar()).select(*MART_TYPES, "accounts")
 
 
-def order_lines(orders: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each order once per category that it holds, with that category's ``units`` and ``spend``.
-
-    An order without items has one line with no units. ``is_first_line`` marks one line per order,
-    so orders can be counted later without a distinct count.
-    """
-    first_line = F.row_number().over(Window.partitionBy("order_id").orderBy(CATEGORY)) == 1
-    lines = (
+def order_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
+    """The ``units`` and ``spend`` of each order per category, the null category included."""
+    return (
         lookup(items.where(F.col("order_id").isNotNull()), categories, "product_id")
         .groupBy("order_id", CATEGORY)
         .agg(F.count("*").alias("units"), F.sum("item_total").alias("spend"))
-        .withColumn("is_first_line", first_line)
-    )
-    return orders.join(lines, "order_id", "left").fillna(
-        {"units": 0, "spend": 0, "is_first_line": True}
     )
 
 
+def order_lines(orders: DataFrame, items: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each order once per category that it holds; one without items has a line with no units.
+
+    ``is_first_line`` marks one line per order, so that orders can be counted without a distinct
+    count. However many items an order has, the window and the join see one row per category.
+    """
+    first_line = F.row_number().over(Window.partitionBy("order_id").orderBy(CATEGORY)) == 1
+    lines = order_categories(items, categories).withColumn("is_first_line", first_line)
+    no_items = {"units": 0, "spend": 0, "is_first_line": True}
+    return orders.join(lines, "order_id", "left").fillna(no_items)
+
+
 def summarise(
     lines: DataFrame, by: Sequence[str], delivery_weight: DeliveryWeight = "item"
 ) -> DataFrame:

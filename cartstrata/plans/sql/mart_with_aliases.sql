@@ -7,7 +7,7 @@ FROM marts
 JOIN (
     SELECT version, customer_unique_id, count(DISTINCT customer_id)::INT AS accounts,
            avg(floor(
-               (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400e6
+               epoch(order_delivered_customer_date - order_purchase_timestamp) / 86400
            )) AS mean_days
     FROM owned_orders
     GROUP BY ALL

@@ -10,7 +10,8 @@ WITH grammar AS (
     SELECT *, [
         [
             CASE WHEN field[2] = '"' THEN replace(field[3:-2], '""', '"') ELSE field[2:] END
-            FOR field IN regexp_extract_all(',' || regexp_replace(line, '\r?\n$', ''), ',' || a_field)
+            FOR field
+            IN regexp_extract_all(',' || regexp_replace(line, '\r?\n$', ''), ',' || a_field)
         ]
         FOR line IN regexp_extract_all(complete, a_record)
         IF NOT regexp_full_match(line, '\r?\n')

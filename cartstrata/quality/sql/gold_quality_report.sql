@@ -1,7 +1,8 @@
 -- Rows, nulls and repeated rows of the mart.
 -- uses: exact_mart
 WITH filled AS (
-    UNPIVOT (SELECT count(COLUMNS(*)) FROM exact_mart) ON COLUMNS(*) INTO NAME column_name VALUE rows
+    UNPIVOT (SELECT count(COLUMNS(*)) FROM exact_mart)
+    ON COLUMNS(*) INTO NAME column_name VALUE rows
 )
 SELECT 'dm_vendas_clientes' AS table_name, column_name, ordinal, data_type,
        (SELECT count(*) FROM exact_mart) AS row_count,

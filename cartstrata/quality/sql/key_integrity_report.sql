@@ -5,5 +5,7 @@ SELECT table_name, coalesce(sum(copies), 0)::BIGINT AS row_count,
        row_count - count(copies) AS extra_rows, count(*) FILTER (copies > 1) AS repeated_keys,
        coalesce(max(copies), 0) AS max_rows_per_key
 FROM (SELECT DISTINCT table_name FROM bronze_columns)
-LEFT JOIN (SELECT table_name, key, count(*) AS copies FROM bronze_rows GROUP BY ALL) USING (table_name)
+LEFT JOIN (
+    SELECT table_name, key, count(*) AS copies FROM bronze_rows GROUP BY ALL
+) USING (table_name)
 GROUP BY table_name

@@ -37,7 +37,8 @@ def resolve_cities(addresses: DataFrame) -> DataFrame:
 
     Adds ``resolved_state``, ``resolved_city``, the ``match_rule`` that led there and ``row_count``.
     """
-    per_zip = materialize(addresses.where("city IS NOT NULL").groupBy("state", "city", "zip").count())
+    named = addresses.where("city IS NOT NULL")
+    per_zip = materialize(named.groupBy("state", "city", "zip").count())
     variants = materialize(_standardise(per_zip))
     usage = materialize(
         lookup(per_zip, variants, ["state", "city"], nulls_match=True)

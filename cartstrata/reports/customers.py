@@ -10,7 +10,7 @@ from cartstrata.functions.aggregates import leading
 from cartstrata.functions.numbers import TOTAL, ratio
 from cartstrata.functions.times import month_number, month_of
 from cartstrata.operators.dedup import top_per_key
-from cartstrata.operators.joins import lookup, skew_join
+from cartstrata.operators.joins import lookup
 from cartstrata.operators.ordered import OrderedRows
 from cartstrata.operators.reshape import decimals_as_doubles
 from cartstrata.plans.mart import load_mart
@@ -64,7 +64,7 @@ def top_spenders_all_states(spark: SparkSession, location: str, count: int = 10)
 
 
 def location_sales_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Customers, orders, spend and the most common favourite category by city, state and overall."""
+    """Customers, orders, spend and the most common favourite by city, by state and overall."""
     grain = F.when(F.grouping(CITY) == 0, "city").when(F.grouping(STATE) == 0, "state")
     grains = [(STATE, CITY, FAVOURITE), (STATE, FAVOURITE), (FAVOURITE,)]
     figures = {
@@ -140,8 +140,8 @@ def customer_value_classes(spark: SparkSession, location: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, location: str) -> DataFrame:
     """For each month's new customers, how many buy again in each later month."""
-    purchases = Dataset(spark, location).purchases().where(F.col(PERSON).isNotNull())
-    active = purchases.select(PERSON, month_of(PURCHASED).alias("month")).distinct()
+    activity = Dataset(spark, location).buyer_activity(month_of(PURCHASED))
+    active = activity.selectExpr(PERSON, "period AS month").distinct()
     # Both windows see at most one row per calendar month.
     first_month = F.min("month").over(Window.partitionBy(PERSON))
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))

@@ -45,7 +45,7 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
 
 
 def trailing_buyers(months: int) -> Column:
-    """Over stored buyer sketches: the state's distinct buyers in the months ending with this one."""
+    """Over stored sketches: the state's distinct buyers in the months that end with this one."""
     period = (
         Window.partitionBy("customer_state")
         .orderBy(month_number("purchase_month"))
@@ -60,17 +60,19 @@ def approx_column_cardinality(spark: SparkSession, location: str) -> DataFrame:
     return data.per_table(lambda table: column_cardinality(data.bronze(table)))
 
 
-def approx_active_buyers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+def approx_active_buyers(
+    spark: SparkSession, location: str, target: str | None = None
+) -> DataFrame:
     """Estimate each state's distinct buyers per month and over the trailing three months.
 
     A sketch per state and month is stored in ``gold.monthly_buyer_sketches``. Any longer period,
     or any group of states, can later be estimated from those without the orders.
     """
-    purchases = Dataset(spark, location).purchases().where(F.col(PERSON).isNotNull())
+    activity = Dataset(spark, location).buyer_activity(month_of(PURCHASED))
     sketches = Warehouse(spark, target).table(GOLD, BUYER_SKETCHES)
     sketches.replace(
-        purchases.groupBy("customer_state", month_of(PURCHASED).alias("purchase_month")).agg(
-            F.count("*").alias("order_count"), distinct_sketch(PERSON).alias("buyers")
+        activity.groupBy("customer_state", F.col("period").alias("purchase_month")).agg(
+            F.sum("orders").alias("order_count"), distinct_sketch(PERSON).alias("buyers")
         )
     )
     estimates = {

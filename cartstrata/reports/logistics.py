@@ -7,20 +7,11 @@ from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
 from cartstrata.functions.geo import great_circle_km
-from cartstrata.functions.numbers import ratio, read_number, read_score
+from cartstrata.functions.numbers import ratio, read_number
 from cartstrata.functions.text import five_digit_zip
 from cartstrata.functions.times import calendar_days, elapsed_days, month_of
 from cartstrata.operators.joins import lookup
-from cartstrata.schema import (
-    ACCOUNT,
-    DELIVERED,
-    ESTIMATED,
-    GEOLOCATION,
-    ITEMS,
-    PURCHASED,
-    REVIEWS,
-    SELLERS,
-)
+from cartstrata.schema import ACCOUNT, DELIVERED, ESTIMATED, GEOLOCATION, ITEMS, PURCHASED, SELLERS
 
 
 def order_delivery_days(spark: SparkSession, location: str) -> DataFrame:
@@ -116,14 +107,14 @@ def review_score_by_delay(spark: SparkSession, location: str) -> DataFrame:
         .otherwise("late_more")
     )
     bands = data.orders().select("order_id", band.alias("delay_band"))
-    scores = data.kept(REVIEWS).select("order_id", read_score("review_score").alias("score"))
     return (
-        lookup(scores.where("score IS NOT NULL"), bands, "order_id")
+        data.order_reviews()
+        .join(bands, "order_id", "left")
         .fillna({"delay_band": "no_order"})
         .groupBy("delay_band")
         .agg(
-            F.count("*").alias("review_count"),
-            F.avg("score").alias("avg_score"),
-            ratio(F.count_if(F.col("score") <= 2), F.count("*")).alias("low_share"),
+            F.sum("reviews").alias("review_count"),
+            ratio(F.sum("points"), F.sum("reviews")).alias("avg_score"),
+            ratio(F.sum("low_reviews"), F.sum("reviews")).alias("low_share"),
         )
     )

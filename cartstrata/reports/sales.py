@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
 from cartstrata.functions.aggregates import total
-from cartstrata.functions.numbers import ratio, read_score
+from cartstrata.functions.numbers import ratio
 from cartstrata.functions.times import day_of, month_number, month_of, read_time
 from cartstrata.operators.joins import lookup
 from cartstrata.operators.reshape import decimals_as_doubles
-from cartstrata.schema import CATEGORY, HANDED_OVER, PURCHASED, REVIEWS, SELLERS, TRANSLATION
+from cartstrata.schema import CATEGORY, HANDED_OVER, PURCHASED, SELLERS, TRANSLATION
 
 TRAILING_DAYS = 28
 
@@ -75,12 +75,7 @@ def product_sales_trend(spark: SparkSession, location: str) -> DataFrame:
 def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Per seller: sales, units handed to the carrier late, and the reviews of their orders."""
     data = Dataset(spark, location)
-    reviews = (
-        data.kept(REVIEWS)
-        .select("order_id", read_score("review_score").alias("score"))
-        .groupBy("order_id")
-        .agg(F.count("score").alias("reviews"), F.sum("score").alias("points"))
-    )
+    reviews = data.order_reviews()
     orders = data.orders().select("order_id", HANDED_OVER).join(reviews, "order_id", "full")
     is_late = F.col(HANDED_OVER) > read_time("shipping_limit_date")
 

@@ -16,6 +16,9 @@ DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 ORDER_TIMES = (PURCHASED, APPROVED, HANDED_OVER, DELIVERED, ESTIMATED)
 
+# Reviews score from 1 to 5; up to this score, the customer is unhappy.
+HIGHEST_LOW_SCORE = 2
+
 PRODUCT_MEASURES = (
     "product_weight_g",
     "product_length_cm",

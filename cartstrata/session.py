@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of a hot key compress well, so its partition looks smaller than its work is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,13 +42,18 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call ``work`` on all items at once, so that small tables don't leave the cluster idle.
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that a small one doesn't leave the cluster idle.
 
-    Every call runs to its end even if another one fails; the first failure is then raised.
+    Every step runs to its end even if another one fails; the first failure is then raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
+
+
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call ``work`` on all items side by side."""
+    return side_by_side(spark, *(partial(work, item) for item in items))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from cartstrata.operators.joins import skew_join
 from cartstrata.sources.scratch import scratch_folder
-from cartstrata.sources.storage import NewFolder, Storage
+from cartstrata.sources.storage import Entry, NewFolder, Storage
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +34,8 @@ GOLD = "gold"
 AUDIT = "audit"
 STATE = "state"
 
+SMALL_FILE_BYTES = 8 << 20
+
 _PARTITION = "partition_value"
 _REFRESHES = "_refreshes"
 
@@ -78,12 +80,16 @@ class Version:
     rows_written: int
     label: str | None
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 _UNPUBLISHED = Version(number=0, paths=[], schema={}, rows_written=0, label=None)
 
 
 class Table:
-    """One table of a warehouse. Every write returns the number of rows that it wrote.
+    """One table of a warehouse. Every write logs and records how many rows it wrote.
 
     A write may carry a ``label`` that names its run or micro-batch. If the current version already
     has that label, the write is a repeat after a restart and is skipped.
@@ -109,11 +115,9 @@ class Table:
 
     def read(self, partition: str | None = None) -> DataFrame:
         """The current rows, or those of one partition. Later writes don't affect the result."""
-        version = self.version()
-        if not version.number:
-            raise MissingTableError(f"{self.name} has not been loaded into {self.folder}")
+        version = self._published()
         paths = [path for path in version.paths if partition in (None, _partition_of(path))]
-        return self._scan(paths, StructType.fromJson(version.schema))
+        return self._scan(paths, version.columns)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The current rows; before the first write, no rows with the columns of ``like``."""
@@ -126,20 +130,29 @@ class Table:
         label: str | None = None,
         check: Callable[[DataFrame], object] | None = None,
     ) -> int:
-        """Replace all rows. ``check`` sees the written files and may raise to refuse them."""
-        return self._publish(self.version(), rows, [], label, check=check)
+        """Replace all rows, and return their number.
 
-    def append(self, rows: DataFrame, *, label: str | None = None) -> int:
-        base = self.version()
-        return self._publish(base, rows, base.paths, label)
+        ``check`` sees the written files before anyone else, and may raise to refuse them.
+        """
+        if not self.holds(label):
+            self._publish(self.version(), rows, [], label, check=check)
+        return self.version().rows_written
 
     def replace_partitions(
         self, rows: DataFrame, column: str, only: Collection[str] | None = None
-    ) -> int:
+    ) -> None:
         """Store one folder per value of ``column``, replacing all partitions or ``only`` some."""
         base = self.version()
         kept = [] if only is None else [p for p in base.paths if _partition_of(p) not in only]
-        return self._publish(base, rows, kept, None, partition_by=column)
+        self._publish(base, rows, kept, None, partition_by=column)
+
+    def append(self, rows: DataFrame, *, label: str | None = None) -> DataFrame:
+        """Add rows, and return them as stored. A repeat returns those of the first attempt."""
+        if not self.holds(label):
+            base = self.version()
+            self._publish(base, rows, base.paths, label)
+        version = self.version()
+        return self._scan(version.paths[-1:], version.columns)
 
     def merge(
         self,
@@ -148,26 +161,43 @@ class Table:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         *,
         label: str | None = None,
-    ) -> int:
+    ) -> None:
         """Merge changes into the table, rewriting only the files that hold one of their keys.
 
         ``combine(stored, changes)`` gets all rows of those files and returns what takes their
         place. Of all other files only the key columns are read. Null keys match each other.
         """
+        if self.holds(label):
+            return
         base = self.version()
         touched = self._files_holding(changes.select(*key).distinct()) if base.number else set()
-        schema = StructType.fromJson(base.schema) if base.number else changes.schema
-        merged = combine(self._scan(sorted(touched), schema), changes)
-        return self._publish(base, merged, self._paths_without(base.paths, touched), label)
+        stored = self._scan(sorted(touched), base.columns if base.number else changes.schema)
+        kept = self._paths_without(base.paths, touched)
+        self._publish(base, combine(stored, changes), kept, label)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], *, label: str | None = None) -> int:
+    def upsert(self, rows: DataFrame, key: Sequence[str], *, label: str | None = None) -> None:
         """Insert the rows, one per key, in place of any stored rows with the same keys."""
 
         def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
             others = skew_join(stored, changes.select(*key), key, "left_anti", nulls_match=True)
             return others.unionByName(changes)
 
-        return self.merge(rows, key, overwrite, label=label)
+        self.merge(rows, key, overwrite, label=label)
+
+    def compact(self) -> None:
+        """Gather the small files of an unpartitioned table into large ones. No row changes."""
+        base = self._published()
+        files = (file for path in base.paths for file in self._entries(path))
+        small = {_in_table(file.path) for file in files if file.size < SMALL_FILE_BYTES}
+        if len(small) > 1:
+            rows = self._scan(sorted(small), base.columns).hint("rebalance")
+            self._publish(base, rows, self._paths_without(base.paths, small), base.label)
+
+    def _published(self) -> Version:
+        version = self.version()
+        if not version.number:
+            raise MissingTableError(f"{self.name} has not been loaded into {self.folder}")
+        return version
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
@@ -179,8 +209,7 @@ class Table:
         """At most one short name per data file is collected, as Spark's own listing does."""
         stored = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
         matches = skew_join(stored, keys, keys.columns, "left_semi", nulls_match=True)
-        files = [row["_file"] for row in matches.select("_file").distinct().collect()]
-        return {path[path.rindex("/load-") + 1 :] for path in files}
+        return {_in_table(row["_file"]) for row in matches.select("_file").distinct().collect()}
 
     def _paths_without(self, paths: Sequence[str], files: set[str]) -> list[str]:
         """A folder that loses a file is replaced by its remaining files."""
@@ -189,7 +218,10 @@ class Table:
         return [path for group in listed for path in group if path not in files]
 
     def _children(self, path: str) -> list[str]:
-        return [f"{path}/{entry.name}" for entry in self._storage.entries(f"{self.folder}/{path}")]
+        return [_in_table(entry.path) for entry in self._entries(path)]
+
+    def _entries(self, path: str) -> list[Entry]:
+        return self._storage.entries(f"{self.folder}/{path}")
 
     def _publish(
         self,
@@ -200,11 +232,8 @@ class Table:
         *,
         partition_by: str | None = None,
         check: Callable[[DataFrame], object] | None = None,
-    ) -> int:
-        if self.holds(label):
-            log.info("%s already holds %s", self.name, label)
-            return base.rows_written
-        if kept and _column_types(rows.schema) != _column_types(StructType.fromJson(base.schema)):
+    ) -> None:
+        if kept and _column_types(rows.schema) != _column_types(base.columns):
             raise ValueError(f"The columns of {self.name} differ from {rows.schema.simpleString()}")
 
         load = NewFolder(self.spark, self.folder, "load")
@@ -220,7 +249,6 @@ class Table:
         version = Version(base.number + 1, kept + added, rows.schema.jsonValue(), written, label)
         self._journal.add(asdict(version))
         log.info("%s: wrote %d rows as version %d", self.name, written, version.number)
-        return written
 
 
 class Warehouse:
@@ -264,6 +292,11 @@ def _write(rows: DataFrame, path: str, partition_by: str | None) -> int:
     return observation.get["rows"]
 
 
+def _in_table(path: str) -> str:
+    """A full path as it is written in a version: from its load's folder on."""
+    return path[path.rindex("/load-") + 1 :]
+
+
 def _partition_of(path: str) -> str:
     return basename(path).removeprefix(f"{_PARTITION}=")
 

@@ -3,5 +3,5 @@
 SELECT raw_payments.*,
        CASE WHEN regexp_full_match(payment_value, a_number)
             THEN TRY_CAST(payment_value AS DECIMAL(28, 6)) END AS paid,
-       row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY file_pos) = 1 AS is_kept
+       file_pos = min(file_pos) OVER (PARTITION BY order_id, payment_sequential) AS is_kept
 FROM raw_payments, patterns

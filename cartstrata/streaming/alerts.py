@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from cartstrata.functions.numbers import read_score
 from cartstrata.functions.times import day_of, read_time
 from cartstrata.operators.joins import skew_join
-from cartstrata.schema import DELIVERED
-from cartstrata.sources.scratch import staged
+from cartstrata.schema import DELIVERED, HIGHEST_LOW_SCORE
 from cartstrata.sources.warehouse import GOLD, STATE, Warehouse
 from cartstrata.streaming.base import StreamJob
 
 ALERT_PERIOD = timedelta(days=7)
-WORST_GOOD_SCORE = 3
 
 
 def delivery_and_review_events(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -27,7 +25,7 @@ def delivery_and_review_events(orders: DataFrame, reviews: DataFrame) -> DataFra
         read_time("review_answer_timestamp").alias("happened_at"),
         "review_id",
         read_score("review_score").alias("review_score"),
-    ).where(F.col("review_score") < WORST_GOOD_SCORE)
+    ).where(F.col("review_score") <= HIGHEST_LOW_SCORE)
     return bad_reviews.dropna().unionByName(deliveries.dropna(), allowMissingColumns=True)
 
 
@@ -42,18 +40,18 @@ class BadReviewAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.alerts = warehouse.table(GOLD, "bad_review_alerts")
-        self.seen = warehouse.table(STATE, "deliveries_and_bad_reviews")
+        self.alerts = self.table(GOLD, "bad_review_alerts")
+        self.seen = self.table(STATE, "deliveries_and_bad_reviews")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # Files that hold only events too old to match are skipped by their Parquet statistics.
         horizon = batch.agg(F.min("happened_at") - F.lit(ALERT_PERIOD)).scalar()
-        known = self.seen.read_or_empty(batch).where(F.col("happened_at") >= horizon)
+        is_recent = F.col("happened_at") >= horizon
+        known = self.seen.read_or_empty(batch).where(is_recent)
         unseen = skew_join(batch.distinct(), known, batch.columns, "left_anti", nulls_match=True)
-        with staged(unseen) as new:
-            alerts = _matches(new, known.unionByName(new)).unionByName(_matches(known, new))
-            self.alerts.append(alerts, label=label)
-            self.seen.append(new, label=label)
+        new = self.seen.append(unseen, label=label)
+        seen = self.seen.read().where(is_recent)
+        self.alerts.append(_matches(new, seen).union(_matches(seen, new)).distinct(), label=label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

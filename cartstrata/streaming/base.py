@@ -5,23 +5,22 @@ instead kept in warehouse tables, where it can grow with the data and be queried
 micro-batch is an ordinary batch job with map-side aggregation and splittable joins.
 
 After a stop, Spark replays the last micro-batch. Every write carries the batch's label, so tables
-that already hold it are skipped. A job writes its record of what it has seen last; until then, a
-replay derives exactly the same changes again.
+that already hold it are skipped. A job with several tables first logs what is new in the batch and
+derives the others from that log entry, so a replay continues with exactly the same changes.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartstrata.schema import SourceTable
-from cartstrata.sources.warehouse import Warehouse
+from cartstrata.sources.warehouse import Table, Warehouse
 
 BYTES_PER_BATCH = 64 << 30
+BATCHES_PER_COMPACTION = 25
 
 
 def read_feed(
@@ -39,9 +38,15 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._tables: list[Table] = []
+
+    def table(self, layer: str, name: str) -> Table:
+        """Declare a table that this job writes, and compacts from time to time."""
+        self._tables.append(self.warehouse.table(layer, name))
+        return self._tables[-1]
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. It runs ``every`` interval, such as "1 minute", or else until caught up."""
+        """Start or resume: run ``every`` interval, such as "1 minute", or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(self._on_batch)
@@ -64,13 +69,6 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.apply(batch, f"{self.name} batch {batch_id}")
-
-
-def adding_up(key: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A way to merge in which every column outside the key is a sum."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
-        return stored.unionByName(changes).groupBy(*key).agg(*sums)
-
-    return combine
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in self._tables:
+                table.compact()

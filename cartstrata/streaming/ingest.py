@@ -22,8 +22,8 @@ class BronzeOrderFiles(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.records = warehouse.table(BRONZE, "delivered_orders")
-        self.rejected = warehouse.table(AUDIT, "rejected_order_files")
+        self.records = self.table(BRONZE, "delivered_orders")
+        self.rejected = self.table(AUDIT, "rejected_order_files")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         with staged(parse_files(batch.where("table_name = 'orders'"))) as parsed:
@@ -44,7 +44,7 @@ class SilverItems(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.items = warehouse.table(SILVER, "streamed_order_items")
+        self.items = self.table(SILVER, "streamed_order_items")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         def earliest(stored: DataFrame, arrived: DataFrame) -> DataFrame:

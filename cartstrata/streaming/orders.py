@@ -9,9 +9,9 @@ from cartstrata.dataset import Dataset, typed_orders
 from cartstrata.functions.times import day_of
 from cartstrata.operators.joins import lookup
 from cartstrata.schema import ACCOUNT, DELIVERED, ESTIMATED, POSITION, PURCHASED
-from cartstrata.sources.scratch import materialize, staged
+from cartstrata.sources.scratch import materialize
 from cartstrata.sources.warehouse import GOLD, STATE, Warehouse
-from cartstrata.streaming.base import StreamJob, adding_up
+from cartstrata.streaming.base import StreamJob
 
 _DAY = ("purchase_date", "customer_state")
 
@@ -24,34 +24,36 @@ class DailyOrders(StreamJob):
     def __init__(self, warehouse: Warehouse, data: Dataset):
         super().__init__(warehouse)
         self.states = materialize(data.accounts().select(ACCOUNT, "customer_state"))
-        self.counts = warehouse.table(GOLD, "daily_orders")
-        self.counted = warehouse.table(STATE, "counted_orders")
+        self.counts = self.table(GOLD, "daily_orders")
+        self.arrivals = self.table(STATE, "order_arrivals")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        dated = typed_orders(batch).select("order_id", ACCOUNT, day_of(PURCHASED).alias(_DAY[0]))
-        dated = dated.dropna(subset=["order_id", "purchase_date"])
+        dated = (
+            typed_orders(batch)
+            .select("order_id", ACCOUNT, day_of(PURCHASED).alias("purchase_date"))
+            .dropna(subset=["order_id", "purchase_date"])
+        )
         key = [*_DAY, "order_id"]
         arrived = lookup(dated, self.states, ACCOUNT).groupBy(*key).count()
-
+        earlier = self.arrivals.read_or_empty(arrived.withColumn("is_new", F.lit(True)))
         # Files that hold only days before this batch are skipped by their Parquet statistics.
         is_recent = F.col("purchase_date") >= dated.agg(F.min("purchase_date")).scalar()
-        known = self.counted.read_or_empty(arrived.select(*key)).where(is_recent)
-        marked = lookup(arrived, known.withColumn("is_known", F.lit(True)), key, nulls_match=True)
+        known = earlier.where(F.col("is_new") & is_recent).selectExpr(*key, "false AS is_new")
+        marked = lookup(arrived, known, key, nulls_match=True).fillna({"is_new": True})
 
-        with staged(marked) as orders:
-            is_new = F.col("is_known").isNull()
-            increments = orders.groupBy(*_DAY).agg(
-                F.count_if(is_new).alias("order_count"), F.sum("count").alias("rows_seen")
-            )
-            self.counts.merge(increments, _DAY, adding_up(_DAY), label=label)
-            self.counted.append(orders.where(is_new).select(*key), label=label)
+        increments = (
+            self.arrivals.append(marked, label=label)
+            .groupBy(*_DAY)
+            .agg(F.count_if("is_new").alias("order_count"), F.sum("count").alias("rows_seen"))
+        )
+        self.counts.merge(increments, _DAY, _added_counts, label=label)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
 class OrderStatus(StreamJob):
-    """Tracks each order's latest state from the update feed, and flags open orders that are overdue.
+    """Tracks each order's latest state from the update feed, and flags overdue ones.
 
     The table stores the day on which an open order is due. Whether it is overdue is decided on
     reading, so a moving clock rewrites nothing. Updates without an order id still move the clock,
@@ -62,7 +64,7 @@ class OrderStatus(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.latest = warehouse.table(GOLD, "latest_order_states")
+        self.latest = self.table(GOLD, "latest_order_states")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         is_open = F.col(DELIVERED).isNull() & ~F.col("order_status").eqNullSafe("canceled")
@@ -88,6 +90,11 @@ class OrderStatus(StreamJob):
         )
 
 
+def _added_counts(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("order_count", "rows_seen")]
+    return stored.unionByName(increments).groupBy(*_DAY).agg(*sums)
+
+
 def _latest_states(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     latest = F.max(F.struct("exported_at", POSITION, "order_status", "due_on"))
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset, priced_items
@@ -14,17 +14,16 @@ from cartstrata.schema import ACCOUNT, CATEGORY, ITEMS, PERSON, POSITION
 from cartstrata.session import concurrently
 from cartstrata.sources.scratch import materialize, staged
 from cartstrata.sources.warehouse import GOLD, STATE, Warehouse
-from cartstrata.streaming.base import StreamJob, adding_up
+from cartstrata.streaming.base import StreamJob
 
-_ITEM = (*ITEMS.key, POSITION, "product_id", "item_total")
-_LEDGER_KEY = (PERSON, CATEGORY)
+_ITEM_VALUES = (POSITION, "product_id", "item_total")
 
 
 class CustomerTotals(StreamJob):
     """Maintains ``gold.customer_totals`` from streamed items and static orders and customers.
 
-    A batch is turned into differences: a new item is added, and an item that displaces a stored
-    one also takes that one back. So the work follows the batch, not a customer's whole history.
+    A batch becomes entries in a ledger: a new item is added, and an item that displaces an earlier
+    one also takes that one back. A customer's earlier items are therefore never joined again.
     """
 
     name = "customer_totals"
@@ -35,29 +34,28 @@ class CustomerTotals(StreamJob):
         self.buyers, self.categories = concurrently(
             warehouse.spark, materialize, [buyers.select("order_id", PERSON), data.categories()]
         )
-        self.totals = warehouse.table(GOLD, "customer_totals")
-        self.ledger = warehouse.table(STATE, "customer_category_totals")
-        self.counted = warehouse.table(STATE, "counted_items")
+        self.totals = self.table(GOLD, "customer_totals")
+        self.items = self.table(STATE, "item_changes")
+        self.ledger = self.table(STATE, "customer_ledger")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with staged(self._changes(batch)) as changes, staged(self._entries(changes)) as entries:
-            self.ledger.merge(entries, _LEDGER_KEY, adding_up(_LEDGER_KEY), label=label)
-            with staged(self._totals_of(entries.select(PERSON).distinct())) as totals:
-                self.totals.upsert(totals, [PERSON], label=label)
-            self.counted.upsert(changes.select(*_ITEM), ITEMS.key, label=label)
+        changes = self.items.append(self._changes(batch), label=label)
+        entries = self.ledger.append(self._entries(changes), label=label)
+        with staged(self._totals_of(entries.select(PERSON).distinct())) as totals:
+            self.totals.upsert(totals, [PERSON], label=label)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        """The batch's items that count, each with the stored item that it ``displaces``, if any."""
+        """The batch's items that count, each with the earlier one that it ``displaces``, if any."""
         first = keep_first(batch.where(F.col("order_id").isNotNull()), ITEMS.key)
-        arrived = priced_items(first).select(*_ITEM)
+        arrived = priced_items(first).select(*ITEMS.key, *_ITEM_VALUES)
         orders = batch.select("order_id").distinct()
-        stored = skew_join(self.counted.read_or_empty(arrived), orders, "order_id", "left_semi")
+        logged = skew_join(self.items.read_or_empty(arrived), orders, "order_id", "left_semi")
 
-        rivals = stored.select(*ITEMS.key, F.struct(*_ITEM[2:]).alias("displaces"))
-        known_orders = stored.select("order_id", F.lit(True).alias("is_known_order")).distinct()
+        rivals = logged.groupBy(*ITEMS.key).agg(F.min(F.struct(*_ITEM_VALUES)).alias("displaces"))
+        known_orders = logged.select("order_id", F.lit(True).alias("is_known_order")).distinct()
         winners = lookup(arrived, rivals, ITEMS.key, nulls_match=True).where(
             f"displaces IS NULL OR {POSITION} < displaces.{POSITION}"
         )
@@ -70,19 +68,22 @@ class CustomerTotals(StreamJob):
             "order_id", "displaces.product_id", "-1 AS units", "-displaces.item_total AS spend"
         )
         new_orders = changes.where("is_known_order IS NULL").selectExpr("order_id", "1 AS orders")
-        differences = lookup(added.unionByName(taken_back), self.categories, "product_id")
-        differences = differences.unionByName(new_orders.distinct(), allowMissingColumns=True)
-        return (
-            skew_join(differences, self.buyers, "order_id")
-            .groupBy(*_LEDGER_KEY)
-            .agg(*(total(name).alias(name) for name in ("units", "orders", "spend")))
+        per_order = (
+            lookup(added.unionByName(taken_back), self.categories, "product_id")
+            .unionByName(new_orders, allowMissingColumns=True)
+            .groupBy("order_id", CATEGORY)
+            .agg(*_sums("units", "spend"), F.max("orders").alias("orders"))
         )
+        owned = skew_join(per_order, self.buyers, "order_id")
+        return owned.groupBy(PERSON, CATEGORY).agg(*_sums("units", "spend", "orders"))
 
     def _totals_of(self, persons: DataFrame) -> DataFrame:
         # A category whose items were all taken back cannot be the favourite.
         bought = F.when(F.col("units") > 0, F.col(CATEGORY))
         return (
             skew_join(self.ledger.read(), persons, PERSON, "left_semi")
+            .groupBy(PERSON, CATEGORY)
+            .agg(*_sums("units", "spend", "orders"))
             .groupBy(PERSON)
             .agg(
                 F.sum("units").alias("units"),
@@ -91,3 +92,7 @@ class CustomerTotals(StreamJob):
                 leading(bought, by="spend").alias("categoria_mais_comprada"),
             )
         )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [total(name).alias(name) for name in names]

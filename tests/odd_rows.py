@@ -36,10 +36,13 @@ NUMBERS = [
     *["0.1", "0.2", "0.3", "1234567890123456789012.345678"],
     *["12,90", "R$ 5", "NaN", "Infinity", "1d", "\uff11\uff12", "", None],
 ]
-CATEGORIES = ["cama", " Cama\t", "CAMA\u00a0", "MÓVEIS", "mo\u0301veis", "a b", "\n", "", "NA", None]
+CATEGORIES = [
+    *["cama", " Cama\t", "CAMA\N{NO-BREAK SPACE}", "MÓVEIS", "mo\N{COMBINING ACUTE ACCENT}veis"],
+    *["a b", "\n", "", "NA", None],
+]
 CITIES = ["são paulo", "SÃO PAULO", "sao paulo ", "d'oeste", "\U0001f600", "\uff5e", "", None]
 STATES = ["SP", "SP", "RJ", "MG", "RS", "sp", "SP ", "", None]
-ZIPS = ["01310", "01310-100", "CEP 301400", "30140", "1310", "\u0660\u0661\u0662\u0663\u0664", "", None]
+ZIPS = ["01310", "01310-100", "CEP 301400", "30140", "1310", "\N{THAI DIGIT ONE}" * 5, "", None]
 DEGREES = ["-23.5", "-23.50", "23.5", "90", "-90.0001", "180", "0", "x", None]
 COMMENTS = ['said "ótimo", then\nmore', "a\r\nb", "cr\r", "back\\", " pad ", "#1", "N/A", "", None]
 STATUSES = ["created", "shipped", "delivered", "canceled", "Canceled", None]
@@ -121,4 +124,5 @@ def _delivered_file(chance: random.Random, rows: list[dict]) -> str | None:
     line_end = chance.choice(["\n", "\r\n", "\n\n"])
     text = line_end.join(",".join(map(field, record)) for record in [header, *records])
     framed = chance.choice(["", "\ufeff", "\r\n"]) + text + chance.choice(["", line_end])
-    return chance.choices([framed, None, "", "\ufeff\n", '"cut', f'{text}\n"cut'], [20, *[1] * 5])[0]
+    broken = [None, "", "\ufeff\n", '"cut', f'{text}\n"cut']
+    return chance.choices([framed, *broken], [20, *[1] * len(broken)])[0]

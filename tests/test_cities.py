@@ -39,7 +39,8 @@ def test_each_zip_ends_up_with_one_city(spark, test_data):
     """In the sample data, all geolocation points of a prefix lie in the same real city."""
     tables = str(test_data / "sf0.01")
     resolved = {row[:2]: row[3] for row in tuples(city_name_resolution(spark, tables))}
-    sql = """SELECT geolocation_zip_code_prefix, list(DISTINCT [geolocation_state, geolocation_city])
+    sql = """SELECT geolocation_zip_code_prefix,
+                    list(DISTINCT [geolocation_state, geolocation_city])
              FROM raw_geolocation
              WHERE length(geolocation_zip_code_prefix) = 5 AND geolocation_city IS NOT NULL
              GROUP BY ALL"""

@@ -6,6 +6,7 @@ from cartstrata.dataset import Dataset
 from cartstrata.plain_sql import plain_sql
 from cartstrata.plans import incremental
 from cartstrata.plans.backfill import mart_quarter_backfill, read_snapshot
+from cartstrata.plans.gold import build_gold
 from cartstrata.schema import CUSTOMERS, ORDER_UPDATES, ORDERS, PERSON
 from cartstrata.sources.scratch import small_table
 from tests.support import assert_same_rows, duckdb_rows, tuples, write_exports
@@ -29,15 +30,20 @@ def test_customer_batches_keep_the_earliest_row(spark, warehouse):
     ]
 
 
-def test_updates_may_come_in_any_order_and_twice(spark, warehouse, odd):
-    data, table = Dataset(spark, odd), warehouse.table("silver", "orders")
-    incremental.start_orders(table, data)
+def test_updates_may_come_in_any_order_and_share_one_mart_refresh(spark, warehouse, odd):
+    data, current = Dataset(spark, odd), incremental.CurrentOrders(warehouse)
+    build_gold(warehouse, data=data)
+    current.start(data)
     updates, is_late = data.raw(ORDER_UPDATES), F.hour("exported_at") > 5
-    incremental.upsert_orders(table, updates.where(is_late))
-    incremental.upsert_orders(table, updates.where(~is_late))
-    assert incremental.upsert_orders(table, updates).isEmpty()
+    current.upsert(updates.where(is_late))
+    current.upsert(updates.where(~is_late))
+    assert current.upsert(updates).isEmpty()
     expected = duckdb_rows(plain_sql("order_upsert"), odd).select(ORDERS.columns)
-    assert_same_rows(table.read().select(*ORDERS.columns), expected)
+    assert_same_rows(current.orders.read().select(*ORDERS.columns), expected)
+
+    mart = incremental.CurrentOrders(warehouse).refresh_mart(data)
+    assert_same_rows(mart, duckdb_rows(plain_sql("updated_mart"), odd))
+    assert current.pending.read().isEmpty()
 
 
 def test_moved_order_takes_its_spend_along(spark, tmp_path):
@@ -54,7 +60,8 @@ def test_moved_order_takes_its_spend_along(spark, tmp_path):
         ],
     )
     mart = incremental.mart_incremental_refresh(spark, exports)
-    assert tuples(mart.select(PERSON, "total_gasto", "dias_desde_ultima_compra", "merge_action")) == [
+    figures = mart.select(PERSON, "total_gasto", "dias_desde_ultima_compra", "merge_action")
+    assert tuples(figures) == [
         ("u2", 11.0, 10, "refreshed"),
         ("u3", 0.0, 10, "carried"),
         ("u4", 0.0, 0, "inserted"),

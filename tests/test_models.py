@@ -210,7 +210,8 @@ def shop_with_future(folder, twist):
 
 
 @pytest.mark.parametrize(
-    "model", [model for model in OUTPUTS if model not in (customer_clusters, missing_category_model)]
+    "model",
+    [model for model in OUTPUTS if model not in (customer_clusters, missing_category_model)],
 )
 def test_predictions_do_not_depend_on_the_future(spark, tmp_path, model):
     prediction, key = OUTPUTS[model]

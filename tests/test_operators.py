@@ -150,7 +150,7 @@ def test_centrality(spark, baskets):
     for _ in range(5):
         scores = {
             item: 0.2 / len(links)
-            + 0.8 * sum(scores[peer] * weight / links[peer].total() for peer, weight in peers.items())
+            + 0.8 * sum(scores[peer] * peers[peer] / links[peer].total() for peer in peers)
             for item, peers in links.items()
         }
 

@@ -86,15 +86,18 @@ def test_silver_items(spark, tmp_path, warehouse):
     assert [row[0] for row in tuples(job.result())] == [1, 2, 4]
 
 
-def test_daily_orders(spark, tmp_path, warehouse):
+def test_daily_orders_also_across_a_compaction(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("cartstrata.streaming.base.BATCHES_PER_COMPACTION", 2)
     static = write_exports(tmp_path / "static", raw_customers=[("c1", "u1", None, None, "SP")])
     inbox, job = Inbox(spark, tmp_path, ORDERS), DailyOrders(warehouse, Dataset(spark, static))
     known, unknown = ("o1", "c1", None, "2024-06-01 10:00:00"), ("o2", "c9", None, "2024-06-01")
     inbox.deliver(known, unknown, (None, "c1", None, "2024-06-01"), ("o3", "c1", None, "soon"))
     job.catch_up(inbox.stream)
-    inbox.deliver(known, unknown, ("o4", "c1", None, "2024-06-01"), ("o1", "c1", None, "2020-01-01"))
-    catch_up_despite_kills(job, inbox.stream, writes=2)
+    new, years_late = ("o4", "c1", None, "2024-06-01"), ("o1", "c1", None, "2020-01-01")
+    inbox.deliver(known, unknown, new, years_late)
+    catch_up_despite_kills(job, inbox.stream, writes=3)
 
+    assert len(job.arrivals.read().inputFiles()) == 1
     assert tuples(job.result()) == [
         (date(2020, 1, 1), "SP", 1, 1),
         (date(2024, 6, 1), None, 1, 2),

@@ -44,11 +44,20 @@ def test_failed_write_keeps_the_table_and_leaves_no_files(spark, table, rows, tm
 
 
 def test_repeated_label_is_skipped(table, rows):
-    for label in ["first", "first", "second", "second"]:
-        table.append(rows((label, 1)), label=label)
+    for label in ["first", "second"]:
+        for attempt in (1, 2):
+            assert tuples(table.append(rows((label, attempt)), label=label)) == [(label, 1)]
     assert tuples(table.read()) == [("first", 1), ("second", 1)]
 
 
+def test_compaction_keeps_rows_and_label(table, rows):
+    for key in "abc":
+        table.append(rows((key, 1)), label=key)
+    table.compact()
+    assert len(table.read().inputFiles()) == 1 and table.holds("c")
+    assert tuples(table.read()) == [("a", 1), ("b", 1), ("c", 1)]
+
+
 def test_append_refuses_other_columns(table, rows):
     table.append(rows(("a", 1)))
     with pytest.raises(ValueError, match="columns"):
