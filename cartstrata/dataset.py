@@ -56,13 +56,13 @@ class Dataset:
     def raw(self, table: SourceTable) -> DataFrame:
         """Every delivered row with the declared columns, which needs no look at the files."""
         if self.warehouse:
-            return self.bronze(table).select(POSITION, *table.columns)
+            return _declared(self.bronze(table), table)
         return self.spark.read.schema(table.ddl).parquet(f"{self.location}/{table.name}.parquet")
 
     def kept(self, table: SourceTable) -> DataFrame:
         """The first row of each natural key."""
         if self.warehouse:
-            return self.warehouse.table(SILVER, table.name).read().select(POSITION, *table.columns)
+            return _declared(self.warehouse.table(SILVER, table.name).read(), table)
         return keep_first(self.raw(table), table.key)
 
     def orders(self) -> DataFrame:
@@ -143,3 +143,17 @@ def priced_items(items: DataFrame) -> DataFrame:
     """Type price and freight, where unreadable becomes null, and add their ``item_total``."""
     typed = items.withColumns({name: read_number(name) for name in ("price", "freight_value")})
     return typed.withColumn("item_total", item_total("price", "freight_value"))
+
+
+def located_points(points: DataFrame) -> DataFrame:
+    """The ``zip``, ``lat`` and ``lng`` of the geolocation rows whose coordinates are possible."""
+    return points.select(
+        F.col("geolocation_zip_code_prefix").alias("zip"),
+        read_number("geolocation_lat", "double").alias("lat"),
+        read_number("geolocation_lng", "double").alias("lng"),
+    ).where("abs(lat) <= 90 AND abs(lng) <= 180")
+
+
+def _declared(rows: DataFrame, table: SourceTable) -> DataFrame:
+    """A column that the export lacked fails only the jobs that use it."""
+    return rows.select(*(name for name in table.types if name in rows.columns))

@@ -46,7 +46,9 @@ def as_column(value: Column | str) -> Column:
 def without_null_words(text: Column | str, words: Sequence[str] = NULL_WORDS) -> Column:
     """Null where the text is exactly one of the words; any other text is unchanged."""
     text = as_column(text)
-    return F.when(~text.isin(*words), text)
+    # One literal that Spark splits while planning is far quicker to build than one per word.
+    listed = F.split(F.lit("\n".join(words)), "\n")
+    return F.when(~F.array_contains(listed, text), text)
 
 
 def five_digit_zip(text: Column | str) -> Column:

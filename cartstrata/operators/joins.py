@@ -29,11 +29,12 @@ def skew_join(
     broadcast hint: Spark broadcasts a side only if its size is under the session's threshold.
     """
     key = [on] if isinstance(on, str) else list(on)
-    route = F.struct(*key) if nulls_match else F.xxhash64(*key)
-    left, right = left.withColumn(_ROUTE, route), right.withColumn(_ROUTE, route)
-    if nulls_match:
-        return left.join(right.drop(*key), _ROUTE, how).drop(_ROUTE)
-    return left.join(right, [_ROUTE, *key], how).drop(_ROUTE)
+    left, right = (side.withColumn(_ROUTE, F.xxhash64(*key)) for side in (left, right))
+    if not nulls_match:
+        return left.join(right, [_ROUTE, *key], how).drop(_ROUTE)
+    theirs = {name: f"_their_{name}" for name in [_ROUTE, *key]}
+    same = F.expr(" AND ".join(f"{ours} <=> {their}" for ours, their in theirs.items()))
+    return left.join(right.withColumnsRenamed(theirs), same, how).drop(_ROUTE, *theirs.values())
 
 
 def lookup(

@@ -103,6 +103,25 @@ def file_records(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def header_differences(files: DataFrame) -> DataFrame:
+    """Each ``column_name`` that is ``missing`` from a file's header or ``unexpected`` in it.
+
+    Only order and review files with a complete header are checked, whatever follows it.
+    """
+    by_table = F.map_from_arrays(
+        F.lit(list(REQUIRED_COLUMNS)), F.lit([list(names) for names in REQUIRED_COLUMNS.values()])
+    )
+    return (
+        files.where(F.col("table_name").isin(*REQUIRED_COLUMNS))
+        .withColumn("required", by_table[F.col("table_name")])
+        .withColumn("header", csv_header(F.col("content")))
+        .withColumn("missing", F.array_except("required", "header"))
+        .withColumn("unexpected", F.array_except("header", "required"))
+        .unpivot(list(_FILE), ["missing", "unexpected"], "difference", "names")
+        .select(*_FILE, "difference", F.explode("names").alias("column_name"))
+    )
+
+
 def judge_order_times(parsed: DataFrame) -> DataFrame:
     """Add to each loaded order file its number of unreadable times, and where the first is."""
 
@@ -175,16 +194,13 @@ def strict_order_load(spark: SparkSession, location: str, target: str | None = N
 
 def required_columns_check(spark: SparkSession, location: str) -> DataFrame:
     """List, per delivered file, the columns that later layers need and its header lacks."""
-    required = F.map_from_arrays(
-        F.lit(list(REQUIRED_COLUMNS)), F.lit([list(names) for names in REQUIRED_COLUMNS.values()])
-    )
-    absent = F.array_except(required[F.col("table_name")], csv_header(F.col("content")))
-    files = _files_for(spark, location, *REQUIRED_COLUMNS)
-    return files.select("file_id", "table_name", F.explode(absent).alias("missing_column"))
+    differences = header_differences(Dataset(spark, location).raw(LANDING_FILES))
+    absent = differences.where("difference = 'missing'")
+    return absent.selectExpr("file_id", "table_name", "column_name AS missing_column")
 
 
-def _files_for(spark: SparkSession, location: str, *tables: str) -> DataFrame:
-    return Dataset(spark, location).raw(LANDING_FILES).where(F.col("table_name").isin(*tables))
+def _files_for(spark: SparkSession, location: str, table_name: str) -> DataFrame:
+    return Dataset(spark, location).raw(LANDING_FILES).where(F.col("table_name") == table_name)
 
 
 def _typed_records(accepted: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartstrata.dataset import Dataset
+from cartstrata.dataset import Dataset, located_points
+from cartstrata.functions.geo import great_circle_km
 from cartstrata.functions.numbers import read_number
 from cartstrata.functions.times import exact_seconds
 from cartstrata.operators.joins import skew_join
@@ -17,11 +18,13 @@ from cartstrata.schema import (
     APPROVED,
     DELIVERED,
     ESTIMATED,
+    GEOLOCATION,
     HANDED_OVER,
     ITEMS,
     PAYMENTS,
     PURCHASED,
 )
+from cartstrata.session import concurrently
 from cartstrata.sources.scratch import materialize
 
 # Each fault, with the step that came too early and the step that it should follow.
@@ -108,3 +111,26 @@ def price_outliers(
             F.col("count").alias("priced_items"),
         )
     )
+
+
+def geolocation_checks(spark: SparkSession, location: str) -> DataFrame:
+    """How far the one point that silver keeps per zip prefix lies from the median of all of them.
+
+    A kept point with a wrong sign distorts every shipping distance of its prefix. The offset is
+    null where the kept point is unusable although others are not.
+    """
+    data = Dataset(spark, location)
+    points = located_points(data.raw(GEOLOCATION))
+
+    def medians(axis: str) -> DataFrame:
+        return middle_values(points, "zip", axis).selectExpr(
+            "zip", "count AS points", f"(lower_middle + upper_middle) / 2 AS median_{axis}"
+        )
+
+    latitudes, longitudes = concurrently(spark, medians, ["lat", "lng"])
+    offset = great_circle_km(*map(F.col, ["lat", "lng", "median_lat", "median_lng"]))
+    return (
+        latitudes.join(longitudes.drop("points"), "zip")
+        .join(located_points(data.kept(GEOLOCATION)), "zip", "left")
+        .select("zip", "points", "median_lat", "median_lng", offset.alias("kept_offset_km"))
+    )

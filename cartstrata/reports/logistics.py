@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartstrata.dataset import Dataset
+from cartstrata.dataset import Dataset, located_points
 from cartstrata.functions.geo import great_circle_km
-from cartstrata.functions.numbers import ratio, read_number
+from cartstrata.functions.numbers import ratio
 from cartstrata.functions.text import five_digit_zip
 from cartstrata.functions.times import calendar_days, elapsed_days, month_of
 from cartstrata.operators.joins import lookup
@@ -65,21 +65,10 @@ def delivery_performance(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def zip_places(data: Dataset) -> DataFrame:
-    """Each ``zip`` whose kept point has possible coordinates, with that ``place``."""
-    points = data.kept(GEOLOCATION).select(
-        F.col("geolocation_zip_code_prefix").alias("zip"),
-        read_number("geolocation_lat", "double").alias("lat"),
-        read_number("geolocation_lng", "double").alias("lng"),
-    )
-    possible = points.where("abs(lat) <= 90 AND abs(lng) <= 180")
-    return possible.select("zip", F.struct("lat", "lng").alias("place"))
-
-
 def shipping_distance(spark: SparkSession, location: str) -> DataFrame:
     """The great-circle distance that each item travels from the seller's zip to the customer's."""
     data = Dataset(spark, location)
-    places = zip_places(data)
+    places = located_points(data.kept(GEOLOCATION)).select("zip", F.struct("lat", "lng"))
 
     # Sellers and accounts are located first, so the items go through two joins instead of five.
     sellers = data.kept(SELLERS).selectExpr("seller_id", "seller_zip_code_prefix AS seller_zip")

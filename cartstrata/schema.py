@@ -39,11 +39,15 @@ class SourceTable:
     name: str
     key: tuple[str, ...]
     columns: tuple[str, ...]
-    leading: str = f"{POSITION} bigint"
+    leading: tuple[tuple[str, str], ...] = ((POSITION, "bigint"),)
+
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(self.leading) | dict.fromkeys(self.columns, "string")
 
     @property
     def ddl(self) -> str:
-        return ", ".join([self.leading, *(f"{name} string" for name in self.columns)])
+        return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
 
 ORDERS = SourceTable(
@@ -127,13 +131,13 @@ ORDER_UPDATES = SourceTable(
     "order_updates",
     key=("order_id", "exported_at"),
     columns=ORDERS.columns,
-    leading=f"{POSITION} bigint, exported_at timestamp_ntz",
+    leading=((POSITION, "bigint"), ("exported_at", "timestamp_ntz")),
 )
 LANDING_FILES = SourceTable(
     "landing_files",
     key=("file_id",),
     columns=("content",),
-    leading="file_id bigint, table_name string, received_at timestamp_ntz",
+    leading=(("file_id", "bigint"), ("table_name", "string"), ("received_at", "timestamp_ntz")),
 )
 
 MART = "dm_vendas_clientes"

@@ -1,6 +1,7 @@
 """Reading a CSV export as text, in source order.
 
 An export is one UTF-8 file with a header, or a folder of such files that follow each other by name.
+All its records end like its header, in LF or in CRLF.
 """
 
 from __future__ import annotations
@@ -134,6 +135,7 @@ def _parse(
         multiLine=multi_line,
         lineSep=line_end,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         columnNameOfCorruptRecord=_IRREGULAR,
     )
     # Spark marks short and long records alike, and only the short ones are acceptable.

@@ -22,9 +22,7 @@ ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.
 
 def write_table(path: Path, table: SourceTable, rows: Iterable[Sequence | Mapping]) -> None:
     """Write rows as Parquet. Values left out are null, and positions follow the given order."""
-    schema = pa.schema(
-        (name, ARROW_TYPES[kind]) for name, kind in map(str.split, table.ddl.split(", "))
-    )
+    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in table.types.items())
     names = [name for name in schema.names if name != POSITION]
     records = [
         {POSITION: position, **(row if isinstance(row, Mapping) else dict(zip(names, row)))}

@@ -5,11 +5,14 @@ import pytest
 from cartstrata.lineage import cleaning, mart_steps
 from cartstrata.plain_sql import plain_sql
 from cartstrata.plans import backfill, fact, gold, incremental, landing, refresh, silver
-from cartstrata.quality import checks, gate, keys, profile, reconciliation, values
+from cartstrata.quality import arrivals, checks, gate, keys, profile, reconciliation, values
 from cartstrata.reports import baskets, customers, identity, logistics, sales
 from tests.support import assert_same_rows, computed_ahead, duckdb_rows, executed_plan
 
 NAMED_LIKE_THEIR_SQL = [
+    arrivals.header_drift,
+    arrivals.order_volume_checks,
+    arrivals.resent_files,
     baskets.product_centrality,
     baskets.products_bought_together,
     checks.check_date_order,
@@ -101,6 +104,7 @@ NAMED_LIKE_THEIR_SQL = [
     silver.silver_translation,
     silver.typed_order_log,
     values.amount_checks,
+    values.geolocation_checks,
     values.order_date_checks,
     values.price_outliers,
 ]
