@@ -36,9 +36,10 @@ def csv_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(plain)
 
 
-def is_one_record(text: Column) -> Column:
-    """Whether the text is a single record with all its quotes closed."""
-    return text.rlike(rf"\A{_RECORD}\z")
+def is_one_record(text: Column, max_fields: int | None = None) -> Column:
+    """Whether the text is a single record with all its quotes closed, and not too many fields."""
+    more = "*" if max_fields is None else f"{{0,{max_fields - 1}}}"
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){more}+\z")
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -52,8 +52,7 @@ def recency_anchor(spark: SparkSession, location: str) -> DataFrame:
 def order_ages(spark: SparkSession, location: str) -> DataFrame:
     """Each order beside the latest purchase of all, with the whole days between the two."""
     orders = Dataset(spark, location).orders()
-    anchor = mart.latest_purchase(orders).scalar().alias("latest_purchase")
-    anchored = orders.select("order_id", PURCHASED, anchor)
+    anchored = mart.with_latest_purchase(orders.select("order_id", PURCHASED), orders)
     return anchored.withColumn("age_days", elapsed_days(PURCHASED, "latest_purchase"))
 
 

@@ -16,6 +16,7 @@ from cartstrata.functions.times import calendar_days, day_of
 from cartstrata.models.training import CUTOFF, predict_probability
 from cartstrata.plans.mart import load_mart
 from cartstrata.schema import PERSON, PURCHASED
+from cartstrata.session import concurrently
 from cartstrata.sources.scratch import materialize_measured
 
 PROFILE_MEASURES = {
@@ -23,7 +24,8 @@ PROFILE_MEASURES = {
     "orders_z": "total_pedidos",
     "spend_z": "total_gasto",
 }
-CLUSTERING_ATTEMPTS = 20
+STARTS_AT_ONCE = 3
+MAX_STARTS = 30
 
 
 def customer_clusters(spark: SparkSession, location: str, clusters: int = 5) -> DataFrame:
@@ -74,7 +76,8 @@ def repeat_purchase_model(
         .withColumn("label", F.col("bought_again").cast("double"))
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    predicted = predict_probability(examples, assembler, penalty=0.001)
+    # The features are strongly correlated, so without a firm penalty small shops overfit.
+    predicted = predict_probability(examples, assembler, penalty=0.05)
     return predicted.selectExpr(PERSON, "prior_orders", "bought_again", "predicted AS probability")
 
 
@@ -94,12 +97,19 @@ def _standardised(mart: DataFrame) -> DataFrame:
 
 
 def _fit_clusters(points: DataFrame, clusters: int) -> KMeansModel:
-    """Cluster distinct points weighted by ``count``, starting anew if a cluster stays empty."""
-    learner = KMeans(
-        k=clusters, maxIter=100, tol=0.005, weightCol="count", predictionCol="cluster_id"
-    )
-    for seed in range(CLUSTERING_ATTEMPTS):
-        model = learner.setSeed(seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            return model
-    raise RuntimeError(f"No start out of {CLUSTERING_ATTEMPTS} filled all {clusters} clusters")
+    """Cluster distinct points weighted by ``count``: the best start that leaves no cluster empty.
+
+    A single start can waste a cluster on one extreme customer.
+    """
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, weightCol="count")
+        return learner.setPredictionCol("cluster_id").fit(points)
+
+    for first_seed in range(0, MAX_STARTS, STARTS_AT_ONCE):
+        seeds = range(first_seed, first_seed + STARTS_AT_ONCE)
+        models = concurrently(points.sparkSession, fit, seeds)
+        for model in sorted(models, key=lambda model: model.summary.trainingCost):
+            if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
+                return model
+    raise RuntimeError(f"No start out of {MAX_STARTS} filled all {clusters} clusters")

@@ -46,8 +46,7 @@ def quarter_snapshots(data: Dataset, only: Collection[date] | None = None) -> Da
     )
     figures = summarise(lines, [QUARTER, ACCOUNT]).join(F.broadcast(quarters), QUARTER)
     persons = skew_join(figures, residents(data.customers()), ACCOUNT)
-    mart = with_recency(persons, F.col("latest_purchase"))
-    return as_published(mart, QUARTER).select(QUARTER, *MART_TYPES)
+    return as_published(with_recency(persons), QUARTER).select(QUARTER, *MART_TYPES)
 
 
 def mart_quarter_backfill(

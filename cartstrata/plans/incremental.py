@@ -10,7 +10,7 @@ from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import skew_join
 from cartstrata.operators.ordered import OrderedRows
 from cartstrata.plans.gold import build_gold, publish_mart
-from cartstrata.plans.mart import as_published, build_mart, latest_purchase, with_recency
+from cartstrata.plans.mart import as_published, build_mart, with_latest_purchase, with_recency
 from cartstrata.plans.recipes import clean_zips
 from cartstrata.schema import ACCOUNT, CUSTOMERS, MART, ORDER_UPDATES, ORDERS, PERSON, POSITION
 from cartstrata.session import concurrently, side_by_side
@@ -90,7 +90,7 @@ class CurrentOrders:
         before, orders, changes = mart.read(), self.orders.read(), self.pending.read()
         touched, recomputed = _recompute(data, orders, changes.where("merge_action <> 'unchanged'"))
         persons = before.join(touched, PERSON, "left_anti").unionByName(recomputed)
-        persons = with_recency(persons, latest_purchase(orders).scalar())
+        persons = with_recency(with_latest_purchase(persons, orders))
         publish_mart(self.warehouse, as_published(persons))
         self.pending.replace(changes.limit(0))
 

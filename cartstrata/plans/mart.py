@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
@@ -47,8 +47,8 @@ def build_mart(
     """
     lines = order_lines(orders, items, categories)
     figures = summarise(lines, [ACCOUNT], delivery_weight)
-    persons = skew_join(figures, residents(customers), ACCOUNT)
-    return with_recency(persons, latest_purchase(orders).scalar()).select(*MART_TYPES)
+    persons = with_latest_purchase(residents(customers), orders)
+    return with_recency(skew_join(figures, persons, ACCOUNT)).select(*MART_TYPES)
 
 
 def build_mart_over_accounts(
@@ -64,8 +64,8 @@ def build_mart_over_accounts(
     owned = skew_join(orders, owners, ACCOUNT)
     figures = summarise(order_lines(owned, items, categories), [PERSON], delivery_weight)
     used = owned.groupBy(PERSON).agg(F.count_distinct(ACCOUNT).cast("int").alias("accounts"))
-    persons = figures.join(used, PERSON).join(residents(customers), PERSON)
-    return with_recency(persons, latest_purchase(orders).scalar()).select(*MART_TYPES, "accounts")
+    persons = with_latest_purchase(residents(customers), orders).join(used, PERSON)
+    return with_recency(figures.join(persons, PERSON)).select(*MART_TYPES, "accounts")
 
 
 def order_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
@@ -133,8 +133,14 @@ def latest_purchase(orders: DataFrame) -> DataFrame:
     return orders.agg(F.max(PURCHASED).alias("latest_purchase"))
 
 
-def with_recency(persons: DataFrame, now: Column) -> DataFrame:
-    return persons.withColumn("dias_desde_ultima_compra", elapsed_days("data_ultima_compra", now))
+def with_latest_purchase(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    return rows.withColumn("latest_purchase", latest_purchase(orders).scalar())
+
+
+def with_recency(persons: DataFrame) -> DataFrame:
+    """Set the days from each person's last purchase to the ``latest_purchase`` beside it."""
+    days = elapsed_days("data_ultima_compra", "latest_purchase")
+    return persons.withColumn("dias_desde_ultima_compra", days)
 
 
 def as_published(mart: DataFrame, *extra: str) -> DataFrame:

@@ -56,7 +56,8 @@ def read_export(
         records = _parse(spark, path, files, header, line_end, multi_line=True)
     else:
         lines = _with_position(spark.read.text(path, lineSep="\n"), files)
-        if lines.where(~is_one_record(F.col("value"))).isEmpty():
+        line = F.col("value")
+        if lines.where(line.contains('"') & ~is_one_record(line)).isEmpty():
             records = _parse(spark, path, files, header, line_end, multi_line=False)
         else:
             records = _parse_stitched(lines, header)
@@ -101,14 +102,12 @@ def _with_position(scan: DataFrame, files: Sequence[Entry]) -> DataFrame:
     starts = accumulate((file.size // unit + 1 for file in files), initial=0)
     file_starts = small_table(
         scan.sparkSession,
-        [(file.name, start) for file, start in zip(files, starts)],
+        [(file.encoded_name, start) for file, start in zip(files, starts)],
         "_file string, _file_start bigint",
     )
-    # Spark gives file names percent-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     marked = scan.withColumns(
         {
-            "_file": name,
+            "_file": F.col("_metadata.file_name"),
             "_split": F.expr(f"_metadata.file_block_start div {unit:d}"),
             "_row": F.monotonically_increasing_id() % ROWS_PER_TASK,
         }
@@ -140,7 +139,7 @@ def _parse(
     )
     # Spark marks short and long records alike, and only the short ones are acceptable.
     record = F.col(_IRREGULAR)
-    malformed = ~is_one_record(record) | (F.array_size(csv_fields(record)) > len(names))
+    malformed = ~is_one_record(record, max_fields=len(names))
     checked = F.when(malformed, _refuse(record)).otherwise(F.col(quoted(names[0])))
     return _with_position(scan, files).withColumn(names[0], checked)
 

@@ -5,6 +5,7 @@ They go through the session's Hadoop configuration, so they work wherever Spark
 
 from __future__ import annotations
 
+from posixpath import basename, dirname
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -12,7 +13,10 @@ from pyspark.sql import SparkSession
 
 
 class Entry(NamedTuple):
+    """A file or folder. ``encoded_name`` is its name as Spark's ``_metadata`` column spells it."""
+
     name: str
+    encoded_name: str
     path: str
     size: int
 
@@ -36,8 +40,9 @@ class Storage:
             return []
         found = []
         for status in self._fs.listStatus(self._path(path)):
-            child = status.getPath().toString()
-            found.append(Entry(child.rpartition("/")[2], child, status.getLen()))
+            child = status.getPath()
+            plain, encoded = child.toString(), child.toUri().getRawPath()
+            found.append(Entry(basename(plain), basename(encoded), plain, status.getLen()))
         return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
@@ -49,7 +54,7 @@ class Storage:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all; fail if it exists."""
-        draft = self._path(f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
+        draft = self._path(f"{dirname(path)}/.draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

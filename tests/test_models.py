@@ -15,6 +15,7 @@ from cartstrata.models.reviews import low_review_model
 from cartstrata.models.training import CUTOFF
 from cartstrata.plain_sql import plain_sql
 from cartstrata.schema import CATEGORY, DELIVERED, PERSON, PURCHASED
+from cartstrata.session import concurrently
 from cartstrata.sources.scratch import small_table
 from tests.support import assert_same_rows, computed_ahead, duckdb_rows, tuples, write_exports
 
@@ -37,6 +38,12 @@ def large(test_data):
     return str(test_data / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def results(spark, large):
+    frames = concurrently(spark, lambda model: frame(model(spark, large)), OUTPUTS)
+    return dict(zip(OUTPUTS, frames))
+
+
 @pytest.fixture(scope="module")
 def purchases(large):
     return duckdb_rows(plain_sql("purchases"), large).to_pandas()
@@ -90,8 +97,8 @@ def test_every_row_gets_one_finite_prediction(awkward_result, model, tables):
     assert not result[prediction].isin([np.inf, -np.inf]).any()
 
 
-def test_clusters(spark, large):
-    result = frame(customer_clusters(spark, large)).sort_values(PERSON)
+def test_clusters(results, large):
+    result = results[customer_clusters].sort_values(PERSON)
     mart = duckdb_rows(plain_sql("customer_sales_mart"), large).to_pandas().sort_values(PERSON)
     logs = np.log1p(mart[list(PROFILE_MEASURES.values())].dropna().clip(lower=0).to_numpy())
     points = result[list(PROFILE_MEASURES)].to_numpy()
@@ -117,8 +124,8 @@ def test_few_distinct_customers_get_a_cluster_each(spark, tmp_path, distinct_poi
     assert set(result.orders_z) == set(result.spend_z) == {0.0}
 
 
-def test_delivery_days(spark, large, purchases):
-    result = frame(delivery_days_model(spark, large))
+def test_delivery_days(results, purchases):
+    result = results[delivery_days_model]
     orders = purchases.dropna(subset=["order_id", DELIVERED])
     past = orders[(orders[PURCHASED] < START) & (orders[DELIVERED] < START)]
     median = (past[DELIVERED] - past[PURCHASED]).median() / timedelta(days=1)
@@ -127,8 +134,8 @@ def test_delivery_days(spark, large, purchases):
     assert error <= 0.7 * (result.actual_days - median).abs().mean()
 
 
-def test_repeat_purchases(spark, large, purchases):
-    result = frame(repeat_purchase_model(spark, large)).set_index(PERSON)
+def test_repeat_purchases(results, purchases):
+    result = results[repeat_purchase_model].set_index(PERSON)
     prior = purchases[purchases[PURCHASED] < START].groupby(PERSON).size()
     soon = purchases[purchases[PURCHASED].between(START, START + timedelta(90), inclusive="left")]
     assert result.prior_orders.to_dict() == prior.to_dict()
@@ -136,13 +143,18 @@ def test_repeat_purchases(spark, large, purchases):
     assert area_under_roc(result.bought_again, result.probability) >= 0.85
 
 
-def test_low_reviews(spark, large):
-    result = frame(low_review_model(spark, large))
+def test_repeat_purchases_in_a_small_shop(spark, test_data):
+    result = frame(repeat_purchase_model(spark, str(test_data / "sf0.01")))
+    assert area_under_roc(result.bought_again, result.probability) >= 0.85
+
+
+def test_low_reviews(results):
+    result = results[low_review_model]
     assert area_under_roc(result.is_low, result.probability) >= 0.85
 
 
-def test_missing_categories(spark, large):
-    held_out = frame(missing_category_model(spark, large)).dropna(subset=["known_category"])
+def test_missing_categories(results):
+    held_out = results[missing_category_model].dropna(subset=["known_category"])
     assert (held_out.known_category == held_out.predicted_category).mean() >= 0.7
 
 
@@ -151,8 +163,8 @@ def test_no_category_is_predicted_without_training_products(spark, tmp_path):
     assert tuples(missing_category_model(spark, exports)) == [("p1", None, None)]
 
 
-def test_recommendations(spark, large, sales):
-    picks = frame(category_recommendations(spark, large)).groupby(PERSON)[CATEGORY].agg(set)
+def test_recommendations(results, sales):
+    picks = results[category_recommendations].groupby(PERSON)[CATEGORY].agg(set)
     history = sales[sales.day < START]
     bought = history.groupby(PERSON)[CATEGORY].agg(set)
     later = sales[sales.day >= START].groupby(PERSON)[CATEGORY].agg(set)
@@ -177,8 +189,8 @@ def test_fewer_picks_when_few_categories_are_left(spark):
     ]
 
 
-def test_demand_forecast(spark, large, sales):
-    result = frame(category_demand_forecast(spark, large))
+def test_demand_forecast(results, sales):
+    result = results[category_demand_forecast]
     units = sales.groupby([CATEGORY, "day"]).size()
     days = pd.to_datetime(result.sales_date)
     last_week = START + pd.to_timedelta((days - START).dt.days % 7 - 7, unit="D")
@@ -215,6 +227,7 @@ def shop_with_future(folder, twist):
 )
 def test_predictions_do_not_depend_on_the_future(spark, tmp_path, model):
     prediction, key = OUTPUTS[model]
-    one, other = (model(spark, shop_with_future(tmp_path / f"{n}", n)) for n in (1, 2))
+    shops = [shop_with_future(tmp_path / f"shop{twist}", twist) for twist in (1, 2)]
+    one, other = concurrently(spark, lambda shop: model(spark, shop), shops)
     assert not one.isEmpty()
     assert_same_rows(one.select(*key, prediction), other.select(*key, prediction))

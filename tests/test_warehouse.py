@@ -36,7 +36,7 @@ def test_replace_reports_rows_and_leaves_earlier_readers_alone(table, rows):
 
 def test_failed_write_keeps_the_table_and_leaves_no_files(spark, table, rows, tmp_path):
     table.replace(rows(("a", 1)))
-    failing = spark.range(8).select(F.when(F.col("id") < 7, "x").otherwise(F.raise_error("stop")))
+    failing = spark.range(8).coalesce(1).selectExpr("if(id < 7, 'x', raise_error('stop'))")
     with pytest.raises(PySparkException, match="stop"):
         table.replace(failing.toDF("key"))
     assert tuples(table.read()) == [("a", 1)]
