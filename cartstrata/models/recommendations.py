@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from cartstrata.dataset import Dataset
 from cartstrata.functions.times import day_of
 from cartstrata.models.training import CUTOFF, require_taxonomy
-from cartstrata.operators.joins import skew_join
-from cartstrata.schema import ACCOUNT, CATEGORY, PERSON, PURCHASED
+from cartstrata.plans.mart import order_categories
+from cartstrata.schema import CATEGORY, PERSON, PURCHASED
 from cartstrata.sources.scratch import materialize, materialize_measured
 
 # Added to every category's buyers, so that a coincidence among a few of them counts for little.
 PRIOR_BUYERS = 5
-# A category's affinity to itself. It outweighs all others, which rules out what is already bought.
-_ALREADY_BOUGHT = -1e100
 
 
 def recommend(history: DataFrame, picks: int) -> DataFrame:
@@ -29,40 +27,24 @@ def recommend(history: DataFrame, picks: int) -> DataFrame:
 
     This is item-to-item filtering: the affinity of one category to another is the share of its
     buyers who bought both, damped by the other's popularity. A person's score for a category is
-    the sum of the affinities of what they ordered.
-
-    Baskets and affinities are vectors over the categories that are summed on the map side. Neither
-    pairs of categories nor pairs of a person and a category are ever listed as rows.
+    the sum of the affinities of what they ordered. Ties go to the more popular category.
     """
-    categories, measured = materialize_measured(
-        history.groupBy(CATEGORY).agg(F.count("*").alias("buyers")), count=F.count("*")
-    )
-    require_taxonomy(measured["count"])
-    catalogue = sorted(categories.collect(), key=lambda row: (-row["buyers"], row[CATEGORY]))
-    if not catalogue:
+    categories, measured = materialize_measured(history.groupBy(CATEGORY).count(), n=F.count("*"))
+    # This bounds the collected names, each person's basket and the broadcast affinities.
+    require_taxonomy(measured["n"])
+    names = [name for name, _ in sorted(categories.collect(), key=lambda row: (-row[1], row[0]))]
+    if not names:
         return history.select(PERSON, F.lit(1).alias("pick_no"), CATEGORY)
-    names = [row[CATEGORY] for row in catalogue]
 
-    affinities = materialize(_affinities(history, names, [row["buyers"] for row in catalogue]))
-    scores = (
-        skew_join(history, affinities, CATEGORY)
-        .groupBy(PERSON)
-        .agg(vector_to_array(Summarizer.sum(F.col("affinity"), F.col("orders"))).alias("scores"))
+    basket = F.sort_array(F.collect_list(F.struct(CATEGORY, "orders"))).alias("basket")
+    baskets = materialize(
+        history.groupBy(PERSON)
+        .agg(basket)
+        .selectExpr(PERSON, f"basket.{CATEGORY} AS bought", "basket.orders AS orders")
     )
-
-    def candidate(score: Column, index: Column) -> Column:
-        # Single precision hides the noise of summing in another order; ties go to the more popular.
-        return F.struct((-score).cast("float").alias("behind"), index.alias("index"))
-
-    best = F.slice(F.sort_array(F.transform("scores", candidate)), 1, picks)
-    return (
-        scores.select(PERSON, F.posexplode(best).alias("place", "pick"))
-        .where("pick.behind <= 0")
-        .select(
-            PERSON,
-            (F.col("place") + 1).alias("pick_no"),
-            F.get(F.lit(names), "pick.index").alias(CATEGORY),
-        )
+    best = _best_new_categories(history.sparkSession, names, _affinities(baskets, names), picks)
+    return baskets.select(PERSON, F.posexplode(best)).selectExpr(
+        PERSON, "pos + 1 AS pick_no", f"col AS {CATEGORY}"
     )
 
 
@@ -71,39 +53,46 @@ def category_recommendations(
 ) -> DataFrame:
     """Recommend to everyone who bought before ``cutoff`` some categories that are new to them."""
     data = Dataset(spark, location)
-    sales = data.sales().where(day_of(PURCHASED) < cutoff)
-    per_account = (
-        skew_join(sales, data.categories().dropna(), "product_id")
-        .groupBy(ACCOUNT, CATEGORY)
-        .agg(F.count_distinct("order_id").alias("orders"))
-    )
     history = (
-        skew_join(per_account, data.accounts().dropna(subset=[PERSON]), ACCOUNT)
+        order_categories(data.items(), data.categories())
+        .join(data.purchases().where(day_of(PURCHASED) < cutoff), "order_id")
+        .where(F.col(PERSON).isNotNull() & F.col(CATEGORY).isNotNull())
         .groupBy(PERSON, CATEGORY)
-        .agg(F.sum("orders").cast("double").alias("orders"))
+        .agg(F.count("*").alias("orders"))
     )
     return recommend(materialize(history), picks)
 
 
-def _affinities(history: DataFrame, names: list[str], buyers: list[int]) -> DataFrame:
-    """Per category, the vector of its ``affinity`` to every category in ``names``."""
-    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="bought", outputCol="basket")
-    damper = ElementwiseProduct(
-        scalingVec=[1 / math.sqrt(count + PRIOR_BUYERS) for count in buyers],
-        inputCol="shared",
-        outputCol="damped",
-    )
-    bought = history.groupBy(PERSON).agg(F.collect_list(CATEGORY).alias("bought"))
-    baskets = encoder.transform(bought)
-    shared_buyers = (
-        baskets.select(F.explode("bought").alias(CATEGORY), "basket")
+def _affinities(baskets: DataFrame, names: list[str]) -> np.ndarray:
+    """The square matrix of affinities. Baskets are summed as vectors, so no pairs are listed."""
+    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="bought", outputCol="vector")
+    sums = dict(
+        encoder.transform(baskets)
+        .select(F.explode("bought").alias(CATEGORY), "vector")
         .groupBy(CATEGORY)
-        .agg(Summarizer.sum(F.col("basket")).alias("shared"), F.count("*").alias("buyers"))
+        .agg(Summarizer.sum(F.col("vector")))
+        .collect()
     )
+    shared_buyers = np.array([sums[name].toArray() for name in names])
+    buyers = shared_buyers.diagonal() + PRIOR_BUYERS
+    return shared_buyers / buyers[:, np.newaxis] / np.sqrt(buyers)
+
+
+def _best_new_categories(
+    spark: SparkSession, names: list[str], affinities: np.ndarray, picks: int
+) -> Column:
+    model = spark.sparkContext.broadcast(affinities)
+    places = {name: place for place, name in enumerate(names)}
+
+    def best_for(bought: np.ndarray, orders: np.ndarray) -> list[str]:
+        own = [places[name] for name in bought]
+        scores = orders @ model.value[own]
+        scores[own] = -np.inf
+        ranking = np.argsort(-scores, kind="stable")
+        return [names[place] for place in ranking[: min(picks, len(names) - len(own))]]
 
-    def affinity(name: Column, damped: Column) -> Column:
-        share = damped / (F.col("buyers") + PRIOR_BUYERS)
-        return F.when(name == F.col(CATEGORY), _ALREADY_BOUGHT).otherwise(share)
+    @F.pandas_udf("array<string>")
+    def best(bought: pd.Series, orders: pd.Series) -> pd.Series:
+        return pd.Series(map(best_for, bought, orders))
 
-    vector = array_to_vector(F.zip_with(F.lit(names), vector_to_array(F.col("damped")), affinity))
-    return damper.transform(shared_buyers).select(CATEGORY, vector.alias("affinity"))
+    return best("bought", "orders")

@@ -18,7 +18,7 @@ from cartstrata.sources.scratch import materialize_measured, scratch_folder
 CUTOFF = date(2024, 10, 1)
 
 # Models that keep something per category hold all of it in every task.
-MAX_CATEGORIES = 20_000
+MAX_CATEGORIES = 5_000
 
 
 def predict_probability(examples: DataFrame, featurizer: Transformer, penalty: float) -> DataFrame:

@@ -21,7 +21,8 @@ SMALL_BASKET = 64
 _SIGNATURE_LENGTH = 4
 # Runs of item numbers are cut into blocks of this length, which bounds each window.
 _BLOCK_LENGTH = 1 << 18
-_PASSES_PER_WRITE = 2
+# Passes between two writes share the shuffles of the network, which never changes.
+_PASSES_PER_WRITE = 4
 
 
 def frequent_pairs(
@@ -93,31 +94,26 @@ def page_rank(network: DataFrame, passes: int, damping: float) -> DataFrame:
 def count_neighbours(network: DataFrame, block_length: int = _BLOCK_LENGTH) -> DataFrame:
     """How many other nodes share a basket with each ``node`` of (basket, node) rows.
 
-    A basket is described by the edges of its runs of consecutive node numbers, of which a large
-    basket has few. Sweeping over the edges of a node's baskets measures their union.
+    A basket is described by its runs of consecutive node numbers, of which a large basket has few.
+    A node's neighbours are the union of the runs of its baskets.
     """
-    edges = (
-        network.selectExpr(
-            "basket",
-            f"node div {block_length:d} AS block",
-            "stack(2, node, 1, node + 1, -1) AS (at, step)",
-        )
-        .groupBy("basket", "block", "at")
-        .agg(F.sum("step").alias("step"))
-        .where("step <> 0")
+    place = F.row_number().over(Window.partitionBy("basket", "block").orderBy("node"))
+    runs = (
+        network.withColumn("block", F.expr(f"node div {block_length:d}"))
+        .withColumn("run", F.col("node") - place)
+        .groupBy("basket", "block", "run")
+        .agg(F.min("node").alias("start"), (F.max("node") + 1).alias("end"))
     )
-    steps = (
-        skew_join(network.select("basket", "node"), edges, "basket")
-        .groupBy("node", "block", "at")
-        .agg(F.sum("step").alias("step"))
-    )
-    depth = F.sum("step").over(Window.partitionBy("node", "block").orderBy("at"))
-    ends_minus_starts = F.expr("sum(CASE depth WHEN 0 THEN at WHEN step THEN -at END)")
-    return (
-        steps.withColumn("depth", depth)
-        .groupBy("node")
-        .agg((ends_minus_starts - 1).alias("neighbours"))
+    reach = (
+        skew_join(network.select("basket", "node"), runs, "basket")
+        .groupBy("node", "block", "start")
+        .agg(F.max("end").alias("end"))
     )
+    earlier = Window.partitionBy("node", "block").orderBy("start")
+    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    added = F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0))
+    counts = reach.withColumn("added", added).groupBy("node")
+    return counts.agg((F.sum("added") - 1).alias("neighbours"))
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:

@@ -49,8 +49,12 @@ def text_statistics(cells: DataFrame) -> DataFrame:
 
 
 def first_rows(rows: DataFrame, count: int = 10, order_by: str = POSITION) -> DataFrame:
-    """The first rows, numbered by ``row_no``. Each task sends on no more than ``count`` of them."""
-    head = rows.orderBy(order_by).limit(count)
+    """The first rows by a unique, non-null column, numbered by ``row_no``.
+
+    Only that column is scanned in full. Parquet statistics then skip most of the other data.
+    """
+    last = rows.select(order_by).orderBy(order_by).limit(count).agg(F.max(order_by)).scalar()
+    head = rows.where(F.col(order_by) <= last).limit(count)
     entry = F.struct(order_by, F.struct("*").alias("row"))
     in_order = head.agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
     return in_order.select(F.posexplode("rows")).selectExpr("pos + 1 AS row_no", "col.*")
