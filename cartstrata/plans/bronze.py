@@ -37,13 +37,19 @@ def read_source(spark: SparkSession, path: str) -> DataFrame:
 
 
 def land(warehouse: Warehouse, name: str, path: str, run: str | None = None) -> Load:
-    """Replace a bronze table by an export. One without rows is skipped and the table stays."""
+    """Replace a bronze table by an export.
+
+    One without rows is skipped and the earlier table stays. If there is none, the table starts
+    empty, so that the later layers can still be built.
+    """
     table = warehouse.table(BRONZE, name)
     if table.holds(run):
         return Load(BRONZE, name, table.version().rows_written)
     rows = read_source(warehouse.spark, path)
     if rows.isEmpty():
-        log.warning("%s has no rows; %s stays as it was", path, table.name)
+        log.warning("%s has no rows and is skipped", path)
+        if not table.exists():
+            table.replace(rows)
         return Load(BRONZE, name, 0, "skipped")
     return Load(BRONZE, name, table.replace(rows, label=run))
 

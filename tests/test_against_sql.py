@@ -127,8 +127,6 @@ CASES = [
     for job in STATEMENTS
     # Lineage views are steps of the other jobs, which run on all three.
     for tables in (["odd"] if ".lineage." in job.__module__ else ["sample", "odd", "empty"])
-    # A refresh skips empty exports and then has nothing to build on; test_refresh covers that.
-    if (job, tables) != (refresh.load_audit, "empty")
 ]
 
 

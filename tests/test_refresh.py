@@ -91,9 +91,10 @@ def test_missing_export_stops_the_later_layers(warehouse, sources):
     assert not warehouse.tables("silver")
 
 
-def test_first_refresh_of_empty_exports_has_nothing_to_build_on(spark, empty):
-    with pytest.raises(MissingTableError):
-        refresh.load_audit(spark, empty)
+def test_gold_needs_its_silver_tables(warehouse, sources):
+    land(warehouse, "raw_orders", sources["raw_orders"])
+    with pytest.raises(MissingTableError, match="silver.raw_orders"):
+        gold.build_gold(warehouse)
 
 
 def test_unreadable_time_keeps_silver_and_gold(warehouse, shop_csv, sources):
