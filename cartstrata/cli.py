@@ -6,7 +6,7 @@ import argparse
 import logging
 import pkgutil
 from ast import literal_eval
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from datetime import date
 
@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=_build)
 
     run = commands.add_parser("run", help="run a report, check, model or other job")
-    run.add_argument("job", help="for example reports.customers.top_spenders_by_state")
+    run.add_argument("job", type=_job, help="for example reports.customers.top_spenders_by_state")
     _add_pairs(run, "--set", "NAME=VALUE", "a parameter of the job")
     run.set_defaults(action=_run)
 
@@ -91,9 +91,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = pkgutil.resolve_name(f"cartstrata.{options.job}")
     parameters = {name: _typed(value) for name, value in options.set}
-    _deliver(job(spark, options.location, **parameters), options.output)
+    _deliver(options.job(spark, options.location, **parameters), options.output)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,6 +104,13 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"exported {rows} rows")
 
 
+def _job(name: str) -> Callable[..., DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"cartstrata.{name}")
+    except AttributeError as error:
+        raise argparse.ArgumentTypeError(f"there is no job called {name}") from error
+
+
 def _typed(text: str) -> object:
     """A number or date if the text spells one, and otherwise the text."""
     for read in (literal_eval, date.fromisoformat):

@@ -1,50 +1,72 @@
-"""Connected components of a graph given as a table of edges."""
+"""What belongs together in a graph that is given as a table of edges."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import lookup
-from cartstrata.sources.scratch import materialize_measured
+from cartstrata.sources.scratch import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    """Give each ``node`` the ``root``, or smallest node, of its component. Roots have no row.
+    """Give each linked ``node`` the smallest node of its component, ``root``, and its ``size``.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). Each pass roughly halves a chain, so long ones need few passes.
-    Neighbours are never gathered into a list: a minimum per node is aggregated and joined back.
+    This is randomised contraction (Bögeholz et al., "In-database connected component analysis",
+    2020). Each pass merges nodes with a neighbour, which about halves even a chain, and finished
+    components drop out. So the passes are logarithmic in number and their total work is linear.
     """
-    links = edges.select(
-        F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
-    ).where("node <> root")
-    links, progress = materialize_measured(links.distinct(), pending=F.count("*"))
-    while progress["pending"]:
-        links, progress = materialize_measured(
-            _small_star(_large_star(links)), pending=F.count_if("moved")
-        )
-    return links.select("node", "root")
-
+    links, remaining = _distinct_links(edges, one_end, other_end)
+    mergers: list[DataFrame] = []
+    while remaining or not mergers:
+        merged_into = _choose_neighbours(links, seed=len(mergers))
+        mergers.append(merged_into)
+        for end in ("low", "high"):
+            links = lookup(links, merged_into.toDF(end, f"new_{end}"), end)
+        links, remaining = _distinct_links(links, "new_low", "new_high")
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to that end's own smallest neighbour."""
-    onward = links.groupBy("node").agg(F.min("root")).toDF("root", "smaller")
-    return lookup(links, onward, "root").selectExpr(
-        "node", "coalesce(smaller, root) AS root", "smaller IS NOT NULL AS moved"
+    labelled = materialize(reduce(_follow, reversed(mergers)))
+    components = labelled.groupBy("label").agg(
+        F.min("node").alias("root"), F.count("*").alias("size")
     )
+    return lookup(labelled, components, "label").drop("label")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's link to its smallest neighbour, and hang its other lower ones there too."""
-    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    return (
-        lookup(links, smallest, "node")
-        .selectExpr(
-            "if(root = smallest, node, root) AS node",
-            "smallest AS root",
-            "moved OR root <> smallest AS moved",
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """The ``root`` of each ``node`` of a forest, given as rows of a node and its one parent.
+
+    Every pass doubles how far up a node points.
+    """
+    reach, pending = materialize(parents.toDF("node", "root")), True
+    while pending:
+        further = lookup(reach, reach.toDF("root", "above"), "root").selectExpr(
+            "node", "coalesce(above, root) AS root", "above IS NOT NULL AS moved"
         )
-        .groupBy("node", "root")
-        .agg(F.bool_or("moved").alias("moved"))
+        further, measured = materialize_measured(further, moved=F.count_if("moved"))
+        reach, pending = further.drop("moved"), measured["moved"]
+    return reach
+
+
+def _distinct_links(edges: DataFrame, *ends: str) -> tuple[DataFrame, int]:
+    ordered = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    links, measured = materialize_measured(ordered.where("low < high").distinct(), n=F.count("*"))
+    return links, measured["n"]
+
+
+def _choose_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Label each node with the first of itself and its neighbours in a hashed, repeatable order."""
+    low_is_first = F.xxhash64(F.lit(seed), "low") <= F.xxhash64(F.lit(seed), "high")
+    offers = links.select(
+        F.explode(F.array("low", "high")).alias("node"),
+        F.when(low_is_first, F.col("low")).otherwise(F.col("high")).alias("label"),
     )
+    return keep_first(offers, ["node"], [F.xxhash64(F.lit(seed), "label"), "label"])
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Replace the labels of an earlier pass by what they became in the later ones."""
+    followed = lookup(earlier, later.toDF("label", "final"), "label")
+    return followed.select("node", F.coalesce("final", "label").alias("label"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartstrata.dataset import Dataset
 from cartstrata.functions.aggregates import leading, total
 from cartstrata.functions.text import clean_state, five_digit_zip, without_null_words
-from cartstrata.operators.components import connected_components
+from cartstrata.operators.components import tree_roots
 from cartstrata.operators.joins import lookup, skew_join
 from cartstrata.operators.reshape import union_all
 from cartstrata.schema import CUSTOMERS, GEOLOCATION, SELLERS
@@ -46,7 +46,7 @@ def resolve_cities(addresses: DataFrame) -> DataFrame:
         .groupBy("region", "spelling", "letters", "zip")
         .agg(F.sum("count").alias("rows"))
     )
-    corrections = connected_components(_best_matches(usage), "name", "match")
+    corrections = tree_roots(_best_matches(usage))
     rule = (
         F.when(F.isnull("spelling"), "not_a_name")
         .when(F.col("root.letters") != F.col("letters"), "typing_error")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
 from cartstrata.operators.components import connected_components
-from cartstrata.operators.joins import lookup, skew_join
+from cartstrata.operators.joins import skew_join
 from cartstrata.schema import ACCOUNT, CUSTOMERS, PERSON
 
 
@@ -25,13 +25,8 @@ def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
         .where("first_holder <> last_holder")
     )
     edges = skew_join(known, shared_accounts, ACCOUNT)
-    members = connected_components(edges, PERSON, "first_holder").toDF(PERSON, "group_id")
-    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-
-    persons = known.select(PERSON).distinct().join(members, PERSON, "left")
-    grouped = persons.withColumn("group_id", F.coalesce("group_id", PERSON))
-    return (
-        lookup(grouped, sizes, "group_id")
-        .fillna({"group_size": 1})
-        .select(PERSON, "group_id", "group_size")
+    linked = connected_components(edges, PERSON, "first_holder").withColumnRenamed("node", PERSON)
+    persons = known.select(PERSON).distinct().join(linked, PERSON, "left")
+    return persons.selectExpr(
+        PERSON, f"coalesce(root, {PERSON}) AS group_id", "coalesce(size, 1) AS group_size"
     )

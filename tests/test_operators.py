@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cartstrata.operators.components import connected_components
+from cartstrata.operators.components import connected_components, tree_roots
 from cartstrata.operators.cooccurrence import basket_centrality, count_neighbours, frequent_pairs
 from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import left_join_many, lookup, skew_join
@@ -129,7 +129,13 @@ def test_components_of_chains_stars_and_cycles(spark):
     edges = [*zip(chain, chain[1:]), *zip(ring, ring[1:]), *star, (700, 700), (701, None)]
     found = connected_components(small_table(spark, edges, "a int, b int"), "a", "b")
     components = [range(300), range(400, 464), range(500, 600)]
-    assert tuples(found) == [(node, nodes[0]) for nodes in components for node in nodes[1:]]
+    assert tuples(found) == [(node, nodes[0], len(nodes)) for nodes in components for node in nodes]
+
+
+def test_tree_roots(spark):
+    parents = [(node, node - 1) for node in range(1, 10)] + [(21, 20), (22, 20)]
+    found = tree_roots(small_table(spark, parents, "node int, parent int"))
+    assert tuples(found) == [(node, 0) for node in range(1, 10)] + [(21, 20), (22, 20)]
 
 
 @pytest.mark.parametrize("min_shared", [1, 3, 5])
