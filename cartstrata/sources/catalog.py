@@ -12,20 +12,28 @@ from cartstrata.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER, Table, War
 
 LAYERS = (BRONZE, SILVER, GOLD, AUDIT)
 
+_OWN_VIEW = "cartstrata warehouse table"
+
 
 def register_layers(warehouse: Warehouse, layers: Sequence[str] = LAYERS) -> None:
     """Give the session a database per layer, with a view of each table's current version.
 
-    The warehouse folder is the only source of truth, so no lasting metastore is needed.
+    The warehouse folder is the only source of truth, so no lasting metastore is needed. Views that
+    this function made for another warehouse are dropped, so that a query cannot mix the two.
     """
     spark = warehouse.spark
     for layer in layers:
         tables = warehouse.tables(layer)
-        if tables:
+        if spark.catalog.databaseExists(layer):
+            for view in spark.catalog.listTables(layer):
+                if view.description == _OWN_VIEW and view.name not in tables:
+                    spark.sql(f"DROP VIEW {quoted(layer)}.{quoted(view.name)}")
+        elif tables:
             folder = f"{warehouse.root}/{layer}/_views".replace("'", r"\'")
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION '{folder}'")
+            spark.sql(f"CREATE DATABASE {quoted(layer)} LOCATION '{folder}'")
         for name, table in tables.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {quoted(layer)}.{quoted(name)} AS {_select(table)}")
+            view = f"{quoted(layer)}.{quoted(name)} COMMENT '{_OWN_VIEW}'"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(table)}")
 
 
 def run_sql(

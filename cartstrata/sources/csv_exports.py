@@ -112,9 +112,11 @@ def _with_position(scan: DataFrame, files: Sequence[Entry]) -> DataFrame:
             "_row": F.monotonically_increasing_id() % ROWS_PER_TASK,
         }
     )
-    position = (F.col("_file_start") + F.col("_split")) * ROWS_PER_TASK + F.col("_row")
+    unlisted = F.raise_error(F.concat(F.lit("Not one of the export's listed files: "), "_file"))
+    start = F.coalesce("_file_start", unlisted) + F.col("_split")
     # The broadcast is no larger than the file listing, which is in memory already.
-    return marked.join(F.broadcast(file_starts), "_file").withColumn(POSITION, position)
+    placed = marked.join(F.broadcast(file_starts), "_file", "left")
+    return placed.withColumn(POSITION, start * ROWS_PER_TASK + F.col("_row"))
 
 
 def _parse(
@@ -153,6 +155,7 @@ def _parse_stitched(lines: DataFrame, header: list[str]) -> DataFrame:
         .when(csv_header(record) != F.lit(header), _refuse(record))
     )
     values = [F.get(fields, place).alias(name) for place, name in enumerate(_names(header))]
+    # Going through a generator splits each record once instead of once per use.
     split = _stitch(lines).select("*", F.explode(F.array(csv_fields(record))).alias("fields"))
     return split.where(is_data).select(POSITION, *values)
 

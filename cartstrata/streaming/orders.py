@@ -17,7 +17,10 @@ _DAY = ("purchase_date", "customer_state")
 
 
 class DailyOrders(StreamJob):
-    """Counts distinct orders and rows per purchase day and customer state, from streamed orders."""
+    """Counts distinct orders and rows per purchase day and customer state, from streamed orders.
+
+    Customers are read once, when the job is created.
+    """
 
     name = "daily_orders"
 

@@ -20,7 +20,7 @@ _ITEM_VALUES = (POSITION, "product_id", "item_total")
 
 
 class CustomerTotals(StreamJob):
-    """Maintains ``gold.customer_totals`` from streamed items and static orders and customers.
+    """Maintains ``gold.customer_totals`` from streamed items. The other tables are read once.
 
     A batch becomes entries in a ledger: a new item is added, and an item that displaces an earlier
     one also takes that one back. A customer's earlier items are therefore never joined again.

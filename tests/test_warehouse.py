@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cartstrata.sources import scratch
 from cartstrata.sources.catalog import run_sql
 from cartstrata.sources.scratch import materialize, small_table, staged
-from cartstrata.sources.warehouse import MissingTableError
+from cartstrata.sources.warehouse import MissingTableError, Warehouse
 from tests.support import tuples
 
 
@@ -88,6 +88,13 @@ def test_sql_follows_the_current_version(warehouse, table, rows):
     assert tuples(run_sql(warehouse, query, {"least": 0})) == [("a", 1), ("b", 2)]
 
 
+def test_sql_does_not_see_another_warehouse(spark, warehouse, table, rows):
+    table.replace(rows(("a", 1)))
+    run_sql(warehouse, "SELECT * FROM silver.things")
+    with pytest.raises(PySparkException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run_sql(Warehouse(spark), "SELECT * FROM silver.things")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(rows(("a", 1))).inputFiles())
