@@ -76,7 +76,7 @@ def mart_columns(
     spark: SparkSession, location: str, names: Sequence[str] = (SPEND, FAVOURITE)
 ) -> DataFrame:
     """Each person with the named columns of the mart."""
-    return mart.as_published(mart.load_mart(Dataset(spark, location))).select(PERSON, *names)
+    return mart.published_mart(Dataset(spark, location)).select(PERSON, *names)
 
 
 def order_counts(spark: SparkSession, location: str) -> DataFrame:
@@ -138,7 +138,7 @@ def sales_with_favourite(spark: SparkSession, location: str) -> DataFrame:
 
 def state_customers(spark: SparkSession, location: str, state: str = "SP") -> DataFrame:
     """The mart's rows from which a state's top spenders are chosen. The match is exact."""
-    return mart.as_published(mart.load_mart(Dataset(spark, location))).where(F.col(STATE) == state)
+    return mart.published_mart(Dataset(spark, location)).where(F.col(STATE) == state)
 
 
 def overall_top_spenders(spark: SparkSession, location: str, count: int = 10) -> DataFrame:

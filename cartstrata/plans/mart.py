@@ -25,11 +25,17 @@ from cartstrata.sources.warehouse import GOLD
 DeliveryWeight = Literal["item", "order"]
 
 
+def published_mart(data: Dataset) -> DataFrame:
+    """The mart as its readers see it: the stored one, or else the one that the exports give."""
+    if data.warehouse:
+        return data.warehouse.table(GOLD, MART).read()
+    return as_published(load_mart(data))
+
+
 def load_mart(data: Dataset) -> DataFrame:
-    """The mart with a decimal ``total_gasto``: the stored one, or else built from the exports."""
+    """The mart with a decimal ``total_gasto``, for reports that add or compare it."""
     if data.warehouse:
-        stored = data.warehouse.table(GOLD, MART).read()
-        return stored.withColumn("total_gasto", F.col("total_gasto").cast(TOTAL))
+        return published_mart(data).withColumn("total_gasto", F.col("total_gasto").cast(TOTAL))
     return build_mart(data.orders(), data.customers(), data.items(), data.categories())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
 from cartstrata.functions.aggregates import total
-from cartstrata.plans.mart import load_mart
+from cartstrata.plans.mart import published_mart
 from cartstrata.schema import MART_TYPES, PERSON
 from cartstrata.sources.scratch import small_table
 
@@ -80,7 +80,7 @@ def enforce(mart: DataFrame) -> list[Finding]:
 
 def mart_quality_gate(spark: SparkSession, location: str) -> DataFrame:
     """Check the mart's columns, key and dates; fail if a blocking rule is broken."""
-    findings = enforce(load_mart(Dataset(spark, location)))
+    findings = enforce(published_mart(Dataset(spark, location)))
     ddl = "check_name string, violations bigint, passed boolean, blocking boolean"
     return small_table(spark, findings, ddl)
 

@@ -9,7 +9,7 @@ from cartstrata.dataset import Dataset
 from cartstrata.functions.aggregates import total
 from cartstrata.functions.text import quoted
 from cartstrata.operators.reshape import as_cells, data_columns, measure_columns, union_all
-from cartstrata.plans.mart import as_published, load_mart
+from cartstrata.plans.mart import published_mart
 from cartstrata.plans.silver import curated
 from cartstrata.schema import MART, POSITION
 
@@ -74,7 +74,7 @@ def silver_quality_report(spark: SparkSession, location: str) -> DataFrame:
 
 def gold_quality_report(spark: SparkSession, location: str) -> DataFrame:
     """Profile the customer mart."""
-    mart = as_published(load_mart(Dataset(spark, location)))
+    mart = published_mart(Dataset(spark, location))
     return profile(mart).select(F.lit(MART).alias("table_name"), "*")
 
 

@@ -37,7 +37,6 @@ STATE = "state"
 SMALL_FILE_BYTES = 8 << 20
 
 _PARTITION = "partition_value"
-_REFRESHES = "_refreshes"
 
 
 class MissingTableError(LookupError):
@@ -264,11 +263,11 @@ class Warehouse:
         self.root = self.storage.absolute(root)
 
     def is_in_use(self) -> bool:
-        """Whether exports have been landed here, or a refresh has at least been started."""
-        return any(self.storage.exists(f"{self.root}/{name}") for name in (BRONZE, _REFRESHES))
+        """Whether any layer has been written here."""
+        return any(self.storage.exists(f"{self.root}/{layer}") for layer in (BRONZE, SILVER, GOLD))
 
     def refreshes(self) -> Journal:
-        return Journal(self.storage, f"{self.root}/{_REFRESHES}")
+        return Journal(self.storage, f"{self.root}/_refreshes")
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self, layer, name)

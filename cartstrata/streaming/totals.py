@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset, priced_items
 from cartstrata.functions.aggregates import leading, total
-from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import lookup, skew_join
 from cartstrata.plans.mart import residents
 from cartstrata.schema import ACCOUNT, CATEGORY, ITEMS, PERSON, POSITION
@@ -49,16 +48,22 @@ class CustomerTotals(StreamJob):
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The batch's items that count, each with the earlier one that it ``displaces``, if any."""
-        first = keep_first(batch.where(F.col("order_id").isNotNull()), ITEMS.key)
-        arrived = priced_items(first).select(*ITEMS.key, *_ITEM_VALUES)
-        orders = batch.select("order_id").distinct()
+        identified = batch.where(F.col("order_id").isNotNull())
+        arrived = priced_items(identified).select(*ITEMS.key, *_ITEM_VALUES)
+        orders = identified.select("order_id").distinct()
         logged = skew_join(self.items.read_or_empty(arrived), orders, "order_id", "left_semi")
 
-        rivals = logged.groupBy(*ITEMS.key).agg(F.min(F.struct(*_ITEM_VALUES)).alias("displaces"))
-        known_orders = logged.select("order_id", F.lit(True).alias("is_known_order")).distinct()
-        winners = lookup(arrived, rivals, ITEMS.key, nulls_match=True).where(
-            f"displaces IS NULL OR {POSITION} < displaces.{POSITION}"
+        # The position comes first in the struct, so its minimum is the earliest row.
+        item = F.struct(*_ITEM_VALUES)
+        winners = (
+            arrived.withColumn("new", item)
+            .unionByName(logged.select(*ITEMS.key, item.alias("old")), allowMissingColumns=True)
+            .groupBy(*ITEMS.key)
+            .agg(F.min("new").alias("new"), F.min("old").alias("displaces"))
+            .where("displaces IS NULL OR new < displaces")
+            .select(*ITEMS.key, "new.*", "displaces")
         )
+        known_orders = logged.select("order_id", F.lit(True).alias("is_known_order")).distinct()
         return lookup(winners, known_orders, "order_id")
 
     def _entries(self, changes: DataFrame) -> DataFrame:

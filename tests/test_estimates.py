@@ -48,6 +48,19 @@ def test_active_buyers(spark, tables):
     ]
 
 
+def test_stored_sketches_answer_longer_periods(spark, tmp_path, warehouse):
+    exports = write_exports(
+        tmp_path,
+        raw_customers=[("c1", "u1"), ("c2", "u2")],
+        raw_orders=[(f"o{no}", f"c{1 + no // 2}", None, f"2024-0{no}-01") for no in (1, 2, 3)]
+        + [("o9", "c1", None, "2024-09-01")],
+    )
+    estimates.approx_active_buyers(spark, exports, warehouse.root)
+    sketches = warehouse.table("gold", estimates.BUYER_SKETCHES).read()
+    by_month = tuples(sketches.select("purchase_month", estimates.trailing_buyers(12)))
+    assert [buyers for _, buyers in by_month] == [1, 2, 2, 2]
+
+
 def test_spend_quantiles(spark, tables):
     sql = "SELECT estado_cliente, list(total_gasto ORDER BY total_gasto) FROM {mart} GROUP BY ALL"
     spends = dict(exactly(sql, tables, mart="exact_mart"))

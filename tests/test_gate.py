@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartstrata.plans.gold import publish_mart
-from cartstrata.quality.gate import QualityError, enforce
+from cartstrata.quality.gate import QualityError, enforce, mart_quality_gate
 from cartstrata.schema import MART, MART_TYPES, PERSON
 from cartstrata.sources.scratch import small_table
 from tests import small_shop
@@ -44,6 +44,12 @@ def test_negative_recency_and_extra_columns_do_not_block(mart):
     assert violations(enforce(candidate)) == {"recency_not_negative": 5}
 
 
+def test_gate_measures_the_stored_mart(spark, warehouse, mart):
+    warehouse.table("gold", MART).replace(mart.drop("total_gasto"))
+    with pytest.raises(QualityError, match=r"required_columns \(1\)"):
+        mart_quality_gate(spark, warehouse.root)
+
+
 def test_refused_candidate_leaves_the_published_mart(warehouse, mart):
     assert violations(publish_mart(warehouse, mart)) == {}
     with pytest.raises(QualityError):

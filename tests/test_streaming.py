@@ -23,7 +23,7 @@ from cartstrata.streaming.base import read_feed
 from cartstrata.streaming.ingest import BronzeOrderFiles, SilverItems
 from cartstrata.streaming.orders import DailyOrders, OrderStatus
 from cartstrata.streaming.totals import CustomerTotals
-from tests.support import tuples, write_exports, write_table
+from tests.support import executed_plan, tuples, write_exports, write_table
 
 
 class Inbox:
@@ -63,6 +63,26 @@ def item(position, order, number, product="p1", price="1"):
     return {"file_pos": position, **dict(zip(ITEMS.columns, values))}
 
 
+def test_running_stream_takes_bounded_batches_with_adaptive_execution(spark, tmp_path, warehouse):
+    seen = []
+
+    class Watched(SilverItems):
+        def apply(self, batch, label):
+            seen.append((batch.count(), "AdaptiveSparkPlan" in executed_plan(batch.distinct())))
+            super().apply(batch, label)
+
+    inbox, job = Inbox(spark, tmp_path, ITEMS), Watched(warehouse)
+    inbox.deliver(item(2, "o1", "1"))
+    inbox.deliver(item(1, "o1", "1"))
+    query = job.start(read_feed(spark, str(inbox.folder), ITEMS, 1), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert seen == [(1, True), (1, True)]
+    assert [row[0] for row in tuples(job.result())] == [1]
+
+
 def test_bronze_order_files(spark, tmp_path, warehouse):
     inbox, job = Inbox(spark, tmp_path, LANDING_FILES), BronzeOrderFiles(warehouse)
     now = datetime(2024, 1, 1)
