@@ -50,5 +50,9 @@ def left_join_many(parents: DataFrame, children: DataFrame, on: str) -> DataFram
     Spark cannot split the right side of a left join, so this is an inner join plus the parents
     that have no child.
     """
-    childless = skew_join(parents, children.select(on).distinct(), on, "left_anti")
-    return skew_join(parents, children, on).unionByName(childless, allowMissingColumns=True)
+    # A join that lets nulls match pushes no filter into the parents, so both share their shuffle.
+    children = children.where(F.col(on).isNotNull())
+    matched = skew_join(parents, children, on, nulls_match=True)
+    keys = children.select(on).distinct()
+    childless = skew_join(parents, keys, on, "left_anti", nulls_match=True)
+    return matched.unionByName(childless, allowMissingColumns=True)

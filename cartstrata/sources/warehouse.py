@@ -200,8 +200,8 @@ class Table:
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            # The limit tells the planner that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in paths))
 
     def _files_holding(self, keys: DataFrame) -> set[str]:

@@ -11,7 +11,7 @@ from cartstrata.reports.customers import top_spenders_by_state
 from cartstrata.schema import MART, MART_INPUTS, MART_TYPES, ORDERS
 from cartstrata.sources.warehouse import Journal, MissingTableError, Warehouse
 from tests import small_shop
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,13 @@ def test_top_spenders_come_from_the_stored_mart(spark, built):
     top = top_spenders_by_state(spark, built.root)
     assert [row.customer_unique_id for row in top.collect()] == ["u1", "u2", "u6", "u4"]
     assert all(f"/gold/{MART}/" in file for file in top.inputFiles())
+    assert "EqualTo(estado_cliente,SP)" in executed_plan(top)
+
+
+def test_mart_scans_only_the_columns_that_it_needs(spark, sample):
+    plan = executed_plan(top_spenders_by_state(spark, sample))
+    assert "freight_value" in plan
+    assert not [name for name in ("seller_id", "order_status", "product_weight_g") if name in plan]
 
 
 def test_all_accounts_bring_back_the_lost_order(spark, built):

@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartstrata.operators.joins import skew_join
 from cartstrata.sources import scratch
 from cartstrata.sources.catalog import run_sql
 from cartstrata.sources.scratch import materialize, small_table, staged
 from cartstrata.sources.warehouse import MissingTableError, Warehouse
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 
 
 @pytest.fixture
@@ -26,6 +27,12 @@ def test_unpublished_table_cannot_be_read(table):
         table.read()
 
 
+def test_join_with_an_unpublished_table_is_planned_away(table, rows):
+    arrived = rows(("a", 1))
+    others = skew_join(table.read_or_empty(arrived), arrived, "key", "left_anti", nulls_match=True)
+    assert "Join" not in executed_plan(others)
+
+
 def test_replace_reports_rows_and_leaves_earlier_readers_alone(table, rows):
     assert table.replace(rows(("a", 1), ("b", 2))) == 2
     earlier = table.read()
