@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import lookup
 from cartstrata.sources.scratch import materialize
 
@@ -34,6 +35,12 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """One row for each of at most ``size`` keys, chosen by a hash. No other row is shuffled."""
+    chosen = rows.select(key).dropna().orderBy(F.xxhash64(key)).limit(size)
+    return keep_first(rows.join(F.broadcast(chosen), key, "semi"), [key], rows.columns)
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
