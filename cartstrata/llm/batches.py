@@ -59,7 +59,9 @@ def flat_map_texts(
             origins, columns = compute(texts)
             yield [*(values.take(origins) for values in carried), *columns]
 
-    return map_batches(source, run, StructType([*source.schema.fields[:-1], *added.fields]))
+    # mapInArrow cannot take every column name as input, so they go in by number.
+    numbered = source.toDF(*(f"c{place}" for place in range(len(source.columns))))
+    return map_batches(numbered, run, StructType([*source.schema.fields[:-1], *added.fields]))
 
 
 def map_texts(
