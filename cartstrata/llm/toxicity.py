@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.llm.arrays import bounds_of, distinct, owners, ranges, sums, to_lists
@@ -28,19 +28,22 @@ MAX_EXAMPLES = 20_000
 MAX_FEATURES = 20_000
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
-_UNTRAINED_BIAS = -8.0
-# A clean sentence keeps this chance of being toxic, small enough for a text of a million.
-_LOWEST_BIAS = -16.0
+_LEAST_RATE_RATIO = 8
+# Chance alone takes one feature in a million this far.
+_LEAST_SURPRISE = 24
+# Minus the evidence that makes a sentence as likely toxic as not.
+_BIAS = -3.0
+# In training, the chance that a document is marked toxic for no reason that the model can see.
+_LEAK = 0.005
 _SPANS = "array<struct<start: int, length: int, score: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The non-negative ``weights`` of hashed ``features``, and the logit of a plain sentence."""
+    """The non-negative ``weights`` of hashed ``features``."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
 
     def judge(self, texts: pa.Array) -> Columns:
         """Each text's score, and the spans of its offending sentences."""
@@ -49,7 +52,7 @@ class ToxicityModel:
         kinds, features, bounds = _word_features(words)
         weights = np.append(self.weights, 0)[pd.Index(self.features).get_indexer(features)]
         evidence = sums(sums(weights, bounds)[kinds], sentences)
-        hazards = np.logaddexp(0, evidence + self.bias)
+        hazards = _hazards(evidence)
         per_text = np.searchsorted(sentences, words.bounds)
         scores, chances = -np.expm1(-sums(hazards, per_text)), -np.expm1(-hazards)
 
@@ -57,7 +60,7 @@ class ToxicityModel:
         worst = np.zeros(len(texts))
         np.maximum.at(worst, text, chances)
         bar = np.where(scores >= THRESHOLD, np.minimum(worst, THRESHOLD), THRESHOLD)
-        found = np.flatnonzero((chances >= bar[text]) & (evidence > 0))
+        found = np.flatnonzero(chances >= bar[text])
         starts = words.characters_before(words.starts[sentences[found]])
         ends = words.characters_before(words.ends[sentences[found + 1] - 1])
         spans = pa.StructArray.from_arrays(
@@ -80,10 +83,9 @@ def train_toxicity(
     ignored. Without both classes, the model finds nothing toxic.
     """
     examples = settle(_examples(docs, labels, max_examples))
-    classes = dict(examples.groupBy("toxic").count().collect())
-    if len(classes) < 2:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), _LOWEST_BIAS)
-    features = _telling_features(examples, classes[True], classes[False], max_features)
+    features = _telling_features(examples, max_features)
+    if not len(features):
+        return ToxicityModel(features, np.empty(0))
 
     def occurrences(texts: pa.Array) -> Columns:
         words = Words.of_letters(texts)
@@ -92,13 +94,14 @@ def train_toxicity(
         numbers = pd.Index(features).get_indexer(hashes)
         counts = sums((numbers >= 0).astype(np.int64), bounds)
         found = numbers[numbers >= 0][ranges(bounds_of(counts)[kinds], counts[kinds])]
-        per_sentence = to_lists(found, bounds_of(counts[kinds])[sentences])
-        return [to_lists(per_sentence, np.searchsorted(sentences, words.bounds))]
+        before = bounds_of(counts[kinds])
+        filled = distinct(before[sentences])
+        return [to_lists(to_lists(found, filled), np.searchsorted(filled, before[words.bounds]))]
 
     bags = map_texts(examples, occurrences, "bag array<array<int>>", ["order", "toxic"])
     bags = bags.toArrow().sort_by("order")
-    weights, bias = _fit(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), len(features))
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    weights = _fit(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), len(features))
+    return ToxicityModel(features[weights > 0], weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,40 +152,43 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _telling_features(examples: DataFrame, toxic: int, clean: int, limit: int) -> np.ndarray:
-    """Features that are several times as common in toxic documents, by likelihood ratio."""
+def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
+    """Features that toxic documents use far more often, by the G-test (Dunning, 1993).
+
+    Each distinct word of a document is one use, so a stem gains from its forms but not from repeats.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches, "text"):
             words = Words.of_letters(chunk["text"])
             kinds, hashes, bounds = _word_features(words)
             numbers, features = pd.factorize(hashes)
+            text, kinds = np.divmod(distinct(owners(words.bounds) << 32 | kinds), 1 << 32)
             sizes = np.diff(bounds)[kinds]
-            text = np.repeat(owners(words.bounds), sizes)
-            seen = distinct(text << 32 | numbers[ranges(bounds[kinds], sizes)])
-            is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[seen >> 32]
-            counts = np.bincount(2 * (seen % (1 << 32)) + is_toxic, minlength=2 * len(features))
-            yield features, counts[0::2], counts[1::2]
-
-    counts = map_batches(examples, count, "feature long, clean long, toxic long")
-    hits, misses = F.col("toxic"), F.col("clean")
-    fit = _log_likelihood(hits, misses) + _log_likelihood(toxic - hits, clean - misses)
-    best = (
-        counts.groupBy("feature")
-        .agg(F.sum(hits).alias("toxic"), F.sum(misses).alias("clean"))
-        .where((hits > 1) & (hits / toxic > 4 * misses / clean))
-        .orderBy(fit.desc(), "feature")
-        .limit(limit)
+            text, used = np.repeat(text, sizes), numbers[ranges(bounds[kinds], sizes)]
+            is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
+            once_per_text = distinct((text << 32 | used)[is_toxic]) % (1 << 32)
+            uses = used[~is_toxic], used[is_toxic], once_per_text
+            yield features, *(np.bincount(own, minlength=len(features)) for own in uses)
+
+    parts = map_batches(examples, count, "feature long, clean long, toxic long, texts long")
+    counts = settle(parts.groupBy("feature").sum(*parts.columns[1:]).toDF(*parts.columns))
+    all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
+    if not (all_clean and all_toxic):
+        return np.empty(0, np.int64)
+
+    clean, toxic = F.col("clean"), F.col("toxic")
+    rate = (clean + toxic) / (all_clean + all_toxic)
+    surprise = 2 * sum(
+        F.coalesce(uses * F.log(uses / whole / rate), F.lit(0))
+        for uses, whole in [(clean, all_clean), (toxic, all_toxic)]
     )
+    leans = toxic / all_toxic > _LEAST_RATE_RATIO * clean / all_clean
+    telling = counts.where(leans & (surprise > _LEAST_SURPRISE) & (F.col("texts") > 1))
+    best = telling.orderBy(surprise.desc(), "feature").limit(limit)
     return np.sort(best.toArrow()["feature"].to_numpy())
 
 
-def _log_likelihood(one: Column, other: Column) -> Column:
-    """Of two counts under their own proportions."""
-    total = one + other
-    return sum(F.when(n > 0, n * F.log(F.try_divide(n, total))).otherwise(0) for n in (one, other))
-
-
 def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's number among the distinct words, and the features of those with their bounds."""
     kinds, hashes = pd.factorize(words.hashes())
@@ -196,32 +202,32 @@ def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return kinds, features.view(np.int64), bounds
 
 
+def _hazards(evidence: np.ndarray) -> np.ndarray:
+    """Minus the log of each sentence's chance of being clean.
+
+    It is exactly 0 without evidence, so that length alone never makes a text toxic.
+    """
+    return np.logaddexp(0, evidence + _BIAS) - np.logaddexp(0, _BIAS)
+
+
 def _fit(
-    bags: pa.Array, is_toxic: np.ndarray, size: int, penalty: float = 0.3, steps: int = 400
-) -> tuple[np.ndarray, float]:
-    """Maximise the noisy-or likelihood less an L1 penalty, by Adam with weights kept above 0.
+    bags: pa.Array, is_toxic: np.ndarray, size: int, ridge: float = 0.2, steps: int = 200
+) -> np.ndarray:
+    """Maximise the noisy-or likelihood less a ridge penalty, by Adam, with no weight below 0.
 
-    ``bags`` holds the feature numbers of each sentence of each document. All sentences of a
-    document that have no feature are alike, so they are one instance with a multiplicity.
+    ``bags`` holds the feature numbers of each sentence of each document.
     """
-    sentences = bags.flatten()
-    sizes = sentences.value_lengths().to_numpy()
-    documents = bags.value_parent_indices().to_numpy()
-    bag = np.concatenate([documents[sizes > 0], np.arange(len(bags))])
-    plain = np.bincount(documents[sizes == 0], minlength=len(bags))
-    copies = np.concatenate([np.ones(len(bag) - len(bags)), plain])
-    instance = owners(bounds_of(sizes[sizes > 0]))
+    sentences, bag = bags.flatten(), bags.value_parent_indices().to_numpy()
+    sentence = sentences.value_parent_indices().to_numpy()
     feature = sentences.flatten().to_numpy().astype(np.int64)
 
-    values = np.append(np.ones(size), _UNTRAINED_BIAS)
-    lowest = np.append(np.zeros(size), _LOWEST_BIAS)
-    mean, spread = np.zeros(size + 1), np.zeros(size + 1)
+    weights, mean, spread = np.ones(size), np.zeros(size), np.zeros(size)
     for step in range(1, steps + 1):
-        logits = values[-1] + np.bincount(instance, values[feature], len(bag))
-        hazards = np.logaddexp(0, logits)
-        total = np.clip(np.bincount(bag, copies * hazards, len(bags)), 1e-9, 50)
-        pull = np.where(is_toxic, 1 / np.expm1(total), -1)[bag] * copies * -np.expm1(-hazards)
-        slope = np.append(np.bincount(feature, pull[instance], size) - penalty, pull.sum())
+        evidence = np.bincount(sentence, weights[feature], len(bag))
+        total = np.minimum(np.bincount(bag, _hazards(evidence), len(bags)) + _LEAK, 50)
+        by_hazard = np.where(is_toxic, 1 / np.expm1(total), -1)[bag]
+        by_evidence = by_hazard / (1 + np.exp(-evidence - _BIAS))
+        slope = np.bincount(feature, by_evidence[sentence], size) - ridge * weights
         mean, spread = 0.9 * mean + 0.1 * slope, 0.9 * spread + 0.1 * slope**2
-        values = np.maximum(values + 0.3 * (1 - step / steps) * mean / (spread**0.5 + 1e-8), lowest)
-    return values[:-1], float(values[-1])
+        weights = np.maximum(weights + 0.3 * (1 - step / steps) * mean / (spread**0.5 + 1e-8), 0)
+    return weights
