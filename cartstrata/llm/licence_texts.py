@@ -79,8 +79,16 @@ TEMPLATES = {
     ),
 }
 
-# Words that may open a notice of any family, and so say nothing about which one it is.
-OPENINGS = ("This work is", "This file is", "This software is", "Copyright (c) 2020.", "It is")
+# Wording that may surround the name of any licence, and so says nothing about which one it is.
+LEAD_INS = (
+    "This work is licensed under the",
+    "This file is released under the",
+    "Distributed under the terms of the",
+    "It is available under",
+    "You may use it under the terms of the",
+)
+OPENINGS = ("Copyright (c) 2020.", "License:", "This is free software.")
+CLOSINGS = ("Version 2 or later.", "(version 3)", "Version 1.0.", "See the file for details.")
 
 # Notices for the unknown class, with room for the name of a licence that has no template.
 OTHER_NOTICES = (

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from cartstrata.llm.arrays import distinct, owners, sums, to_lists
 from cartstrata.llm.batches import Columns, map_texts
 from cartstrata.llm.corpus import hashed_sample, read_texts
-from cartstrata.llm.licence_texts import LOOKALIKES, OPENINGS, OTHER_NOTICES, TEMPLATES
+from cartstrata.llm.licence_texts import (
+    CLOSINGS,
+    LEAD_INS,
+    LOOKALIKES,
+    OPENINGS,
+    OTHER_NOTICES,
+    TEMPLATES,
+)
 from cartstrata.llm.words import Words, hash_ngrams
 
 UNKNOWN = "unknown"
@@ -32,6 +39,7 @@ MIN_SIMILARITY = 0.7
 _LONGEST_NGRAM = 3
 _EXAMPLES_PER_CLASS = 300
 _MAY_BE_NOTICE = re.compile("licen[cs]|copyright|rights|permi[st]|redistribut|domain|propriet", re.I)
+_LEAD_IN = re.compile("^(Licensed|Released|Distributed) under( the terms of)?( the)?")
 _NOTICES = """array<struct<start: int, length: int, family: string, probability: double,
     similarity: double, confirmed: boolean>>"""
 
@@ -190,15 +198,18 @@ def _examples(
     names = " ".join(prose[len(LOOKALIKES) :]).split() or ["Example"]
 
     def in_context(text: str) -> str:
-        opening = chance.choice(["", "", chance.choice(OPENINGS), chance.choice(prose)])
-        return f"{opening} {text} {chance.choice(['', '', chance.choice(prose)])}"
+        opening, closing = (
+            chance.choice(["", "", chance.choice(phrases), chance.choice(prose)])
+            for phrases in (OPENINGS, CLOSINGS)
+        )
+        if chance.random() < 0.5:
+            text = _LEAD_IN.sub(chance.choice(LEAD_INS), text)
+        return f"{opening} {text} {closing}"
 
     def damaged(text: str) -> str:
         words = text.split()
         for place in chance.sample(range(len(words)), chance.randint(0, len(words) // 8)):
             words[place] = chance.choice(["", chance.choice(names)])
-        if words[1:2] == ["under"]:
-            words[0] = chance.choice(["Licensed", "Released", "Distributed", "Available"])
         return " ".join(words)
 
     for label, texts in enumerate(templates.values()):
