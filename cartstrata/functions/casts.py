@@ -11,13 +11,13 @@ from cartstrata.functions.times import read_time
 
 
 def strict_time(name: str, pattern: str | None = None) -> Column:
-    """The named text column as a time. Null and blank text give null; anything unreadable fails.
+    """The named text column as a time. Null and empty text give null; anything unreadable fails.
 
     ``pattern`` is a Spark datetime pattern, for sources that don't write ISO times.
     """
     text = F.col(quoted(name))
     time = F.to_timestamp_ntz(text, F.lit(pattern)) if pattern else read_time(text)
-    return F.when(F.trim(text) != "", F.coalesce(time, _refuse(name, "timestamp_ntz")))
+    return F.when(text != "", F.coalesce(time, _refuse(name, "timestamp_ntz")))
 
 
 def strict_cast(name: str, source_type: str, target_type: str) -> Column:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartstrata.functions.text import quoted
+
 _ROUTE = "_route"
 
 
@@ -29,11 +31,12 @@ def skew_join(
     broadcast hint: Spark broadcasts a side only if its size is under the session's threshold.
     """
     key = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn(_ROUTE, F.xxhash64(*key)) for side in (left, right))
+    route = F.xxhash64(*map(quoted, key))
+    left, right = (side.withColumn(_ROUTE, route) for side in (left, right))
     if not nulls_match:
         return left.join(right, [_ROUTE, *key], how).drop(_ROUTE)
-    theirs = {name: f"_their_{name}" for name in [_ROUTE, *key]}
-    same = F.expr(" AND ".join(f"{ours} <=> {their}" for ours, their in theirs.items()))
+    theirs = {name: f"_their_{place}" for place, name in enumerate([_ROUTE, *key])}
+    same = F.expr(" AND ".join(f"{quoted(ours)} <=> {their}" for ours, their in theirs.items()))
     return left.join(right.withColumnsRenamed(theirs), same, how).drop(_ROUTE, *theirs.values())
 
 
@@ -44,15 +47,18 @@ def lookup(
     return skew_join(rows, details, on, "left", nulls_match=nulls_match)
 
 
-def left_join_many(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
+def left_join_many(
+    parents: DataFrame, children: DataFrame, on: str, child_keys: DataFrame | None = None
+) -> DataFrame:
     """A left join in which one parent may have a large share of all children.
 
     Spark cannot split the right side of a left join, so this is an inner join plus the parents
-    that have no child.
+    that have no child. Those are found from ``child_keys``, if there is a table that holds the same
+    values of ``on`` as the children and costs less to compute.
     """
     # A join that lets nulls match pushes no filter into the parents, so both share their shuffle.
-    children = children.where(F.col(on).isNotNull())
-    matched = skew_join(parents, children, on, nulls_match=True)
-    keys = children.select(on).distinct()
+    has_key = F.col(on).isNotNull()
+    matched = skew_join(parents, children.where(has_key), on, nulls_match=True)
+    keys = (children if child_keys is None else child_keys).where(has_key).select(on).distinct()
     childless = skew_join(parents, keys, on, "left_anti", nulls_match=True)
     return matched.unionByName(childless, allowMissingColumns=True)

@@ -6,11 +6,15 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from cartstrata.schema import EXPORTS
+from cartstrata.functions.text import quoted
+from cartstrata.operators.ordered import OrderedRows
+from cartstrata.operators.reshape import data_columns
+from cartstrata.schema import EXPORTS, POSITION
 from cartstrata.session import concurrently
-from cartstrata.sources.csv_exports import read_export
+from cartstrata.sources.csv_exports import MALFORMED, ExportError, read_export
 from cartstrata.sources.warehouse import BRONZE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,14 +48,30 @@ def land(warehouse: Warehouse, name: str, path: str, run: str | None = None) ->
     """
     table = warehouse.table(BRONZE, name)
     if table.holds(run):
-        return Load(BRONZE, name, table.version().rows_written)
-    rows = read_source(warehouse.spark, path)
-    if rows.isEmpty():
+        written = table.version().rows_written
+    else:
+        written = table.replace(read_source(warehouse.spark, path), label=run, unless_empty=True)
+    if not written:
         log.warning("%s has no rows and is skipped", path)
-        if not table.exists():
-            table.replace(rows)
-        return Load(BRONZE, name, 0, "skipped")
-    return Load(BRONZE, name, table.replace(rows, label=run))
+    return Load(BRONZE, name, written, "loaded" if written else "skipped")
+
+
+def land_or_refuse(warehouse: Warehouse, name: str, path: str) -> Load:
+    """As :func:`land`, but a malformed export is reported instead of raised. It changes nothing."""
+    try:
+        return land(warehouse, name, path)
+    except (ExportError, PySparkException) as error:
+        if MALFORMED not in str(error):
+            raise
+        log.warning("%s is refused: %s", path, error)
+        return Load(BRONZE, name, 0, "malformed")
+
+
+def numbered_records(warehouse: Warehouse, name: str) -> DataFrame:
+    """A bronze table with each row's ``record_no``, from 1 in file order, as its sender counts."""
+    rows = warehouse.table(BRONZE, name).read()
+    numbered = OrderedRows.of(rows, [POSITION]).with_row_number("record_no").result()
+    return numbered.select("record_no", *map(quoted, data_columns(rows)))
 
 
 def build_bronze(

@@ -1,29 +1,36 @@
 """Reading a CSV export as text, in source order.
 
 An export is one UTF-8 file with a header, or a folder of such files that follow each other by name.
-All its records end like its header, in LF or in CRLF.
+Each record ends in LF or in CRLF. Empty lines don't count, but a line of spaces is a record.
+
+Spark's CSV source reads a file in one task if fields may hold line breaks, and lets an open quote
+swallow the records after it. So files are read as lines, in parallel splits, and every record of
+every export goes through the grammar of :mod:`cartstrata.functions.csv_text`.
 """
 
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartstrata.functions.csv_text import csv_fields, csv_header, is_one_record
-from cartstrata.functions.text import NULL_WORDS, quoted, without_null_words
-from cartstrata.operators.ordered import ROWS_PER_TASK, OrderedRows
+from cartstrata.functions.csv_text import csv_fields, is_one_record
+from cartstrata.functions.text import NULL_WORDS, without_null_words
+from cartstrata.operators.joins import lookup
+from cartstrata.operators.ordered import ROWS_PER_TASK
 from cartstrata.schema import POSITION
-from cartstrata.sources.scratch import small_table
+from cartstrata.sources.scratch import materialize, materialize_measured, small_table
 from cartstrata.sources.storage import Entry, Storage
 
-LARGE_FILE_BYTES = 256 << 20
+MALFORMED = "Malformed CSV"
+
+# A record is one row in one task. Two stray quotes far apart would otherwise exhaust its memory.
+MAX_RECORD_BYTES = 256 << 20
 
-_BYTE_ORDER_MARK = "\ufeff"
-_IRREGULAR = "_irregular_record"
 _MAX_SPLITS = 1 << 29
 
 
@@ -36,55 +43,67 @@ def read_export(
     path: str,
     *,
     null_words: Sequence[str] = NULL_WORDS,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """The export's records: ``file_pos``, which rises in source order, and a text column per name.
 
-    Null words become null and all other text is unchanged. Short records are padded with nulls; a
-    record longer than the header fails the job.
-
-    Spark reads a file in a single task if its quoted fields may hold line breaks. That is fine up
-    to ``large_file_bytes``. Larger files are read in parallel splits instead.
+    Null words become null and all other text is unchanged. Short records are padded with nulls. A
+    file that ends inside quotes is refused at once. A record longer than the header, a file with
+    another header, or quotes that span more than ``max_record_bytes`` fail the job that reads them.
     """
     storage = Storage(spark, path)
     if not storage.exists(path):
         raise FileNotFoundError(f"The export {path} is missing")
     files = [entry for entry in storage.entries(path) if entry.size]
-    header, line_end = _read_header(spark, path, files)
+    header, header_line = _read_header(spark, path, files)
 
-    if all(file.size <= large_file_bytes for file in files):
-        records = _parse(spark, path, files, header, line_end, multi_line=True)
+    lines = _with_position(spark.read.text(path, lineSep="\n"), files)
+    single = lines.withColumn("record", _without_return(F.col("value"))).where("record <> ''")
+    if header_line is not None and _is_one_per_line(single, header_line):
+        records = single.withColumn("is_header", F.col("record") == header_line)
     else:
-        lines = _with_position(spark.read.text(path, lineSep="\n"), files)
-        line = F.col("value")
-        if lines.where(line.contains('"') & ~is_one_record(line)).isEmpty():
-            records = _parse(spark, path, files, header, line_end, multi_line=False)
-        else:
-            records = _parse_stitched(lines, header)
-
-    values = [without_null_words(quoted(name), null_words).alias(name) for name in _names(header)]
-    return records.select(POSITION, *values)
-
-
-def _read_header(spark: SparkSession, path: str, files: Sequence[Entry]) -> tuple[list[str], str]:
-    """The header's names and its line ending.
-
-    If left to detect the line ending, Spark's parser turns CRLF inside quoted text into LF.
-    """
-    first = None
-    if files:
-        lines = spark.read.text(files[0].path, lineSep="\n")
-        first = lines.where(~F.col("value").rlike(rf"\A{_BYTE_ORDER_MARK}?\s*\z")).first()
-    if first is None:
+        records = _stitch(lines, max_record_bytes)
+
+    fields, is_header = F.col("fields"), F.col("is_header")
+    is_wrong = F.when(is_header, fields != F.lit(header)).otherwise(F.size(fields) > len(header))
+    refusal = F.raise_error(F.concat(F.lit(f"{MALFORMED} record: "), "record"))
+    values = [
+        without_null_words(F.get(fields, place), null_words).alias(name)
+        for place, name in enumerate(_names(header))
+    ]
+    # Going through a generator splits each record once instead of once per use.
+    split = records.withColumn("fields", F.explode(F.array(csv_fields(F.col("record")))))
+    return split.where(F.when(is_wrong, refusal).otherwise(~is_header)).select(POSITION, *values)
+
+
+def _read_header(
+    spark: SparkSession, path: str, files: Sequence[Entry]
+) -> tuple[list[str], str | None]:
+    """The header's names, and its text if that is a single line."""
+    taken: list[str] = []
+
+    def first_lines() -> Iterator[str]:
+        lines, wanted = spark.read.text(files[0].path, lineSep="\n"), 16
+        while more := lines.head(len(taken) + wanted)[len(taken) :]:
+            for (line,) in more:
+                taken.append(line)
+                yield f"{line}\n"
+            wanted *= 4
+
+    try:
+        header = next(filter(None, csv.reader(first_lines() if files else [])), None)
+    except csv.Error as error:
+        raise ExportError(f"{MALFORMED} header in {path}: {error}") from error
+    if header is None:
         raise ExportError(f"The export {path} has no columns")
-    line = first["value"].removeprefix(_BYTE_ORDER_MARK)
-    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
+    return header, None if "\n" in "".join(header) else taken[-1].removesuffix("\r")
 
 
 def _names(header: Sequence[str]) -> list[str]:
-    """Column names for a header: an empty or repeated name gets its place as a suffix."""
+    """Line breaks become underscores, and an empty or repeated name gets its place as a suffix."""
     names, taken = [], {"", POSITION}
-    for place, name in enumerate(header, start=1):
+    for place, written in enumerate(header, start=1):
+        name = re.sub(r"\r?\n", "_", written)
         while name.lower() in taken:
             name = f"{name}_{place}"
         taken.add(name.lower())
@@ -93,110 +112,127 @@ def _names(header: Sequence[str]) -> list[str]:
 
 
 def _with_position(scan: DataFrame, files: Sequence[Entry]) -> DataFrame:
-    """Number a scan's rows in source order without a shuffle.
+    """Number a scan's lines in source order, and each ``file`` by where it starts.
 
-    The high bits say where the row's split starts within the whole export, and the low bits count
-    the rows of the task that reads it.
+    The high bits say where the line's split starts within the whole export, and the low bits count
+    the lines of the task that reads it.
     """
     unit = sum(file.size for file in files) // _MAX_SPLITS + 1
     starts = accumulate((file.size // unit + 1 for file in files), initial=0)
     file_starts = small_table(
         scan.sparkSession,
         [(file.encoded_name, start) for file, start in zip(files, starts)],
-        "_file string, _file_start bigint",
+        "name string, file bigint",
     )
-    marked = scan.withColumns(
-        {
-            "_file": F.col("_metadata.file_name"),
-            "_split": F.expr(f"_metadata.file_block_start div {unit:d}"),
-            "_row": F.monotonically_increasing_id() % ROWS_PER_TASK,
-        }
+    marked = scan.selectExpr(
+        "value",
+        "_metadata.file_name AS name",
+        f"_metadata.file_block_start div {unit:d} AS split",
+        f"monotonically_increasing_id() % {ROWS_PER_TASK} AS line",
     )
-    unlisted = F.raise_error(F.concat(F.lit("Not one of the export's listed files: "), "_file"))
-    start = F.coalesce("_file_start", unlisted) + F.col("_split")
-    # The broadcast is no larger than the file listing, which is in memory already.
-    placed = marked.join(F.broadcast(file_starts), "_file", "left")
-    return placed.withColumn(POSITION, start * ROWS_PER_TASK + F.col("_row"))
+    start = "coalesce(file, raise_error('Not one of the listed files: ' || name)) + split"
+    position = f"({start}) * {ROWS_PER_TASK} + line AS {POSITION}"
+    return lookup(marked, file_starts, "name").selectExpr("name", "file", position, "value")
 
 
-def _parse(
-    spark: SparkSession,
-    path: str,
-    files: Sequence[Entry],
-    header: list[str],
-    line_end: str,
-    multi_line: bool,
-) -> DataFrame:
-    names = _names(header)
-    scan = spark.read.option("columnPruning", False).csv(
-        path,
-        schema=", ".join(f"{quoted(name)} string" for name in [*names, _IRREGULAR]),
-        header=True,
-        enforceSchema=names != header,
-        multiLine=multi_line,
-        lineSep=line_end,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        columnNameOfCorruptRecord=_IRREGULAR,
-    )
-    # Spark marks short and long records alike, and only the short ones are acceptable.
-    record = F.col(_IRREGULAR)
-    malformed = ~is_one_record(record, max_fields=len(names))
-    checked = F.when(malformed, _refuse(record)).otherwise(F.col(quoted(names[0])))
-    return _with_position(scan, files).withColumn(names[0], checked)
-
-
-def _parse_stitched(lines: DataFrame, header: list[str]) -> DataFrame:
-    """Parse large files whose records span lines, without any task reading a whole file."""
-    record, number, fields = F.col("record"), F.col("record_no"), F.col("fields")
-    is_data = (
-        F.when(F.size(fields) > len(header), _refuse(record))
-        .when(number > 0, True)
-        .when(csv_header(record) != F.lit(header), _refuse(record))
-    )
-    values = [F.get(fields, place).alias(name) for place, name in enumerate(_names(header))]
-    # Going through a generator splits each record once instead of once per use.
-    split = _stitch(lines).select("*", F.explode(F.array(csv_fields(record))).alias("fields"))
-    return split.where(is_data).select(POSITION, *values)
+def _is_one_per_line(lines: DataFrame, header_line: str) -> bool:
+    """Whether no line leaves a quote open, and each file has the header first and nowhere else.
+
+    Most exports pass, and are then parsed without any shuffle. This pass splits no fields.
+    """
+    record = F.col("record")
+    last_header = F.max(F.when(record == header_line, F.col(POSITION)))
+    is_plain = ~F.bool_or(_leaves_open(record)) & last_header.eqNullSafe(F.min(POSITION))
+    return lines.groupBy("file").agg(is_plain.alias("is_plain")).where("NOT is_plain").isEmpty()
 
 
-def _stitch(lines: DataFrame) -> DataFrame:
-    """Join lines into records, numbered from 0 within each file.
+def _stitch(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Join lines into records, without any task seeing more than one split or one record.
 
     Whether a line ends inside quotes depends on how it starts. Trying both starts shows that a
     line either keeps the state, flips it, or forces it. So the state after any line is the last
-    forced state plus the flips since, and that takes only running totals.
+    forced state plus the flips since, and each split needs only the state in which it starts.
     """
-    line = F.col("value")
-    from_outside = ~is_one_record(F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", ""))
-    from_inside = ~is_one_record(F.concat(F.lit('"'), line))
-    effects = lines.select(
-        "_file",
-        POSITION,
-        line,
-        (from_outside & ~from_inside).cast("int").alias("flip"),
-        F.when(from_outside == from_inside, from_outside.cast("int")).alias("forced"),
+    line = _without_return(F.col("value"))
+    closes = line.contains('"') & is_one_record(F.concat(F.lit('"'), line))
+    # Once written, the splits are the same in every later step, however the cluster changes.
+    lines = materialize(lines.withColumns({"opens": _leaves_open(line), "closes": closes}))
+    lines = lines.selectExpr(
+        "*",
+        f"{POSITION} div {ROWS_PER_TASK} AS split",
+        "opens AND closes AS flips",
+        "CASE WHEN opens <> closes THEN int(opens) END AS forced",
     )
-    is_open = (F.coalesce("anchor", F.lit(0)) + F.col("flips")) % 2 == 1
-    ordered = (
-        OrderedRows.of(effects, [POSITION], ["_file"])
-        .with_running_sums({"flips": "flip"})
-        .with_latest("anchor", F.col("forced") + F.col("flips"))
-        .where(is_open | ~line.isin("", "\r"))
+
+    in_split = Window.partitionBy("split").orderBy(POSITION)
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, 0)
+    counted = lines.withColumns(
+        {"flipped": F.count_if("flips").over(so_far), "closed": F.count_if("closes").over(so_far)}
+    ).withColumn("anchor", F.last(F.expr("forced + flipped"), ignorenulls=True).over(so_far))
+    placed = lookup(
+        counted.withColumn("earlier_anchor", F.lag("anchor").over(in_split)),
+        _split_starts(lines),
+        "split",
+    ).selectExpr(
+        POSITION,
+        "value",
+        "header_pos",
+        "closed + closed_before AS closed",
+        "(coalesce(anchor, start) + flipped) % 2 = 1 AS is_open",
+        "(coalesce(earlier_anchor, start) + flipped - int(flips)) % 2 = 1 AS was_open",
     )
-    endings = ordered.result().groupBy("_file").agg(F.max_by(is_open, POSITION).alias("is_open"))
-    if cut_off := endings.where("is_open").first():
-        raise ExportError(f"The file {cut_off['_file']} ends inside quotes")
 
-    ends_record = (~is_open).cast("int")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, line)))["value"], "\n")
+    # Of the lines that continue a record, only the last closes, so they share this number.
+    parts = placed.where("is_open OR was_open").selectExpr("*", "closed + int(is_open) AS number")
+    size = F.sum(F.octet_length("value")).over(Window.partitionBy("header_pos", "number"))
+    too_long = F.raise_error(f"{MALFORMED}: quotes span more than {max_record_bytes} bytes")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(POSITION, "value")))["value"], "\n")
+    joined = (
+        parts.withColumn("value", F.when(size > max_record_bytes, too_long).otherwise(parts.value))
+        .groupBy("header_pos", "number")
+        .agg(F.min(POSITION).alias(POSITION), text.alias("value"))
+    )
     return (
-        ordered.with_running_sums({"ended": ends_record})
-        .result()
-        .groupBy("_file", (F.col("ended") - ends_record).alias("record_no"))
-        .agg(F.min(POSITION).alias(POSITION), F.regexp_replace(text, r"\r\z", "").alias("record"))
+        placed.where("NOT is_open AND NOT was_open")
+        .unionByName(joined, allowMissingColumns=True)
+        .select(POSITION, line.alias("record"), F.expr(f"{POSITION} = header_pos AS is_header"))
+        .where("record <> ''")
     )
 
 
-def _refuse(record: Column) -> Column:
-    return F.raise_error(F.concat(F.lit("Malformed CSV record: "), record))
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: its ``start`` (1 is inside quotes), earlier closing lines, ``header_pos``."""
+    summaries = lines.groupBy("name", "split").agg(
+        F.expr(f"max(struct({POSITION} AS pos, forced)) FILTER (WHERE forced >= 0) AS last"),
+        F.expr(f"collect_list({POSITION}) FILTER (WHERE flips) AS flips"),
+        F.expr(f"min({POSITION}) FILTER (WHERE value NOT IN ('', chr(13))) AS first"),
+        F.count_if("closes").alias("closes"),
+    )
+    in_file = Window.partitionBy("name").orderBy("split")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    flips = F.expr("size(filter(flips, pos -> pos > coalesce(last.pos, -1)))")
+    anchor = F.last(F.col("last.forced") + F.col("flipped") - flips, ignorenulls=True).over(so_far)
+    is_last = F.isnull(F.lead("split").over(in_file))
+    splits = (
+        summaries.withColumn("flipped", F.sum(flips).over(so_far))
+        .withColumn("end", (F.coalesce(anchor, F.lit(0)) + F.col("flipped")) % 2)
+        .select(
+            "split",
+            F.lag("end", 1, 0).over(in_file).alias("start"),
+            (F.sum("closes").over(so_far) - F.col("closes")).alias("closed_before"),
+            F.min("first").over(so_far).alias("header_pos"),
+            F.when(is_last & (F.col("end") == 1), F.col("name")).alias("cut_off"),
+        )
+    )
+    splits, found = materialize_measured(splits, cut_off=F.min("cut_off"))
+    if found["cut_off"]:
+        raise ExportError(f"{MALFORMED}: the file {found['cut_off']} ends inside quotes")
+    return splits.drop("cut_off")
+
+
+def _leaves_open(line: Column) -> Column:
+    return line.contains('"') & ~is_one_record(line)
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

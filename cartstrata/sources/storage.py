@@ -11,6 +11,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has made. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 class Entry(NamedTuple):
     """A file or folder. ``encoded_name`` is its name as Spark's ``_metadata`` column spells it."""
@@ -45,6 +48,17 @@ class Storage:
             found.append(Entry(basename(plain), basename(encoded), plain, status.getLen()))
         return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def remove_own(self, path: str) -> bool:
+        """Remove a :class:`NewFolder` of this run or a part of one. Any other path stays."""
+        folder = self.absolute(path)
+        while folder not in _own_folders and folder != dirname(folder):
+            folder = dirname(folder)
+        return folder in _own_folders and self._fs.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -74,9 +88,11 @@ class NewFolder(Storage):
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._own = self._path(self.path)
         self._fs.mkdirs(self._own)
+        _own_folders.add(self.absolute(self.path))
 
     def remove(self) -> None:
         self._fs.delete(self._own, True)
+        _own_folders.discard(self.absolute(self.path))
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._own)

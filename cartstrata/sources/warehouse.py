@@ -7,23 +7,26 @@ new folder, and only then does a small numbered JSON file name the paths that ma
     <warehouse>/<layer>/<table>/_versions/0000000007.json
 
 Readers follow the highest number, so they never see a failed or unfinished write. Published files
-are never changed or removed. Each table expects one writer at a time.
+never change, and stay until they are expired. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from posixpath import basename, dirname
+from posixpath import dirname
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartstrata.operators.joins import skew_join
-from cartstrata.sources.scratch import scratch_folder
+from cartstrata.functions.text import quoted
+from cartstrata.operators.joins import lookup, skew_join
+from cartstrata.sources.scratch import scratch_folder, staged
 from cartstrata.sources.storage import Entry, NewFolder, Storage
 
 log = logging.getLogger(__name__)
@@ -33,10 +36,12 @@ SILVER = "silver"
 GOLD = "gold"
 AUDIT = "audit"
 STATE = "state"
+LAYERS = (BRONZE, SILVER, GOLD, AUDIT, STATE)
 
 SMALL_FILE_BYTES = 8 << 20
 
 _PARTITION = "partition_value"
+_FILE = "_file"
 
 
 class MissingTableError(LookupError):
@@ -78,6 +83,7 @@ class Version:
     schema: dict
     rows_written: int
     label: str | None
+    partition_by: str | None = None
 
     @property
     def columns(self) -> StructType:
@@ -87,6 +93,13 @@ class Version:
 _UNPUBLISHED = Version(number=0, paths=[], schema={}, rows_written=0, label=None)
 
 
+class Expiry(NamedTuple):
+    """What expiring a table freed, and the superseded paths of earlier runs that it left."""
+
+    bytes_freed: int
+    paths_left: list[str]
+
+
 class Table:
     """One table of a warehouse. Every write logs and records how many rows it wrote.
 
@@ -112,15 +125,22 @@ class Table:
         """Whether the write with this label is the latest one published."""
         return label is not None and label == self.version().label
 
-    def read(self, partition: str | None = None) -> DataFrame:
-        """The current rows, or those of one partition. Later writes don't affect the result."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions. Later writes don't affect the result."""
         version = self._published()
-        paths = [path for path in version.paths if partition in (None, _partition_of(path))]
+        paths = [p for p in version.paths if partitions is None or _partition_of(p) in partitions]
         return self._scan(paths, version.columns)
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
+    def read_or_empty(
+        self, like: DataFrame, partitions: Collection[str] | None = None
+    ) -> DataFrame:
         """The current rows; before the first write, no rows with the columns of ``like``."""
-        return self.read() if self.exists() else self._scan([], like.schema)
+        return self.read(partitions) if self.exists() else self._scan([], like.schema)
+
+    def read_storage(self) -> DataFrame:
+        """The rows of all files in the table's folder, whether or not they are still current."""
+        reader = self.spark.read.schema(self._published().columns)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def replace(
         self,
@@ -128,14 +148,21 @@ class Table:
         *,
         label: str | None = None,
         check: Callable[[DataFrame], object] | None = None,
+        unless_empty: bool = False,
     ) -> int:
         """Replace all rows, and return their number.
 
-        ``check`` sees the written files before anyone else, and may raise to refuse them.
+        ``check`` sees the written files before anyone else, and may raise to refuse them. With
+        ``unless_empty``, a write without rows leaves a published table as it is.
         """
-        if not self.holds(label):
-            self._publish(self.version(), rows, [], label, check=check)
-        return self.version().rows_written
+        if self.holds(label):
+            return self.version().rows_written
+        return self._publish(self.version(), rows, [], label, None, check, unless_empty)
+
+    def revise(self, rows: DataFrame) -> None:
+        """Replace all rows but keep the label, so that the write which set it isn't repeated."""
+        base = self._published()
+        self._publish(base, rows, [], base.label, base.partition_by)
 
     def replace_partitions(
         self, rows: DataFrame, column: str, only: Collection[str] | None = None
@@ -143,15 +170,18 @@ class Table:
         """Store one folder per value of ``column``, replacing all partitions or ``only`` some."""
         base = self.version()
         kept = [] if only is None else [p for p in base.paths if _partition_of(p) not in only]
-        self._publish(base, rows, kept, None, partition_by=column)
+        self._publish(base, rows, kept, None, column)
 
-    def append(self, rows: DataFrame, *, label: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, *, label: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Add rows, and return them as stored. A repeat returns those of the first attempt."""
         if not self.holds(label):
             base = self.version()
-            self._publish(base, rows, base.paths, label)
+            self._publish(base, rows, base.paths, label, partition_by)
         version = self.version()
-        return self._scan(version.paths[-1:], version.columns)
+        load = version.paths[-1].split("/")[0] if version.rows_written else None
+        return self._scan([load] if load else [], version.columns)
 
     def merge(
         self,
@@ -161,36 +191,96 @@ class Table:
         *,
         label: str | None = None,
     ) -> None:
-        """Merge changes into the table, rewriting only the files that hold one of their keys.
+        """Merge changes into a table of one row per key. Null keys match each other.
 
-        ``combine(stored, changes)`` gets all rows of those files and returns what takes their
-        place. Of all other files only the key columns are read. Null keys match each other.
+        ``combine(stored, changes)`` gets the stored rows with the keys of the changes, and returns
+        one row for each of those keys. Rows that come out as they were are not written, new keys
+        go to new files, and a file is rewritten only if one of its rows really changes.
         """
         if self.holds(label):
             return
         base = self.version()
-        touched = self._files_holding(changes.select(*key).distinct()) if base.number else set()
-        stored = self._scan(sorted(touched), base.columns if base.number else changes.schema)
-        kept = self._paths_without(base.paths, touched)
-        self._publish(base, combine(stored, changes), kept, label)
+        if not base.number:
+            self._publish(base, combine(self._scan([], changes.schema), changes), [], label, None)
+            return
+
+        names, keys = list(map(quoted, base.columns.names)), changes.select(*key).distinct()
+        with staged(skew_join(self._with_files(), keys, key, "semi", nulls_match=True)) as stored:
+            old = stored.select(*key, _FILE, F.struct(*names).alias("_old"))
+            merged = lookup(combine(stored.drop(_FILE), changes), old, key, nulls_match=True)
+            differing = merged.where(~F.struct(*names).eqNullSafe(F.col("_old"))).drop("_old")
+            with staged(differing) as altered:
+
+                def rewrite(rows: DataFrame) -> DataFrame:
+                    others = skew_join(rows, altered.select(*key), key, "anti", nulls_match=True)
+                    return others.unionByName(altered.drop(_FILE))
+
+                self._rewrite(base, _files_of(altered), rewrite, label)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, label: str | None = None) -> None:
         """Insert the rows, one per key, in place of any stored rows with the same keys."""
+        self.merge(rows, key, lambda stored, changes: changes, label=label)
+
+    def delete(self, values: Sequence[DataFrame]) -> None:
+        """Delete, in one step, the rows that hold a value of any of these one-column tables.
+
+        Each is matched with the column of its name, and nulls match nothing. Only the files that
+        hold such a row are rewritten.
+        """
+        base, stored = self._published(), self._with_files()
+        files = set().union(
+            *(_files_of(skew_join(stored, listed, listed.columns, "semi")) for listed in values)
+        )
 
-        def overwrite(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            others = skew_join(stored, changes.select(*key), key, "left_anti", nulls_match=True)
-            return others.unionByName(changes)
+        def rewrite(rows: DataFrame) -> DataFrame:
+            for listed in values:
+                rows = skew_join(rows, listed, listed.columns, "anti")
+            return rows
 
-        self.merge(rows, key, overwrite, label=label)
+        if files:
+            self._rewrite(base, files, rewrite)
 
     def compact(self) -> None:
-        """Gather the small files of an unpartitioned table into large ones. No row changes."""
+        """Gather the small files of each partition into large ones. No row changes."""
         base = self._published()
         files = (file for path in base.paths for file in self._entries(path))
-        small = {_in_table(file.path) for file in files if file.size < SMALL_FILE_BYTES}
-        if len(small) > 1:
-            rows = self._scan(sorted(small), base.columns).hint("rebalance")
-            self._publish(base, rows, self._paths_without(base.paths, small), base.label)
+        small = [_in_table(file.path) for file in files if file.size < SMALL_FILE_BYTES]
+        per_partition = Counter(map(_partition_of, small))
+        if crowded := {file for file in small if per_partition[_partition_of(file)] > 1}:
+            self._rewrite(base, crowded, lambda rows: rows.hint("rebalance"))
+
+    def superseded(self) -> list[str]:
+        """The full paths of the table's loads, or parts of them, that it no longer needs."""
+        current = set(self._published().paths)
+        # A path is at most three deep: load, partition and file.
+        partly_used = {up for path in current for up in (dirname(path), dirname(dirname(path)))}
+
+        def unused(paths: list[str]) -> Iterator[str]:
+            for path in paths:
+                if path in partly_used:
+                    yield from unused(self._children(path))
+                elif path not in current:
+                    yield f"{self.folder}/{path}"
+
+        names = [entry.name for entry in self._storage.entries(self.folder)]
+        return list(unused([name for name in names if name.startswith("load-")]))
+
+    def expire(self) -> Expiry:
+        """Remove the superseded files that this run wrote. Readers of older versions will fail.
+
+        The library never deletes what it didn't make itself in the same run, so superseded files
+        of earlier runs are only reported, for their owner to remove.
+        """
+        freed, left = 0, []
+        for path in self.superseded():
+            size = self._storage.size(path)
+            if self._storage.remove_own(path):
+                freed += size
+            else:
+                left.append(path)
+        if left:
+            log.warning("%s: %d superseded paths of earlier runs remain", self.name, len(left))
+        return Expiry(freed, left)
 
     def _published(self) -> Version:
         version = self.version()
@@ -202,13 +292,26 @@ class Table:
         if not paths:
             # The limit tells the planner that there are no rows, so it drops joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{p}" for p in paths))
+        folders = (f"{self.folder}/{path}" for path in paths)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _with_files(self) -> DataFrame:
+        has_files = bool(self._published().paths)
+        file = F.col("_metadata.file_path") if has_files else F.lit(None).cast("string")
+        return self.read().withColumn(_FILE, file)
 
-    def _files_holding(self, keys: DataFrame) -> set[str]:
-        """At most one short name per data file is collected, as Spark's own listing does."""
-        stored = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        matches = skew_join(stored, keys, keys.columns, "left_semi", nulls_match=True)
-        return {_in_table(row["_file"]) for row in matches.select("_file").distinct().collect()}
+    def _rewrite(
+        self,
+        base: Version,
+        files: set[str],
+        change: Callable[[DataFrame], DataFrame],
+        label: str | None = None,
+    ) -> None:
+        """Publish, in place of some files, what ``change`` makes of their rows."""
+        stored = self._scan(sorted(files), base.columns)
+        rows = change(stored).select(*map(quoted, stored.columns))
+        kept = self._paths_without(base.paths, files)
+        self._publish(base, rows, kept, label or base.label, base.partition_by)
 
     def _paths_without(self, paths: Sequence[str], files: set[str]) -> list[str]:
         """A folder that loses a file is replaced by its remaining files."""
@@ -228,12 +331,14 @@ class Table:
         rows: DataFrame,
         kept: list[str],
         label: str | None,
-        *,
-        partition_by: str | None = None,
+        partition_by: str | None,
         check: Callable[[DataFrame], object] | None = None,
-    ) -> None:
+        unless_empty: bool = False,
+    ) -> int:
         if kept and _column_types(rows.schema) != _column_types(base.columns):
             raise ValueError(f"The columns of {self.name} differ from {rows.schema.simpleString()}")
+        if kept and partition_by != base.partition_by:
+            raise ValueError(f"{self.name} is partitioned by {base.partition_by}")
 
         load = NewFolder(self.spark, self.folder, "load")
         try:
@@ -244,10 +349,15 @@ class Table:
         except Exception:
             load.remove()
             raise
+        if unless_empty and base.number and not written:
+            load.remove()
+            return 0
 
-        version = Version(base.number + 1, kept + added, rows.schema.jsonValue(), written, label)
+        schema = rows.schema.jsonValue()
+        version = Version(base.number + 1, kept + added, schema, written, label, partition_by)
         self._journal.add(asdict(version))
         log.info("%s: wrote %d rows as version %d", self.name, written, version.number)
+        return written
 
 
 class Warehouse:
@@ -277,27 +387,34 @@ class Warehouse:
         names = [entry.name for entry in self.storage.entries(f"{self.root}/{layer}")]
         return {name: table for name in names if (table := self.table(layer, name)).exists()}
 
+    def all_tables(self) -> list[Table]:
+        return [table for layer in LAYERS for table in self.tables(layer).values()]
+
 
 def _write(rows: DataFrame, path: str, partition_by: str | None) -> int:
     """Write into a new, empty folder, counting the rows on their way."""
-    observation = Observation()
-    rows = rows.observe(observation, F.count("*").alias("rows"))
     if partition_by:
         # Partitioning by a copy keeps the column in the files, so each folder is readable alone.
-        writer = rows.withColumn(_PARTITION, F.col(partition_by)).write.partitionBy(_PARTITION)
-    else:
-        writer = rows.write
-    writer.mode("append").parquet(path)
+        # Rebalancing gives a partition few files, and still splits a large one.
+        rows = rows.withColumn(_PARTITION, F.col(partition_by)).hint("rebalance", _PARTITION)
+    observation = Observation()
+    writer = rows.observe(observation, F.count("*").alias("rows")).write.mode("append")
+    writer.parquet(path, partitionBy=_PARTITION if partition_by else None)
     return observation.get["rows"]
 
 
+def _files_of(rows: DataFrame) -> set[str]:
+    """At most one name per data file is collected, as Spark's own listing of the table does."""
+    return set(map(_in_table, rows.select(_FILE).dropna().distinct().toArrow()[_FILE].to_pylist()))
+
+
 def _in_table(path: str) -> str:
     """A full path as it is written in a version: from its load's folder on."""
     return path[path.rindex("/load-") + 1 :]
 
 
 def _partition_of(path: str) -> str:
-    return basename(path).removeprefix(f"{_PARTITION}=")
+    return path.partition(f"/{_PARTITION}=")[2].split("/")[0]
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

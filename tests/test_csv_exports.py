@@ -6,14 +6,19 @@ import random
 import pytest
 
 from cartstrata.functions.text import NULL_WORDS
+from cartstrata.plans.bronze import land_or_refuse, numbered_records
 from cartstrata.sources.csv_exports import ExportError, read_export
-from tests.support import settings
+from tests.support import executed_plan, settings, tuples
 
 # Text made up for the tests, to trip a CSV parser.
 ONE_LINE_TEXTS = ["007", " pad ", "a,b", 'say "hi"', "back\\", "#hash", "ção\U0001f600", "NA", ""]
 ALL_TEXTS = [*ONE_LINE_TEXTS, "two\nlines", "crlf\r\n\r\nplain,line\nend", '"\n"', "cr\r", "\n"]
 
-whole_or_split = pytest.mark.parametrize("large_file_bytes", [1 << 20, 0], ids=["whole", "split"])
+
+@pytest.fixture(params=[1 << 20, 7], ids=["whole", "split"])
+def any_splits(request, spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(request.param)}):
+        yield
 
 
 def as_csv(records, line_end="\n"):
@@ -31,48 +36,82 @@ def in_order(spark, path, **options):
     return [list(row.values())[1:] for row in sorted(rows, key=lambda row: row["file_pos"])]
 
 
-@whole_or_split
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+@pytest.mark.parametrize("split_bytes", ["1000", "1000000"])
+@pytest.mark.parametrize("ends", [["\n"], ["\r\n"], ["\n", "\r\n"]], ids=["lf", "crlf", "mixed"])
 @pytest.mark.parametrize("texts", [ONE_LINE_TEXTS, ALL_TEXTS], ids=["one-line", "multi-line"])
-def test_text_and_order_survive(spark, tmp_path, texts, line_end, large_file_bytes):
+def test_text_and_order_survive(spark, tmp_path, texts, ends, split_bytes):
     chance = random.Random(5)
     records = [chance.choices(texts, k=3) for _ in range(400)]
     parts = {"1 a+b.csv": records[:30], "2 100%.csv": records[30:350], "3.csv": records[350:]}
     for name, part in parts.items():
-        (tmp_path / name).write_bytes(b"\xef\xbb\xbf" + as_csv([["a", "b", "c"], *part], line_end))
+        written = [as_csv([record], chance.choice(ends)) for record in [["a", "b", "c"], *part]]
+        (tmp_path / name).write_bytes(b"".join([b"\xef\xbb\xbf", *written]))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        found = in_order(spark, tmp_path, large_file_bytes=large_file_bytes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = in_order(spark, tmp_path)
     assert found == [[None if text in NULL_WORDS else text for text in row] for row in records]
 
 
-@whole_or_split
-def test_short_records_blank_lines_and_stray_quotes(spark, tmp_path, large_file_bytes):
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (
+            'a,b\n\n1\n15" wide,x\n"two\nlines",y\n\nlast,z',
+            [["1", None], ['15" wide', "x"], ["two\nlines", "y"], ["last", "z"]],
+        ),
+        ("a,b\n1,x\n   \n2,y\n", [["1", "x"], ["   ", None], ["2", "y"]]),
+        ("a,b\n1,x\r\n2,NA\r\n", [["1", "x"], ["2", None]]),
+        ("a,b\r\n1\n2\n3,y\r\n", [["1", None], ["2", None], ["3", "y"]]),
+        ("\r\na,b\n1,2\na,b\n", [["1", "2"], ["a", "b"]]),
+        ('a,b\n"1\n\n,,,\n2","3\n4"\n"5\n6",7', [["1\n\n,,,\n2", "3\n4"], ["5\n6", "7"]]),
+    ],
+    ids=["stray-quote", "spaces", "crlf-records", "lf-records", "header-again", "adjacent"],
+)
+def test_untidy_exports(spark, tmp_path, any_splits, text, expected):
+    (tmp_path / "export.csv").write_bytes(text.encode())
+    assert in_order(spark, tmp_path / "export.csv") == expected
+
+
+def test_line_break_in_the_header(spark, tmp_path, any_splits):
     path = tmp_path / "export.csv"
-    path.write_text('a,b\n\n1\n15" wide,x\n"two\nlines",y\n\nlast,z')
-    assert in_order(spark, path, large_file_bytes=large_file_bytes) == [
-        ["1", None],
-        ['15" wide', "x"],
-        ["two\nlines", "y"],
-        ["last", "z"],
-    ]
-
-
-@whole_or_split
-@pytest.mark.parametrize("body", ["1,2,3\n", "1,2,\n", '"x\ny",2,3\n', '1,2\n"cut off\nhere'])
-def test_malformed_exports_fail(spark, tmp_path, body, large_file_bytes):
+    path.write_bytes(b'\xef\xbb\xbf"order\nid","b\r\nc"\r\n1,2\n')
+    assert read_export(spark, str(path)).columns == ["file_pos", "order_id", "b_c"]
+    assert in_order(spark, path) == [["1", "2"]]
+
+
+@pytest.mark.parametrize(
+    "body", ["1,2,3\n", "1,2,\n", '"x\ny",2,3\n', '1,2\n"cut off\nhere', '1,x\n2,"oops\n3,y\n4,z\n']
+)
+def test_malformed_exports_are_refused_whole(warehouse, tmp_path, any_splits, body):
+    (tmp_path / "good.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "bad.csv").write_text(f"a,b\n{body}")
+    loads = [land_or_refuse(warehouse, "t", f"{tmp_path}/{name}.csv") for name in ("good", "bad")]
+    assert [load[2:] for load in loads] == [(1, "loaded"), (0, "malformed")]
+    assert tuples(numbered_records(warehouse, "t")) == [(1, "1", "2")]
+
+
+def test_stray_quotes_far_apart_are_refused(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_text(f"a,b\n{body}")
-    with pytest.raises(Exception, match="Malformed CSV record|ends inside quotes"):
-        in_order(spark, path, large_file_bytes=large_file_bytes)
+    path.write_text('a,b\n1,"x\n' + "2,y\n" * 50 + '3,z"\n')
+    with pytest.raises(Exception, match="quotes span more than 100 bytes"):
+        in_order(spark, path, max_record_bytes=100)
 
 
-@whole_or_split
-def test_parts_must_share_their_header(spark, tmp_path, large_file_bytes):
-    (tmp_path / "1.csv").write_text('a,b\n"x\ny",2\n')
+@pytest.mark.parametrize("first", ['a,b\n"x\ny",2\n', "a,b\n1,2\n"])
+def test_parts_must_share_their_header(spark, tmp_path, first):
+    (tmp_path / "1.csv").write_text(first)
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="2.csv|Malformed CSV record: b,a"):
-        in_order(spark, tmp_path, large_file_bytes=large_file_bytes)
+    with pytest.raises(Exception, match="Malformed CSV record: b,a"):
+        in_order(spark, tmp_path)
+
+
+def test_one_file_is_read_by_many_tasks_without_a_shuffle(spark, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("a,b\n" + '1,"x,y"\n' * 1000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = read_export(spark, str(path))
+        assert "hashpartitioning" not in executed_plan(records)
+        assert records.selectExpr("spark_partition_id()").distinct().count() >= 8
 
 
 def test_awkward_header_names(spark, tmp_path):

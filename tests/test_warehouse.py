@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -87,6 +88,53 @@ def test_upsert_rewrites_only_files_with_changed_keys(table, rows):
     assert tuples(table.read()) == [(None, 2), ("a", 3), ("b", 1), ("c", 2)]
 
 
+def test_merge_writes_only_what_changes(spark, table):
+    stored = spark.range(0, 4000, 1, 8).selectExpr("md5(string(id)) AS key", "id AS value")
+    table.replace(stored)
+    files = set(table.read().inputFiles())
+
+    table.upsert(stored.where("value % 80 = 0"), ["key"])
+    assert table.version().rows_written == 0
+    new = spark.range(4000, 4007).selectExpr("md5(string(id)) AS key", "id AS value")
+    table.upsert(new.union(stored.where("value % 90 = 0")), ["key"])
+    assert table.version().rows_written == 7
+    assert files <= set(table.read().inputFiles())
+
+    table.upsert(stored.withColumn("value", F.expr("nullif(value, 3)")), ["key"])
+    assert table.version().rows_written == 500
+    assert table.read().selectExpr("count(*)", "count(value)").first() == (4007, 4006)
+
+
+def test_partitions_survive_appends_deletes_and_compaction(table, rows):
+    for batch in [[("a", 1), ("b", 2)], [], [("c", 1), ("d", 1), ("e", 3)]]:
+        assert tuples(table.append(rows(*batch), partition_by="value")) == batch
+    table.delete([rows(("d", 0), (None, 0)).select("key")])
+    table.compact()
+    assert tuples(table.read(["1", "3"])) == [("a", 1), ("c", 1), ("e", 3)]
+    assert len(table.read(["1"]).inputFiles()) == 1
+
+
+def test_expiry_frees_all_that_the_table_no_longer_needs(warehouse, table, rows):
+    other = warehouse.table("silver", "others")
+    for stored in (table, other, other):
+        stored.replace(rows(("old", 0)))
+    table.replace(rows(("a", 1), ("b", 1), ("c", 1)).repartitionByRange(3, "key"))
+    table.upsert(rows(("b", 2)), ["key"])
+
+    assert table.expire().bytes_freed > 0
+    assert tuples(table.read()) == tuples(table.read_storage()) == [("a", 1), ("b", 2), ("c", 1)]
+    assert table.expire() == (0, [])
+    assert other.read_storage().count() == 2
+
+
+def test_expiry_only_reports_the_loads_of_other_runs(table, rows, tmp_path):
+    table.replace(rows(("a", 1)))
+    (load,) = tmp_path.rglob("load-*")
+    foreign = shutil.copytree(load, load.with_name("load-of-another-run"))
+    assert table.expire() == (0, [f"{table.folder}/{foreign.name}"])
+    assert list(foreign.glob("*.parquet"))
+
+
 def test_sql_follows_the_current_version(warehouse, table, rows):
     query = "SELECT * FROM silver.things WHERE value > :least"
     table.replace(rows(("a", 1)).withColumn("file_pos", F.lit(1)))
