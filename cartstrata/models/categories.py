@@ -2,55 +2,48 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
+from cartstrata.functions.aggregates import leading
 from cartstrata.functions.numbers import read_number
 from cartstrata.functions.text import clean_category
-from cartstrata.models.training import require_taxonomy
+from cartstrata.operators.joins import skew_join
 from cartstrata.schema import CATEGORY, POSITION, PRODUCT_MEASURES, PRODUCTS
 from cartstrata.sources.scratch import materialize, materialize_measured
 
 # Keeps a measure that never varies within a category from getting an infinite weight.
 MIN_VARIANCE = 1e-3
+# The side of a grid cell, in standard deviations within a category.
+CELL_WIDTH = 3.0
+
+_GOLDEN_SECTION = 0.618034
 
 
 def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     """Add to ``products`` the ``predicted_category`` learned from each ``known_category``.
 
-    The model is Gaussian naive Bayes, fitted by one aggregation. Unlike MLlib's, it leaves out a
-    product's missing measures instead of needing them filled in, and its variances are pooled, so
-    a category with two products cannot claim certainty.
+    The model is two tables, so any number of categories works. Grids over every subset of the
+    measures nominate the commonest category of each cell that a product falls into. Gaussian naive
+    Bayes then picks among the nominees. It leaves out a product's missing measures, and its
+    variances are pooled, so a category with two products cannot claim certainty.
     """
-    summaries = [
-        F.struct(
-            F.avg(name).alias("mean"),
-            F.count(name).alias("count"),
-            (F.var_pop(name) * F.count(name)).alias("scatter"),
-        ).alias(name)
-        for name in PRODUCT_MEASURES
-    ]
-    per_category = training.groupBy("known_category").agg(F.count("*").alias("size"), *summaries)
-    overall = {"categories": F.count("*")}
-    for name in PRODUCT_MEASURES:
-        overall[f"mean_{name}"] = F.avg(f"{name}.mean")
-        overall[f"variance_{name}"] = F.try_divide(F.sum(f"{name}.scatter"), F.sum(f"{name}.count"))
-    profiles, pooled = materialize_measured(per_category, **overall)
-    require_taxonomy(pooled["categories"])
+    profiles, means, spreads = _profiles(training)
+    cell = F.explode(_cells(spreads)).alias("cell")
+    counts = training.select("known_category", cell).groupBy("cell", "known_category").count()
+    leaders = counts.groupBy("cell").agg(leading("known_category", by="count").alias("category"))
 
-    def surprise(profile: Column) -> Column:
-        score = -F.log(profile["size"])
-        for name in PRODUCT_MEASURES:
-            typical = F.coalesce(profile[name]["mean"], F.lit(pooled[f"mean_{name}"]))
-            variance = max(pooled[f"variance_{name}"] or 0.0, MIN_VARIANCE)
-            score += F.coalesce((F.col(name) - typical) ** 2 / (2 * variance), F.lit(0.0))
-        return F.struct(score.alias("surprise"), profile["known_category"].alias("category"))
-
-    model = profiles.agg(F.collect_list(F.struct("*"))).scalar()
-    likeliest = F.array_min(F.transform("model", surprise))["category"]
-    scored = products.withColumn("model", model).withColumn("predicted_category", likeliest)
-    return scored.drop("model")
+    fit = F.log("size")
+    for name in PRODUCT_MEASURES:
+        typical = F.coalesce(f"mean_{name}", F.lit(means[name]))
+        fit -= F.coalesce(((F.col(name) - typical) / spreads[name]) ** 2 / 2, F.lit(0.0))
+    nominees = skew_join(products.select("product_id", *PRODUCT_MEASURES, cell), leaders, "cell")
+    scored = skew_join(nominees, profiles, "category").groupBy("product_id")
+    best = scored.agg(leading("category", by=fit).alias("predicted_category"))
+    return products.join(best, "product_id", "left")
 
 
 def missing_category_model(
@@ -76,3 +69,36 @@ def missing_category_model(
     is_asked = F.col("is_held_out") | F.isnull("known_category")
     predicted = predict_categories(products.where(~is_asked), products.where(is_asked))
     return predicted.select("product_id", "known_category", "predicted_category")
+
+
+def _profiles(training: DataFrame) -> tuple[DataFrame, dict[str, float], dict[str, float]]:
+    """Each category's size and means; and per measure, the mean of those and the pooled spread."""
+    figures, overall = [F.count("*").alias("size")], {}
+    for name in PRODUCT_MEASURES:
+        figures += [
+            F.avg(name).alias(f"mean_{name}"),
+            F.count(name).alias(f"count_{name}"),
+            (F.var_pop(name) * F.count(name)).alias(f"scatter_{name}"),
+        ]
+        overall[f"mean_{name}"] = F.avg(f"mean_{name}")
+        overall[name] = F.try_divide(F.sum(f"scatter_{name}"), F.sum(f"count_{name}"))
+    per_category = training.groupBy(F.col("known_category").alias("category")).agg(*figures)
+    profiles, pooled = materialize_measured(per_category, **overall)
+    means = {name: pooled[f"mean_{name}"] for name in PRODUCT_MEASURES}
+    spreads = {name: max(pooled[name] or 0.0, MIN_VARIANCE) ** 0.5 for name in PRODUCT_MEASURES}
+    return profiles, means, spreads
+
+
+def _cells(spreads: dict[str, float]) -> Column:
+    """A product's cell in each grid whose measures it has. The grid over none holds everything.
+
+    Each grid is shifted by another fraction of a cell, so their borders don't coincide.
+    """
+    subsets = [names for size in range(len(spreads)) for names in combinations(spreads, size + 1)]
+    cells = ["0L"]
+    for number, names in enumerate(subsets):
+        shift = number * _GOLDEN_SECTION % 1
+        places = [f"floor({name} / {CELL_WIDTH * spreads[name]}D + {shift}D)" for name in names]
+        is_measured = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        cells.append(f"if({is_measured}, xxhash64({number}, {', '.join(places)}), NULL)")
+    return F.array_compact(F.expr(f"array({', '.join(cells)})"))

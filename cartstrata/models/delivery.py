@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
@@ -17,9 +16,8 @@ from cartstrata.operators.joins import lookup
 from cartstrata.schema import DELIVERED, ESTIMATED, PURCHASED, SELLERS
 from cartstrata.sources.scratch import materialize
 
-# Spans outside this range are recording errors, such as estimates in 1900.
-PLAUSIBLE_DAYS = (0.25, 365.0)
-UNINFORMED_DAYS = 10.0
+# The span that is squeezed to one half. Around it, squeezing acts like a logarithm.
+TYPICAL_DAYS = 10.0
 # A seller's own record outweighs the marketplace's average after this many deliveries.
 SELLER_PRIOR_ORDERS = 10
 
@@ -27,24 +25,30 @@ SELLER_PRIOR_ORDERS = 10
 def delivery_days_model(spark: SparkSession, location: str, cutoff: date = CUTOFF) -> DataFrame:
     """Learn from orders delivered before ``cutoff``, and predict those purchased from then on.
 
-    A ridge regression on the logarithm of the days, which aims at the typical delivery rather than
-    the mean, uses the promised time, the route between the states and the main seller's pace.
+    A ridge regression uses the promised time, the route between the states and the main seller's
+    pace. It learns from every order, misdated ones too: the days are squeezed to between -1 and 1,
+    so the model aims at the typical delivery and no single order can pull it far.
     """
     orders = materialize(_delivered_orders(Dataset(spark, location), cutoff))
     examples = lookup(orders, _seller_pace(orders.where("is_training")), "seller_id").withColumns(
         {
-            "no_promise": F.isnull("log_promised"),
+            "no_promise": F.isnull("promise"),
             "is_local": F.col("origin") == F.col("destination"),
         }
     )
-    inputs = ["log_promised", "no_promise", "seller_pace", "is_local", "origin", "destination"]
+    inputs = ["promise", "no_promise", "seller_pace", "is_local", "origin", "destination"]
     predicted = predict_value(
-        examples.fillna({"log_promised": 0.0, "seller_pace": 0.0}),
+        examples.fillna({"promise": 0.0, "seller_pace": 0.0}),
         FeatureHasher(numFeatures=256, inputCols=inputs, outputCol="features"),
-        penalty=0.001,
-        default=math.log(UNINFORMED_DAYS),
+        penalty=0.0002,
+        default=0.5,
     )
-    return predicted.select("order_id", "actual_days", F.exp("predicted").alias("predicted_days"))
+    days = F.expr("predicted / greatest(1 - abs(predicted), 0.01D)") * TYPICAL_DAYS
+    return predicted.select("order_id", "actual_days", days.alias("predicted_days"))
+
+
+def _squeezed(days: Column) -> Column:
+    return days / (F.abs(days) + TYPICAL_DAYS)
 
 
 def _delivered_orders(data: Dataset, cutoff: date) -> DataFrame:
@@ -57,17 +61,16 @@ def _delivered_orders(data: Dataset, cutoff: date) -> DataFrame:
 
     actual, promised = fractional_days(PURCHASED, DELIVERED), fractional_days(PURCHASED, ESTIMATED)
     is_past = day_of(PURCHASED) < cutoff
-    is_usable = (day_of(DELIVERED) < cutoff) & actual.between(*PLAUSIBLE_DAYS)
     return (
-        delivered.where(~is_past | is_usable)
+        delivered.where(~is_past | (day_of(DELIVERED) < cutoff))
         .join(origins, "order_id", "left")
         .select(
             "order_id",
             "seller_id",
             is_past.alias("is_training"),
             actual.alias("actual_days"),
-            F.when(is_past, F.log(actual)).alias("label"),
-            F.when(promised.between(*PLAUSIBLE_DAYS), F.log(promised)).alias("log_promised"),
+            F.when(is_past, _squeezed(actual)).alias("label"),
+            F.when(promised > 0, _squeezed(promised)).alias("promise"),
             clean_state("seller_state").alias("origin"),
             clean_state("customer_state").alias("destination"),
         )
@@ -76,7 +79,7 @@ def _delivered_orders(data: Dataset, cutoff: date) -> DataFrame:
 
 def _seller_pace(training: DataFrame) -> DataFrame:
     """How much slower than usual, relative to the promise, each seller's orders arrive."""
-    delays = training.selectExpr("seller_id", "label - log_promised AS delay").dropna()
+    delays = training.selectExpr("seller_id", "label - promise AS delay").dropna()
     excess = F.col("delay") - delays.agg(F.avg("delay")).scalar()
     pace = F.sum("excess") / (F.count("*") + SELLER_PRIOR_ORDERS)
     return delays.withColumn("excess", excess).groupBy("seller_id").agg(pace.alias("seller_pace"))

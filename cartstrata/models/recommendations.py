@@ -4,48 +4,56 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
 from cartstrata.functions.times import day_of
-from cartstrata.models.training import CUTOFF, require_taxonomy
+from cartstrata.models.training import CUTOFF
+from cartstrata.operators.dedup import top_per_key
+from cartstrata.operators.joins import skew_join
+from cartstrata.operators.ordered import OrderedRows
 from cartstrata.plans.mart import order_categories
 from cartstrata.schema import CATEGORY, PERSON, PURCHASED
-from cartstrata.sources.scratch import materialize, materialize_measured
+from cartstrata.sources.scratch import materialize
 
 # Added to every category's buyers, so that a coincidence among a few of them counts for little.
 PRIOR_BUYERS = 5
+# A person is a fan of their most ordered categories, and a category has so many neighbours.
+FAVOURITES = 8
+NEIGHBOURS = 40
 
 
 def recommend(history: DataFrame, picks: int) -> DataFrame:
     """The best new categories for each person, from their ``orders`` per category.
 
-    This is item-to-item filtering: the affinity of one category to another is the share of its
-    buyers who bought both, damped by the other's popularity. A person's score for a category is
-    the sum of the affinities of what they ordered. Ties go to the more popular category.
+    This is item-to-item filtering by nearest neighbours. A person's score for a category sums its
+    affinities from all that they ordered. Ties go to the more popular category, also among those
+    with no score, so everyone gets their picks while any category is left.
     """
-    categories, measured = materialize_measured(history.groupBy(CATEGORY).count(), n=F.count("*"))
-    # This bounds the collected names, each person's basket and the broadcast affinities.
-    require_taxonomy(measured["n"])
-    names = [name for name, _ in sorted(categories.collect(), key=lambda row: (-row[1], row[0]))]
-    if not names:
-        return history.select(PERSON, F.lit(1).alias("pick_no"), CATEGORY)
-
-    basket = F.sort_array(F.collect_list(F.struct(CATEGORY, "orders"))).alias("basket")
-    baskets = materialize(
-        history.groupBy(PERSON)
-        .agg(basket)
-        .selectExpr(PERSON, f"basket.{CATEGORY} AS bought", "basket.orders AS orders")
+    buyers = history.groupBy(CATEGORY).agg(F.count("*").alias("buyers"))
+    by_popularity = OrderedRows.of(buyers, [F.desc("buyers"), CATEGORY]).with_row_number("item")
+    categories = materialize(by_popularity.result())
+    bought = materialize(skew_join(history, categories, CATEGORY).drop(CATEGORY))
+
+    sources = bought.selectExpr(PERSON, "item AS source", "orders")
+    suggested = skew_join(sources, _affinities(bought), "source")
+    # Among this many of the most popular categories, enough must be new to the person.
+    popular = (
+        bought.groupBy(PERSON)
+        .count()
+        .selectExpr(PERSON, f"explode(sequence(1, count + {picks:d})) AS item", "0 AS score")
     )
-    best = _best_new_categories(history.sparkSession, names, _affinities(baskets, names), picks)
-    return baskets.select(PERSON, F.posexplode(best)).selectExpr(
-        PERSON, "pos + 1 AS pick_no", f"col AS {CATEGORY}"
+    scores = (
+        suggested.selectExpr(PERSON, "item", "CAST(orders * affinity AS decimal(28,12)) AS score")
+        .unionByName(popular.where(F.col("item") <= categories.agg(F.max("item")).scalar()))
+        .unionByName(bought.select(PERSON, "item"), allowMissingColumns=True)
+        .groupBy(PERSON, "item")
+        .agg(F.sum("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+        .where("is_new")
     )
+    best = top_per_key(scores, [PERSON], [F.desc("score"), "item"], picks, "pick_no")
+    return skew_join(best, categories, "item").select(PERSON, "pick_no", CATEGORY)
 
 
 def category_recommendations(
@@ -63,36 +71,17 @@ def category_recommendations(
     return recommend(materialize(history), picks)
 
 
-def _affinities(baskets: DataFrame, names: list[str]) -> np.ndarray:
-    """The square matrix of affinities. Baskets are summed as vectors, so no pairs are listed."""
-    encoder = CountVectorizerModel.from_vocabulary(names, inputCol="bought", outputCol="vector")
-    sums = dict(
-        encoder.transform(baskets)
-        .select(F.explode("bought").alias(CATEGORY), "vector")
-        .groupBy(CATEGORY)
-        .agg(Summarizer.sum(F.col("vector")))
-        .collect()
-    )
-    shared_buyers = np.array([sums[name].toArray() for name in names])
-    buyers = shared_buyers.diagonal() + PRIOR_BUYERS
-    return shared_buyers / buyers[:, np.newaxis] / np.sqrt(buyers)
-
-
-def _best_new_categories(
-    spark: SparkSession, names: list[str], affinities: np.ndarray, picks: int
-) -> Column:
-    model = spark.sparkContext.broadcast(affinities)
-    places = {name: place for place, name in enumerate(names)}
+def _affinities(bought: DataFrame) -> DataFrame:
+    """The model: from a ``source`` category to each neighbouring ``item``, their ``affinity``.
 
-    def best_for(bought: np.ndarray, orders: np.ndarray) -> list[str]:
-        own = [places[name] for name in bought]
-        scores = orders @ model.value[own]
-        scores[own] = -np.inf
-        ranking = np.argsort(-scores, kind="stable")
-        return [names[place] for place in ranking[: min(picks, len(names) - len(own))]]
-
-    @F.pandas_udf("array<string>")
-    def best(bought: pd.Series, orders: pd.Series) -> pd.Series:
-        return pd.Series(map(best_for, bought, orders))
-
-    return best("bought", "orders")
+    That is the share of the source's fans who bought the other too, damped by its popularity.
+    Every purchase is counted once per favourite of its buyer, so the work is linear in the history.
+    """
+    order = [F.desc("orders"), F.xxhash64(PERSON, "item")]
+    fans = top_per_key(bought, [PERSON], order, FAVOURITES).selectExpr(PERSON, "item AS source")
+    shared = skew_join(bought, fans, PERSON).groupBy("source", "item", "buyers").count()
+    sizes = fans.groupBy("source").agg(F.count("*").alias("fans"))
+    affinity = f"count / (fans + {PRIOR_BUYERS}) / sqrt(buyers + {PRIOR_BUYERS}) AS affinity"
+    pairs = skew_join(shared.where("source <> item"), sizes, "source")
+    scored = pairs.selectExpr("source", "item", affinity)
+    return top_per_key(scored, ["source"], [F.desc("affinity"), "item"], NEIGHBOURS).drop("rank")

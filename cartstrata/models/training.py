@@ -17,9 +17,6 @@ from cartstrata.sources.scratch import materialize_measured, scratch_folder
 # Models learn from what happened before this day, and are judged on what came after.
 CUTOFF = date(2024, 10, 1)
 
-# Models that keep something per category hold all of it in every task.
-MAX_CATEGORIES = 5_000
-
 
 def predict_probability(examples: DataFrame, featurizer: Transformer, penalty: float) -> DataFrame:
     """Fit a logistic regression to the training rows; the others get a ``predicted`` chance."""
@@ -43,14 +40,6 @@ def predict_value(
     return _predict(examples, featurizer, learner.fit, F.col("prediction"), default)
 
 
-def require_taxonomy(category_count: int) -> None:
-    if category_count > MAX_CATEGORIES:
-        raise ValueError(
-            f"{category_count} distinct categories look like free text; "
-            f"map them to at most {MAX_CATEGORIES} before learning from them"
-        )
-
-
 def _predict(
     examples: DataFrame,
     featurizer: Transformer,

@@ -2,7 +2,8 @@
 
 Three kinds of evidence are used. Spellings are *alike* if they differ only in accents, punctuation
 or a typing error. The more frequent one is the right one. And a spelling that is the usual name in
-its own zip prefixes is a city in its own right, however much it resembles another.
+its own zip prefixes is a city in its own right, however much it resembles another. Texts are
+matched whole; a part between commas stands for its text only if it is such an established name.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ ADDRESS_PREFIXES = {CUSTOMERS: "customer", SELLERS: "seller", GEOLOCATION: "geol
 ESTABLISHED_ROWS = 3
 # One typing error is allowed per this many letters: up to two within a zip, and else one.
 LETTERS_PER_ERROR = 5
-# Text longer than any place name is matched by its letters and its zip, not by single deletions.
-LONGEST_NAME = 100
 
 _ANY_REGION = ""
+_SEGMENTS = 16
+_SPELLING = ("region", "spelling", "letters")
 
 
 def resolve_cities(addresses: DataFrame) -> DataFrame:
@@ -43,12 +44,13 @@ def resolve_cities(addresses: DataFrame) -> DataFrame:
     usage = materialize(
         lookup(per_zip, variants, ["state", "city"], nulls_match=True)
         .where("spelling IS NOT NULL")
-        .groupBy("region", "spelling", "letters", "zip")
+        .groupBy("region", "spelling", "letters", "parts", "zip")
         .agg(F.sum("count").alias("rows"))
     )
     corrections = tree_roots(_best_matches(usage))
     rule = (
         F.when(F.isnull("spelling"), "not_a_name")
+        .when(F.array_contains("parts", F.col("root.letters")), "part_of_text")
         .when(F.col("root.letters") != F.col("letters"), "typing_error")
         .when(F.col("root.spelling") != F.col("spelling"), "accents_or_punctuation")
         .when(F.col("spelling") != F.col("city"), "formatting")
@@ -97,23 +99,28 @@ def _unicode_forms(text: Column) -> Column:
 def _standardise(per_zip: DataFrame) -> DataFrame:
     """Give each written variant a ``region``, a tidy ``spelling`` and that one's bare ``letters``.
 
-    A district after a comma is dropped.
+    A text with commas also gets the letters of each of its ``parts``.
     """
-    name = F.substring_index(without_null_words("city"), ",", 1)
-    tidy = F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+    tidy = F.lower(F.trim(F.regexp_replace(without_null_words("city"), r"(?U)\s+", " ")))
+    parts = F.split(F.regexp_replace("forms.decomposed", r"[^\p{L}\p{N},]", ""), ",")
     return (
         per_zip.groupBy("state", "city")
         .agg(F.sum("count").alias("row_count"))
         .withColumn("region", F.coalesce(clean_state("state"), F.lit(_ANY_REGION)))
         .withColumn("forms", _unicode_forms(tidy))
-        .withColumn("letters", F.regexp_replace("forms.decomposed", r"[^\p{L}\p{N}]", ""))
+        .withColumn("letters", F.array_join(parts, ""))
+        .withColumn("parts", F.array_remove(parts, F.col("letters")))
         .withColumn("spelling", F.when(F.col("letters") != "", F.col("forms.composed")))
         .drop("forms")
     )
 
 
 def _best_matches(usage: DataFrame) -> DataFrame:
-    """For each ``name`` that is not established, the closest more frequent one, as ``match``."""
+    """For each ``name`` that stands for another, that ``match``.
+
+    It is an established name among its parts. Failing that, a name that is not established itself
+    goes to the closest more frequent one.
+    """
     shares_zip = F.isnotnull("rows")
     errors = _typing_errors("name.letters", "match.letters")
     allowed = F.least(F.length("match.letters") / LETTERS_PER_ERROR, shares_zip.cast("int") + 1)
@@ -122,33 +129,45 @@ def _best_matches(usage: DataFrame) -> DataFrame:
 
     home_rows = total("rows", where=F.col("match") == F.col("name"))
     is_established = (home_rows >= ESTABLISHED_ROWS) & (2 * home_rows > total("rows"))
-    matches = _block_leaders(usage).groupBy("name")
-    return matches.agg(F.when(~is_established, best).alias("match")).dropna()
+    # A name sorts before every less frequent one, so the minimum of a block is its leader.
+    name = F.struct((-F.sum("rows")).alias("behind"), *_SPELLING).alias("name")
+    names = materialize(usage.groupBy(*_SPELLING, "parts").agg(name))
+    judged = materialize(
+        _block_leaders(usage, names)
+        .groupBy("name")
+        .agg(is_established.alias("is_established"), best.alias("match"))
+    )
 
+    whole_names = judged.where(F.col("is_established") & ~F.col("name.spelling").contains(","))
+    cities = _leaders(whole_names.select("name.region", "name", "name.letters"), "letters")
+    parts = names.select("region", "name", F.explode("parts").alias("letters"))
+    named = skew_join(parts, cities, ["region", "letters"])
+    by_part = named.selectExpr("name", "match", "1 AS tier")
+    by_likeness = judged.where("NOT is_established").selectExpr("name", "match", "2 AS tier")
+    matches = by_part.union(by_likeness.dropna()).groupBy("name")
+    return matches.agg(F.min(F.struct("tier", "match"))["match"].alias("match"))
 
-def _block_leaders(usage: DataFrame) -> DataFrame:
+
+def _block_leaders(usage: DataFrame, names: DataFrame) -> DataFrame:
     """Each ``name`` beside the leader, or ``match``, of each of its blocks.
 
     Names are never compared in pairs. They fall into blocks by zip prefix, where their ``rows``
-    are given too, and by each way of deleting a letter. A name without a state may match in any.
+    are given too, and by what is left of their letters around each of a fixed number of gaps.
     """
-    spelling = ["region", "spelling", "letters"]
-    # A name sorts before every less frequent one, so the minimum of a block is its leader.
-    name = F.struct((-F.sum("rows")).alias("behind"), *spelling).alias("name")
-    names = materialize(usage.groupBy(*spelling).agg(name))
-
-    located = skew_join(usage, names, spelling)
+    located = skew_join(usage.drop("parts"), names, _SPELLING)
     zip_leaders = located.groupBy("zip").agg(leading("name", by="rows").alias("match"))
     by_zip = skew_join(located, zip_leaders, "zip").select("name", "match", "rows")
 
-    blocked = names.select("region", "name", F.explode(_deletion_keys("letters")).alias("block"))
-    leaders = (
-        blocked.withColumn("region", F.explode(F.array("region", F.lit(_ANY_REGION))))
-        .groupBy("region", "block")
-        .agg(F.min("name").alias("match"))
-    )
-    by_letters = skew_join(blocked, leaders, ["region", "block"]).select("name", "match")
-    return by_zip.unionByName(by_letters, allowMissingColumns=True)
+    blocked = names.select("region", "name", F.explode(_gap_keys("letters")).alias("block"))
+    by_letters = skew_join(blocked, _leaders(blocked, "block"), ["region", "block"])
+    others = by_letters.select("name", "match").where("match < name").distinct()
+    return by_zip.unionByName(others, allowMissingColumns=True)
+
+
+def _leaders(names: DataFrame, key: str) -> DataFrame:
+    """The most frequent name per region and key. A name without a state may match in any."""
+    anywhere = names.withColumn("region", F.explode(F.array("region", F.lit(_ANY_REGION))))
+    return anywhere.groupBy("region", key).agg(F.min("name").alias("match"))
 
 
 def _typing_errors(one: str, other: str) -> Column:
@@ -158,11 +177,15 @@ def _typing_errors(one: str, other: str) -> Column:
     return F.when((edits == 2) & same_letters, 1).otherwise(edits)
 
 
-def _deletion_keys(letters: str) -> Column:
-    """Hashes of the text and of each single deletion. Texts one edit apart share one of them."""
-    length = F.length(letters)
-    first_cut = F.when(length <= LONGEST_NAME, 1).otherwise(length + 1)
-    return F.transform(
-        F.sequence(first_cut, length + 1),
-        lambda cut: F.xxhash64(F.overlay(letters, F.lit(""), cut, F.lit(1))),
-    )
+def _gap_keys(letters: str) -> Column:
+    """Hashes of the text around each of some overlapping gaps. Texts one error apart share one.
+
+    The gaps are laid out for the text's own length and for one less, which covers a lost letter.
+    """
+    keys = [
+        f"""xxhash64({size}, left({letters}, int({size} * {gap} div {_SEGMENTS})),
+            right({letters}, int({size} - {size} * {gap + 1} div {_SEGMENTS} - 1)))"""
+        for size in (f"length({letters})", f"(length({letters}) - 1)")
+        for gap in range(_SEGMENTS)
+    ]
+    return F.array_distinct(F.expr(f"array({', '.join(keys)})"))

@@ -4,12 +4,20 @@ from cartstrata.reports.cities import city_name_resolution, resolve_cities
 from cartstrata.sources.scratch import small_table
 from tests.support import duckdb_rows, tuples
 
+LONG_NAME = "".join(f"vila{number}" for number in range(60))
+
 # Addresses made up for the test: state, city, zip, how often, and the name and rule expected.
 ADDRESSES = [
     ("SP", "são paulo", "01000", 30, "são paulo", "unchanged"),
     ("sp ", " SÃO  Paulo\t", "01000", 2, "são paulo", "formatting"),
     ("SP", unicodedata.normalize("NFD", "são paulo"), None, 1, "são paulo", "formatting"),
-    ("SP", "são paulo, centro", "01000", 1, "são paulo", "formatting"),
+    ("SP", "são paulo, centro", "01000", 1, "são paulo", "part_of_text"),
+    ("SP", "Centro, Sao Paulo", None, 1, "são paulo", "part_of_text"),
+    ("SP", "centro, lugar nenhum", None, 1, "centro, lugar nenhum", "unchanged"),
+    ("SP", LONG_NAME, "06000", 5, LONG_NAME, "unchanged"),
+    ("SP", LONG_NAME[:77] + LONG_NAME[78:], None, 1, LONG_NAME, "typing_error"),
+    ("SP", "x" + LONG_NAME[1:], None, 1, LONG_NAME, "typing_error"),
+    ("SP", "são paluo", None, 1, "são paulo", "typing_error"),
     ("SP", "sao-paulo", "01001", 1, "são paulo", "accents_or_punctuation"),
     ("SP", "são paulu", "01000", 4, "são paulo", "typing_error"),
     ("SP", "são pualo", "01000", 1, "são paulo", "typing_error"),

@@ -189,6 +189,39 @@ def test_fewer_picks_when_few_categories_are_left(spark):
     ]
 
 
+def test_thousands_of_categories_are_predicted(spark, tmp_path):
+    sizes = np.random.default_rng(3).uniform(1, 9, (6000, 5))
+    products = [
+        (f"p{kind}-{copy}", f"kind{kind}", *(f"{size:.3f}" for size in np.exp(logs + copy / 200)))
+        for kind, logs in enumerate(sizes)
+        for copy in range(5)
+    ]
+    result = frame(missing_category_model(spark, write_exports(tmp_path, raw_products=products)))
+    assert len(result) == 6000
+    assert (result.known_category == result.predicted_category).mean() >= 0.99
+
+
+def test_thousands_of_categories_are_recommended(spark):
+    pairs = [(f"u{no}", f"kind{(no + step) % 6000}") for no in range(6000) for step in (0, 1)]
+    nearly_all = [("wholesaler", f"kind{no}") for no in range(3, 6000)]
+    rows = [(*row, 1) for row in pairs + nearly_all]
+    history = small_table(spark, rows, f"{PERSON} string, {CATEGORY} string, orders bigint")
+    picks = frame(recommend(history, picks=5)).groupby(PERSON)[CATEGORY].agg(set)
+    assert picks.pop("wholesaler") == {"kind0", "kind1", "kind2"}
+    assert len(picks) == 6000 and set(picks.map(len)) == {5}
+    assert picks["u0"] >= {"kind5999", "kind2"} and not picks["u0"] & {"kind0", "kind1"}
+
+
+@pytest.mark.parametrize(("delivered", "days"), [("2024-05-15", 500), ("2022-12-30", -2)])
+def test_delivery_model_learns_from_any_span(spark, tmp_path, delivered, days):
+    orders = [
+        ("past", None, None, "2023-01-01", None, None, delivered),
+        ("new", None, None, "2024-11-01", None, None, "2024-11-02"),
+    ]
+    result = delivery_days_model(spark, write_exports(tmp_path, raw_orders=orders))
+    assert tuples(result) == [("new", 1.0, pytest.approx(days))]
+
+
 def test_demand_forecast(results, sales):
     result = results[category_demand_forecast]
     units = sales.groupby([CATEGORY, "day"]).size()
