@@ -6,7 +6,7 @@ are exact, and baskets of every size count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.operators.dedup import top_per_key
@@ -19,8 +19,8 @@ from cartstrata.sources.scratch import materialize
 SMALL_BASKET = 64
 # How many of an item's largest baskets decide its place in the numbering.
 _SIGNATURE_LENGTH = 4
-# Runs of item numbers are cut into blocks of this length, which bounds each window.
-_BLOCK_LENGTH = 1 << 18
+# Sets of item numbers are bitmaps, cut into blocks of this many 64-bit words.
+_BLOCK_WORDS = 16
 # Passes between two writes share the shuffles of the network, which never changes.
 _PASSES_PER_WRITE = 4
 
@@ -91,29 +91,51 @@ def page_rank(network: DataFrame, passes: int, damping: float) -> DataFrame:
     return scores
 
 
-def count_neighbours(network: DataFrame, block_length: int = _BLOCK_LENGTH) -> DataFrame:
-    """How many other nodes share a basket with each ``node`` of (basket, node) rows.
+def count_neighbours(network: DataFrame, block_words: int = _BLOCK_WORDS) -> DataFrame:
+    """How many other nodes share a basket with each ``node`` of (basket, node, size) rows.
 
-    A basket is described by its runs of consecutive node numbers, of which a large basket has few.
-    A node's neighbours are the union of the runs of its baskets.
+    A node's neighbours are the union of the bitmaps of its baskets. Nodes that are in the same
+    large baskets form a club, whose union is made once. Each node then adds only what its small
+    baskets hold beyond that.
     """
-    place = F.row_number().over(Window.partitionBy("basket", "block").orderBy("node"))
-    runs = (
-        network.withColumn("block", F.expr(f"node div {block_length:d}"))
-        .withColumn("run", F.col("node") - place)
-        .groupBy("basket", "block", "run")
-        .agg(F.min("node").alias("start"), (F.max("node") + 1).alias("end"))
+    words = [f"word_{place}" for place in range(block_words)]
+    bit = "shiftleft(1L, int(node % 64))"
+    bitmap = [
+        F.expr(f"bit_or(if(node div 64 % {block_words} = {place}, {bit}, 0L)) AS {word}")
+        for place, word in enumerate(words)
+    ]
+    block = F.expr(f"node div {64 * block_words} AS block")
+    blocks = materialize(network.groupBy("basket", block).agg(*bitmap))
+
+    def unions(members: DataFrame, *key: str) -> DataFrame:
+        reached = skew_join(members.select("basket", *key), blocks, "basket")
+        return reached.groupBy(*key, "block").agg(*(F.bit_or(word).alias(word) for word in words))
+
+    is_large = F.col("size") > 64 * block_words
+    in_clubs = materialize(lookup(network, _clubs(network.where(is_large)), "node"))
+    # Each row grows into many, so they are spread first, with those of a club side by side.
+    founders = in_clubs.where(is_large & (F.col("node") == F.col("club")))
+    tasks = int(network.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = founders.repartitionByRange(tasks, "club", "basket")
+    shared = materialize(unions(spread, "club").withColumn("had", F.array(*words)).drop(*words))
+
+    known = " + ".join(f"bit_count(had[{place}])" for place in range(block_words))
+    added = " + ".join(
+        f"bit_count({word} & ~coalesce(had[{place}], 0L))" for place, word in enumerate(words)
     )
-    reach = (
-        skew_join(network.select("basket", "node"), runs, "basket")
-        .groupBy("node", "block", "start")
-        .agg(F.max("end").alias("end"))
-    )
-    earlier = Window.partitionBy("node", "block").orderBy("start")
-    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    added = F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0))
-    counts = reach.withColumn("added", added).groupBy("node")
-    return counts.agg((F.sum("added") - 1).alias("neighbours"))
+    club_sizes = shared.groupBy("club").agg(F.expr(f"sum({known}) AS reached"))
+    by_club = skew_join(in_clubs.select("node", "club").distinct(), club_sizes, "club")
+    beyond = lookup(unions(in_clubs.where(~is_large), "node", "club"), shared, ["club", "block"])
+    counts = by_club.select("node", "reached").union(beyond.selectExpr("node", added))
+    return counts.groupBy("node").agg((F.sum("reached") - 1).alias("neighbours"))
+
+
+def _clubs(members: DataFrame) -> DataFrame:
+    """For each node, the first that is in just the same baskets, going by a 128-bit digest."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
+    digests = members.groupBy("node").agg(F.struct(*halves).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("node").alias("club"))
+    return skew_join(digests, firsts, "digest").drop("digest")
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:

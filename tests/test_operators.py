@@ -3,7 +3,9 @@
 import random
 import statistics
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import combinations, permutations
+from operator import or_
 
 import pytest
 from pyspark.sql import Window
@@ -164,8 +166,30 @@ def test_centrality(spark, baskets):
     assert tuples(basket_centrality(members, passes=5, damping=0.8)) == [
         (item, len(links[item]), pytest.approx(scores[item], rel=1e-12)) for item in sorted(links)
     ]
-    in_short_blocks = count_neighbours(members.toDF("basket", "node"), block_length=7)
-    assert tuples(in_short_blocks) == [(item, len(links[item])) for item in [*sorted(links), 99]]
+
+
+def test_neighbours_over_large_and_small_baskets(spark):
+    chance = random.Random(4)
+    baskets = [chance.sample(range(600), size) for size in [300, 200, 65, 64, 1, *[3] * 80]]
+    rows = [(no, node, len(nodes)) for no, nodes in enumerate(baskets) for node in nodes]
+    reach = defaultdict(set)
+    for no, node, _ in rows:
+        reach[node].update(baskets[no])
+    found = count_neighbours(small_table(spark, rows, "basket int, node long, size int"), 1)
+    assert tuples(found) == [(node, len(reach[node]) - 1) for node in sorted(reach)]
+
+
+def test_neighbours_in_many_huge_overlapping_baskets(spark):
+    chance = random.Random(6)
+    baskets = [chance.sample(range(1000 * no, 1000 * no + 30_000), 20_000) for no in range(40)]
+    reach = defaultdict(list)
+    for items in baskets:
+        bitmap = sum(1 << item for item in items)
+        for item in items:
+            reach[item].append(bitmap)
+    members = members_of(spark, {str(no): items for no, items in enumerate(baskets)})
+    found = basket_centrality(members, passes=1, damping=0.85).select("item", "neighbours")
+    assert tuples(found) == [(i, reduce(or_, reach[i]).bit_count() - 1) for i in sorted(reach)]
 
 
 def test_huge_baskets_are_never_expanded_into_pairs(spark):
