@@ -77,6 +77,16 @@ class Dataset:
         """Kept items with decimal amounts and their sum, ``item_total``."""
         return priced_items(self.kept(ITEMS)).drop(POSITION)
 
+    def items_of(self, orders: DataFrame) -> DataFrame:
+        """The :meth:`items` of some distinct orders, beside their order's columns.
+
+        The order is part of an item's key, so the others can go before any is deduplicated.
+        """
+        if self.warehouse:
+            return skew_join(self.items(), orders, "order_id")
+        chosen = skew_join(self.raw(ITEMS), orders, "order_id")
+        return priced_items(keep_first(chosen, ITEMS.key)).drop(POSITION)
+
     def categories(self) -> DataFrame:
         """Each product's cleaned category."""
         return self.kept(PRODUCTS).select("product_id", clean_category(CATEGORY).alias(CATEGORY))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
 from cartstrata.functions.times import elapsed_days
-from cartstrata.operators.joins import left_join_many
 from cartstrata.operators.reshape import decimals_as_doubles
 from cartstrata.plans import fact, mart
 from cartstrata.reports.customers import CITY, FAVOURITE, SPEND, STATE, top_spenders
@@ -31,7 +30,7 @@ def order_contents(spark: SparkSession, location: str) -> DataFrame:
     data = Dataset(spark, location)
     items = data.items().select("order_id", "order_item_id", "product_id", "item_total")
     orders = data.orders().select("order_id", PURCHASED)
-    return decimals_as_doubles(left_join_many(orders, items, "order_id"))
+    return decimals_as_doubles(fact.with_items(data, orders, items))
 
 
 def item_categories(spark: SparkSession, location: str) -> DataFrame:
@@ -81,7 +80,7 @@ def mart_columns(
 
 def order_counts(spark: SparkSession, location: str) -> DataFrame:
     """Each person's number of orders, cancelled ones included."""
-    return mart_columns(spark, location, ["total_pedidos"])
+    return mart.order_figures(Dataset(spark, location)).select(PERSON, "total_pedidos")
 
 
 def spend_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -91,12 +90,14 @@ def spend_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def purchase_spans(spark: SparkSession, location: str) -> DataFrame:
     """Each person's earliest and latest readable purchase."""
-    return mart_columns(spark, location, ["data_primeira_compra", "data_ultima_compra"])
+    figures = mart.order_figures(Dataset(spark, location))
+    return figures.select(PERSON, "data_primeira_compra", "data_ultima_compra")
 
 
 def recencies(spark: SparkSession, location: str) -> DataFrame:
     """The days from each person's latest purchase to the latest of all, not to today."""
-    return mart_columns(spark, location, ["data_ultima_compra", "dias_desde_ultima_compra"])
+    figures = mart.order_figures(Dataset(spark, location))
+    return figures.select(PERSON, "data_ultima_compra", "dias_desde_ultima_compra")
 
 
 def favourites(spark: SparkSession, location: str) -> DataFrame:

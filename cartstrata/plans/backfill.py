@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from cartstrata.dataset import Dataset
 from cartstrata.functions.times import quarter_of
 from cartstrata.operators.joins import skew_join
-from cartstrata.plans.mart import as_published, order_lines, residents, summarise, with_recency
+from cartstrata.plans.mart import (
+    add_subtotals,
+    as_published,
+    category_subtotals,
+    combine_subtotals,
+    order_lines,
+    residents,
+    with_recency,
+)
 from cartstrata.schema import ACCOUNT, DELIVERED, MART, MART_TYPES, PURCHASED
 from cartstrata.sources.scratch import materialize
 from cartstrata.sources.warehouse import GOLD, Warehouse
@@ -23,8 +31,8 @@ QUARTER = "quarter_start"
 def quarter_snapshots(data: Dataset, only: Collection[date] | None = None) -> DataFrame:
     """One mart per quarter with a purchase, from what was known before the next quarter began.
 
-    The tables are joined once for all quarters. Each order line then counts toward its own
-    quarter and every later one.
+    The tables are joined once for all quarters. Sales are summed by the quarters of their purchase
+    and delivery, and each such subtotal then counts toward its own quarter and every later one.
     """
     orders = data.orders().where(F.col(PURCHASED).isNotNull())
     quarters = orders.groupBy(quarter_of(PURCHASED).alias(QUARTER)).agg(
@@ -36,16 +44,22 @@ def quarter_snapshots(data: Dataset, only: Collection[date] | None = None) -> Da
     quarters = materialize(quarters)
 
     own_and_later = F.filter("quarters", lambda start: start >= F.col("purchase_quarter"))
-    known_delivery = F.when(quarter_of(DELIVERED) <= F.col(QUARTER), F.col(DELIVERED))
-    lines = (
-        order_lines(orders, data.items(), data.categories())
-        .withColumn("purchase_quarter", quarter_of(PURCHASED))
+    is_delivered = F.col("delivery_quarter") <= F.col(QUARTER)
+    periods = (
+        quarter_of(PURCHASED).alias("purchase_quarter"),
+        quarter_of(DELIVERED).alias("delivery_quarter"),
+    )
+    lines = order_lines(orders, data.items(), data.categories())
+    subtotals = (
+        category_subtotals(lines, [ACCOUNT, *periods])
         .withColumn("quarters", quarters.agg(F.collect_list(QUARTER)).scalar())
         .withColumn(QUARTER, F.explode(own_and_later))
-        .withColumn(DELIVERED, known_delivery)
+        .withColumns({name: F.when(is_delivered, F.col(name)) for name in ("days", "deliveries")})
     )
-    figures = summarise(lines, [QUARTER, ACCOUNT]).join(F.broadcast(quarters), QUARTER)
-    persons = skew_join(figures, residents(data.customers()), ACCOUNT)
+    by = [QUARTER, ACCOUNT]
+    figures = combine_subtotals(add_subtotals(subtotals, by), by)
+    dated = figures.join(F.broadcast(quarters), QUARTER)
+    persons = skew_join(dated, residents(data.customers()), ACCOUNT)
     return as_published(with_recency(persons), QUARTER).select(QUARTER, *MART_TYPES)
 
 
@@ -67,4 +81,4 @@ def mart_quarter_backfill(
 
 def read_snapshot(warehouse: Warehouse, quarter_start: date) -> DataFrame:
     """One quarter's snapshot, without touching the files of the others."""
-    return warehouse.table(GOLD, SNAPSHOTS).read(partition=quarter_start.isoformat())
+    return warehouse.table(GOLD, SNAPSHOTS).read([quarter_start.isoformat()])

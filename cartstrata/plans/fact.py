@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
 from cartstrata.operators.joins import left_join_many, lookup, skew_join
+from cartstrata.operators.ordered import OrderedRows
 from cartstrata.operators.reshape import decimals_as_doubles
 from cartstrata.plans.mart import order_categories, residents
-from cartstrata.schema import ACCOUNT, CATEGORY, DELIVERED, PERSON, PURCHASED
+from cartstrata.schema import ACCOUNT, CATEGORY, DELIVERED, ITEMS, PERSON, PURCHASED
+from cartstrata.sources.scratch import materialize
 
 
 def orders_with_customers(data: Dataset) -> DataFrame:
@@ -24,6 +26,12 @@ def items_with_categories(data: Dataset) -> DataFrame:
     return lookup(data.items().drop("shipping_limit_date"), data.categories(), "product_id")
 
 
+def with_items(data: Dataset, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order once per item, or once alone. Whether it has any is seen without deduplicating."""
+    ordered = data.kept(ITEMS) if data.warehouse else data.raw(ITEMS)
+    return left_join_many(orders, items, "order_id", ordered)
+
+
 def category_spend(data: Dataset) -> DataFrame:
     """The ``units`` and exact ``spend`` of each person in each known category."""
     lines = order_categories(data.items(), data.categories()).where(F.col(CATEGORY).isNotNull())
@@ -39,7 +47,7 @@ def category_spend(data: Dataset) -> DataFrame:
 def order_item_fact(spark: SparkSession, location: str) -> DataFrame:
     """One typed row per order, customer and item. An order that lacks either keeps a row."""
     data = Dataset(spark, location)
-    fact = left_join_many(orders_with_customers(data), items_with_categories(data), "order_id")
+    fact = with_items(data, orders_with_customers(data), items_with_categories(data))
     return decimals_as_doubles(fact).select(
         "order_id",
         ACCOUNT,
@@ -61,7 +69,7 @@ def order_item_fact(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_category_spend(spark: SparkSession, location: str) -> DataFrame:
     """Each person's spend per category, ranked. Rank 1 is the mart's favourite category."""
-    # However much a person buys, the window sees one row per category.
-    by_spend = Window.partitionBy(PERSON).orderBy(F.desc("spend"), CATEGORY)
-    spend = category_spend(Dataset(spark, location))
-    return decimals_as_doubles(spend.withColumn("spend_rank", F.row_number().over(by_spend)))
+    spend = materialize(category_spend(Dataset(spark, location)))
+    ordered = OrderedRows.of(spend, [F.desc("spend"), CATEGORY], [PERSON])
+    ranked = ordered.with_row_number("spend_rank").result()
+    return decimals_as_doubles(ranked.withColumn("spend_rank", F.col("spend_rank").cast("int")))

@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
-from cartstrata.functions.aggregates import leading
+from cartstrata.functions.aggregates import leading, total
 from cartstrata.functions.numbers import TOTAL, ratio
 from cartstrata.functions.times import elapsed_days
 from cartstrata.operators.joins import lookup, skew_join
@@ -102,10 +102,17 @@ def summarise(
 
     The mean delivery time counts each delivered order once per item, or simply once.
     """
+    return combine_subtotals(category_subtotals(lines, by, delivery_weight), by)
+
+
+def category_subtotals(
+    lines: DataFrame, by: Sequence[Column | str], delivery_weight: DeliveryWeight = "item"
+) -> DataFrame:
+    """Sums and extremes per group and category, from which any coarser group's figures follow."""
     first_line = F.col("is_first_line")
     weights = {"item": F.greatest("units", F.lit(1)), "order": first_line.cast("int")}
     days, weight = F.col("days"), weights[delivery_weight]
-    per_category = (
+    return (
         lines.withColumn("days", elapsed_days(PURCHASED, DELIVERED).cast("bigint"))
         .groupBy(*by, CATEGORY)
         .agg(
@@ -117,7 +124,18 @@ def summarise(
             F.sum(F.when(days.isNotNull(), weight)).alias("deliveries"),
         )
     )
-    return per_category.groupBy(*by).agg(
+
+
+def add_subtotals(subtotals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The subtotals of coarser groups."""
+    sums = [F.sum(name).alias(name) for name in ("orders", "spend", "days", "deliveries")]
+    extremes = F.min("first").alias("first"), F.max("last").alias("last")
+    return subtotals.groupBy(*by, CATEGORY).agg(*sums, *extremes)
+
+
+def combine_subtotals(subtotals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The figures of each group, from its one subtotal per category."""
+    return subtotals.groupBy(*by).agg(
         F.sum("orders").alias("total_pedidos"),
         F.sum("spend").alias("total_gasto"),
         F.min("first").alias("data_primeira_compra"),
@@ -127,6 +145,43 @@ def summarise(
     )
 
 
+def state_spending(data: Dataset, state: str) -> DataFrame:
+    """The mart's spend and favourite category for one state. Other states' sales aren't summed."""
+    is_resident = F.col("estado_cliente") == state
+    if data.warehouse:
+        return load_mart(data).where(is_resident)
+    persons = residents(data.customers()).where(is_resident)
+    accounts = persons.select(ACCOUNT).distinct()
+    orders = skew_join(data.orders().select("order_id", ACCOUNT), accounts, ACCOUNT)
+    # The orders themselves keep an account that has no items, with a spend of 0.
+    figures = (
+        lookup(data.items_of(orders), data.categories(), "product_id")
+        .unionByName(orders, allowMissingColumns=True)
+        .groupBy(ACCOUNT, CATEGORY)
+        .agg(total("item_total").alias("spend"))
+        .groupBy(ACCOUNT)
+        .agg(
+            F.sum("spend").alias("total_gasto"),
+            leading(CATEGORY, by="spend").alias("categoria_mais_comprada"),
+        )
+    )
+    return skew_join(figures, persons, ACCOUNT)
+
+
+def order_figures(data: Dataset) -> DataFrame:
+    """The columns of the mart that need no items: order count, purchase times and recency."""
+    if data.warehouse:
+        return published_mart(data)
+    orders = data.orders()
+    figures = orders.groupBy(ACCOUNT).agg(
+        F.count("order_id").cast("int").alias("total_pedidos"),
+        F.min(PURCHASED).alias("data_primeira_compra"),
+        F.max(PURCHASED).alias("data_ultima_compra"),
+    )
+    persons = with_latest_purchase(residents(data.customers()), orders)
+    return with_recency(skew_join(figures, persons, ACCOUNT))
+
+
 def residents(customers: DataFrame) -> DataFrame:
     """Known persons with their account and their location under the mart's names."""
     return customers.where(F.col(PERSON).isNotNull()).selectExpr(

@@ -13,7 +13,7 @@ from cartstrata.operators.dedup import top_per_key
 from cartstrata.operators.joins import lookup
 from cartstrata.operators.ordered import OrderedRows
 from cartstrata.operators.reshape import decimals_as_doubles
-from cartstrata.plans.mart import load_mart
+from cartstrata.plans.mart import load_mart, state_spending
 from cartstrata.schema import PERSON, PURCHASED
 from cartstrata.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def top_spenders_by_state(
     spark: SparkSession, location: str, state: str = "SP", count: int = 10
 ) -> DataFrame:
     """The customers of a state, matched exactly, who spent most, and their favourite category."""
-    return top_spenders(load_mart(Dataset(spark, location)).where(F.col(STATE) == state), count)
+    return top_spenders(state_spending(Dataset(spark, location), state), count)
 
 
 def top_spenders_all_states(spark: SparkSession, location: str, count: int = 10) -> DataFrame:

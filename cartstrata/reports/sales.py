@@ -12,6 +12,7 @@ from cartstrata.functions.times import day_of, month_number, month_of, read_time
 from cartstrata.operators.joins import lookup
 from cartstrata.operators.reshape import decimals_as_doubles
 from cartstrata.schema import CATEGORY, HANDED_OVER, PURCHASED, SELLERS, TRANSLATION
+from cartstrata.sources.scratch import materialize
 
 TRAILING_DAYS = 28
 
@@ -22,7 +23,7 @@ def monthly_category_sales(spark: SparkSession, location: str) -> DataFrame:
     Unknown products and those without a category form one null category.
     """
     data = Dataset(spark, location)
-    monthly = (
+    monthly = materialize(
         lookup(data.sales(), data.categories(), "product_id")
         .groupBy(month_of(PURCHASED).alias("sales_month"), CATEGORY)
         .agg(
@@ -34,19 +35,19 @@ def monthly_category_sales(spark: SparkSession, location: str) -> DataFrame:
     english = data.kept(TRANSLATION).selectExpr(
         CATEGORY, "product_category_name_english AS category_english"
     )
-    # The windows run over the totals: one row per category, and one row per month.
-    whole_month = Window.partitionBy("sales_month")
+    months = monthly.groupBy("sales_month").agg(F.sum("revenue").alias("month_revenue"))
+    # The window runs over a category's totals, of which there is one per month.
     month_before = (
         Window.partitionBy(CATEGORY).orderBy(month_number("sales_month")).rangeBetween(-1, -1)
     )
-    report = lookup(monthly, english, CATEGORY).select(
+    report = lookup(lookup(monthly, months, "sales_month"), english, CATEGORY).select(
         "sales_month",
         CATEGORY,
         "category_english",
         "order_count",
         "units",
         "revenue",
-        ratio("revenue", F.sum("revenue").over(whole_month)).alias("month_share"),
+        ratio("revenue", "month_revenue").alias("month_share"),
         F.max("revenue").over(month_before).alias("previous_revenue"),
     )
     return decimals_as_doubles(report)
