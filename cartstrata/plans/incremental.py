@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset, typed_orders
+from cartstrata.functions.times import time_text
 from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import skew_join
 from cartstrata.operators.ordered import OrderedRows
 from cartstrata.plans.gold import build_gold, publish_mart
 from cartstrata.plans.mart import as_published, build_mart, with_latest_purchase, with_recency
 from cartstrata.plans.recipes import clean_zips
-from cartstrata.schema import ACCOUNT, CUSTOMERS, MART, ORDER_UPDATES, ORDERS, PERSON, POSITION
+from cartstrata.schema import (
+    ACCOUNT,
+    APPROVED,
+    CUSTOMERS,
+    MART,
+    ORDER_UPDATES,
+    ORDERS,
+    PERSON,
+    POSITION,
+)
 from cartstrata.session import concurrently, side_by_side
 from cartstrata.sources.scratch import materialize
 from cartstrata.sources.warehouse import GOLD, SILVER, STATE, Table, Warehouse
@@ -39,7 +49,10 @@ def merge_customer_batch(table: Table, batch: DataFrame, batch_no: int) -> None:
 
 
 class CurrentOrders:
-    """The stored orders that the update feed keeps current, and the mart that follows them.
+    """Silver orders as the update feed keeps them current, and the mart that follows them.
+
+    Updates are merged into the silver table itself, so reports and a rebuild of gold see them too.
+    Rebuilding silver from a new export starts afresh.
 
     Changes are logged before they are applied, and stay pending until the mart has them. Any step
     can therefore be repeated after a failure, and several upserts can share one mart refresh.
@@ -47,13 +60,19 @@ class CurrentOrders:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.orders = warehouse.table(SILVER, "current_orders")
+        self.orders = warehouse.table(SILVER, ORDERS.name)
         self.pending = warehouse.table(STATE, "pending_order_changes")
 
     def start(self, data: Dataset) -> None:
-        """Store the kept orders as the state that updates are applied to."""
+        """Get the stored orders ready for updates, unless they have had some already.
+
+        A warehouse without silver orders takes those of ``data``.
+        """
         never = F.lit(None).cast("timestamp_ntz")
-        self.orders.replace(typed_orders(data.kept(ORDERS)).withColumn("exported_at", never))
+        if not self.orders.exists():
+            self.orders.replace(_as_in_silver(data.kept(ORDERS)).withColumn("exported_at", never))
+        elif "exported_at" not in self.orders.read().columns:
+            self.orders.revise(self.orders.read().withColumn("exported_at", never))
 
     def upsert(self, updates: DataFrame) -> DataFrame:
         """Apply order states; return the orders that took one, with their ``merge_action``.
@@ -68,7 +87,7 @@ class CurrentOrders:
         stored = self.orders.read().select("order_id", age.alias("old_age"), values.alias("old"))
         action = F.when(F.isnull("old"), "inserted").when(values != F.col("old"), "updated")
         applied = self.pending.append(
-            typed_orders(latest)
+            _as_in_silver(latest)
             .join(stored, "order_id", "left")
             .where(F.isnull("old") | (age > F.col("old_age")))
             .select(
@@ -77,7 +96,9 @@ class CurrentOrders:
                 F.col("old")[ACCOUNT].alias("old_account"),
             )
         )
-        self.orders.upsert(applied.select(*latest.columns), ORDERS.key)
+        # An update replaces the whole row, so columns that only the export has become null.
+        shape, rows = self.orders.read().limit(0), applied.select(*latest.columns)
+        self.orders.upsert(shape.unionByName(rows, allowMissingColumns=True), ORDERS.key)
         return applied.select("order_id", "merge_action")
 
     def refresh_mart(self, data: Dataset) -> DataFrame:
@@ -125,25 +146,35 @@ def status_periods(updates: DataFrame) -> DataFrame:
 
 
 def order_upsert(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Store the orders, merge the feed of order states into them, and say what became of each."""
+    """Merge the feed of order states into the target's orders, and say what became of each.
+
+    A target without orders starts with those of the location.
+    """
     data, current = Dataset(spark, location), CurrentOrders(Warehouse(spark, target))
     current.start(data)
     actions = current.upsert(data.raw(ORDER_UPDATES))
-    merged = current.orders.read().select(*ORDERS.columns).join(actions, "order_id", "left")
-    return merged.fillna({"merge_action": "unchanged"})
+    merged = typed_orders(current.orders.read().select(*ORDERS.columns))
+    return merged.join(actions, "order_id", "left").fillna({"merge_action": "unchanged"})
 
 
 def mart_incremental_refresh(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
-    """Store the mart, then update it for the feed of order states. It ends as a rebuild would."""
+    """Update the target's mart for the feed of order states. It ends as a rebuild would.
+
+    A target without a mart starts with that of the location.
+    """
     data, current = Dataset(spark, location), CurrentOrders(Warehouse(spark, target))
 
     def apply_feed() -> None:
         current.start(data)
         current.upsert(data.raw(ORDER_UPDATES))
 
-    side_by_side(spark, apply_feed, lambda: build_gold(current.warehouse, data=data))
+    def start_mart() -> None:
+        if not current.warehouse.table(GOLD, MART).exists():
+            build_gold(current.warehouse, data=data)
+
+    side_by_side(spark, apply_feed, start_mart)
     return current.refresh_mart(data)
 
 
@@ -152,6 +183,11 @@ def order_status_history(spark: SparkSession, location: str) -> DataFrame:
     return status_periods(Dataset(spark, location).raw(ORDER_UPDATES))
 
 
+def _as_in_silver(orders: DataFrame) -> DataFrame:
+    """The types of silver, where the approval time is text. Unreadable times become null."""
+    return typed_orders(orders).withColumn(APPROVED, time_text(APPROVED))
+
+
 def _recompute(data: Dataset, orders: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The persons that the changes touch, and the mart rows of those who still have an order."""
     accounts = changes.select(F.explode(F.array("old_account", ACCOUNT)).alias(ACCOUNT)).distinct()
@@ -160,6 +196,6 @@ def _recompute(data: Dataset, orders: DataFrame, changes: DataFrame) -> tuple[Da
         lambda rows: materialize(skew_join(rows, accounts, ACCOUNT, "left_semi")),
         [data.customers(), orders],
     )
-    items = skew_join(data.items(), orders.select("order_id"), "order_id", "left_semi")
+    items = data.items_of(orders.select("order_id"))
     mart = build_mart(orders, customers, items, data.categories())
     return customers.select(PERSON), as_published(mart)

@@ -7,7 +7,8 @@ from cartstrata.plain_sql import plain_sql
 from cartstrata.plans import incremental
 from cartstrata.plans.backfill import mart_quarter_backfill, read_snapshot
 from cartstrata.plans.gold import build_gold
-from cartstrata.schema import CUSTOMERS, ORDER_UPDATES, ORDERS, PERSON
+from cartstrata.plans.refresh import load_audit, resume
+from cartstrata.schema import CUSTOMERS, MART, ORDER_UPDATES, ORDERS, PERSON
 from cartstrata.sources.scratch import small_table
 from tests.support import assert_same_rows, duckdb_rows, tuples, write_exports
 
@@ -39,7 +40,7 @@ def test_updates_may_come_in_any_order_and_share_one_mart_refresh(spark, warehou
     current.upsert(updates.where(~is_late))
     assert current.upsert(updates).isEmpty()
     expected = duckdb_rows(plain_sql("order_upsert"), odd).select(ORDERS.columns)
-    assert_same_rows(current.orders.read().select(*ORDERS.columns), expected)
+    assert_same_rows(Dataset(spark, warehouse.root).orders(), expected)
 
     mart = incremental.CurrentOrders(warehouse).refresh_mart(data)
     assert_same_rows(mart, duckdb_rows(plain_sql("updated_mart"), odd))
@@ -68,6 +69,40 @@ def test_moved_order_takes_its_spend_along(spark, tmp_path):
     ]
 
 
+def test_reports_and_rebuilds_see_merged_orders_until_the_next_refresh(spark, tmp_path, warehouse):
+    def exports(name, *updates):
+        orders = [("o1", "c1", "created", "2024-01-01"), ("o2", "c2", "created", "2024-01-02")]
+        return write_exports(
+            tmp_path / name, raw_customers=CUSTOMER_ROWS, raw_orders=orders, order_updates=updates
+        )
+
+    def states():
+        return tuples(Dataset(spark, warehouse.root).orders().select("order_id", "order_status"))
+
+    newer = exports(
+        "newer",
+        (datetime(2024, 2, 2), "o1", "c1", "delivered", "2024-01-01"),
+        (datetime(2024, 2, 2), "o3", "c3", "created", "2024-01-03"),
+    )
+    older = exports(
+        "older",
+        (datetime(2024, 2, 1), "o1", "c4", "shipped", "2024-01-01"),
+        (datetime(2024, 2, 1), "o2", "c2", "shipped", "2024-01-02"),
+    )
+    load_audit(spark, newer, warehouse.root)
+    incremental.order_upsert(spark, newer, warehouse.root)
+    refreshed = incremental.mart_incremental_refresh(spark, older, warehouse.root)
+    resume(warehouse)
+    assert states() == [("o1", "delivered"), ("o2", "shipped"), ("o3", "created")]
+    assert tuples(refreshed.select(PERSON)) == [("u1",), ("u2",), ("u3",)]
+    build_gold(warehouse)
+    assert_same_rows(warehouse.table("gold", MART).read(), refreshed.drop("merge_action"))
+
+    load_audit(spark, newer, warehouse.root)
+    incremental.order_upsert(spark, older, warehouse.root)
+    assert states() == [("o1", "shipped"), ("o2", "shipped")]
+
+
 def test_rerunning_a_quarter_replaces_only_that_snapshot(spark, tmp_path, warehouse):
     first, second = date(2024, 1, 1), date(2024, 4, 1)
     orders = [
