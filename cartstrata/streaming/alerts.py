@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartstrata.functions.numbers import read_score
-from cartstrata.functions.times import day_of, read_time
+from cartstrata.functions.times import read_time
 from cartstrata.operators.joins import skew_join
 from cartstrata.schema import DELIVERED, HIGHEST_LOW_SCORE
 from cartstrata.sources.warehouse import GOLD, STATE, Warehouse
-from cartstrata.streaming.base import StreamJob
+from cartstrata.streaming.base import WEEK, StreamJob, week_of, weeks_in
 
 ALERT_PERIOD = timedelta(days=7)
 
@@ -44,13 +44,12 @@ class BadReviewAlerts(StreamJob):
         self.seen = self.table(STATE, "deliveries_and_bad_reviews")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # Files that hold only events too old to match are skipped by their Parquet statistics.
-        horizon = batch.agg(F.min("happened_at") - F.lit(ALERT_PERIOD)).scalar()
-        is_recent = F.col("happened_at") >= horizon
-        known = self.seen.read_or_empty(batch).where(is_recent)
-        unseen = skew_join(batch.distinct(), known, batch.columns, "left_anti", nulls_match=True)
-        new = self.seen.append(unseen, label=label)
-        seen = self.seen.read().where(is_recent)
+        events = batch.withColumn(WEEK, week_of("happened_at"))
+        nearby = weeks_in(events, margin=1)
+        known = self.seen.read_or_empty(events, nearby)
+        unseen = skew_join(events.distinct(), known, events.columns, "left_anti", nulls_match=True)
+        new = self.seen.append(unseen, label=label, partition_by=WEEK)
+        seen = known.unionByName(new)
         self.alerts.append(_matches(new, seen).union(_matches(seen, new)).distinct(), label=label)
 
     def result(self) -> DataFrame:
@@ -59,16 +58,16 @@ class BadReviewAlerts(StreamJob):
 
 def _matches(deliveries_in: DataFrame, reviews_in: DataFrame) -> DataFrame:
     """Join on the order and the week, so a much-used order id meets only events close in time."""
-    week = F.floor(F.unix_date(day_of("happened_at")) / ALERT_PERIOD.days)
+    week = F.col(WEEK)
     deliveries = deliveries_in.where("review_id IS NULL").select(
         "order_id",
         F.col("happened_at").alias("delivered_at"),
-        F.explode(F.array(week, week + 1)).alias("week"),
+        F.explode(F.array(week, week + 1)).alias(WEEK),
     )
-    reviews = reviews_in.where("review_id IS NOT NULL").withColumn("week", week)
+    reviews = reviews_in.where("review_id IS NOT NULL")
     wait = F.col("answered_at") - F.col("delivered_at")
     return (
-        skew_join(reviews, deliveries, ["order_id", "week"])
+        skew_join(reviews, deliveries, ["order_id", WEEK])
         .withColumnRenamed("happened_at", "answered_at")
         .where(wait.between(F.lit(timedelta()), F.lit(ALERT_PERIOD)))
         .select("order_id", "review_id", "review_score", "delivered_at", "answered_at")

@@ -2,7 +2,8 @@
 
 No row is ever too late for these jobs, so no watermark could bound a state store. Their state is
 instead kept in warehouse tables, where it can grow with the data and be queried, and each
-micro-batch is an ordinary batch job with map-side aggregation and splittable joins.
+micro-batch is an ordinary batch job with map-side aggregation and splittable joins. Histories are
+stored by week, and a batch reads only the weeks that its rows name, however late they are.
 
 After a stop, Spark replays the last micro-batch. Every write carries the batch's label, so tables
 that already hold it are skipped. A job with several tables first logs what is new in the batch and
@@ -13,14 +14,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartstrata.functions.times import day_of
 from cartstrata.schema import SourceTable
 from cartstrata.sources.warehouse import Table, Warehouse
 
 BYTES_PER_BATCH = 64 << 30
 BATCHES_PER_COMPACTION = 25
+WEEK = "week"
 
 
 def read_feed(
@@ -31,6 +35,17 @@ def read_feed(
     return reader.parquet(folder)
 
 
+def week_of(time: Column | str) -> Column:
+    """Weeks since 1970, so that neighbouring weeks differ by 1."""
+    return F.floor(F.unix_date(day_of(time)) / 7)
+
+
+def weeks_in(rows: DataFrame, margin: int = 0) -> set[str]:
+    """The partitions of the rows' weeks and of ``margin`` around them. The calendar bounds them."""
+    weeks = rows.select(WEEK).distinct().collect()
+    return {str(week + step) for (week,) in weeks for step in range(-margin, margin + 1)}
+
+
 class StreamJob(ABC):
     """A stream that keeps tables of a warehouse current. Its progress is stored there too."""
 

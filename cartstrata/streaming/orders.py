@@ -11,7 +11,7 @@ from cartstrata.operators.joins import lookup
 from cartstrata.schema import ACCOUNT, DELIVERED, ESTIMATED, POSITION, PURCHASED
 from cartstrata.sources.scratch import materialize
 from cartstrata.sources.warehouse import GOLD, STATE, Warehouse
-from cartstrata.streaming.base import StreamJob
+from cartstrata.streaming.base import WEEK, StreamJob, week_of, weeks_in
 
 _DAY = ("purchase_date", "customer_state")
 
@@ -35,17 +35,17 @@ class DailyOrders(StreamJob):
             typed_orders(batch)
             .select("order_id", ACCOUNT, day_of(PURCHASED).alias("purchase_date"))
             .dropna(subset=["order_id", "purchase_date"])
+            .withColumn(WEEK, week_of("purchase_date"))
         )
         key = [*_DAY, "order_id"]
-        arrived = lookup(dated, self.states, ACCOUNT).groupBy(*key).count()
-        earlier = self.arrivals.read_or_empty(arrived.withColumn("is_new", F.lit(True)))
-        # Files that hold only days before this batch are skipped by their Parquet statistics.
-        is_recent = F.col("purchase_date") >= dated.agg(F.min("purchase_date")).scalar()
-        known = earlier.where(F.col("is_new") & is_recent).selectExpr(*key, "false AS is_new")
+        arrived = lookup(dated, self.states, ACCOUNT).groupBy(*key, WEEK).count()
+        shape = arrived.withColumn("is_new", F.lit(True))
+        earlier = self.arrivals.read_or_empty(shape, weeks_in(dated))
+        known = earlier.where("is_new").selectExpr(*key, "false AS is_new")
         marked = lookup(arrived, known, key, nulls_match=True).fillna({"is_new": True})
 
         increments = (
-            self.arrivals.append(marked, label=label)
+            self.arrivals.append(marked, label=label, partition_by=WEEK)
             .groupBy(*_DAY)
             .agg(F.count_if("is_new").alias("order_count"), F.sum("count").alias("rows_seen"))
         )

@@ -9,11 +9,11 @@ from cartstrata.dataset import Dataset, priced_items
 from cartstrata.functions.aggregates import leading, total
 from cartstrata.operators.joins import lookup, skew_join
 from cartstrata.plans.mart import residents
-from cartstrata.schema import ACCOUNT, CATEGORY, ITEMS, PERSON, POSITION
+from cartstrata.schema import ACCOUNT, CATEGORY, ITEMS, PERSON, POSITION, PURCHASED
 from cartstrata.session import concurrently
 from cartstrata.sources.scratch import materialize, staged
 from cartstrata.sources.warehouse import GOLD, STATE, Warehouse
-from cartstrata.streaming.base import StreamJob
+from cartstrata.streaming.base import WEEK, StreamJob, week_of, weeks_in
 
 _ITEM_VALUES = (POSITION, "product_id", "item_total")
 
@@ -21,47 +21,56 @@ _ITEM_VALUES = (POSITION, "product_id", "item_total")
 class CustomerTotals(StreamJob):
     """Maintains ``gold.customer_totals`` from streamed items. The other tables are read once.
 
-    A batch becomes entries in a ledger: a new item is added, and an item that displaces an earlier
-    one also takes that one back. A customer's earlier items are therefore never joined again.
+    Each person has a running balance per category. A new item is added to it, and an item that
+    displaces an earlier one also takes that one back, so earlier items are never joined again.
+    Items are remembered under the week in which their order was placed.
     """
 
     name = "customer_totals"
 
     def __init__(self, warehouse: Warehouse, data: Dataset):
         super().__init__(warehouse)
-        buyers = skew_join(data.orders(), residents(data.customers()), ACCOUNT)
+        week = F.coalesce(week_of(PURCHASED), F.lit(0))
+        orders = materialize(data.orders().select("order_id", ACCOUNT, week.alias(WEEK)))
+        buyers = skew_join(orders, residents(data.customers()), ACCOUNT)
+        self.order_weeks = orders.drop(ACCOUNT)
         self.buyers, self.categories = concurrently(
             warehouse.spark, materialize, [buyers.select("order_id", PERSON), data.categories()]
         )
         self.totals = self.table(GOLD, "customer_totals")
         self.items = self.table(STATE, "item_changes")
-        self.ledger = self.table(STATE, "customer_ledger")
+        self.balances = self.table(STATE, "category_balances")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changes = self.items.append(self._changes(batch), label=label)
-        entries = self.ledger.append(self._entries(changes), label=label)
-        with staged(self._totals_of(entries.select(PERSON).distinct())) as totals:
-            self.totals.upsert(totals, [PERSON], label=label)
+        items = priced_items(batch).select(*ITEMS.key, *_ITEM_VALUES)
+        with staged(skew_join(items, self.order_weeks, "order_id")) as arrived:
+            changes = self.items.append(self._changes(arrived), label=label, partition_by=WEEK)
+        with staged(self._entries(changes)) as entries:
+            self.balances.merge(entries, [PERSON, CATEGORY], _added, label=label)
+            self._update_totals(entries.select(PERSON).distinct(), label)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """The batch's items that count, each with the earlier one that it ``displaces``, if any."""
-        identified = batch.where(F.col("order_id").isNotNull())
-        arrived = priced_items(identified).select(*ITEMS.key, *_ITEM_VALUES)
-        orders = identified.select("order_id").distinct()
-        logged = skew_join(self.items.read_or_empty(arrived), orders, "order_id", "left_semi")
+    def _update_totals(self, persons: DataFrame, label: str) -> None:
+        with staged(self._totals_of(persons)) as totals:
+            self.totals.upsert(totals, [PERSON], label=label)
+
+    def _changes(self, arrived: DataFrame) -> DataFrame:
+        """The arrived items that count, each with the earlier one that it ``displaces``, if any."""
+        earlier = self.items.read_or_empty(arrived, weeks_in(arrived))
+        logged = skew_join(earlier, arrived.select("order_id").distinct(), "order_id", "left_semi")
+        key = [*ITEMS.key, WEEK]
 
         # The position comes first in the struct, so its minimum is the earliest row.
         item = F.struct(*_ITEM_VALUES)
         winners = (
             arrived.withColumn("new", item)
-            .unionByName(logged.select(*ITEMS.key, item.alias("old")), allowMissingColumns=True)
-            .groupBy(*ITEMS.key)
+            .unionByName(logged.select(*key, item.alias("old")), allowMissingColumns=True)
+            .groupBy(*key)
             .agg(F.min("new").alias("new"), F.min("old").alias("displaces"))
             .where("displaces IS NULL OR new < displaces")
-            .select(*ITEMS.key, "new.*", "displaces")
+            .select(*key, "new.*", "displaces")
         )
         known_orders = logged.select("order_id", F.lit(True).alias("is_known_order")).distinct()
         return lookup(winners, known_orders, "order_id")
@@ -86,9 +95,7 @@ class CustomerTotals(StreamJob):
         # A category whose items were all taken back cannot be the favourite.
         bought = F.when(F.col("units") > 0, F.col(CATEGORY))
         return (
-            skew_join(self.ledger.read(), persons, PERSON, "left_semi")
-            .groupBy(PERSON, CATEGORY)
-            .agg(*_sums("units", "spend", "orders"))
+            skew_join(self.balances.read(), persons, PERSON, "left_semi")
             .groupBy(PERSON)
             .agg(
                 F.sum("units").alias("units"),
@@ -99,5 +106,10 @@ class CustomerTotals(StreamJob):
         )
 
 
+def _added(balances: DataFrame, entries: DataFrame) -> DataFrame:
+    rows = balances.unionByName(entries).groupBy(PERSON, CATEGORY)
+    return rows.agg(*_sums("units", "spend", "orders"))
+
+
 def _sums(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]

@@ -117,7 +117,8 @@ def test_daily_orders_also_across_a_compaction(spark, tmp_path, warehouse, monke
     inbox.deliver(known, unknown, new, years_late)
     catch_up_despite_kills(job, inbox.stream, writes=3)
 
-    assert len(job.arrivals.read().inputFiles()) == 1
+    arrivals = job.arrivals.read()
+    assert len(arrivals.inputFiles()) == arrivals.select("week").distinct().count() == 2
     assert tuples(job.result()) == [
         (date(2020, 1, 1), "SP", 1, 1),
         (date(2024, 6, 1), None, 1, 2),
@@ -125,6 +126,32 @@ def test_daily_orders_also_across_a_compaction(spark, tmp_path, warehouse, monke
     ]
 
 
+@pytest.mark.parametrize("kind", ["daily", "alerts", "totals"])
+def test_a_late_row_reads_only_the_history_of_its_own_time(spark, tmp_path, warehouse, kind):
+    days = [f"2024-{month:02d}-10" for month in range(1, 7)]
+    orders = [(day, "c1", None, day, None, None, day) for day in days]
+    static = write_exports(tmp_path / "static", raw_customers=[("c1", "u1")], raw_orders=orders)
+    inbox = Inbox(spark, tmp_path, ITEMS if kind == "totals" else ORDERS)
+    rows, stream = orders, inbox.stream
+    if kind == "daily":
+        job = DailyOrders(warehouse, Dataset(spark, static))
+    elif kind == "alerts":
+        job = BadReviewAlerts(warehouse)
+        stream = delivery_and_review_events(stream, Inbox(spark, tmp_path, REVIEWS).stream)
+    else:
+        job, rows = CustomerTotals(warehouse, Dataset(spark, static)), [(day, "1") for day in days]
+    inbox.deliver(*rows)
+    job.catch_up(stream)
+
+    # The weeks between the first and the last are corrupted, so reading any of them would fail.
+    weeks = sorted(tmp_path.rglob("partition_value=*/*.parquet"))
+    assert len(weeks) == len(days)
+    for file in weeks[1:-1]:
+        file.write_bytes(b"made up for the test")
+    inbox.deliver(rows[0], rows[-1])
+    job.catch_up(stream)
+
+
 def test_order_becomes_overdue_without_an_update(spark, tmp_path, warehouse):
     def update(day, order, status, **more):
         values = {"order_id": order, "order_status": status, ESTIMATED: "2024-01-05 09:00:00"}
