@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartstrata.dataset import Dataset
-from cartstrata.functions.aggregates import total
 from cartstrata.functions.times import day_of
 from cartstrata.operators.joins import skew_join
 from cartstrata.plans.landing import header_differences
 from cartstrata.schema import LANDING_FILES, PURCHASED
 from cartstrata.sources.scratch import materialize
 
+# A day is one of trade if so many other days within this distance have orders too.
+LEAST_COMPANY = 3
+NEARBY_DAYS = 14
+
 
 def resent_files(spark: SparkSession, location: str) -> DataFrame:
     """List the files whose content had already come for their table, with the first such file.
@@ -40,25 +43,49 @@ def header_drift(spark: SparkSession, location: str) -> DataFrame:
 def order_volume_checks(
     spark: SparkSession, location: str, weeks: int = 4, tolerance: float = 4.0
 ) -> DataFrame:
-    """Compare each day's orders with their mean on the same weekday of the weeks before.
+    """Compare each day's orders with their mean on the same weekday of the ``weeks`` before.
 
-    A day is ``low`` or ``high`` if it is off by more than ``tolerance`` times the square root of
-    the expected count, which is how much counts vary by chance. A day without any order is listed
-    whenever some were expected, since a hole in an export looks just like that.
+    Every day of the period of trade is listed. Days without any order are holes, so the mean
+    reaches back past them. A day is ``low`` or ``high`` if it is off by more than ``tolerance``
+    times the square root of the expected count, which is how much counts vary by chance, and else
+    ``usual``; with nothing to compare it has ``no_history``. Orders dated outside the period are
+    listed as ``stray`` and change no other verdict.
     """
-    dated = Dataset(spark, location).orders().select(day_of(PURCHASED).alias("day")).dropna()
-    daily = materialize(dated.groupBy("day").count())
-    days = (
-        daily.withColumn("weeks_on", F.explode(F.lit(list(range(weeks + 1)))))
-        .groupBy(F.expr("date_add(day, 7 * weeks_on) AS purchase_date"))
-        .agg(
-            total("count", where=F.col("weeks_on") == 0).alias("order_count"),
-            (total("count", where=F.col("weeks_on") > 0) / weeks).alias("expected_orders"),
-        )
+    dated = Dataset(spark, location).orders().select(day_of(PURCHASED).alias("purchase_date"))
+    daily = materialize(dated.dropna().groupBy("purchase_date").count())
+    calendar = materialize(_period_of_trade(daily))
+
+    # The calendar bounds these windows, whatever the number of orders.
+    weekday = Window.partitionBy(F.dayofweek("purchase_date"))
+    earlier = weekday.orderBy("purchase_date").rowsBetween(Window.unboundedPreceding, -1)
+    recent = weekday.orderBy("filled_before").rangeBetween(-weeks, -1)
+    excess = F.expr("(coalesce(count, 0) - expected_orders) / sqrt(expected_orders)")
+    verdict = (
+        F.when(excess.isNull(), "no_history")
+        .when(excess < -tolerance, "low")
+        .when(excess > tolerance, "high")
+        .otherwise("usual")
+    )
+    strays = daily.join(calendar, "purchase_date", "anti").withColumn("verdict", F.lit("stray"))
+    order_count = F.coalesce("count", F.lit(0)).alias("order_count")
+    return (
+        calendar.join(daily, "purchase_date", "left")
+        .withColumn("filled_before", F.count("count").over(earlier))
+        .withColumn("expected_orders", F.avg("count").over(recent))
+        .withColumn("verdict", verdict)
+        .unionByName(strays, allowMissingColumns=True)
+        .select("purchase_date", order_count, "expected_orders", "verdict")
+    )
+
+
+def _period_of_trade(daily: DataFrame) -> DataFrame:
+    """Every day from the first to the last that has orders and is not on its own with them."""
+    gap = F.explode(F.sequence(F.lit(-NEARBY_DAYS), F.lit(NEARBY_DAYS)))
+    trading = (
+        daily.withColumn("gap", gap)
+        .groupBy(F.date_add("purchase_date", "gap").alias("day"))
+        .agg(F.expr("bool_or(gap = 0) AS has_orders"), F.expr("count_if(gap <> 0) AS company"))
+        .where(F.col("has_orders") & (F.col("company") >= LEAST_COMPANY))
     )
-    first_judged = daily.agg(F.date_add(F.min("day"), 7 * weeks)).scalar()
-    last_judged = daily.agg(F.max("day")).scalar()
-    excess = F.expr("(order_count - expected_orders) / sqrt(greatest(expected_orders, 1))")
-    verdict = F.when(excess < -tolerance, "low").when(excess > tolerance, "high").otherwise("usual")
-    judged = days.where(F.col("purchase_date").between(first_judged, last_judged))
-    return judged.withColumn("verdict", verdict)
+    days = trading.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    return days.select(F.explode("days").alias("purchase_date"))

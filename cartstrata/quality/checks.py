@@ -82,10 +82,14 @@ def check_key_unique(spark: SparkSession, location: str) -> DataFrame:
 
 
 def duplicate_row_count(spark: SparkSession, location: str) -> DataFrame:
-    """Per table, the rows that repeat an earlier one in every column."""
+    """Per table, the rows that repeat an earlier one in every column, undeclared ones too."""
     data = Dataset(spark, location)
-    report = data.per_table(lambda table: key_integrity(data.raw(table), table.columns))
-    return _verdicts(report, "extra_rows", "table_name")
+
+    def count(table: SourceTable) -> DataFrame:
+        rows = data.bronze(table)
+        return key_integrity(rows, data_columns(rows))
+
+    return _verdicts(data.per_table(count), "extra_rows", "table_name")
 
 
 def check_date_order(spark: SparkSession, location: str) -> DataFrame:

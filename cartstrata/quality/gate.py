@@ -19,6 +19,13 @@ log = logging.getLogger(__name__)
 
 WARNING_ONLY = frozenset({"recency_not_negative"})
 
+# The checks that a single row can break, and how.
+ROW_FAULTS = {
+    "key_not_null": f"{PERSON} IS NULL",
+    "date_order": "data_primeira_compra > data_ultima_compra",
+    "recency_not_negative": "dias_desde_ultima_compra < 0",
+}
+
 
 class Finding(NamedTuple):
     check_name: str
@@ -40,27 +47,22 @@ def absent_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
     return [name for name in required if name not in rows.columns]
 
 
-def count_violations(mart: DataFrame) -> DataFrame:
-    """One row with the violations of each check, measured in a single pass.
-
-    An absent column counts as all null, so the other checks still run.
-    """
+def with_all_columns(mart: DataFrame) -> DataFrame:
+    """An absent column counts as all null, so that the other checks still run."""
     absent = absent_columns(mart, MART_TYPES)
-    per_key = (
-        mart.withColumns({name: F.lit(None).cast(MART_TYPES[name]) for name in absent})
-        .groupBy(PERSON)
-        .agg(
-            F.count("*").alias("copies"),
-            F.expr("count_if(data_primeira_compra > data_ultima_compra)").alias("reversed"),
-            F.expr("count_if(dias_desde_ultima_compra < 0)").alias("negative"),
-        )
-    )
+    return mart.withColumns({name: F.lit(None).cast(MART_TYPES[name]) for name in absent})
+
+
+def count_violations(mart: DataFrame) -> DataFrame:
+    """One row with the violations of each check, measured in a single pass."""
+    faults = [F.count_if(F.expr(fault)).alias(name) for name, fault in ROW_FAULTS.items()]
+    per_key = with_all_columns(mart).groupBy(PERSON).agg(F.count("*").alias("copies"), *faults)
     return per_key.agg(
-        F.lit(len(absent)).cast("bigint").alias("required_columns"),
-        total("copies", where=F.col(PERSON).isNull()).alias("key_not_null"),
+        F.lit(len(absent_columns(mart, MART_TYPES))).cast("bigint").alias("required_columns"),
+        total("key_not_null").alias("key_not_null"),
         total(F.col("copies") - 1).alias("key_unique"),
-        total("reversed").alias("date_order"),
-        total("negative").alias("recency_not_negative"),
+        total("date_order").alias("date_order"),
+        total("recency_not_negative").alias("recency_not_negative"),
     )
 
 

@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from cartstrata import schema
 from cartstrata.dataset import Dataset
 from cartstrata.functions.aggregates import total
+from cartstrata.functions.text import quoted
 from cartstrata.operators.joins import lookup, skew_join
 from cartstrata.operators.ordered import OrderedRows
 from cartstrata.operators.reshape import data_columns, measure_columns
+from cartstrata.plans.layers import MARTS, layer_rows
 from cartstrata.plans.recipes import clean_categories
 from cartstrata.schema import ACCOUNT, CATEGORY, CUSTOMERS, ITEMS, PERSON, POSITION, SourceTable
 from cartstrata.sources.scratch import small_table
+from cartstrata.sources.warehouse import BRONZE
 
 
 class Relationship(NamedTuple):
@@ -45,15 +48,15 @@ RELATIONSHIPS = {
 
 
 def has_null(key: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{name} IS NULL" for name in key))
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in key))
 
 
 def key_integrity(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says how far ``key`` is from being a primary key. Null equals null."""
-    copies = F.col("count")
+    copies = F.col("_copies")
     return (
-        rows.groupBy(*key)
-        .count()
+        rows.groupBy(*map(quoted, key))
+        .agg(F.count("*").alias("_copies"))
         .agg(
             total(copies).alias("row_count"),
             total(copies, where=has_null(key)).alias("null_key_rows"),
@@ -75,8 +78,12 @@ def rows_of_repeated_keys(rows: DataFrame, key: Sequence[str], *per_key: Column)
 def surplus_copies(rows: DataFrame) -> DataFrame:
     """The rows that repeat an earlier one in every data column, with that row's ``first_pos``."""
     names = data_columns(rows)
-    copies = rows_of_repeated_keys(rows, names).where(f"{POSITION} > first_pos")
-    return copies.select(POSITION, "first_pos", *names)
+    firsts = rows.groupBy(*map(quoted, names)).agg(
+        F.min(POSITION).alias("first_pos"), F.count("*").alias("_copies")
+    )
+    copies = skew_join(rows, firsts.where("_copies > 1"), names, nulls_match=True)
+    surplus = copies.where(f"{POSITION} > first_pos")
+    return surplus.select(POSITION, "first_pos", *map(quoted, names))
 
 
 def dropped_differences(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -117,26 +124,34 @@ def dedup_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return data.per_table(lambda table: dropped_differences(data.raw(table), table.key))
 
 
-def duplicate_rows(spark: SparkSession, location: str, table: SourceTable = ITEMS) -> DataFrame:
-    """List the surplus copies of wholly repeated rows. Without them, all rows are distinct."""
-    return surplus_copies(Dataset(spark, location).raw(table))
+def duplicate_rows(
+    spark: SparkSession, location: str, table: SourceTable = ITEMS, layer: str = BRONZE
+) -> DataFrame:
+    """List the surplus copies of wholly repeated rows. Without them, all rows are distinct.
+
+    For this and the next two jobs, see :func:`layer_rows` for what ``layer`` selects.
+    """
+    return surplus_copies(layer_rows(Dataset(spark, location), layer, table))
 
 
 def duplicate_key_rows(
-    spark: SparkSession, location: str, table: SourceTable = CUSTOMERS
+    spark: SparkSession, location: str, table: SourceTable = CUSTOMERS, layer: str = BRONZE
 ) -> DataFrame:
     """List every row whose natural key repeats, the first included, for inspection."""
-    repeated = rows_of_repeated_keys(Dataset(spark, location).raw(table), table.key)
-    is_first = F.col(POSITION) == F.col("first_pos")
-    return repeated.select(POSITION, *table.columns, "key_rows", is_first.alias("is_first"))
+    rows = layer_rows(Dataset(spark, location), layer, table)
+    repeated = rows_of_repeated_keys(rows, [PERSON] if layer in MARTS else table.key)
+    is_first = (F.col(POSITION) == F.col("first_pos")).alias("is_first")
+    return repeated.select(POSITION, *map(quoted, data_columns(rows)), "key_rows", is_first)
 
 
-def duplicate_key_counts(spark: SparkSession, location: str) -> DataFrame:
-    """Rank the repeated person ids by their number of rows, with their number of accounts."""
-    known = Dataset(spark, location).raw(CUSTOMERS).where(F.col(PERSON).isNotNull())
-    counts = known.groupBy(PERSON).agg(
-        F.count("*").alias("key_rows"), F.count_distinct(ACCOUNT).alias("accounts")
-    )
+def duplicate_key_counts(spark: SparkSession, location: str, layer: str = BRONZE) -> DataFrame:
+    """Rank the repeated person ids by their number of rows, with their number of accounts.
+
+    A mart names no accounts, so there that number is 0.
+    """
+    known = layer_rows(Dataset(spark, location), layer, CUSTOMERS).where(F.col(PERSON).isNotNull())
+    accounts = F.count_distinct(F.lit(None) if layer in MARTS else ACCOUNT)
+    counts = known.groupBy(PERSON).agg(F.count("*").alias("key_rows"), accounts.alias("accounts"))
     by_frequency = OrderedRows.of(counts.where("key_rows > 1"), [F.desc("key_rows"), PERSON])
     return by_frequency.with_row_number("frequency_rank").result()
 

@@ -9,9 +9,12 @@ from cartstrata.dataset import Dataset
 from cartstrata.functions.aggregates import total
 from cartstrata.functions.text import quoted
 from cartstrata.operators.reshape import as_cells, data_columns, measure_columns, union_all
+from cartstrata.plans.layers import MARTS, layer_rows
 from cartstrata.plans.mart import published_mart
+from cartstrata.plans.recipes import with_types
 from cartstrata.plans.silver import curated
-from cartstrata.schema import MART, POSITION
+from cartstrata.schema import CUSTOMERS, MART, POSITION, SourceTable
+from cartstrata.sources.warehouse import BRONZE
 
 
 def profile(rows: DataFrame) -> DataFrame:
@@ -91,7 +94,19 @@ def layer_quality_report(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def preview_rows(spark: SparkSession, location: str, count: int = 10) -> DataFrame:
-    """The first rows of every bronze table in source order, one result row per cell."""
+def preview_rows(
+    spark: SparkSession, location: str, count: int = 10, layer: str = BRONZE
+) -> DataFrame:
+    """The first rows of every table of a layer, one result row per cell, as text.
+
+    Rows come in source order, and those of a mart by person.
+    """
     data = Dataset(spark, location)
-    return data.per_table(lambda table: as_cells(first_rows(data.bronze(table), count), "row_no"))
+
+    def preview(table: SourceTable) -> DataFrame:
+        as_text = with_types(layer_rows(data, layer, table), {})
+        return as_cells(first_rows(as_text, count), "row_no")
+
+    if layer in MARTS:
+        return preview(CUSTOMERS).select(F.lit(MARTS[layer]).alias("table_name"), "*")
+    return data.per_table(preview)

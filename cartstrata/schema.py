@@ -141,6 +141,7 @@ LANDING_FILES = SourceTable(
 )
 
 MART = "dm_vendas_clientes"
+REFUSED_MART = f"refused_{MART}"
 MART_TYPES = {
     PERSON: "string",
     "estado_cliente": "string",

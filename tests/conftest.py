@@ -52,6 +52,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job on exports that hold only the given rows."""
+    return lambda job, **rows: job(spark, write_exports(tmp_path_factory.mktemp("rows"), **rows))
+
+
 @pytest.fixture
 def shop_csv(tmp_path) -> Path:
     return small_shop.write_csv(tmp_path / "exports")

@@ -2,7 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartstrata.plans.gold import publish_mart
+from cartstrata.quality import keys
 from cartstrata.quality.gate import QualityError, enforce, mart_quality_gate
+from cartstrata.quality.inspection import inspect_table, refused_mart_inspection
+from cartstrata.quality.profile import preview_rows
 from cartstrata.schema import MART, MART_TYPES, PERSON
 from cartstrata.sources.scratch import small_table
 from tests import small_shop
@@ -55,3 +58,31 @@ def test_refused_candidate_leaves_the_published_mart(warehouse, mart):
     with pytest.raises(QualityError):
         publish_mart(warehouse, mart.union(mart))
     assert tuples(warehouse.table("gold", MART).read()) == small_shop.MART
+
+
+def test_rows_behind_a_refusal_can_be_looked_at(spark, warehouse, mart):
+    publish_mart(warehouse, mart)
+    with pytest.raises(QualityError):
+        publish_mart(warehouse, mart.union(mart.where(f"{PERSON} = 'u2'")).drop(LAST))
+
+    found = refused_mart_inspection(spark, warehouse.root, count=1)
+    assert LAST not in found.columns
+    assert [row[:3] for row in tuples(found)] == [
+        ("duplicate_row", 2, "u2"),
+        ("key_unique", 2, "u2"),
+        ("key_unique", 2, "u2"),
+        ("preview", 1, "u1"),
+    ]
+    repeated = keys.duplicate_key_rows(spark, warehouse.root, layer="audit")
+    assert tuples(repeated.select(PERSON, "is_first")) == [("u2", False), ("u2", True)]
+    assert keys.duplicate_rows(spark, warehouse.root, layer="audit").count() == 1
+    assert tuples(keys.duplicate_key_counts(spark, warehouse.root, "audit")) == [("u2", 2, 0, 1)]
+
+    assert [row[2:] for row in tuples(inspect_table(spark, warehouse.root))] == small_shop.MART
+    assert (MART, 2, PERSON, "u2") in tuples(preview_rows(spark, warehouse.root, 2, "gold"))
+
+
+def test_silver_is_previewed_as_text(spark, sample):
+    cells = preview_rows(spark, sample, 1, "silver").where("table_name = 'raw_orders'")
+    assert cells.count() == 8
+    assert keys.duplicate_key_rows(spark, sample, layer="silver").isEmpty()
