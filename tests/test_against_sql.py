@@ -1,18 +1,30 @@
 """Every job with a fixed result equals its plain SQL on realistic, awkward and empty tables."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartstrata.lineage import cleaning, mart_steps
 from cartstrata.plain_sql import plain_sql
-from cartstrata.plans import backfill, fact, gold, incremental, landing, refresh, silver
+from cartstrata.plans import (
+    backfill,
+    fact,
+    gold,
+    incremental,
+    landing,
+    refresh,
+    retention,
+    silver,
+    star,
+)
 from cartstrata.quality import arrivals, checks, gate, keys, profile, reconciliation, values
-from cartstrata.reports import baskets, customers, identity, logistics, sales
+from cartstrata.reports import backlog, baskets, customers, identity, logistics, payments, sales
 from tests.support import assert_same_rows, computed_ahead, duckdb_rows, executed_plan
 
 NAMED_LIKE_THEIR_SQL = [
     arrivals.header_drift,
     arrivals.order_volume_checks,
     arrivals.resent_files,
+    backlog.daily_order_backlog,
     baskets.product_centrality,
     baskets.products_bought_together,
     checks.check_date_order,
@@ -82,6 +94,7 @@ NAMED_LIKE_THEIR_SQL = [
     mart_steps.sales_with_location,
     mart_steps.spend_totals,
     mart_steps.state_customers,
+    payments.payment_method_mix,
     profile.bronze_quality_report,
     profile.gold_quality_report,
     profile.layer_quality_report,
@@ -90,6 +103,7 @@ NAMED_LIKE_THEIR_SQL = [
     reconciliation.payment_reconciliation,
     reconciliation.spend_reconciliation,
     refresh.load_audit,
+    retention.customer_erasure,
     sales.monthly_category_sales,
     sales.product_sales_trend,
     sales.seller_scorecard,
@@ -103,6 +117,7 @@ NAMED_LIKE_THEIR_SQL = [
     silver.silver_sellers,
     silver.silver_translation,
     silver.typed_order_log,
+    star.sales_star_schema,
     values.amount_checks,
     values.geolocation_checks,
     values.order_date_checks,
@@ -131,7 +146,25 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def outcome(request, spark, sample, odd, empty):
+def checked_writes():
+    """Hold the plan of every write to the same rule, since a job may return only a read-back."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_scalable(executed_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+def assert_scalable(plan):
+    assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def outcome(request, spark, sample, odd, empty, checked_writes):
     folders = {"sample": sample, "odd": odd, "empty": empty}
 
     def compute(job, tables):
@@ -147,6 +180,6 @@ def outcome(request, spark, sample, odd, empty):
 def test_job_equals_its_sql(outcome, job, tables):
     actual, expected, plan = outcome(job=job, tables=tables)
     assert_same_rows(actual, expected)
-    assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
+    assert_scalable(plan)
     if tables == "odd":
         assert actual.num_rows > 0
