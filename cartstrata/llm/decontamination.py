@@ -31,7 +31,8 @@ WINDOW_WORDS = 10
 # Takes about 130 MB as a hash table. A larger benchmark is joined by a shuffle instead.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks listed characters up in a table, but tries ranges one by one, which is far slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 
