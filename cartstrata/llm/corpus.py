@@ -6,8 +6,9 @@ same result, while rows that share only the id are judged apart. Null ids sort l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,26 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return lookup(keyed(docs).drop(*clashing), findings, DOCUMENT, nulls_match=True).drop(DOC_KEY)
 
 
+def shielding_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give a document's other columns neutral names while an operator runs, so that none clashes.
+
+    Columns that the operator adds still replace those of the same name.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        names = {
+            name if name.lower() in ("doc_id", "text") else f"_passing_{place}": name
+            for place, name in enumerate(docs.columns)
+        }
+        result = operator(docs.toDF(*names), *arguments, **options)
+        added = {name.lower() for name in result.columns if name not in names}
+        result = result.drop(*(alias for alias, name in names.items() if name.lower() in added))
+        return result.toDF(*(names.get(alias, alias) for alias in result.columns))
+
+    return run
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage, and free the shuffle files that led to it."""
     with _switched_on(rows.sparkSession, _SHUFFLE_CLEANUP):

@@ -21,6 +21,7 @@ from cartstrata.llm.corpus import (
     read_table,
     read_texts,
     settle,
+    shielding_columns,
     text_or_empty,
     with_findings,
 )
@@ -65,6 +66,7 @@ def find_leaks(
     )
 
 
+@shielding_columns
 def remove_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
 ) -> DataFrame:
@@ -73,6 +75,7 @@ def remove_contaminated(
     return with_findings(docs, leaks).where("_leaks IS NULL").drop("_leaks")
 
 
+@shielding_columns
 def remove_leaked_spans(
     docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS
 ) -> DataFrame:

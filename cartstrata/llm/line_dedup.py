@@ -33,7 +33,15 @@ from cartstrata.llm.arrays import (
     to_lists,
 )
 from cartstrata.llm.batches import Columns, flat_map_texts, map_batches
-from cartstrata.llm.corpus import DOC_KEY, DOCUMENT, keyed, read_texts, settle, with_findings
+from cartstrata.llm.corpus import (
+    DOC_KEY,
+    DOCUMENT,
+    keyed,
+    read_texts,
+    settle,
+    shielding_columns,
+    with_findings,
+)
 from cartstrata.llm.edit_distance import is_similar, similar_pairs
 from cartstrata.llm.linking import bridging_links, connected_groups, verified_links, with_roots
 from cartstrata.llm.sieve import Sieve
@@ -55,6 +63,7 @@ _LEAST_WEIGHT = _BLOCK_CHARACTERS // 256
 _WORD_BITS = np.uint64(40)
 
 
+@shielding_columns
 def remove_repeated_lines(
     docs: DataFrame,
     min_similarity: float = MIN_SIMILARITY,

@@ -44,6 +44,7 @@ from cartstrata.llm.corpus import (
     keyed,
     read_texts,
     settle,
+    shielding_columns,
     text_or_empty,
 )
 from cartstrata.llm.linking import bridging_links, connected_groups, verified_links, with_roots
@@ -87,6 +88,7 @@ def near_duplicate_groups(
     )
 
 
+@shielding_columns
 def remove_near_duplicates(
     docs: DataFrame, threshold: float = THRESHOLD, width: int = SHINGLE_WORDS
 ) -> DataFrame:

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from cartstrata.llm.arrays import bounds_of, distinct, owners, ranges, sums, to_lists
 from cartstrata.llm.batches import Columns, chunks, map_batches, map_texts
-from cartstrata.llm.corpus import is_held_out, read_table, read_texts, settle, text_or_empty
+from cartstrata.llm.corpus import (
+    is_held_out,
+    read_table,
+    read_texts,
+    settle,
+    shielding_columns,
+    text_or_empty,
+)
 from cartstrata.llm.words import Words
 
 FOLDS = 5
@@ -114,6 +121,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(docs, model.judge, f"score double, offending {_SPANS}", docs.columns)
 
 
+@shielding_columns
 def remove_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that score below the threshold, unchanged."""
     scored = map_texts(docs, lambda texts: model.judge(texts)[:1], "_score double", docs.columns)

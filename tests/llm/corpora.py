@@ -16,6 +16,7 @@ from cartstrata.sources.scratch import small_table
 
 SYLLABLES = "ba ke lo mu ni pé ra so tü vi wa zo chi dre fla gu".split()
 CLASHING = ("score", "node", "root", "words", "count", "length", "digest", "row", "odd.name")
+WORKING_NAMES = ("_score", "_doc_key", "_route", "_rank", "_kept", "_lines", "_leaks", "_hits")
 
 
 def prose(seed: int, count: int) -> str:
@@ -50,7 +51,7 @@ ODD_ROWS = [
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id and text in three partitions, beside columns that no operator may trip over."""
     table = small_table(spark, list(rows), "doc_id long, text string").coalesce(3)
-    return table.withColumns({name: F.lit("extra") for name in CLASHING})
+    return table.withColumns({name: F.lit("extra") for name in CLASHING + WORKING_NAMES})
 
 
 def by_sql(name: str, folder: str) -> pa.Table:

@@ -13,12 +13,19 @@ CLEAN = [(n, f"{prose(n + 200, 60)}\n{FOOTER}") for n in range(100)]
 COPY = (200, CLEAN[0][1])
 REWRAPPED = (201, prose(201, 60).replace(". ", ".\n"))
 LEAK = (202, f"{prose(902, 30)} {QUESTION}")
+TYPED_COLUMNS = [
+    "bigint(length(text)) AS n_chars",
+    "TIMESTAMP '2024-03-10 02:30:00' AS fetched_at",
+    "map('tags', array(1.5)) AS `left`",
+    "named_struct('at', DATE '2024-01-01') AS cut",
+    "CAST(NULL AS string) AS source",
+]
 
 
 def write_corpus(spark, folder, rows):
     labels = [(n, 0) for n, _ in CLEAN] + [(n, 1) for n, _ in RUDE[:30]]
     tables = {
-        "documents": documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")),
+        "documents": documents(spark, rows).selectExpr("*", *TYPED_COLUMNS),
         "labels": small_table(spark, labels, "doc_id long, toxic int"),
         "benchmark": small_table(spark, [(1, QUESTION)], "item_id long, text string"),
     }
