@@ -27,11 +27,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document that loses all of its words goes. One that had none, or a null text, stays.
     """
-    rows = remove_repeated_lines(docs, counts=("_left", "_cut")).where("_left > 0 OR _cut = 0")
+    # Names longer than any of the table's cannot replace one of its columns.
+    left, cut = (name + "_" * max(map(len, docs.columns)) for name in ("left", "cut"))
+    rows = remove_repeated_lines(docs, counts=(left, cut)).where(f"{left} > 0 OR {cut} = 0")
     if "n_chars" in docs.columns:
-        length = F.when(F.col("_cut") > 0, F.length("text")).cast(docs.schema["n_chars"].dataType)
+        length = F.when(F.col(cut) > 0, F.length("text")).cast(docs.schema["n_chars"].dataType)
         rows = rows.withColumn("n_chars", F.coalesce(length, "n_chars"))
-    return rows.drop("_left", "_cut")
+    return rows.drop(left, cut)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
