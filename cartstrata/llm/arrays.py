@@ -77,7 +77,8 @@ def from_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each list as its raw bytes, which Spark moves without touching every value."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def from_binaries(binaries: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:

@@ -118,7 +118,8 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
 
 def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), _words()).where("size(words) > 0")
-    windows = _windows(items.withColumn("width", F.least(F.size("words"), F.lit(width))), ["item_id"])
+    sized = items.withColumn("width", F.least(F.size("words"), F.lit(width)))
+    windows = _windows(sized, ["item_id"])
     return windows.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 

@@ -37,7 +37,8 @@ def similar_pairs(
         lost = longer - 2 - np.minimum(trigrams[one], trigrams[others]).sum(axis=1)
         possible = lost <= 3 * _allowed_edits(longer, min_similarity)
         for other in others[possible][np.argsort(lost[possible])]:
-            if groups[one] != groups[other] and is_similar(lines[one], lines[other], min_similarity):
+            are_apart = groups[one] != groups[other]
+            if are_apart and is_similar(lines[one], lines[other], min_similarity):
                 groups[groups == groups[other]] = groups[one]
                 yield one, other
 

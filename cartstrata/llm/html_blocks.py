@@ -108,7 +108,7 @@ def text_blocks(html: str) -> Iterator[Block]:
 
 
 def _close(element: Element, tag: str, open_tags: Counter) -> Element:
-    """Close the innermost such element with all that is open in it. A stray end tag does nothing."""
+    """Close the innermost such element with all that is open in it. Stray end tags do nothing."""
     remaining = open_tags[tag] - 1
     while 0 <= remaining < open_tags[tag]:
         open_tags[element.tag] -= 1

@@ -38,7 +38,7 @@ MIN_SIMILARITY = 0.7
 
 _LONGEST_NGRAM = 3
 _EXAMPLES_PER_CLASS = 300
-_MAY_BE_NOTICE = re.compile("licen[cs]|copyright|rights|permi[st]|redistribut|domain|propriet", re.I)
+_MAY_BE_NOTICE = re.compile("(?i)licen[cs]|copyright|rights|permi[st]|redistribut|domain|propriet")
 _LEAD_IN = re.compile("^(Licensed|Released|Distributed) under( the terms of)?( the)?")
 _NOTICES = """array<struct<start: int, length: int, family: string, probability: double,
     similarity: double, confirmed: boolean>>"""
@@ -142,7 +142,7 @@ def scan_licences(
 def document_licences(spark: SparkSession, location: str) -> DataFrame:
     """Per document, all licence ``families`` found and the leading notice; ``none`` without one.
 
-    Confirmed notices lead, and a grant goes before a reservation of rights, which often precedes it.
+    Confirmed notices lead, and a grant goes before a reservation of rights, which often opens it.
     """
     docs = read_texts(spark, location)
     scanned = scan_licences(docs, train_licence_model(docs), ["doc_id"])

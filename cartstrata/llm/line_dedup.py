@@ -103,7 +103,8 @@ def remove_repeated_lines(
 
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """Per line with words: its ``line_no``, the hash ``node`` of its words, and its ``blocks``."""
-    return flat_map_texts(docs, _fingerprint, "line_no int, node long, blocks array<long>", DOCUMENT)
+    columns = "line_no int, node long, blocks array<long>"
+    return flat_map_texts(docs, _fingerprint, columns, DOCUMENT)
 
 
 def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -150,7 +151,8 @@ def _texts_of(docs: DataFrame, wanted: Sieve) -> DataFrame:
     def read(texts: pa.Array) -> tuple[np.ndarray, Columns]:
         words = Words.of_letters(texts)
         lines = words.split_at(words.places_of(b"\n"))
-        nodes, firsts = np.unique(hash_runs(words.hashes(), lines).view(np.int64), return_index=True)
+        hashes = hash_runs(words.hashes(), lines).view(np.int64)
+        nodes, firsts = np.unique(hashes, return_index=True)
         is_wanted = wanted.passes(nodes)
         starts, sizes = lines[firsts[is_wanted]], np.diff(lines)[firsts[is_wanted]]
         spelt = to_lists(words.strings(ranges(starts, sizes)), bounds_of(sizes))

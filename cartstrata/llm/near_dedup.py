@@ -94,7 +94,8 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: one with the smallest id."""
     order = [F.asc_nulls_last("doc_id"), DOC_KEY]
-    keepers = settle(keep_first(_grouped(docs, threshold, width), ["root"], order).select(*DOCUMENT))
+    members = _grouped(docs, threshold, width)
+    keepers = settle(keep_first(members, ["root"], order).select(*DOCUMENT))
     # Dropping repeated rows and the join share one key, and so one shuffle of the texts.
     identity = F.struct(*DOCUMENT)
     rows = keep_first(keyed(docs).withColumn(DOC_KEY, identity), [DOC_KEY], [DOC_KEY])
@@ -171,7 +172,8 @@ def _best_neighbours(forest: DataFrame, share: Fraction, slice_size: int = 500)
         .agg(F.sum(F.col("common") + ROOT_DEPTH).alias("levels"))
     )
     best = top_per_key(scored, ["node"], [F.desc("levels"), "other"], VERIFIED_NEIGHBOURS)
-    return best.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
+    pairs = best.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    return pairs.distinct()
 
 
 def _common_levels(other_branch: Column) -> Column:
@@ -202,7 +204,8 @@ def _unsettled_crowds(
         .agg(F.collect_list(F.struct("holders", "shingle")).alias("contested"))
         .withColumn("spare", F.size("contested") - F.expr(needed))
         .where("spare >= 0")
-        .selectExpr("node", "explode(slice(sort_array(contested).shingle, 1, spare + 1)) AS shingle")
+        .selectExpr("node", "slice(sort_array(contested).shingle, 1, spare + 1) AS prefix")
+        .select("node", F.explode("prefix").alias("shingle"))
     )
     firsts = prefixes.groupBy("shingle").agg(F.min("node").alias("other"))
     meetings = skew_join(prefixes, firsts, "shingle").select("node", "other")

@@ -160,7 +160,7 @@ class Network:
         targets: np.ndarray,
         slopes: SimpleNamespace | None = None,
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities. Given ``slopes`` to fill, also the slope by the states."""
+        """The targets' log probabilities. Given ``slopes`` to fill, also the states' slope."""
         order = np.argsort(self.class_of.take(targets.ravel()), kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))

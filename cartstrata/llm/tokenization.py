@@ -56,7 +56,8 @@ class Encoder:
     def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words.between_spaces(texts)
         stops = words.ends[words.sentences()[1:] - 1]
-        stops = np.split(words.characters_before(stops), np.searchsorted(stops, words.offsets[1:-1]))
+        per_text = np.searchsorted(stops, words.offsets[1:-1])
+        stops = np.split(words.characters_before(stops), per_text)
         encodings = self._tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
         ids, bounds = _flat_ids(encodings)
         ends = [

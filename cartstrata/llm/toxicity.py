@@ -163,7 +163,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     """Features that toxic documents use far more often, by the G-test (Dunning, 1993).
 
-    Each distinct word of a document is one use, so a stem gains from its forms but not from repeats.
+    Each distinct word of a document is one use, so a stem gains from its forms, not from repeats.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -40,7 +40,8 @@ def test_tile_search_joins_all_that_is_similar(texts):
     places = np.arange(len(texts))
     found = similar_pairs(pa.array(texts), places, places[:, None] < places, 0.75)
     pairs = combinations(places, 2)
-    assert groups_of(found) == groups_of(p for p in pairs if is_similar(*map(texts.__getitem__, p), 0.75))
+    similar = ((one, other) for one, other in pairs if is_similar(texts[one], texts[other], 0.75))
+    assert groups_of(found) == groups_of(similar)
 
 
 def test_first_occurrence_stays(spark):
@@ -70,7 +71,8 @@ def test_groups_equal_brute_force_and_catch_changed_words(spark, monkeypatch):
     texts = originals + [edited(text, 0, 1) for text in originals]
     texts += [edited(prose(500, 40), seed, 1 + seed % 5) for seed in range(300)]
     docs = documents(spark, enumerate(texts))
-    blocks = {row.doc_id: set(row.blocks) for row in line_dedup.line_fingerprints(keyed(docs)).collect()}
+    fingerprints = line_dedup.line_fingerprints(keyed(docs)).collect()
+    blocks = {row.doc_id: set(row.blocks) for row in fingerprints}
     plain = [" ".join(re.findall(r"\w+", text)) for text in texts]
     groups = groups_of(
         (one, other)

@@ -60,7 +60,8 @@ def test_cuts_are_the_cheapest_possible(steps):
 
 def test_sequences_spell_the_documents_in_order(spark, tokenizer):
     rows = [(n**7, prose(n, n % 60)) for n in range(120)] + ODD_ROWS
-    docs, file, layout = documents(spark, rows), packing.default_tokenizer_file(), packing.Layout(256)
+    docs, layout = documents(spark, rows), packing.Layout(256)
+    file = packing.default_tokenizer_file()
     pieces = packing.pack(docs, file, layout, docs_per_shard=40)
     packed = tuples(packing.sequences(pieces, 256, pad_id=7))
     assert len({number >> 32 for number, _, _ in packed}) == 4

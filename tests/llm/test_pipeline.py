@@ -39,7 +39,8 @@ def test_each_stage_drops_its_own_cases_only(spark, tmp_path):
     docs, dropped = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:
         before, docs = docs, materialize(stage(spark, docs, folder))
-        dropped[name] = [n for (n,) in tuples(before.select("doc_id").subtract(docs.select("doc_id")))]
+        lost = before.select("doc_id").subtract(docs.select("doc_id"))
+        dropped[name] = [n for (n,) in tuples(lost)]
         assert name == "packing" or docs.dtypes == before.dtypes
     assert dropped == {
         "toxicity": [n for n, _ in RUDE],
