@@ -18,7 +18,12 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
     allowed = _allowed_edits(max(len(one), len(other)), min_similarity)
     if abs(len(one) - len(other)) > allowed:
         return False
-    return _word_edits(one, other) <= allowed or levenshtein(one, other) <= allowed
+    if _word_edits(one, other) <= allowed:
+        return True
+    # Cutting as much from the end of both texts never raises their distance, so unrelated texts
+    # are ruled out by a ninth of the table. The whole texts decide in any other case.
+    cuts = 2 * min(len(one), len(other)) // 3, 0
+    return all(levenshtein(one[: len(one) - n], other[: len(other) - n]) <= allowed for n in cuts)
 
 
 def similar_pairs(
