@@ -32,6 +32,7 @@ MALFORMED = "Malformed CSV"
 MAX_RECORD_BYTES = 256 << 20
 
 _MAX_SPLITS = 1 << 29
+_GLANCE_LINES = 500
 
 
 class ExportError(ValueError):
@@ -57,9 +58,16 @@ def read_export(
     files = [entry for entry in storage.entries(path) if entry.size]
     header, header_line = _read_header(spark, path, files)
 
-    lines = _with_position(spark.read.text(path, lineSep="\n"), files)
-    single = lines.withColumn("record", _without_return(F.col("value"))).where("record <> ''")
-    if header_line is not None and _is_one_per_line(single, header_line):
+    unit = sum(file.size for file in files) // _MAX_SPLITS + 1
+    scan = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_name AS name",
+        f"""_metadata.file_block_start div {unit} * {ROWS_PER_TASK}
+            + monotonically_increasing_id() % {ROWS_PER_TASK} AS place""",
+    )
+    lines = _with_position(scan, files, unit)
+    if header_line is not None and _is_one_per_line(scan, header_line):
+        single = lines.withColumn("record", _without_return(F.col("value"))).where("record <> ''")
         records = single.withColumn("is_header", F.col("record") == header_line)
     else:
         records = _stitch(lines, max_record_bytes)
@@ -79,24 +87,24 @@ def read_export(
 def _read_header(
     spark: SparkSession, path: str, files: Sequence[Entry]
 ) -> tuple[list[str], str | None]:
-    """The header's names, and its text if that is a single line."""
-    taken: list[str] = []
+    """The header's names; and its text, unless the first lines suggest that records span lines."""
+    seen: list[str] = []
 
     def first_lines() -> Iterator[str]:
-        lines, wanted = spark.read.text(files[0].path, lineSep="\n"), 16
-        while more := lines.head(len(taken) + wanted)[len(taken) :]:
-            for (line,) in more:
-                taken.append(line)
-                yield f"{line}\n"
-            wanted *= 4
+        lines = spark.read.text(files[0].path, lineSep="\n")
+        while more := lines.head(2 * len(seen) + _GLANCE_LINES)[len(seen) :]:
+            seen.extend(line for (line,) in more)
+            yield from (f"{line}\n" for (line,) in more)
 
+    reader = csv.reader(first_lines() if files else [])
     try:
-        header = next(filter(None, csv.reader(first_lines() if files else [])), None)
+        header = next(filter(None, reader), None)
     except csv.Error as error:
         raise ExportError(f"{MALFORMED} header in {path}: {error}") from error
     if header is None:
         raise ExportError(f"The export {path} has no columns")
-    return header, None if "\n" in "".join(header) else taken[-1].removesuffix("\r")
+    has_odd_quotes = any(line.count('"') % 2 for line in seen)
+    return header, None if has_odd_quotes else seen[reader.line_num - 1].removesuffix("\r")
 
 
 def _names(header: Sequence[str]) -> list[str]:
@@ -111,39 +119,33 @@ def _names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def _with_position(scan: DataFrame, files: Sequence[Entry]) -> DataFrame:
-    """Number a scan's lines in source order, and each ``file`` by where it starts.
+def _with_position(scan: DataFrame, files: Sequence[Entry], unit: int) -> DataFrame:
+    """Turn each line's ``place`` in its file into a position in the whole export.
 
-    The high bits say where the line's split starts within the whole export, and the low bits count
-    the lines of the task that reads it.
+    The high bits of both say, in units of bytes, where the line's split starts, and the low bits
+    count the lines of the task that reads it.
     """
-    unit = sum(file.size for file in files) // _MAX_SPLITS + 1
     starts = accumulate((file.size // unit + 1 for file in files), initial=0)
     file_starts = small_table(
         scan.sparkSession,
-        [(file.encoded_name, start) for file, start in zip(files, starts)],
-        "name string, file bigint",
-    )
-    marked = scan.selectExpr(
-        "value",
-        "_metadata.file_name AS name",
-        f"_metadata.file_block_start div {unit:d} AS split",
-        f"monotonically_increasing_id() % {ROWS_PER_TASK} AS line",
+        [(file.encoded_name, start * ROWS_PER_TASK) for file, start in zip(files, starts)],
+        "name string, start bigint",
     )
-    start = "coalesce(file, raise_error('Not one of the listed files: ' || name)) + split"
-    position = f"({start}) * {ROWS_PER_TASK} + line AS {POSITION}"
-    return lookup(marked, file_starts, "name").selectExpr("name", "file", position, "value")
+    start = "coalesce(start, raise_error('Not one of the listed files: ' || name))"
+    position = f"{start} + place AS {POSITION}"
+    return lookup(scan, file_starts, "name").selectExpr("name", position, "value")
 
 
-def _is_one_per_line(lines: DataFrame, header_line: str) -> bool:
+def _is_one_per_line(scan: DataFrame, header_line: str) -> bool:
     """Whether no line leaves a quote open, and each file has the header first and nowhere else.
 
     Most exports pass, and are then parsed without any shuffle. This pass splits no fields.
     """
     record = F.col("record")
-    last_header = F.max(F.when(record == header_line, F.col(POSITION)))
-    is_plain = ~F.bool_or(_leaves_open(record)) & last_header.eqNullSafe(F.min(POSITION))
-    return lines.groupBy("file").agg(is_plain.alias("is_plain")).where("NOT is_plain").isEmpty()
+    lines = scan.withColumn("record", _without_return(F.col("value"))).where("record <> ''")
+    last_header = F.max(F.when(record == header_line, F.col("place")))
+    is_plain = ~F.bool_or(_leaves_open(record)) & last_header.eqNullSafe(F.min("place"))
+    return lines.groupBy("name").agg(is_plain.alias("is_plain")).where("NOT is_plain").isEmpty()
 
 
 def _stitch(lines: DataFrame, max_record_bytes: int) -> DataFrame:

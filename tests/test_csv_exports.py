@@ -90,6 +90,15 @@ def test_malformed_exports_are_refused_whole(warehouse, tmp_path, any_splits, bo
     assert tuples(numbered_records(warehouse, "t")) == [(1, "1", "2")]
 
 
+def test_quotes_deep_in_a_file_count_like_early_ones(spark, tmp_path):
+    plain = "a,b\n" + "1,x\n" * 1000
+    (tmp_path / "closed.csv").write_text(f'{plain}2,"y\n3,z"\n')
+    assert in_order(spark, tmp_path / "closed.csv") == [["1", "x"]] * 1000 + [["2", "y\n3,z"]]
+    (tmp_path / "open.csv").write_text(f'{plain}2,"y\n3,z\n')
+    with pytest.raises(ExportError, match="open.csv ends inside quotes"):
+        read_export(spark, str(tmp_path / "open.csv"))
+
+
 def test_stray_quotes_far_apart_are_refused(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_text('a,b\n1,"x\n' + "2,y\n" * 50 + '3,z"\n')
