@@ -83,6 +83,11 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def settle_sparse(rows: DataFrame) -> DataFrame:
+    """Settle what is far smaller than its input in files of a fair size, not one per task."""
+    return settle(rows.hint("rebalance"))
+
+
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     was_off = spark.conf.get(setting) != "true"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.llm.arrays import mix, seeds
 from cartstrata.llm.batches import Columns, map_batches
-from cartstrata.llm.corpus import settle
+from cartstrata.llm.corpus import settle, settle_sparse
 from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import lookup, skew_join
 
@@ -49,7 +49,7 @@ def connected_groups(
     roots in a hashed order, and the links left between roots, geometrically fewer, go round again
     (randomised contraction). No task ever holds more than ``links_per_task``, whatever the groups.
     """
-    links = settle(links.toDF("node", "other"))
+    links = settle_sparse(links.toDF("node", "other"))
     tasks = max(1, -(-links.count() // links_per_task))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -84,7 +84,7 @@ def bridging_links(
     only as much as its outsiders. ``search`` gets a tile's payloads, their roots and a matrix of
     the pairs in question, and returns linked pairs of places.
     """
-    members = settle(skew_join(members, payloads.select("node", "weight"), "node"))
+    members = settle_sparse(skew_join(members, payloads.select("node", "weight"), "node"))
     crowds = (
         members.groupBy("crowd", "root")
         .agg(F.sum("weight").alias("weight"))

@@ -44,6 +44,7 @@ from cartstrata.llm.corpus import (
     keyed,
     read_texts,
     settle,
+    settle_sparse,
     shielding_columns,
     text_or_empty,
 )
@@ -114,7 +115,7 @@ def _grouped(docs: DataFrame, threshold: float, width: int) -> DataFrame:
     share = Fraction(threshold).limit_denominator(10_000)
     trees = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**ROOT_DEPTH, MISS_RATE)))
     docs = keyed(docs.select("doc_id", "text"))
-    signed = settle(
+    signed = settle_sparse(
         map_texts(
             docs,
             partial(_sign, width=width, trees=trees),
@@ -122,7 +123,7 @@ def _grouped(docs: DataFrame, threshold: float, width: int) -> DataFrame:
             DOCUMENT,
         )
     )
-    forest = settle(_shared_regions(signed))
+    forest = settle_sparse(_shared_regions(signed))
     sets = settle(_sets_of(docs, Sieve.of(forest, DOC_KEY), width))
 
     candidates = _best_neighbours(forest, share)
@@ -198,7 +199,7 @@ def _unsettled_crowds(
         "node", "root", "size(payload) AS size", "explode(payload) AS shingle"
     )
     needed = f"(size * {share.numerator}L + {share.denominator - 1}) div {share.denominator}"
-    prefixes = settle(
+    prefixes = settle_sparse(
         skew_join(shingles.drop("root"), _contested(shingles, "shingle"), "shingle")
         .groupBy("node", "size")
         .agg(F.collect_list(F.struct("holders", "shingle")).alias("contested"))
