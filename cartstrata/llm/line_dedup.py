@@ -39,6 +39,7 @@ from cartstrata.llm.corpus import (
     keyed,
     read_texts,
     settle,
+    settle_sparse,
     shielding_columns,
     with_findings,
 )
@@ -120,8 +121,9 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, min_similarity: float) ->
     """
     keys = lines.select("node", F.explode("blocks").alias("crowd"))
     sized = keys.groupBy("crowd").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    pivots = settle(sized.where("size > 1").drop("size"))
-    members = settle(skew_join(_keys_among(lines, Sieve.of(pivots, "crowd")), pivots, "crowd"))
+    pivots = settle_sparse(sized.where("size > 1").drop("size"))
+    shared = _keys_among(lines, Sieve.of(pivots, "crowd"))
+    members = settle_sparse(skew_join(shared, pivots, "crowd"))
     texts = settle(_texts_of(docs, Sieve.of(members, "node")))
 
     def are_similar(ones: pa.Array, others: pa.Array) -> list[bool]:
