@@ -37,7 +37,7 @@ _SHAPES = 512
 
 @dataclass(frozen=True)
 class Settings:
-    """The network's ``width``, how many words are their own unit, and each round's learning rate.
+    """The network's ``width``, how many words are their own unit, and each phase's learning rate.
 
     The counts of at most ``broadcast_words`` are sent to all tasks, and the others are joined.
     """

@@ -46,7 +46,7 @@ def connected_groups(
     """The groups that a two-column table of links forms.
 
     Each task merges a bounded share of the links in memory. Every node then joins the first of its
-    roots in a hashed order, and the links left between roots, geometrically fewer, go round again
+    roots in a hashed order, and the links left between roots, geometrically fewer, are merged next
     (randomised contraction). No task ever holds more than ``links_per_task``, whatever the groups.
     """
     links = settle_sparse(links.toDF("node", "other"))
