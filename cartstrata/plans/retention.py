@@ -112,12 +112,12 @@ def erase_persons(warehouse: Warehouse, persons: DataFrame) -> DataFrame:
 
 
 def customer_erasure(
-    spark: SparkSession, location: str, target: str | None = None, dormant_days: int = DORMANT_DAYS
+    spark: SparkSession, location: str, target: str | None = None, persons: DataFrame | None = None
 ) -> DataFrame:
-    """Store the layers about customers at ``target``, and erase those who have long been away.
+    """Store the layers about customers at ``target``, and then erase some ``persons`` from them.
 
-    They are the persons whose recency in the mart exceeds ``dormant_days``. To erase any others
-    from an existing warehouse, use :func:`erase_persons`.
+    By default those are everyone who hasn't bought for more than a year. To erase from an existing
+    warehouse without storing it again, use :func:`erase_persons`.
     """
     data, warehouse = Dataset(spark, location), Warehouse(spark, target)
     concurrently(
@@ -127,8 +127,10 @@ def customer_erasure(
     )
     build_silver(warehouse)
     build_gold(warehouse)
-    mart = warehouse.table(GOLD, MART).read()
-    return erase_persons(warehouse, mart.where(F.col("dias_desde_ultima_compra") > dormant_days))
+    if persons is None:
+        mart = warehouse.table(GOLD, MART).read()
+        persons = mart.where(F.col("dias_desde_ultima_compra") > DORMANT_DAYS)
+    return erase_persons(warehouse, persons)
 
 
 def _accounts_of(warehouse: Warehouse, persons: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ derives the others from that log entry, so a replay continues with exactly the s
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,11 +61,17 @@ class StreamJob(ABC):
         self._tables.append(self.warehouse.table(layer, name))
         return self._tables[-1]
 
-    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume: run ``every`` interval, such as "1 minute", or else until caught up."""
+    def start(
+        self, rows: DataFrame, every: str | None = None, expire: bool = False
+    ) -> StreamingQuery:
+        """Start or resume: run ``every`` interval, such as "1 minute", or else until caught up.
+
+        With ``expire``, each batch first frees the files that this run has written and replaced,
+        so storage stays near the tables' size. A reader then has until the next batch to finish.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(self._on_batch)
+            rows.writeStream.foreachBatch(partial(self._on_batch, expire=expire))
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
             .trigger(**trigger)
             .start()
@@ -82,7 +89,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last finished batch."""
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, batch: DataFrame, batch_id: int, expire: bool) -> None:
+        for table in self._tables:
+            if expire and table.exists():
+                table.expire()
         self.apply(batch, f"{self.name} batch {batch_id}")
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
             for table in self._tables:

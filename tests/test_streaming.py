@@ -106,6 +106,15 @@ def test_silver_items(spark, tmp_path, warehouse):
     assert [row[0] for row in tuples(job.result())] == [1, 2, 4]
 
 
+def test_a_stream_can_free_what_it_has_replaced(spark, tmp_path, warehouse):
+    inbox, job = Inbox(spark, tmp_path, ITEMS), SilverItems(warehouse)
+    for position in (4, 3, 2, 1):
+        inbox.deliver(item(position, "o1", "1"))
+        job.start(inbox.stream, expire=True).awaitTermination()
+    assert [row[0] for row in tuples(job.result())] == [1]
+    assert [row[0] for row in tuples(job.items.read_storage())] == [1, 2]
+
+
 def test_daily_orders_also_across_a_compaction(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr("cartstrata.streaming.base.BATCHES_PER_COMPACTION", 2)
     static = write_exports(tmp_path / "static", raw_customers=[("c1", "u1", None, None, "SP")])
