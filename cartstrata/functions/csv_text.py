@@ -48,5 +48,8 @@ def ends_inside_quotes(text: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Anything after the closing quote is kept as it was written."""
+    quotation = rf'\A"({_INSIDE_QUOTES})"'
+    inner = F.replace(F.regexp_extract(field, quotation, 1), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inner, F.regexp_replace(field, quotation, ""))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -7,6 +7,7 @@ import pytest
 
 from cartstrata.functions.text import NULL_WORDS
 from cartstrata.plans.bronze import land_or_refuse, numbered_records
+from cartstrata.session import concurrently
 from cartstrata.sources.csv_exports import ExportError, read_export
 from tests.support import executed_plan, settings, tuples
 
@@ -90,6 +91,25 @@ def test_malformed_exports_are_refused_whole(warehouse, tmp_path, any_splits, bo
     assert tuples(numbered_records(warehouse, "t")) == [(1, "1", "2")]
 
 
+def test_random_text_is_read_as_the_standard_library_reads_it(spark, tmp_path):
+    pieces = ['"', '"', ",", "x", "x", " ", "\n", "\n", "\r\n", '""']
+
+    def compare(seed):
+        text = "a,b,c,d\n" + "".join(random.Random(seed).choices(pieces, k=30))
+        path = tmp_path / f"{seed}.csv"
+        path.write_bytes(text.encode())
+        _, *records, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline="")))
+        if last == ["end"] and all(len(record) <= 4 for record in records):
+            padded = [[value or None for value in (record + [""] * 3)[:4]] for record in records]
+            assert in_order(spark, path) == padded
+        else:
+            with pytest.raises(Exception, match="Malformed CSV"):
+                in_order(spark, path)
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9"}):
+        concurrently(spark, compare, range(90))
+
+
 def test_quotes_deep_in_a_file_count_like_early_ones(spark, tmp_path):
     plain = "a,b\n" + "1,x\n" * 1000
     (tmp_path / "closed.csv").write_text(f'{plain}2,"y\n3,z"\n')
