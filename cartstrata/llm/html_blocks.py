@@ -7,11 +7,15 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 # What the markup around a block says about it. An article inside a frame counts, since whole pages
 # get wrapped in forms and the like; one inside what is set apart, such as a comment, does not.
 APART, FRAME, PLAIN, MAIN, ARTICLE = range(-2, 3)
 
+# How much of the prose an element must hold to be taken for the content by its shape.
+FAIR_SHARE = 0.4
+
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
     |(script|style|title|textarea|noscript|template|iframe|svg|select)(?![\w-])
@@ -26,6 +30,7 @@ _BLOCK_TAGS = frozenset(
     section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_CONTROL_TAGS = frozenset("audio button canvas object video".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _TAG_ZONES = {
     **dict.fromkeys(["aside", "dialog", "footer", "menu", "nav"], APART),
@@ -35,11 +40,12 @@ _TAG_ZONES = {
 }
 
 # Words that sites commonly use in the class, id and role of an element.
+_ADVERT_NAMES = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
 _NAME_ZONES = {
+    **dict.fromkeys(_ADVERT_NAMES, APART),
     **dict.fromkeys(
-        """ad ads advert adverts advertisement comment comments complementary consent contentinfo
-        cookie cookies navigation newsletter promo recommended related replies sponsor
-        sponsored""".split(),
+        """comment comments complementary consent contentinfo cookie cookies navigation newsletter
+        recommended related replies reply""".split(),
         APART,
     ),
     **dict.fromkeys(
@@ -50,17 +56,30 @@ _NAME_ZONES = {
     ),
     **dict.fromkeys("article articlebody content entry main post story".split(), MAIN),
 }
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMES = re.compile(r"""(?<![\w-])(?i:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAME_JOINTS = re.compile("_|(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 _NAME_WORDS = re.compile(r"\b(?:has|no|with|tag|category)[-_][\w-]+|([a-z]+)\d{0,2}(?![^\W_])|\w+")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
+    """It holds the blocks numbered from ``first`` to before ``end``."""
+
     tag: str
-    zone: int
-    depth: int
+    names: str
     parent: Element | None
+    depth: int
+    first: int
+    end: int = 0
+    is_hidden: bool = False
+    zone: int = PLAIN
+
+    def lineage(self) -> Iterator[Element]:
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass
@@ -69,10 +88,25 @@ class Block:
     linked_share: float
     element: Element
 
+    @property
+    def prose(self) -> float:
+        """The characters outside links."""
+        return len(self.text) * (1 - self.linked_share)
 
-def text_blocks(html: str) -> Iterator[Block]:
+
+def text_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
-    element, open_tags = Element("", PLAIN, 0, None), Counter()
+    blocks, elements = _parse(html)
+    _assign_zones(elements, set())
+    if all(block.element.zone <= PLAIN for block in blocks):
+        _assign_zones(elements, _wrappers(blocks, elements))
+    return blocks
+
+
+def _parse(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks, and the elements below the root in the order in which they open."""
+    blocks, elements = [], []
+    element, open_tags = Element("", "", None, 0, 0), Counter()
     pieces, linked, in_link, hidden_until = [], 0, False, None
     parts = _MARKUP.split(html) + [None, "/", "html", ""]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
@@ -85,49 +119,100 @@ def text_blocks(html: str) -> Iterator[Block]:
         if tag not in _BLOCK_TAGS:
             if tag == "a":
                 in_link = not closing and "href" in attributes.lower()
-            elif tag == "br":
+            if tag == "br":
                 pieces.append(" ")
             elif closing:
                 hidden_until = None if tag == hidden_until else hidden_until
-            elif tag == "button" or tag not in _VOID_TAGS and _HIDDEN.search(attributes):
+            elif tag not in _VOID_TAGS and _is_inline_clutter(tag, attributes):
                 hidden_until = hidden_until or tag
             continue
 
         if pieces and (words := "".join(pieces).split()):
             text = " ".join(words)
-            yield Block(text, min(1.0, linked / len(text)), element)
+            blocks.append(Block(text, min(1.0, linked / len(text)), element))
         pieces, linked, hidden_until = [], 0, None
         if element.tag == "p" and not (closing and tag == "p"):
-            element = _close(element, "p", open_tags)
+            element = _close(element, "p", open_tags, len(blocks))
         if closing or tag == element.tag and tag in _CLOSED_BY_SIBLING:
-            element = _close(element, tag, open_tags)
+            element = _close(element, tag, open_tags, len(blocks))
             in_link = False
         if not closing and tag not in _VOID_TAGS:
-            element = Element(tag, _zone(tag, attributes, element), element.depth + 1, element)
+            element = Element(tag, _names(attributes), element, element.depth + 1, len(blocks))
+            element.is_hidden = bool(_HIDDEN.search(attributes.lower()))
+            elements.append(element)
             open_tags[tag] += 1
+    for unclosed in element.lineage():
+        unclosed.end = len(blocks)
+    return blocks, elements
 
 
-def _close(element: Element, tag: str, open_tags: Counter) -> Element:
+def _close(element: Element, tag: str, open_tags: Counter, end: int) -> Element:
     """Close the innermost such element with all that is open in it. Stray end tags do nothing."""
     remaining = open_tags[tag] - 1
     while 0 <= remaining < open_tags[tag]:
         open_tags[element.tag] -= 1
+        element.end = end
         element = element.parent
     return element
 
 
-def _zone(tag: str, attributes: str, parent: Element) -> int:
-    own, named = _TAG_ZONES.get(tag, PLAIN), PLAIN
-    if attributes and tag not in ("html", "body"):
-        attributes = attributes.lower()
-        words = _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)).replace("_", "-"))
-        named = min((_NAME_ZONES[word] for word in words if word in _NAME_ZONES), default=PLAIN)
-        named = APART if _HIDDEN.search(attributes) else named
+def _is_inline_clutter(tag: str, attributes: str) -> bool:
+    if tag in _CONTROL_TAGS or _HIDDEN.search(attributes):
+        return True
+    return not _ADVERT_NAMES.isdisjoint(_name_words(_names(attributes)))
+
+
+def _names(attributes: str) -> str:
+    return attributes and " ".join(_NAMES.findall(attributes))
+
+
+def _name_words(names: str) -> list[str]:
+    return _NAME_WORDS.findall(_NAME_JOINTS.sub("-", names).lower()) if names else []
+
+
+def _named_zones(element: Element) -> list[int]:
+    return [_NAME_ZONES[word] for word in _name_words(element.names) if word in _NAME_ZONES]
+
+
+def _assign_zones(elements: list[Element], wrappers: set[Element]) -> None:
+    for element in elements:
+        element.zone = _zone(element, element in wrappers)
+
+
+def _zone(element: Element, is_wrapper: bool) -> int:
+    parent, own = element.parent, _TAG_ZONES.get(element.tag, PLAIN)
+    if element.tag in ("html", "body"):
+        named = PLAIN
+    elif element.is_hidden:
+        named = APART
+    elif is_wrapper:
+        own, named = PLAIN if element.tag == "form" else own, max([PLAIN, *_named_zones(element)])
+    else:
+        named = min(_named_zones(element), default=PLAIN)
     if own == MAIN:
         return max(own, parent.zone)
     if APART in (own, named, parent.zone):
         return APART
-    is_title = tag == "h1" and parent.parent and parent.parent.zone == ARTICLE
+    is_title = element.tag == "h1" and parent.parent and parent.parent.zone == ARTICLE
     if own == ARTICLE or is_title:
         return ARTICLE
     return FRAME if FRAME in (own, named, parent.zone) else max(named, parent.zone)
+
+
+def _wrappers(blocks: list[Block], elements: list[Element]) -> set[Element]:
+    """The elements around the content, whose names, such as ``sidebar-left``, describe the page.
+
+    Content has a headline and a fair share of the prose, and is marked as such or lies in a form
+    that spans the whole page.
+    """
+    prose = [0, *accumulate(block.prose for block in blocks)]
+    headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+    is_in_form = any(e.tag == "form" and e.end - e.first == len(blocks) for e in elements)
+    for element in reversed(elements):
+        first, end = element.first, element.end
+        if headlines[end] == headlines[first] or prose[end] - prose[first] < FAIR_SHARE * prose[-1]:
+            continue
+        is_marked = element.tag == "article" or MAIN in _named_zones(element)
+        if end - first > 1 and (is_marked or is_in_form and end - first < len(blocks)):
+            return set(element.lineage())
+    return set()

@@ -9,7 +9,9 @@ Seheult, 1989): a short line amid prose stays, and a wordy one amid menus goes.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.llm.batches import Columns, flat_map_texts, map_texts
 from cartstrata.llm.corpus import hashed_sample, read_table
-from cartstrata.llm.html_blocks import ARTICLE, MAIN, PLAIN, Block, Element, text_blocks
+from cartstrata.llm.html_blocks import ARTICLE, FAIR_SHARE, MAIN, PLAIN, Block, Element, text_blocks
 from cartstrata.llm.min_cut import source_side
 
 MAX_TRAINING_PAGES = 2_000
@@ -90,7 +92,7 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
-    blocks = list(text_blocks(html))
+    blocks = text_blocks(html)
     terminals = [round(_CAPACITY_UNITS * odds) for odds in _content_odds(blocks, weights)]
     ties = ((one, other, round(_CAPACITY_UNITS * tie)) for one, other, tie in _ties(blocks))
     return "\n".join(blocks[number].text for number in sorted(source_side(terminals, ties)))
@@ -111,22 +113,69 @@ def _content_odds(blocks: list[Block], weights: Sequence[float]) -> Iterator[flo
     """The text's own odds, which overrule the markup only for links, plus those of the markup.
 
     Where an article or main element holds a fair share of the prose, the rest is beside the point.
+    So is all outside the story, if the page's shape shows one.
     """
     prose = dict.fromkeys(_ZONE_ODDS, 0.0)
     for block in blocks:
         if block.element.zone in prose:
-            prose[block.element.zone] += len(block.text) * (1 - block.linked_share)
+            prose[block.element.zone] += block.prose
     core = max(zone for zone, size in prose.items() if size >= 0.1 * sum(prose.values()))
-    for block in blocks:
+    story = _story(blocks, core)
+    for number, block in enumerate(blocks):
         zone = block.element.zone
         if zone < PLAIN:
             yield _BOILERPLATE_ODDS
             continue
         own = sum(weight * value for weight, value in zip(weights, _features(block)))
-        markup = _BESIDE_ARTICLE_ODDS if zone < core else _ZONE_ODDS[zone]
+        if zone < core or story and number not in story:
+            markup = _BESIDE_ARTICLE_ODDS
+        else:
+            markup = _ZONE_ODDS[max(zone, MAIN) if story else zone]
         yield min(4, max(own, -3 - 6 * block.linked_share)) + markup
 
 
+def _story(blocks: list[Block], core: int) -> set[int]:
+    """The blocks of the smallest element with the longest run of prose and its headline.
+
+    An article is never split, and what looks like a further section is added. The result is
+    empty where the shape says nothing: without a headline, or if it holds too little or everything.
+    """
+    runs, holders, headline = Counter(), {}, None
+    for number, block in enumerate(blocks):
+        if block.element.zone >= core:
+            headline = number if block.element.tag == "h1" else headline
+            holders[number] = next(filter(_holds_several, block.element.lineage()), block.element)
+            runs[holders[number], headline] += block.prose
+    body, headline = max(runs, key=runs.get, default=(None, None))
+    if headline is None:
+        return set()
+    whole = next(
+        element
+        for element in body.lineage()
+        if element.first <= headline and not (element.parent and element.parent.zone == ARTICLE)
+    )
+
+    def is_part(element: Element) -> bool:
+        opening = blocks[element.first]
+        is_headed = opening.element.tag in _HEADINGS and opening.prose > 0
+        has_body = element.tag == "article" or holders.get(element.first + 1) is element
+        is_alike = bool(body.names) and (element.tag, element.names) == (body.tag, body.names)
+        return element is whole or is_alike or is_headed and has_body
+
+    def end_of_parts_from(number: int) -> int:
+        opened = takewhile(lambda part: part.first == number, blocks[number].element.lineage())
+        return max((part.end for part in opened if is_part(part)), default=0)
+
+    ends = map(end_of_parts_from, range(len(blocks)))
+    story = {number for number, end in enumerate(accumulate(ends, max)) if number < end}
+    held = sum(blocks[number].prose for number in story if blocks[number].element.zone >= core)
+    return story if held >= FAIR_SHARE * runs.total() and len(story) < len(blocks) else set()
+
+
+def _holds_several(element: Element) -> bool:
+    return element.end - element.first > 1
+
+
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     """Each block is tied to the one before, less so across the tree, and to its last sibling."""
     last_child: dict[int, int] = {}

@@ -32,6 +32,34 @@ LAYOUTS = [
     f"<article><header><h1>Title</h1></header>{ONE}<div class='ad-slot'>{OTHER}</div>{TWO}</article>",
     f"<title>T</title><script>'</p>{OTHER}'</script><!-- <p>{OTHER} -->{BODY}<p hidden>{OTHER}",
     f"<div class='cookie_notice'><p>{OTHER}</div><ARTICLE data-x='a>b'>{BODY}<button>Go</button>{MENU}",
+    f"<form><div>{MENU}</div><div>{BODY}</div><div class=footer>{OTHER}</div></form>",
+    f"<div class='sidebar-left'><div class=content>{BODY}</div><div class=sidebar>{OTHER}</div>",
+    f"<nav>{MENU}</nav><article class='post comments-open'>{BODY}<p class=comment>{OTHER}",
+    f"{BODY}<div ID=commentList><p>{OTHER}</div>",
+    f"<div class=c1>{BODY}</div><div class=c2><h3>1 answer</h3><div><b>Ann</b><p>{OTHER}</div>",
+    f"<div>{OTHER}</div><div>{MENU}</div><div>{BODY}</div><div>&copy; {OTHER}</div>",
+    f"<table><tr><td>{MENU}<td>{BODY}<td><p>{OTHER}</table>",
+    f"<main><article>{BODY}</article><article><h3><a href=/x>More</a></h3><p>{OTHER}</article>",
+    f"<main><div>{BODY}</div><div><div><p>{OTHER}</div></div></main>",
+    f"<article>{BODY}<video src=x>Cannot be played.</video><ins class=ad>{OTHER}</ins></article>",
+]
+SPLIT_STORIES = [
+    f"<div><h1>Title</h1><p>{ONE}</div><div><p>{TWO}<p>{OTHER}</div>",
+    f"<div><h1>Title</h1><p>{OTHER}</div><div><div><p>{ONE}</div><div><p>{TWO}</div></div>",
+    f"<div class=part>{BODY}</div><div class=part><p>{OTHER}<p>End.</div>",
+    f"<div class=part>{BODY}</div><div class=part><p>{OTHER}</div>",
+    f"<div>{BODY}</div><section><h2>More</h2><p>{OTHER}</section>",
+    f"<div>{BODY}<ul><li>one<li>two<li>three</ul><p>End</div>",
+    f"<article><div>{BODY}</div><div><p>{OTHER}</div></article>",
+    f"<article>{BODY}</article><article><h1>Second</h1><p>{OTHER}</article>",
+    f"<article>{BODY}</article><article><h1>Second</h1><div><p>{ONE}<p>End.</div></article>",
+    f"<article>{BODY}<pre><span class=comment># a remark</span></pre></article>",
+]
+WITHOUT_STORY = [
+    f"<form><h1>Sign in</h1><p>{ONE}</form>",
+    f"<div class=main-header><h1>Site</h1>{MENU}</div><div class=footer><p>{ONE}</div>",
+    f"<aside><div class=content>{BODY}</div></aside>",
+    f"<div hidden><div class=content>{BODY}</div></div>",
 ]
 nodes = st.integers(0, 6)
 
@@ -60,6 +88,17 @@ def test_boilerplate_is_left_out(page, trained):
     assert main_text(page) == main_text(page, trained) == f"Title\n{ONE}\n{TWO}"
 
 
+@pytest.mark.parametrize("story", SPLIT_STORIES, ids=range(len(SPLIT_STORIES)))
+def test_story_in_several_elements_stays_whole(story, trained):
+    page, whole = f"<div>{MENU}</div>{story}", "\n".join(filter(None, re.split("<[^>]*>", story)))
+    assert main_text(page) == main_text(page, trained) == whole
+
+
+@pytest.mark.parametrize("page", WITHOUT_STORY, ids=range(len(WITHOUT_STORY)))
+def test_page_without_a_story_is_empty(page):
+    assert main_text(page) == ""
+
+
 def test_neighbours_decide_a_doubtful_block():
     doubtful = "<div>Short remark</div>"
     assert main_text(f"<div>{doubtful}</div>") == ""
