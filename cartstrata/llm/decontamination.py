@@ -29,7 +29,7 @@ from cartstrata.operators.joins import lookup, skew_join
 
 WINDOW_WORDS = 10
 
-# Takes about 130 MB as a hash table. A larger benchmark is joined by a shuffle instead.
+# At most two hash tables of about 130 MB. A larger benchmark is joined by a shuffle instead.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
 # Java looks listed characters up in a table, but tries ranges one by one, which is far slower.
@@ -45,17 +45,26 @@ def find_leaks(
 ) -> DataFrame:
     """Per contaminated document, its ``hit_words`` (places from 0) and ``item_ids``, both sorted.
 
-    The corpus is scanned once, against a broadcast set of the windows' hashes. Only the hits are
-    shuffled, and they count only if their words equal the window's.
+    The corpus is scanned once, against a broadcast set of the windows' hashes. A place is tried
+    only at the widths of windows that open as it does, so short items don't multiply the work.
+    Only the hits are shuffled, and they count only if their words equal the window's.
     """
     windows = settle(_benchmark_windows(benchmark, width))
     counts = dict(windows.groupBy(F.size("window")).count().collect())
+    widths = sorted(counts) or [width]
     hashes = windows.select(F.xxhash64("window").alias("hash"))
-    if sum(counts.values()) <= max_broadcast_windows:
+    places = _starts(keyed(docs).select(*DOCUMENT, _words()), F.lit(widths[0]))
+    is_small = sum(counts.values()) <= max_broadcast_windows
+    if is_small:
         hashes = F.broadcast(hashes)
-
-    widths = F.explode(F.lit(sorted(counts) or [width])).alias("width")
-    scanned = _windows(keyed(docs).select(*DOCUMENT, _words()).select("*", widths), DOCUMENT)
+    if len(widths) == 1:
+        places = places.withColumn("width", F.lit(widths[0]))
+    elif is_small:
+        places = _at_fitting_widths(places, windows, widths[0])
+    else:
+        places = places.withColumn("width", F.explode(F.lit(widths)))
+
+    scanned = _windows(places.where("start + width <= size(words)"), DOCUMENT)
     suspects = scanned.join(hashes, F.xxhash64("window") == F.col("hash"), "left_semi")
     occurrences = suspects.groupBy(*DOCUMENT, "window").agg(F.collect_set("start").alias("starts"))
     covered = F.transform("starts", lambda start: F.sequence(start, start + F.size("window") - 1))
@@ -119,7 +128,7 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
 def _benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), _words()).where("size(words) > 0")
     sized = items.withColumn("width", F.least(F.size("words"), F.lit(width)))
-    windows = _windows(sized, ["item_id"])
+    windows = _windows(_starts(sized, F.col("width")), ["item_id"])
     return windows.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
@@ -128,11 +137,23 @@ def _words() -> Column:
     return _once(F.regexp_extract_all(lowered, F.lit(_WORD), 0)).alias("words")
 
 
-def _windows(rows: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
-    """Each run of ``width`` of the ``words``. Generated code loops over them without copying."""
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("width"))).alias("start")
-    placed = rows.where("size(words) >= width").select("*", starts)
-    return placed.selectExpr(*keep, "start", "slice(words, start + 1, width) AS window")
+def _starts(rows: DataFrame, width: Column) -> DataFrame:
+    """Each ``start`` of so many of the ``words``. Generated code loops without copying them."""
+    starts = F.explode(F.sequence(F.lit(0), F.size("words") - width))
+    return rows.where(F.size("words") >= width).withColumn("start", starts)
+
+
+def _at_fitting_widths(places: DataFrame, windows: DataFrame, shortest: int) -> DataFrame:
+    """Each place once per ``width`` of the windows that share its first ``shortest`` words."""
+    openings = windows.selectExpr(
+        f"xxhash64(slice(window, 1, {shortest})) AS opening", "size(window) AS width"
+    )
+    fits = F.expr(f"xxhash64(slice(words, start + 1, {shortest})) = opening")
+    return places.join(F.broadcast(openings.distinct()), fits)
+
+
+def _windows(places: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
+    return places.selectExpr(*keep, "start", "slice(words, start + 1, width) AS window")
 
 
 def _once(value: Column) -> Column:

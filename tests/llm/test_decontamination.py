@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from hashlib import sha256
 
@@ -66,6 +67,31 @@ def test_leak_at_the_end_of_a_long_text(spark, limit):
     assert "Python" not in executed_plan(leaks) and "Arrow" not in executed_plan(leaks)
 
 
+@pytest.mark.parametrize("limit", [0, 10_000], ids=["shuffled", "broadcast"])
+def test_items_of_many_lengths_against_brute_force(spark, limit):
+    chance = random.Random(0)
+    texts = [chance.choices("abc", k=size) for size in range(60)]
+    items = [chance.choice(texts[20:])[-size:] for size in [*range(3, 14)] * 2]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        hits = [
+            (str(item_id), start + step)
+            for item_id, item in enumerate(items)
+            for window in (item[first : first + 10] for first in range(max(1, len(item) - 9)))
+            for start in range(len(text))
+            if text[start : start + len(window)] == window
+            for step in range(len(window))
+        ]
+        if hits:
+            item_ids, places = zip(*hits)
+            expected.append((doc_id, sorted(set(places)), sorted(set(item_ids))))
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    table = small_table(spark, list(enumerate(map(" ".join, items))), "item_id long, text string")
+    leaks = decontamination.find_leaks(docs, table, max_broadcast_windows=limit)
+    assert tuples(leaks.select("doc_id", "hit_words", "item_ids")) == expected
+
+
 def test_empty_tables(spark, items):
     assert decontamination.contamination_report(documents(spark, []), items).isEmpty()
     assert decontamination.remove_contaminated(documents(spark, LEAKY), items.limit(0)).count() == 4
