@@ -2,13 +2,14 @@
 
 Dynamic programming chooses the cuts that minimise the padding plus a penalty for each cut inside a
 document. The corpus is packed in shards of consecutive documents, side by side. Shards depend on
-the ids alone, so the result is the same however the input is stored or split.
+the rows alone, so the result is the same however the input is stored or split.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -16,15 +17,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartstrata.llm.arrays import bounds_of, distinct, ranges, to_binaries
 from cartstrata.llm.batches import CHUNK_BYTES, Columns, chunks, map_batches
 from cartstrata.llm.corpus import read_texts, text_or_empty
 from cartstrata.llm.tokenization import Encoder, worker_encoder
+from cartstrata.operators.joins import lookup
 from cartstrata.operators.ordered import OrderedRows
+from cartstrata.sources.scratch import small_table
 
 DOCS_PER_SHARD = 1024
 
@@ -71,8 +73,9 @@ def pack(
     A piece is ``length`` of its document's ``doc_tokens`` ids from ``start`` on, and lies at
     ``offset`` in its sequence. ``sequence_id`` rises with the documents' order, with gaps.
 
-    A null or empty text is just the end id. Every row is packed, repeated ones too; equal ids go
-    by text and null ids last. Other columns are ignored, and an empty table gives no rows.
+    A null or empty text is just the end id. Every row is packed, repeated ones too, and null ids
+    go last. Rows of one id go by text, after a hash has dealt them over the shards that they fill.
+    Other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = worker_encoder(docs.sparkSession, definition)
@@ -91,6 +94,8 @@ def pack(
         _with_shards(texts, docs_per_shard)
         .repartition("shard")
         .sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "text")
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+        .drop("copies")
     )
     return map_batches(ordered, run, _PIECE)
 
@@ -146,15 +151,55 @@ def best_cuts(places: list[int], penalties: list[int], length: int) -> list[int]
 
 
 def _with_shards(docs: DataFrame, docs_per_shard: int) -> DataFrame:
-    """Start a shard at every so many ids, by exact rank, so that any spread of ids works."""
+    """The documents with their ``shard``, and the number of ``copies`` that it gets of each.
+
+    A shard starts at every so many rows, by exact rank, so that any spread of ids works. An id that
+    starts several is dealt over all of them, even if its rows are copies of one text.
+    """
     step = max(docs_per_shard, -(-docs.count() // MAX_SHARDS))
-    ids = docs.select("doc_id").dropna().distinct()
-    ranked = OrderedRows.of(ids, ["doc_id"]).with_row_number("rank").result()
-    firsts = ranked.where((F.col("rank") - 1) % step == 0).select("doc_id").collect()
-    splits = sorted({float(row["doc_id"]) for row in firsts}) or [0.0]
-    bucketizer = Bucketizer(splits=[-np.inf, *splits, np.inf], inputCol="at", outputCol="shard")
-    placed = docs.withColumn("at", F.coalesce(F.col("doc_id").cast("double"), F.lit(np.inf)))
-    return bucketizer.transform(placed).selectExpr("int(shard) AS shard", "doc_id", "text")
+    firsts = _first_ids(docs, step)
+    placed = docs.withColumns({"shard": _last_shard(firsts), "copies": F.lit(1)})
+    crowded = [(doc_id, spread) for doc_id, spread in Counter(firsts).items() if spread > 1]
+    if not crowded:
+        return placed
+
+    spreads = F.broadcast(small_table(docs.sparkSession, crowded, "doc_id long, spread int"))
+    placed = lookup(placed, spreads, "doc_id", nulls_match=True)
+    dealt = (
+        placed.where("spread IS NOT NULL")
+        .groupBy("doc_id", "text", "shard", "spread")
+        .count()
+        .selectExpr("*", f"explode(sequence(0, (count - 1) div {step})) AS part")
+        .selectExpr(
+            "doc_id",
+            "text",
+            "int(shard - (pmod(xxhash64(text), spread) + part) % spread) AS shard",
+            f"int(least({step}, count - part * {step})) AS copies",
+        )
+    )
+    return placed.where("spread IS NULL").drop("spread").unionByName(dealt)
+
+
+def _first_ids(docs: DataFrame, step: int) -> list[int | None]:
+    """In the order of the ids, that of the first row and of every ``step``-th row after it."""
+    counts = OrderedRows.of(docs.groupBy("doc_id").count(), [F.asc_nulls_last("doc_id")])
+    started = f"(rows + {step - 1}) div {step} - (rows - count + {step - 1}) div {step} AS shards"
+    ranked = counts.with_running_sums({"rows": "count"}).result()
+    starters = ranked.selectExpr("rows", "doc_id", started).where("shards > 0").collect()
+    return [doc_id for _, doc_id, shards in sorted(starters) for _ in range(shards)]
+
+
+def _last_shard(firsts: list[int | None]) -> Column:
+    """How many shards start at or before ``doc_id``, by binary search."""
+    ids = F.from_json(F.lit(json.dumps(firsts)), "array<long>")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.get(ids, passed + stride - 1) <= F.col("doc_id")
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    strides = [1 << bit for bit in range(len(firsts).bit_length(), -1, -1)]
+    found = F.aggregate(F.lit(strides), F.lit(0), advance)
+    return F.when(F.col("doc_id").isNull(), len(firsts)).otherwise(found)
 
 
 def _encoded(

@@ -1,5 +1,6 @@
 import os
 import zlib
+from collections import Counter
 from itertools import combinations, groupby, pairwise
 from pathlib import Path
 
@@ -74,6 +75,28 @@ def test_sequences_spell_the_documents_in_order(spark, tokenizer):
     assert tuples(packing.pack(docs.repartition(5), file, layout, 40)) == tuples(pieces)
 
 
+@pytest.mark.parametrize(
+    "crowd",
+    [
+        [(None, prose(n, 4)) for n in range(400)],
+        [(300, "one row, sent again and again")] * 405,
+        [(2**62 + n, prose(n, 4)) for n in range(400)],
+    ],
+    ids=["null ids", "copies of a row", "ids that are equal as doubles"],
+)
+def test_a_third_of_the_rows_never_share_a_shard(spark, tokenizer, crowd):
+    rows = [(n, prose(n, 4)) for n in range(800)] + crowd
+    docs, file = documents(spark, rows), packing.default_tokenizer_file()
+    pieces = packing.pack(docs, file, docs_per_shard=40)
+    placed = tuples(pieces.select("sequence_id", "offset", "doc_id", "ids"))
+    assert max(Counter(number >> 32 for number, *_ in placed).values()) <= 3 * 40
+
+    found = [(doc_id, *np.frombuffer(ids, "<u4").tolist()) for *_, doc_id, ids in placed]
+    assert Counter(found) == Counter((doc_id, *ids_of(tokenizer, text)) for doc_id, text in rows)
+    assert [row[0] for row in found] == sorted((row[0] for row in rows), key=nulls_last)
+    assert tuples(packing.pack(docs.repartition(5), file, docs_per_shard=40)) == tuples(pieces)
+
+
 def test_sample_is_packed_tightly_and_cut_at_sentences(spark, sample, tokenizer):
     ids = {doc_id: ids_of(tokenizer, text) for doc_id, text in stored_texts(sample)}
     pieces = packing.packed_pieces(spark, sample).collect()
