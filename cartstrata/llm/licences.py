@@ -33,6 +33,7 @@ from cartstrata.llm.words import Words, hash_ngrams
 
 UNKNOWN = "unknown"
 MAX_PROSE_EXAMPLES = 2_000
+MAX_EXAMPLE_CHARACTERS = 2_000
 MIN_PROBABILITY = 0.7
 MIN_SIMILARITY = 0.7
 
@@ -89,16 +90,16 @@ def train_licence_model(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     max_prose_examples: int = MAX_PROSE_EXAMPLES,
+    max_example_characters: int = MAX_EXAMPLE_CHARACTERS,
 ) -> LicenceModel:
     """Learn the families of ``templates``, against a line each of ``max_prose_examples`` documents.
 
+    A line of over ``max_example_characters`` gives a stretch of that length, which bounds the fit.
     A quarter of the examples is held out to calibrate the probabilities, by temperature scaling
     (Guo et al., 2017). An empty corpus is fine, since some prose is built in.
     """
-    sample = hashed_sample(docs.select("doc_id", "text"), "doc_id", max_prose_examples)
-    lines = sample.select("doc_id", F.split("text", "\n").alias("lines")).dropna()
-    chosen = lines.selectExpr("lines[int(pmod(xxhash64(doc_id), size(lines)))]").collect()
-    prose = [*LOOKALIKES, *sorted(line for (line,) in chosen if not _MAY_BE_NOTICE.search(line))]
+    lines = _sample_lines(docs, max_prose_examples, max_example_characters)
+    prose = [*LOOKALIKES, *(line for line in lines if not _MAY_BE_NOTICE.search(line))]
 
     wordings = [text for texts in templates.values() for text in texts]
     words = Words.of_letters(pa.array([*wordings, *OTHER_NOTICES]))
@@ -160,6 +161,16 @@ def document_licences(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def _sample_lines(docs: DataFrame, count: int, width: int) -> list[str]:
+    """A line each of ``count`` documents, or ``width`` characters of it, all chosen by a hash."""
+    sample = hashed_sample(docs.select("doc_id", "text"), "doc_id", count).dropna()
+    lines = sample.select(F.xxhash64("doc_id").alias("draw"), F.split("text", "\n").alias("lines"))
+    chosen = lines.selectExpr("draw", "lines[int(pmod(draw, size(lines)))] AS line")
+    start = f"int(1 + pmod(draw, greatest(1, length(line) - {width:d} + 1)))"
+    stretches = chosen.selectExpr(f"substr(line, {start}, {width:d})")
+    return sorted(stretch for (stretch,) in stretches.collect())
+
+
 def _paragraphs(words: Words) -> np.ndarray:
     """A line feed ends a paragraph after a full stop or an empty line, but not in wrapped text."""
     breaks = words.places_of(b"\n")

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pytest
 
 from cartstrata.llm.licences import document_licences, scan_licences, train_licence_model
@@ -59,6 +61,19 @@ def test_odd_rows_and_empty_table(spark, model):
     assert notices(spark, train_licence_model(documents(spark, [])), []) == []
 
 
+def test_long_lines_do_not_swell_the_training_set(spark):
+    docs = documents(spark, [(n, prose(n, 15_000)) for n in range(40)])
+    tracemalloc.start()
+    try:
+        model = train_licence_model(docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 << 20
+    (found,) = notices(spark, model, [(1, f"{prose(50, 90)}\nReleased under the MIT License.")])
+    assert [notice.family for notice in found] == ["MIT"]
+
+
 def test_all_notices_of_a_corpus_are_found_and_nothing_else(spark, test_data):
     folder = str(test_data / "sf0.01")
     expected = [
