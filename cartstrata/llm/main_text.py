@@ -46,24 +46,28 @@ def train_block_classifier(
 
     It sees only their text and tag, so what it learns carries over to pages without such markup.
     ``stiffness`` holds it near the prior weights, which it keeps if there is nothing to learn from.
+    Spark counts the blocks by their features, rounded to tenths, and only those counts are
+    gathered: fewer than 40,000 rows, however long the pages are.
     """
 
     def labelled(htmls: pa.Array) -> tuple[np.ndarray, Columns]:
         blocks = [block for html in htmls.to_pylist() for block in text_blocks(html)]
         clear = [block for block in blocks if block.element.zone not in (PLAIN, MAIN)]
         rows = [[*_features(block), float(block.element.zone == ARTICLE)] for block in clear]
-        return np.zeros(len(rows), int), [rows]
+        return np.zeros(len(rows), int), [np.round(rows, 1).tolist()]
 
     sample = hashed_sample(pages.select("page_id", "html"), "page_id", max_pages)
-    rows = flat_map_texts(sample, labelled, "row array<double>", [], "html").toArrow()["row"]
+    blocks = flat_map_texts(sample, labelled, "row array<double>", [], "html")
+    kinds = blocks.groupBy("row").count().toArrow()
     prior = weights = np.array(PRIOR_WEIGHTS)
-    rows = rows.combine_chunks().flatten().to_numpy().reshape(-1, len(prior) + 1)
-    features, labels, pull = rows[:, :-1], rows[:, -1], 10 + stiffness * len(rows)
+    rows = kinds["row"].combine_chunks().flatten().to_numpy().reshape(-1, len(prior) + 1)
+    features, labels, counts = rows[:, :-1], rows[:, -1], kinds["count"].to_numpy()
+    counted, pull = features.T * counts, 10 + stiffness * counts.sum()
     # The logistic's curvature is at most a quarter, so steps by this bound never overshoot.
-    step = np.linalg.inv(features.T @ features / 4 + pull * np.eye(len(prior)))
+    step = np.linalg.inv(counted @ features / 4 + pull * np.eye(len(prior)))
     for _ in range(60):
         chances = (1 + np.tanh(features @ weights / 2)) / 2
-        weights = weights + step @ (features.T @ (labels - chances) - pull * (weights - prior))
+        weights = weights + step @ (counted @ (labels - chances) - pull * (weights - prior))
     return tuple(weights.round(4).tolist())
 
 

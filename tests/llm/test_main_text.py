@@ -127,6 +127,20 @@ def test_sample_pages_give_their_articles(spark, sample):
     assert tuples(page_texts(spark, sample)) == expected
 
 
+def test_training_gathers_kinds_of_blocks_not_the_blocks(spark, monkeypatch):
+    page = f"<nav>{MENU}</nav><article>" + f"<p>{ONE}" * 2_000
+    pages = small_table(spark, [(n, page) for n in range(5)], "page_id long, html string")
+    gathered, to_arrow = [], type(pages).toArrow
+
+    def watched(rows):
+        gathered.append(to_arrow(rows))
+        return gathered[-1]
+
+    monkeypatch.setattr(type(pages), "toArrow", watched)
+    assert train_block_classifier(pages) != PRIOR_WEIGHTS
+    assert [sorted(table["count"].to_pylist()) for table in gathered] == [[20, 10_000]]
+
+
 def test_odd_rows_and_empty_table(spark):
     long, deep = f"<p>{ONE}</p>" * 20_000 + MENU, "<div>" * 50_000 + f"<p>{ONE}"
     rows = [(None, None, "x"), (1, "", None), (2, long, "x"), (3, deep, "x"), (3, deep, "x")]
