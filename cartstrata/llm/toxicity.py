@@ -24,15 +24,18 @@ from cartstrata.llm.corpus import (
     read_table,
     read_texts,
     settle,
+    settle_sparse,
     shielding_columns,
     text_or_empty,
 )
 from cartstrata.llm.words import Words
+from cartstrata.sources.scratch import small_table
 
 FOLDS = 5
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 20_000
+MAX_OCCURRENCES = 5_000_000
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 _LEAST_RATE_RATIO = 8
@@ -81,13 +84,15 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
+    max_occurrences: int = MAX_OCCURRENCES,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     At most ``max_examples`` labels are used, half from each class, chosen by a hash. Spark picks
     the ``max_features`` features that lean most toward toxic documents, and only their occurrences
-    are gathered for the fit. Copies count once, as toxic if any is. Null labels and ids are
-    ignored. Without both classes, the model finds nothing toxic.
+    are gathered for the fit: at most ``max_occurrences``, so long texts mean fewer examples. Copies
+    count once, as toxic if any is. Null labels and ids are ignored. Without both classes, the model
+    finds nothing toxic.
     """
     examples = settle(_examples(docs, labels, max_examples))
     features = _telling_features(examples, max_features)
@@ -106,7 +111,7 @@ def train_toxicity(
         return [to_lists(to_lists(found, filled), np.searchsorted(filled, before[words.bounds]))]
 
     bags = map_texts(examples, occurrences, "bag array<array<int>>", ["order", "toxic"])
-    bags = bags.toArrow().sort_by("order")
+    bags = _within_budget(settle_sparse(bags), max_occurrences).toArrow().sort_by("order")
     weights = _fit(bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), len(features))
     return ToxicityModel(features[weights > 0], weights[weights > 0])
 
@@ -160,6 +165,16 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
 
 
+def _within_budget(bags: DataFrame, budget: int) -> DataFrame:
+    """Whole examples in their hashed order, each if its occurrences still fit in the budget."""
+    chosen = []
+    for order, size in sorted(bags.select("order", F.size(F.flatten("bag"))).collect()):
+        if size <= budget:
+            chosen.append([order])
+            budget -= size
+    return bags.join(F.broadcast(small_table(bags.sparkSession, chosen, "order long")), "order")
+
+
 def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     """Features that toxic documents use far more often, by the G-test (Dunning, 1993).
 

@@ -45,6 +45,24 @@ def test_nothing_to_learn_from(spark):
     assert toxicity.score_toxicity(documents(spark, []), untrained).isEmpty()
 
 
+def test_endless_tirades_do_not_swell_the_training_set(spark, monkeypatch):
+    rows = [(n, f"{prose(n, 45)} {insult(n) if n % 5 == 0 else ''}") for n in range(300)]
+    rows += [(n, f"{insult(n)}. " * 5_000) for n in range(300, 320, 5)]
+    labels = small_table(spark, [(n, int(n % 5 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    docs, gathered, fit = documents(spark, rows), [], toxicity._fit
+
+    def watched(bags, *rest):
+        gathered.append((len(bags), len(bags.flatten().flatten())))
+        return fit(bags, *rest)
+
+    monkeypatch.setattr(toxicity, "_fit", watched)
+    model = toxicity.train_toxicity(docs, labels, max_occurrences=2_000)
+    ((examples, occurrences),) = gathered
+    assert examples == 300 and occurrences <= 2_000
+    kept = tuples(toxicity.remove_toxic(docs, model).select("doc_id"))
+    assert kept == [(n,) for n, _ in rows if n % 5]
+
+
 def test_held_out_f1(spark, test_data):
     folder = str(test_data / "sf0.1")
     scores = toxicity.toxicity_scores(spark, folder).where("held_out")
