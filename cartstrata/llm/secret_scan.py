@@ -16,17 +16,28 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartstrata.llm.corpus import DOC_KEY, DOCUMENT, keyed, read_table, settle
+from cartstrata.llm.corpus import (
+    DOC_KEY,
+    DOCUMENT,
+    keyed,
+    read_table,
+    settle,
+    shielding_columns,
+    with_findings,
+)
 
 MAX_EXAMPLES = 100_000
 DICTIONARY_WORDS = 5_000
 THRESHOLD = 0.5
+MASK = "[SECRET]"
 
 _TOKEN = r"[A-Za-z0-9+/_-]"
+# An assigned value may hold an "@". Right after a colon, that ends the password of a URL instead.
 _CANDIDATE = (
     rf"(?<!{_TOKEN})(?:"
     r"""(?<=["'])[^\s"']{6,}+(?=["'])"""
-    r"""|(?<=[=:]|[=:] )[^\s"'@=:/][^\s"'@]{5,}+"""
+    r"""|(?<==|[=:] )[^\s"'=:/][^\s"']{5,}+"""
+    r"""|(?<=:)[^\s"'@=:/][^\s"'@]{5,}+"""
     rf"|{_TOKEN}{{16,}}+={{0,2}})"
 )
 _CONTEXT_CHARACTERS = 40
@@ -53,24 +64,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     Each has its ``doc_id``, ``path``, ``start`` in code points from 0, the ``value``, and the text
     just ``before`` and ``after`` it, up to the next candidate. Repeated rows give each one once.
     """
-    pattern = F.lit(_CANDIDATE)
-    found = (
-        keyed(docs.select("doc_id", F.col(path).cast("string").alias("path"), "text"))
-        .where(F.col("text").rlike(_CANDIDATE))
-        .withColumns(
-            {"values": F.regexp_extract_all("text", pattern, 0), "gaps": F.split("text", pattern)}
-        )
-        .select(*DOCUMENT, "path", "gaps", F.posexplode_outer("values").alias("number", "value"))
-        .selectExpr(
-            "* EXCEPT (gaps)",
-            f"right(gaps[number], {_CONTEXT_CHARACTERS}) AS before",
-            f"left(gaps[number + 1], {_CONTEXT_CHARACTERS}) AS after",
-            "length(gaps[number]) + length(value) AS advance",
-        )
-        .distinct()
-    )
-    end = F.sum("advance").over(Window.partitionBy(*DOCUMENT, "path").orderBy("number"))
-    return found.withColumn("start", end - F.length("value")).drop(DOC_KEY, "number", "advance")
+    return _numbered_candidates(docs, path).drop(DOC_KEY, "number")
 
 
 def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
@@ -120,6 +114,25 @@ def judge_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:
     return scored.withColumn("is_secret", F.col("probability") >= THRESHOLD)
 
 
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, path: str = "source", mask: str = MASK
+) -> DataFrame:
+    """All rows, with ``mask`` in place of each value that the forest takes for a secret.
+
+    Other texts, null ones too, and all other columns stay as they are. Rows with the same id and
+    text get the same result: a value goes if it is a secret under any of their paths.
+    """
+    verdicts = (
+        judge_candidates(_numbered_candidates(docs, path), model)
+        .groupBy(*DOCUMENT, "number")
+        .agg(F.max("is_secret").alias("is_secret"))
+        .groupBy(*DOCUMENT)
+        .agg(F.expr("sort_array(collect_list((number, is_secret))).is_secret AS _verdicts"))
+        .where("array_contains(_verdicts, true)")
+    )
+    return _masked(docs, settle(verdicts), mask)
+
+
 def secret_findings(
     spark: SparkSession, location: str, labelled: DataFrame | None = None
 ) -> DataFrame:
@@ -137,6 +150,41 @@ def secret_findings(
     )
 
 
+def _numbered_candidates(docs: DataFrame, path: str) -> DataFrame:
+    """The candidates with their document's key, and their ``number`` in its text."""
+    pattern = F.lit(_CANDIDATE)
+    found = (
+        keyed(docs.select("doc_id", F.col(path).cast("string").alias("path"), "text"))
+        .where(F.col("text").rlike(_CANDIDATE))
+        .withColumns(
+            {"values": F.regexp_extract_all("text", pattern, 0), "gaps": F.split("text", pattern)}
+        )
+        .select(*DOCUMENT, "path", "gaps", F.posexplode_outer("values").alias("number", "value"))
+        .selectExpr(
+            "* EXCEPT (gaps)",
+            f"right(gaps[number], {_CONTEXT_CHARACTERS}) AS before",
+            f"left(gaps[number + 1], {_CONTEXT_CHARACTERS}) AS after",
+            "length(gaps[number]) + length(value) AS advance",
+        )
+        .distinct()
+    )
+    end = F.sum("advance").over(Window.partitionBy(*DOCUMENT, "path").orderBy("number"))
+    return found.withColumn("start", end - F.length("value")).drop("advance")
+
+
+@shielding_columns
+def _masked(docs: DataFrame, verdicts: DataFrame, mask: str) -> DataFrame:
+    pattern = F.lit(_CANDIDATE)
+    values = F.zip_with(
+        F.regexp_extract_all("text", pattern, 0),
+        "_verdicts",
+        lambda value, is_secret: F.when(is_secret, F.lit(mask)).otherwise(value),
+    )
+    pieces = F.zip_with(F.split("text", pattern), values, lambda a, b: F.concat_ws("", a, b))
+    text = F.when(F.col("_verdicts").isNull(), F.col("text")).otherwise(F.array_join(pieces, ""))
+    return with_findings(docs, verdicts).withColumn("text", text).drop("_verdicts")
+
+
 def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     value, length = F.col("value"), F.greatest(F.length("value"), F.lit(4))
     before, after, path = (F.lower(F.concat_ws("", name)) for name in ("before", "after", "path"))

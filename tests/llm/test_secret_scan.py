@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartstrata.llm import secret_scan
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.support import executed_plan, tuples
+from tests.support import assert_same_rows, executed_plan, tuples
 
 
 def line(seed):
@@ -44,6 +44,31 @@ def test_candidates_are_located(spark):
         assert text[row.start - len(row.before) :].startswith(row.before + row.value + row.after)
 
 
+def test_passwords_with_an_at_sign_are_whole_candidates(spark):
+    # Credentials made up for the test.
+    text = "password=P@ssw0rd123 pwd: Tr0ub4dor@3 pin = @dm1n2024 db://me:s3cr3t!!@host"
+    found = secret_scan.find_candidates(with_path(documents(spark, [(1, text)])))
+    values = [value for _, value in tuples(found.select("start", "value"))]
+    assert values == ["P@ssw0rd123", "Tr0ub4dor@3", "@dm1n2024", "s3cr3t!!"]
+
+
+def test_redaction_masks_the_secrets_and_nothing_else(spark, corpus):
+    labelled = spark.read.parquet(f"{corpus}/findings.parquet")
+    model = secret_scan.train_secret_model(labelled, ["insert", "your", "value", "before"])
+    lines = [line(seed) for seed in range(1000, 1004)]
+    text = masked = "\U0001f600 " + "\n".join(lines)
+    for secret in (lines[0].split("'")[1], lines[2].split("token: ")[1][:40]):
+        masked = masked.replace(secret, secret_scan.MASK)
+
+    def table(first):
+        return with_path(documents(spark, [(1, first), (1, first), (None, first), *ODD_ROWS]))
+
+    redacted = secret_scan.redact_secrets(table(text), model)
+    assert_same_rows(redacted, table(masked))
+    assert not [word for word in ("Python", "Arrow", "UDF") if word in executed_plan(redacted)]
+    assert secret_scan.redact_secrets(table(text).limit(0), model).isEmpty()
+
+
 def test_forest_removes_false_positives_from_held_out_lines(spark, corpus):
     findings = secret_scan.secret_findings(spark, corpus)
     verdicts = dict(tuples(findings.select("doc_id", "is_secret")))
