@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
-from itertools import product
+from itertools import pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,8 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
     allowed = _allowed_edits(max(len(one), len(other)), min_similarity)
     if abs(len(one) - len(other)) > allowed:
         return False
-    if _word_edits(one, other) <= allowed:
+    left, right = one.split(" "), other.split(" ")
+    if _word_edits(left, right) <= allowed or _anchored_edits(left, right) <= allowed:
         return True
     # Cutting as much from the end of both texts never raises their distance, so unrelated texts
     # are ruled out by a ninth of the table. The whole texts decide in any other case.
@@ -67,9 +71,8 @@ def _allowed_edits(length: int | np.ndarray, min_similarity: float) -> float | n
     return (length * (1 - min_similarity) + 1e-6) // 1
 
 
-def _word_edits(one: str, other: str) -> int:
+def _word_edits(left: list[str], right: list[str]) -> int:
     """The cost of a greedy alignment of whole words, which is never below the edit distance."""
-    left, right = one.split(" "), other.split(" ")
     i = j = cost = 0
     while i < len(left) and j < len(right):
         if left[i] == right[j]:
@@ -84,6 +87,34 @@ def _word_edits(one: str, other: str) -> int:
     return cost + _characters(left[i:]) + _characters(right[j:])
 
 
+def _anchored_edits(left: list[str], right: list[str]) -> int:
+    """The same bound, summed between anchors, so that a long insertion doesn't derail the rest.
+
+    As in patience diff, the anchors are the longest chain of phrases that both texts hold just
+    once and in the same order.
+    """
+    mine, theirs = _single_phrases(left), _single_phrases(right)
+    ends, before = [], {}
+    for anchor in ((place, theirs[phrase]) for phrase, place in mine.items() if phrase in theirs):
+        length = bisect_left(ends, anchor[1], key=itemgetter(1))
+        before[anchor] = ends[length - 1] if length else None
+        ends[length : length + 1] = [anchor]
+
+    corners, anchor = [(len(left), len(right))], ends[-1] if ends else None
+    while anchor:
+        corners.append(anchor)
+        anchor = before[anchor]
+    stretches = pairwise([(0, 0), *reversed(corners)])
+    return sum(_word_edits(left[i:i_end], right[j:j_end]) for (i, j), (i_end, j_end) in stretches)
+
+
+def _single_phrases(words: list[str]) -> dict[tuple[str, ...], int]:
+    """The runs of three words that occur once, with their places, in order."""
+    phrases = list(zip(words, words[1:], words[2:]))
+    counts = Counter(phrases)
+    return {phrase: place for place, phrase in enumerate(phrases) if counts[phrase] == 1}
+
+
 def _characters(words: list[str]) -> int:
     return sum(map(len, words)) + len(words)
 

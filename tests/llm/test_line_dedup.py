@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartstrata.llm import line_dedup
+from cartstrata.llm import edit_distance, line_dedup
 from cartstrata.llm.corpus import keyed
 from cartstrata.llm.edit_distance import is_similar, levenshtein, similar_pairs
 from tests.llm.corpora import ODD_ROWS, documents, edited, groups_of, prose
@@ -34,6 +34,13 @@ def test_similarity_equals_the_textbook(one, other, tenths):
     assert is_similar(one, other, tenths / 10) == expected
 
 
+def test_long_lines_with_moved_passages_need_no_distance_table(monkeypatch):
+    monkeypatch.delattr(edit_distance, "levenshtein")
+    opening, moved, rest = prose(1, 30_000), prose(2, 1_000), prose(3, 30_000)
+    revised = f"{prose(4, 50)} {edited(opening, 0, 300)} {rest} {moved}"
+    assert is_similar(f"{opening} {moved} {rest}", revised, 0.8)
+
+
 @settings(deadline=None)
 @given(st.lists(lines, min_size=1, max_size=12))
 def test_tile_search_joins_all_that_is_similar(texts):
