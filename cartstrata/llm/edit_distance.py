@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise, product
+from math import inf
 from operator import itemgetter
 
 import numpy as np
@@ -14,20 +15,21 @@ import pyarrow as pa
 # How many words to skip on either side when looking for where two texts agree again.
 _SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
 _TRIGRAM_BINS = 2039
+# Up to this length, the distance itself costs less than looking for anchors.
+_LONG_TEXT = 4_000
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
     """Whether one less the Levenshtein distance over the longer length reaches the threshold."""
-    allowed = _allowed_edits(max(len(one), len(other)), min_similarity)
+    allowed = allowed_edits(max(len(one), len(other)), min_similarity)
     if abs(len(one) - len(other)) > allowed:
         return False
     left, right = one.split(" "), other.split(" ")
-    if _word_edits(left, right) <= allowed or _anchored_edits(left, right) <= allowed:
+    if _word_edits(left, right, allowed) <= allowed:
         return True
-    # Cutting as much from the end of both texts never raises their distance, so unrelated texts
-    # are ruled out by a ninth of the table. The whole texts decide in any other case.
-    cuts = 2 * min(len(one), len(other)) // 3, 0
-    return all(levenshtein(one[: len(one) - n], other[: len(other) - n]) <= allowed for n in cuts)
+    if len(one) > _LONG_TEXT and _anchored_edits(left, right) <= allowed:
+        return True
+    return levenshtein(one, other, allowed) <= allowed
 
 
 def similar_pairs(
@@ -44,7 +46,7 @@ def similar_pairs(
         others = np.flatnonzero(in_question[one] & (groups != groups[one]))
         longer = np.maximum(lengths[one], lengths[others])
         lost = longer - 2 - np.minimum(trigrams[one], trigrams[others]).sum(axis=1)
-        possible = lost <= 3 * _allowed_edits(longer, min_similarity)
+        possible = lost <= 3 * allowed_edits(longer, min_similarity)
         for other in others[possible][np.argsort(lost[possible])]:
             are_apart = groups[one] != groups[other]
             if are_apart and is_similar(lines[one], lines[other], min_similarity):
@@ -52,29 +54,39 @@ def similar_pairs(
                 yield one, other
 
 
-def levenshtein(one: str, other: str) -> int:
-    """The edit distance, with a whole column of its table in one integer (Myers, 1999)."""
+def levenshtein(one: str, other: str, limit: float = inf) -> int:
+    """The edit distance, with a whole column of its table in one integer (Myers, 1999).
+
+    Beyond ``limit``, any number above that is returned: the table never falls along a diagonal,
+    so the work ends as soon as the diagonal of the last cell has passed the limit.
+    """
     places: dict[str, int] = {}
     for place, character in enumerate(one):
         places[character] = places.get(character, 0) | 1 << place
     rises = column = (1 << len(one)) - 1
     falls = 0
-    for character in other:
+    for done, character in enumerate(other, start=1):
         matches = places.get(character, 0) | falls
         level = ((matches & rises) + rises ^ rises | matches) & column
         gains = (falls | column ^ (level | rises)) << 1 | 1
         rises, falls = ((rises & level) << 1 | column ^ (level | gains)) & column, gains & level
+        if done % 16 == 0 and (row := done + len(one) - len(other)) > 0:
+            above = (1 << row) - 1
+            least = done + (rises & above).bit_count() - (falls & above).bit_count()
+            if least > limit:
+                return least
     return len(other) + rises.bit_count() - falls.bit_count()
 
 
-def _allowed_edits(length: int | np.ndarray, min_similarity: float) -> float | np.ndarray:
+def allowed_edits(length: int | np.ndarray, min_similarity: float) -> float | np.ndarray:
+    """The greatest distance at which texts are similar, by the length of the longer."""
     return (length * (1 - min_similarity) + 1e-6) // 1
 
 
-def _word_edits(left: list[str], right: list[str]) -> int:
+def _word_edits(left: list[str], right: list[str], limit: float = inf) -> int:
     """The cost of a greedy alignment of whole words, which is never below the edit distance."""
     i = j = cost = 0
-    while i < len(left) and j < len(right):
+    while i < len(left) and j < len(right) and cost <= limit:
         if left[i] == right[j]:
             i, j = i + 1, j + 1
             continue

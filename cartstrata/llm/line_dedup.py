@@ -5,15 +5,17 @@ A line is normalised to its lower-case words of letters and digits. Its SimHash
 than that agree in a whole block. Two lines are linked if they agree in a block and their edit
 similarity reaches a threshold. Of each connected group, only the first occurrence stays.
 
-Blocks are so wide that unrelated lines don't meet even in a trillion. To keep such blocks stable,
-the projections are sparse (Li, Hastie and Church, 2006): only a third of the words vote in each
-block, so a changed word leaves the others as they were.
+The projections are sparse (Li, Hastie and Church, 2006): each block ranks the words by another
+hash, and only the first few vote, so a block survives changes to all other words. A line too short
+for that also gets a block for each way to delete characters from it, which finds its pairs exactly.
+For longer lines the search is probabilistic, and needs similar lines to share most of their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,15 @@ from pyspark.sql import functions as F
 from cartstrata.llm.arrays import (
     bounds_of,
     distinct,
+    from_binaries,
     from_lists,
+    is_new,
     mix,
     owners,
     ranges,
-    rows_to_lists,
     seeds,
+    sums,
+    to_binaries,
     to_lists,
 )
 from cartstrata.llm.batches import Columns, flat_map_texts, map_batches
@@ -43,7 +48,7 @@ from cartstrata.llm.corpus import (
     shielding_columns,
     with_findings,
 )
-from cartstrata.llm.edit_distance import is_similar, similar_pairs
+from cartstrata.llm.edit_distance import allowed_edits, is_similar, similar_pairs
 from cartstrata.llm.linking import bridging_links, connected_groups, verified_links, with_roots
 from cartstrata.llm.sieve import Sieve
 from cartstrata.llm.words import LETTER, Words, hash_runs
@@ -51,12 +56,20 @@ from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import skew_join
 
 MIN_SIMILARITY = 0.8
-BLOCKS = 8
-BLOCK_BITS = 48
+BLOCKS = 32
+BLOCK_BITS = 56
 
-# Further thirds of a line's words vote until they hold this many bytes. A few short words would
-# give a block that countless unrelated lines share.
-_QUORUM_BYTES = 24
+# Words vote until they hold this many bytes, or this share of a shorter line. A few short words
+# would give a block that countless unrelated lines share.
+_QUORUM_BYTES = 22
+_QUORUM_SHARE = 0.45
+_LEAST_QUORUM = 10
+
+# Lines up to this length always meet if they are this few edits apart: all that 0.8 allows.
+_SHORT_LINE = 19
+_SHORT_EDITS = 3
+
+_KEYS_PER_SORT = 1 << 20
 
 # A block of the exact check holds about this many characters, and at most 256 lines.
 _BLOCK_CHARACTERS = 1 << 18
@@ -79,7 +92,7 @@ def remove_repeated_lines(
     """
     texts = keyed(docs.select("doc_id", "text"))
     order = [F.asc_nulls_last("doc_id"), DOC_KEY, "line_no"]
-    firsts = settle(keep_first(line_fingerprints(texts), ["node"], order))
+    firsts = settle(keep_first(line_fingerprints(texts, min_similarity), ["node"], order))
     groups = _similar_lines(texts, firsts, min_similarity)
     survivors = keep_first(with_roots(firsts.drop("blocks"), groups), ["root"], order)
     kept = settle(survivors.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("_kept")))
@@ -102,10 +115,11 @@ def remove_repeated_lines(
     )
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
+def line_fingerprints(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Per line with words: its ``line_no``, the hash ``node`` of its words, and its ``blocks``."""
     columns = "line_no int, node long, blocks array<long>"
-    return flat_map_texts(docs, _fingerprint, columns, DOCUMENT)
+    fingerprint = partial(_fingerprint, min_similarity=min_similarity)
+    return flat_map_texts(docs, fingerprint, columns, DOCUMENT)
 
 
 def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -119,10 +133,9 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, min_similarity: float) ->
     Each line is first compared with one pivot per block, which is linear even if a third of all
     lines share that block. Only where a block then still holds several groups do these meet.
     """
-    keys = lines.select("node", F.explode("blocks").alias("crowd"))
-    sized = keys.groupBy("crowd").agg(F.min("node").alias("other"), F.count("*").alias("size"))
+    shared = settle(_keys_among(lines, Sieve.of(_repeated_keys(lines), "crowd")))
+    sized = shared.groupBy("crowd").agg(F.min("node").alias("other"), F.count("*").alias("size"))
     pivots = settle_sparse(sized.where("size > 1").drop("size"))
-    shared = _keys_among(lines, Sieve.of(pivots, "crowd"))
     members = settle_sparse(skew_join(shared, pivots, "crowd"))
     texts = settle(_texts_of(docs, Sieve.of(members, "node")))
 
@@ -137,12 +150,34 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, min_similarity: float) ->
     return connected_groups(groups.union(bridging_links(crowds, texts, search, _BLOCK_CHARACTERS)))
 
 
+def _repeated_keys(lines: DataFrame) -> DataFrame:
+    """The blocks that several lines have. They are shuffled as packed bytes, not as a row each."""
+    total = lines.agg(F.sum(F.size("blocks"))).first()[0] or 0
+    shares = 1 + total // _KEYS_PER_SORT
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            keys = np.sort(from_lists(batch["blocks"])[0])
+            # Two copies show that a key repeats, so a very common one doesn't swell its share.
+            keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
+            share = keys // ((BLOCKS << BLOCK_BITS) // shares)
+            starts = np.flatnonzero(is_new(share))
+            yield share[starts], to_binaries(keys, np.append(starts, len(keys)))
+
+    def repeated(share: pa.Table) -> pa.Table:
+        keys = np.sort(from_binaries(share["keys"].combine_chunks(), "i8")[0])
+        return pa.table({"crowd": distinct(keys[~is_new(keys)])})
+
+    dealt = map_batches(lines.select("blocks"), deal, "share long, keys binary")
+    return dealt.groupBy("share").applyInArrow(repeated, "crowd long")
+
+
 def _keys_among(lines: DataFrame, shared: Sieve) -> DataFrame:
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            blocks, _ = from_lists(batch["blocks"])
+            blocks, bounds = from_lists(batch["blocks"])
             chosen = np.flatnonzero(shared.passes(blocks))
-            yield batch["node"].take(chosen // BLOCKS), blocks[chosen]
+            yield batch["node"].take(np.searchsorted(bounds, chosen, "right") - 1), blocks[chosen]
 
     return map_batches(lines.select("node", "blocks"), sift, "node long, crowd long")
 
@@ -157,47 +192,93 @@ def _texts_of(docs: DataFrame, wanted: Sieve) -> DataFrame:
         nodes, firsts = np.unique(hashes, return_index=True)
         is_wanted = wanted.passes(nodes)
         starts, sizes = lines[firsts[is_wanted]], np.diff(lines)[firsts[is_wanted]]
-        spelt = to_lists(words.strings(ranges(starts, sizes)), bounds_of(sizes))
-        return words.text_at(words.starts[starts]), [nodes[is_wanted], pc.binary_join(spelt, " ")]
+        spelt = _spelt(words, starts, sizes)
+        return words.text_at(words.starts[starts]), [nodes[is_wanted], spelt]
 
     lines = flat_map_texts(docs, read, "node long, payload string", []).dropDuplicates(["node"])
     return lines.withColumn("weight", F.greatest(F.length("payload"), F.lit(_LEAST_WEIGHT)))
 
 
-def _fingerprint(texts: pa.Array) -> tuple[np.ndarray, Columns]:
+def _spelt(words: Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pc.binary_join(to_lists(words.strings(ranges(starts, sizes)), bounds_of(sizes)), " ")
+
+
+def _fingerprint(texts: pa.Array, min_similarity: float) -> tuple[np.ndarray, Columns]:
     words = Words.of_letters(texts)
     breaks, hashes = words.places_of(b"\n"), words.hashes()
     lines = words.split_at(breaks)
     starts = words.starts[lines[:-1]]
     origins = words.text_at(starts)
     numbers = np.searchsorted(breaks, starts) - np.searchsorted(breaks, words.offsets)[origins]
-    blocks = _simhash(hashes, words.ends - words.starts, lines)
-    return origins, [numbers, hash_runs(hashes, lines).view(np.int64), rows_to_lists(blocks)]
+    voted = _simhash(hashes, words.ends - words.starts, lines)
+    short, remnants = _remnants(words, lines, min_similarity)
+    blocks = np.insert(voted.ravel(), BLOCKS * (short + 1), remnants)
+    bounds = bounds_of(BLOCKS + np.bincount(short, minlength=len(starts)))
+    return origins, [numbers, hash_runs(hashes, lines).view(np.int64), to_lists(blocks, bounds)]
 
 
 def _simhash(hashes: np.ndarray, sizes: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """Each line's blocks, each with its own number above its bits. A repeated word votes once."""
-    count = len(lines) - 1
-    words = hashes >> np.uint64(32) << np.uint64(8) | np.minimum(sizes, 255).view(np.uint64)
+    """Each line's blocks, each with its own number above its bits. A repeated word votes once.
+
+    A word's rank is a hash over its size, so it votes about as often as changing it costs edits.
+    """
+    count, size_bits = len(lines) - 1, np.uint64(8)
+    words = hashes >> np.uint64(32) << size_bits | np.minimum(sizes, 255).view(np.uint64)
     entries = distinct(owners(lines).view(np.uint64) << _WORD_BITS | words)
-    line, words = (entries >> _WORD_BITS).view(np.int64), entries % (np.uint64(1) << _WORD_BITS)
-    sizes = words.astype(np.uint8).astype(np.float64)
-    thirds = np.ascontiguousarray((mix(words).view(np.uint8) % 3).reshape(-1, 8).T)
-    cells = 3 * line
+    line, words = entries >> _WORD_BITS, mix(entries % (np.uint64(1) << _WORD_BITS))
+    # No word makes a quorum alone, or all lines that hold the same long one would meet.
+    sizes = np.minimum(entries.astype(np.uint8), _QUORUM_BYTES // 2).astype(np.int64)
+    bounds = bounds_of(np.bincount(line.view(np.int64), minlength=count))
+    firsts, totals = bounds[:-1], sums(sizes, bounds)
+    quorum = np.ceil(_QUORUM_SHARE * totals).astype(np.int64).clip(_LEAST_QUORUM, _QUORUM_BYTES)
+    quorum = np.minimum(quorum, totals)
+    frame = line << _WORD_BITS | sizes.view(np.uint64)
+    scale = (256 // sizes).view(np.uint64) << size_bits
 
     blocks = np.empty((count, BLOCKS), np.int64)
-    for number, (third, seed) in enumerate(zip(thirds, seeds(BLOCKS), strict=True)):
-        held = np.bincount(cells + third, sizes, 3 * count).reshape(-1, 3).cumsum(axis=1)
-        last_third = (held < _QUORUM_BYTES).sum(axis=1, dtype=np.uint8)
-        voters = np.flatnonzero(third <= last_third[line])
-        majority = _majority(mix(words[voters] ^ seed), np.bincount(line[voters], minlength=count))
-        blocks[:, number] = majority % (1 << BLOCK_BITS) + (number << BLOCK_BITS)
+    for number, seed in enumerate(seeds(BLOCKS) | np.uint64(1)):
+        ranked = np.sort((words * seed >> np.uint64(40)) * scale | frame)
+        held = bounds_of(ranked.view(np.int64) & 255)
+        turnout = np.searchsorted(held, held[firsts] + quorum) - firsts
+        votes = mix(ranked[ranges(firsts, turnout)] % (np.uint64(1) << _WORD_BITS) ^ seed)
+        blocks[:, number] = _majority(votes, turnout) % (1 << BLOCK_BITS) + (number << BLOCK_BITS)
     return blocks
 
 
+def _remnants(words: Words, lines: np.ndarray, min_similarity: float) -> tuple[np.ndarray, ...]:
+    """Numbers of short lines, each with a hash of what some deletions leave of that line.
+
+    Two lines within ``k`` edits have a remnant in common that is ``k`` shorter than the longer.
+    """
+    counts = np.diff(lines)
+    # A character takes at most four bytes.
+    few = np.flatnonzero(sums(words.ends - words.starts, lines) <= 4 * (_SHORT_LINE + 1 - counts))
+    texts = _spelt(words, lines[few], counts[few]).to_pylist()
+    found = [np.empty(0, np.uint64)] * (len(few) + 1)
+    for place, text in enumerate(texts):
+        if len(text) <= _SHORT_LINE:
+            codes = mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64))
+            found[place] = distinct(_remnant_weights(len(text), min_similarity) @ codes)
+    keys = mix(np.concatenate(found)) % np.uint64(BLOCKS << BLOCK_BITS)
+    return np.repeat(few, [len(own) for own in found[:-1]]), keys.view(np.int64)
+
+
+@cache
+def _remnant_weights(length: int, min_similarity: float) -> np.ndarray:
+    """Per remnant of a line, a factor for the new place of each character; 0 if it is deleted."""
+    longer = range(length, _SHORT_LINE + 1)
+    sizes = {n - min(int(allowed_edits(n, min_similarity)), _SHORT_EDITS) for n in longer}
+    choices = [kept for size in sizes for kept in combinations(range(length), size)]
+    weights, factors = np.zeros((len(choices), length), np.uint64), seeds(length)
+    for row, kept in zip(weights, choices, strict=True):
+        row[list(kept)] = factors[: len(kept)]
+    return weights
+
+
 def _majority(votes: np.ndarray, turnout: np.ndarray) -> np.ndarray:
-    """Per non-empty list of 64-bit votes, the bits that most of them set; the first breaks ties.
+    """Per non-empty list of 64-bit votes, the bits that most of them set.
 
+    A hash of all the votes breaks ties, or the second of two voters would have no say.
     Every bit gets a byte, and eight bytes are added at once, in runs too short to overflow one.
     """
     bits = np.unpackbits(votes.view(np.uint8)).reshape(-1, 64)
@@ -208,5 +289,6 @@ def _majority(votes: np.ndarray, turnout: np.ndarray) -> np.ndarray:
     ayes = per_run[first_runs].astype(np.int32)
     for long in np.flatnonzero(runs > 1):
         ayes[long] = per_run[first_runs[long] :][: runs[long]].sum(axis=0)
-    wins = 2 * ayes + bits[firsts] > turnout[:, None].astype(np.int32)
+    casting = np.unpackbits(mix(np.add.reduceat(votes, firsts)).view(np.uint8)).reshape(-1, 64)
+    wins = 2 * ayes + casting > turnout[:, None].astype(np.int32)
     return np.packbits(wins).view(np.int64)

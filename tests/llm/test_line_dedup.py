@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -34,6 +35,14 @@ def test_similarity_equals_the_textbook(one, other, tenths):
     assert is_similar(one, other, tenths / 10) == expected
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.text("ab ", min_size=17), st.text("ab ", min_size=17), st.integers(-6, 2))
+def test_limited_distance_is_exact_up_to_its_limit(one, other, slack):
+    distance = textbook_distance(one, other)
+    found = levenshtein(one, other, distance + slack)
+    assert found == distance or distance + slack < found < distance
+
+
 def test_long_lines_with_moved_passages_need_no_distance_table(monkeypatch):
     monkeypatch.delattr(edit_distance, "levenshtein")
     opening, moved, rest = prose(1, 30_000), prose(2, 1_000), prose(3, 30_000)
@@ -92,6 +101,34 @@ def test_groups_equal_brute_force_and_catch_changed_words(spark, monkeypatch):
     assert kept[:100] == list(range(100)) and sum(100 <= n < 200 for n in kept) <= 5
 
 
+def removed_by_operator_and_all_pairs(spark, texts, percent):
+    docs = documents(spark, enumerate(texts))
+    one, other = (docs.selectExpr(f"doc_id AS {n}_id", f"text AS {n}") for n in "ab")
+    allowed = f"int(greatest(length(a), length(b)) * {100 - percent} div 100)"
+    pairs = one.crossJoin(other).where(f"a_id < b_id AND levenshtein(a, b, {allowed}) >= 0")
+    groups = groups_of(tuples(pairs.select("a_id", "b_id")))
+    cut = line_dedup.remove_repeated_lines(docs, percent / 100).where("lines_removed = 1")
+    removed = {doc_id for (doc_id,) in tuples(cut.select("doc_id"))}
+    return removed, {n for n, group in groups.items() if n != min(group)}
+
+
+@pytest.mark.parametrize("percent", [80, 90, 95])
+def test_lines_with_several_changed_words_are_found(spark, monkeypatch, percent):
+    monkeypatch.setattr(line_dedup, "_KEYS_PER_SORT", 1_000)
+    originals = [prose(seed, 12 + seed % 49).replace(".", "") for seed in range(120)]
+    texts = originals + [edited(text, n, 2 + n % 5) for n, text in enumerate(originals)]
+    removed, expected = removed_by_operator_and_all_pairs(spark, texts, percent)
+    assert expected and removed <= expected and len(removed) >= 0.99 * len(expected)
+
+
+def test_short_lines_equal_all_pairs(spark):
+    originals = [prose(seed, 3)[: 3 + seed % 16].strip() for seed in range(160)]
+    changes = (lambda t: f"x{t[1:]}", lambda t: f"{t[1:]}é", lambda t: f"x{t[1:4]}y{t[4:-1]}z")
+    texts = originals + [changes[n % 3](text) for n, text in enumerate(originals)]
+    removed, expected = removed_by_operator_and_all_pairs(spark, texts, 80)
+    assert expected and removed == expected
+
+
 def test_odd_rows_and_empty_table(spark):
     cleaned = tuples(line_dedup.remove_repeated_lines(documents(spark, ODD_ROWS)))
     assert Counter(row[:2] for row in cleaned) == Counter(ODD_ROWS)
