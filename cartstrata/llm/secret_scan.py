@@ -41,6 +41,8 @@ _CANDIDATE = (
     rf"|{_TOKEN}{{16,}}+={{0,2}})"
 )
 _CONTEXT_CHARACTERS = 40
+# A candidate has at least six characters, so this many gaps and candidates always fill a context.
+_CONTEXT_PIECES = 2 * -(-_CONTEXT_CHARACTERS // 6)
 
 # What the neighbouring words, the value's own start and the path commonly say.
 _SECRET_WORDS = "secret|token|passw|pwd|key|credential|auth(?!or\\b)|bearer|://\\w+:$"
@@ -62,7 +64,7 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Quoted values, assigned values and long tokens: the rows that people label ``is_secret``.
 
     Each has its ``doc_id``, ``path``, ``start`` in code points from 0, the ``value``, and the text
-    just ``before`` and ``after`` it, up to the next candidate. Repeated rows give each one once.
+    just ``before`` and ``after`` it, other candidates included. Repeated rows give each one once.
     """
     return _numbered_candidates(docs, path).drop(DOC_KEY, "number")
 
@@ -153,18 +155,23 @@ def secret_findings(
 def _numbered_candidates(docs: DataFrame, path: str) -> DataFrame:
     """The candidates with their document's key, and their ``number`` in its text."""
     pattern = F.lit(_CANDIDATE)
+    # Contexts are joined from nearby pieces, since a substring walks the text from its beginning.
+    reach = f"least(2 * number + 1, {_CONTEXT_PIECES})"
+    earlier = f"slice(pieces, 2 * number + 2 - {reach}, {reach})"
+    later = f"slice(pieces, 2 * number + 3, {_CONTEXT_PIECES})"
     found = (
         keyed(docs.select("doc_id", F.col(path).cast("string").alias("path"), "text"))
         .where(F.col("text").rlike(_CANDIDATE))
         .withColumns(
             {"values": F.regexp_extract_all("text", pattern, 0), "gaps": F.split("text", pattern)}
         )
-        .select(*DOCUMENT, "path", "gaps", F.posexplode_outer("values").alias("number", "value"))
+        .withColumn("pieces", F.flatten(F.zip_with("gaps", "values", lambda a, b: F.array(a, b))))
+        .select(*DOCUMENT, "path", "pieces", F.posexplode_outer("values").alias("number", "value"))
         .selectExpr(
-            "* EXCEPT (gaps)",
-            f"right(gaps[number], {_CONTEXT_CHARACTERS}) AS before",
-            f"left(gaps[number + 1], {_CONTEXT_CHARACTERS}) AS after",
-            "length(gaps[number]) + length(value) AS advance",
+            "* EXCEPT (pieces)",
+            f"right(array_join({earlier}, ''), {_CONTEXT_CHARACTERS}) AS before",
+            f"left(array_join({later}, ''), {_CONTEXT_CHARACTERS}) AS after",
+            "length(pieces[2 * number]) + length(value) AS advance",
         )
         .distinct()
     )

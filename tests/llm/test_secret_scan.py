@@ -44,6 +44,16 @@ def test_candidates_are_located(spark):
         assert text[row.start - len(row.before) :].startswith(row.before + row.value + row.after)
 
 
+def test_context_reaches_across_other_candidates(spark):
+    # Credentials made up for the test.
+    texts = [f"GITHUB_CLIENT_SECRET={'0f' * 16}", 'é {"api_key": "hunter22"}', '"abcdef' * 30]
+    found = secret_scan.find_candidates(with_path(documents(spark, enumerate(texts)))).collect()
+    assert len(found) == 2 + 2 + 29
+    for row in found:
+        text, end = texts[row.doc_id], row.start + len(row.value)
+        assert (row.before, row.after) == (text[: row.start][-40:], text[end:][:40])
+
+
 def test_passwords_with_an_at_sign_are_whole_candidates(spark):
     # Credentials made up for the test.
     text = "password=P@ssw0rd123 pwd: Tr0ub4dor@3 pin = @dm1n2024 db://me:s3cr3t!!@host"
