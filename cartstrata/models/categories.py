@@ -26,23 +26,35 @@ _GOLDEN_SECTION = 0.618034
 def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     """Add to ``products`` the ``predicted_category`` learned from each ``known_category``.
 
+    This is Gaussian naive Bayes over all categories. It leaves out a product's missing measures,
+    and its variances are pooled, so a category with two products cannot claim certainty.
+
     The model is two tables, so any number of categories works. Grids over every subset of the
-    measures nominate the commonest category of each cell that a product falls into. Gaussian naive
-    Bayes then picks among the nominees. It leaves out a product's missing measures, and its
-    variances are pooled, so a category with two products cannot claim certainty.
+    measures nominate the commonest category of each cell that a product falls into. The best of
+    these bounds how far away a better one can lie, and all within that distance are scored too.
     """
     profiles, means, spreads = _profiles(training)
     cell = F.explode(_cells(spreads)).alias("cell")
     counts = training.select("known_category", cell).groupBy("cell", "known_category").count()
     leaders = counts.groupBy("cell").agg(leading("known_category", by="count").alias("category"))
 
+    profiles = profiles.withColumns(
+        {f"mean_{name}": F.coalesce(f"mean_{name}", F.lit(mean)) for name, mean in means.items()}
+    )
+    learned = {name: spread for name, spread in spreads.items() if means[name] is not None}
     fit = F.log("size")
-    for name in PRODUCT_MEASURES:
-        typical = F.coalesce(f"mean_{name}", F.lit(means[name]))
-        fit -= F.coalesce(((F.col(name) - typical) / spreads[name]) ** 2 / 2, F.lit(0.0))
-    nominees = skew_join(products.select("product_id", *PRODUCT_MEASURES, cell), leaders, "cell")
-    scored = skew_join(nominees, profiles, "category").groupBy("product_id")
-    best = scored.agg(leading("category", by=fit).alias("predicted_category"))
+    for name, spread in learned.items():
+        fit -= F.coalesce(((F.col(name) - F.col(f"mean_{name}")) / spread) ** 2 / 2, F.lit(0.0))
+    nominees = skew_join(products.select("product_id", *learned, cell), leaders, "cell")
+    nominated = skew_join(nominees, profiles, "category").groupBy("product_id", *learned)
+    first = materialize(
+        nominated.agg(leading("category", by=fit).alias("category"), F.max(fit).alias("fit"))
+    )
+    scored = first.select("product_id", "category", "fit")
+    if learned:
+        rivals = _rivals(first.drop("category"), profiles, learned)
+        scored = scored.union(rivals.select("product_id", "category", fit))
+    best = scored.groupBy("product_id").agg(leading("category", "fit").alias("predicted_category"))
     return products.join(best, "product_id", "left")
 
 
@@ -89,6 +101,34 @@ def _profiles(training: DataFrame) -> tuple[DataFrame, dict[str, float], dict[st
     return profiles, means, spreads
 
 
+def _rivals(products: DataFrame, profiles: DataFrame, spreads: dict[str, float]) -> DataFrame:
+    """Each product with every profile that is near enough to reach its ``fit``, and a few more.
+
+    Even the largest category loses beyond some ``reach``. A product searches a grid over the
+    measures that it has, with cells at least twice that wide, so two cells per measure suffice.
+    One without measures has no rivals, since the largest category is always nominated.
+    """
+    largest = profiles.agg(F.max("size")).first()[0]
+    has = [F.isnotnull(name).cast("int") * (1 << bit) for bit, name in enumerate(spreads)]
+    # The margin keeps rounding from losing a tie.
+    reach = F.sqrt(2 * (F.log(F.lit(largest)) - F.col("fit")) + 1e-6) * (1 + 1e-6)
+    searching = (
+        products.withColumns({"measures": sum(has), "reach": reach})
+        .withColumn("width", F.expr("pow(2, greatest(ceil(log2(2 * reach)), 0))"))
+        .where("measures > 0")
+    )
+    # Subsets of the measures times powers of two are few, however many products there are.
+    placed = profiles.crossJoin(F.broadcast(searching.select("measures", "width").distinct()))
+    for bit, (name, spread) in enumerate(spreads.items()):
+        low, high = (f"floor(({name} / {spread}D {sign} reach) / width)" for sign in "-+")
+        near = f"explode(coalesce(sequence({low}, {high}), array(0L)))"
+        own = f"getbit(measures, {bit}) * floor(mean_{name} / {spread}D / width)"
+        searching = searching.withColumn(f"place_{name}", F.expr(near))
+        placed = placed.withColumn(f"place_{name}", F.expr(own))
+    places = [f"place_{name}" for name in spreads]
+    return skew_join(searching, placed, ["measures", "width", *places])
+
+
 def _cells(spreads: dict[str, float]) -> Column:
     """A product's cell in each grid whose measures it has. The grid over none holds everything.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cartstrata.models.categories import missing_category_model
+from cartstrata.models.categories import missing_category_model, predict_categories
 from cartstrata.models.customers import PROFILE_MEASURES, customer_clusters, repeat_purchase_model
 from cartstrata.models.delivery import delivery_days_model
 from cartstrata.models.demand import category_demand_forecast
@@ -14,7 +14,7 @@ from cartstrata.models.recommendations import category_recommendations, recommen
 from cartstrata.models.reviews import low_review_model
 from cartstrata.models.training import CUTOFF
 from cartstrata.plain_sql import plain_sql
-from cartstrata.schema import CATEGORY, DELIVERED, PERSON, PURCHASED
+from cartstrata.schema import CATEGORY, DELIVERED, PERSON, PRODUCT_MEASURES, PURCHASED
 from cartstrata.session import concurrently
 from cartstrata.sources.scratch import small_table
 from tests.support import assert_same_rows, computed_ahead, duckdb_rows, tuples, write_exports
@@ -158,6 +158,29 @@ def test_missing_categories(results):
     assert (held_out.known_category == held_out.predicted_category).mean() >= 0.7
 
 
+@pytest.mark.parametrize("scatter", [1, 10])
+def test_categories_equal_naive_bayes_over_all_of_them(spark, scatter):
+    chance, names = np.random.default_rng(5), list(PRODUCT_MEASURES)
+    kinds = np.where(chance.random(6000) < 1 / 3, 0, chance.integers(1, 500, 6000))
+    sizes = chance.normal(0, scatter, (500, 5))[kinds] + chance.normal(0, 1, (6000, 5))
+    sizes[chance.random(sizes.shape) < 0.15] = np.nan
+    sizes[:5], sizes[5:20] = np.nan, 50 * sizes[5:20]
+    rows = [
+        (no, f"kind{kind:03}", *(None if np.isnan(size) else size for size in own))
+        for no, (kind, own) in enumerate(zip(kinds, sizes.tolist()))
+    ]
+    ddl = "product_id long, known_category string, " + ", ".join(f"{n} double" for n in names)
+    training, asked = (small_table(spark, part, ddl) for part in (rows[1000:], rows[:1000]))
+    result = predict_categories(training, asked).select("product_id", "predicted_category")
+
+    known = pd.DataFrame(sizes[1000:]).groupby(kinds[1000:])
+    means = known.mean().fillna(known.mean().mean())
+    variances = ((known.var(ddof=0) * known.count()).sum() / known.count().sum()).to_numpy()
+    distances = np.nansum((sizes[:1000, None] - means.to_numpy()) ** 2 / variances, axis=2)
+    best = means.index[(np.log(known.size().to_numpy()) - distances / 2).argmax(axis=1)]
+    assert tuples(result) == [(no, f"kind{kind:03}") for no, kind in enumerate(best)]
+
+
 def test_no_category_is_predicted_without_training_products(spark, tmp_path):
     exports = write_exports(tmp_path, raw_products=[("p1", " ", "100")])
     assert tuples(missing_category_model(spark, exports)) == [("p1", None, None)]
