@@ -140,6 +140,8 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash per word. Its low bits are its shape: how it starts, and any closing mark."""
     words = Words.between_spaces(pc.ascii_lower(texts))
     first, second, last = map(words.data.take, (words.starts, words.starts + 1, words.ends - 1))
+    # After a word of one byte comes any kind of white space, which must not change its key.
+    second[words.ends - words.starts == 1] = ord(" ")
     traits = first.astype(np.uint32) << 16 | second.astype(np.uint32) << 8 | last * (last < 65)
     shapes = (traits * np.uint32(0x9E3779B1)) // ((1 << 32) // _SHAPES)
     return words.hashes().view(np.int64) & -_SHAPES | shapes, words.bounds

@@ -75,6 +75,13 @@ def test_counts_equal_brute_force_when_most_words_are_joined(spark):
     assert all(row.train_tokens == counts.total() and -math.inf < row.score < 0 for row in found)
 
 
+def test_a_one_letter_word_is_the_same_before_any_white_space(spark):
+    rows = [(1, "a b"), (2, "a\ta\na\x0ba\x0ca\rb a")]
+    row = score_language(documents(spark, rows), F.col("doc_id") == 2).where("held_out").first()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (8, 8, 3)
+    assert row.base_score == pytest.approx(8 * math.log10(1.1 / 3.4))
+
+
 def test_model_learns_word_order(spark):
     words = [f"w{n}" for n in range(20)] * 3
     rows = [(n, " ".join(words[n % 20 :])) for n in range(300)]
