@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise, product
 from math import inf
 from operator import itemgetter
@@ -12,11 +12,17 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
+from cartstrata.llm.arrays import is_new
+
 # How many words to skip on either side when looking for where two texts agree again.
 _SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
 _TRIGRAM_BINS = 2039
 # Up to this length, the distance itself costs less than looking for anchors.
 _LONG_TEXT = 4_000
+# Pairs are compared together in lots of about this many characters, unless they are too few.
+_LOT_CHARACTERS = 1 << 19
+_LEAST_LOT = 32
+_SYMBOLS = 128
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -32,26 +38,55 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
     return levenshtein(one, other, allowed) <= allowed
 
 
+def are_similar(ones: Sequence[str], others: Sequence[str], min_similarity: float) -> np.ndarray:
+    """:func:`is_similar` for many pairs. Those of about the same length are compared together."""
+    lengths = np.array([list(map(len, ones)), list(map(len, others))], np.int64)
+    longer = lengths.max(axis=0)
+    allowed = allowed_edits(longer, min_similarity).astype(np.int64)
+    similar = longer - lengths.min(axis=0) <= allowed
+    # Cutting as much from the end of both texts never adds to their distance, and unrelated texts
+    # use up the allowed edits early. So the openings are compared first.
+    openings = lengths - np.maximum(longer - 2 * allowed - 8, 0)
+    order = np.flatnonzero(similar)[np.argsort(longer[similar])]
+    sizes = longer[order]
+    cuts = is_new(np.cumsum(sizes + 64) // _LOT_CHARACTERS) | is_new(np.frexp(sizes | 63)[1])
+    for lot in np.split(order, np.flatnonzero(cuts | is_new(sizes > _LONG_TEXT))):
+        for ends in (openings, lengths):
+            if len(lot) >= _LEAST_LOT and longer[lot[-1]] <= _LONG_TEXT:
+                spans = zip(lot.tolist(), *ends[:, lot].tolist())
+                pairs = [(ones[place][:i], others[place][:j]) for place, i, j in spans]
+                distances, are_exact = _least_distances(pairs, int(allowed[lot[-1]]))
+                similar[lot] = distances <= allowed[lot]
+                lot = lot[:0] if are_exact and ends is lengths else lot[similar[lot]]
+        similar[lot] = [is_similar(ones[place], others[place], min_similarity) for place in lot]
+    return similar
+
+
 def similar_pairs(
     texts: pa.Array, groups: np.ndarray, in_question: np.ndarray, min_similarity: float
 ) -> Iterator[tuple[int, int]]:
     """Similar pairs among those in question, skipping pairs whose groups have been joined.
 
-    An edit destroys at most three trigrams, so counting the common ones rules most pairs out.
+    An edit destroys at most three trigrams, so counting the common ones rules many pairs out. The
+    others are compared in growing lots, so that groups which join early spare most of the work.
     """
-    lines, groups = texts.to_pylist(), groups.copy()
+    lines, groups = np.array(texts.to_pylist(), object), groups.copy()
     lengths = np.array([len(line) for line in lines])
+    longer = np.maximum.outer(lengths, lengths)
+    allowed = allowed_edits(longer, min_similarity)
+    in_question = in_question & (abs(lengths[:, None] - lengths) <= allowed)
     trigrams = np.stack([_trigram_counts(line) for line in lines])
-    for one in np.flatnonzero(in_question.any(axis=1)):
-        others = np.flatnonzero(in_question[one] & (groups != groups[one]))
-        longer = np.maximum(lengths[one], lengths[others])
-        lost = longer - 2 - np.minimum(trigrams[one], trigrams[others]).sum(axis=1)
-        possible = lost <= 3 * allowed_edits(longer, min_similarity)
-        for other in others[possible][np.argsort(lost[possible])]:
-            are_apart = groups[one] != groups[other]
-            if are_apart and is_similar(lines[one], lines[other], min_similarity):
-                groups[groups == groups[other]] = groups[one]
-                yield one, other
+    asking, waiting, compared = np.flatnonzero(in_question.any(axis=1)), [], 0
+    for row in asking:
+        others = np.flatnonzero(in_question[row] & (groups != groups[row]))
+        lost = longer[row, others] - 2 - np.minimum(trigrams[row], trigrams[others]).sum(axis=1)
+        waiting += [(row, other) for other in others[lost <= 3 * allowed[row, others]]]
+        if len(waiting) > (0 if row == asking[-1] else 8 * compared):
+            pairs, waiting, compared = np.array(waiting), [], compared + len(waiting)
+            for one, other in pairs[are_similar(*lines[pairs.T], min_similarity)]:
+                if groups[one] != groups[other]:
+                    groups[groups == groups[other]] = groups[one]
+                    yield one, other
 
 
 def levenshtein(one: str, other: str, limit: float = inf) -> int:
@@ -83,6 +118,51 @@ def allowed_edits(length: int | np.ndarray, min_similarity: float) -> float | np
     return (length * (1 - min_similarity) + 1e-6) // 1
 
 
+def _least_distances(pairs: list[tuple[str, str]], limit: int) -> tuple[np.ndarray, bool]:
+    """The pairs' distances, or any number for one above ``limit``, and whether they are exact.
+
+    They are lower bounds if there are so many characters that some must share a symbol. This is
+    :func:`levenshtein` with columns cut into 64-bit words, each of which runs a step behind the one
+    above it. Only the words within ``limit`` of the diagonal are worked on.
+    """
+    # A common ending changes no distance, so all tables can be given the same width.
+    width = max(len(other) for _, other in pairs)
+    heights = np.array([len(one) + width - len(other) for one, other in pairs])
+    words, count = int(heights.max()) // 64 + 1, len(pairs)
+    padded = "".join(one.ljust(64 * words) + other.ljust(width) for one, other in pairs)
+    codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
+    numbers = np.cumsum(np.bincount(codes) > 0)
+    kinds = min(int(numbers[-1]), _SYMBOLS)
+    symbols = (numbers % kinds).astype(np.uint8).take(codes).reshape(count, -1).T.copy()
+    down, backwards = symbols[: 64 * words], symbols[64 * words :][::-1]
+
+    slots = kinds * np.arange(words * count).reshape(words, count)
+    places = np.zeros(kinds * words * count, np.uint64)
+    for bit in range(64):
+        places[slots + down[bit::64]] |= np.uint64(1 << bit)
+    falls = np.zeros((words, count), np.uint64)
+    rises = ~falls
+    gained, lost = (np.full((words + 1, count), first, np.uint64) for first in (1, 0))
+    for step in range(width + words - 1):
+        low = max(0, step - width + 1, (step - limit) // 65)
+        high = max(low, min(words, step + 1, (step + limit) // 65 + 1))
+        rise, fall, at = rises[low:high], falls[low:high], width - 1 - step
+        matches = places.take(slots[low:high] + backwards[at + low : at + high])
+        matches |= fall | lost[low:high]
+        level = (matches & rise) + rise ^ rise | matches
+        gains, losses = fall | ~(level | rise), rise & level
+        gains_above, losses_above = gains << 1 | gained[low:high], losses << 1 | lost[low:high]
+        gained[low + 1 : high + 1], lost[low + 1 : high + 1] = gains >> 63, losses >> 63
+        gained[low], lost[low] = 1, 0
+        rise[:], fall[:] = losses_above | ~(level | gains_above), gains_above & level
+    unused = (64 * np.arange(1, words + 1)[:, None] - heights).clip(0, 64).astype(np.uint64)
+    ups, downs = (
+        np.unpackbits((steps << unused).T.copy().view(np.uint8), axis=1).sum(axis=1, dtype=np.int64)
+        for steps in (rises, falls)
+    )
+    return width + ups - downs, numbers[-1] <= _SYMBOLS
+
+
 def _word_edits(left: list[str], right: list[str], limit: float = inf) -> int:
     """The cost of a greedy alignment of whole words, which is never below the edit distance."""
     i = j = cost = 0

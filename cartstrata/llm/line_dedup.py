@@ -48,7 +48,7 @@ from cartstrata.llm.corpus import (
     shielding_columns,
     with_findings,
 )
-from cartstrata.llm.edit_distance import allowed_edits, is_similar, similar_pairs
+from cartstrata.llm.edit_distance import allowed_edits, are_similar, similar_pairs
 from cartstrata.llm.linking import bridging_links, connected_groups, verified_links, with_roots
 from cartstrata.llm.sieve import Sieve
 from cartstrata.llm.words import LETTER, Words, hash_runs
@@ -64,12 +64,15 @@ BLOCK_BITS = 56
 _QUORUM_BYTES = 22
 _QUORUM_SHARE = 0.45
 _LEAST_QUORUM = 10
+_QUORUMS_SORTED = 3
 
 # Lines up to this length always meet if they are this few edits apart: all that 0.8 allows.
 _SHORT_LINE = 19
 _SHORT_EDITS = 3
 
 _KEYS_PER_SORT = 1 << 20
+# With up to this many lines outside its largest group, a block's pairs are few enough to list.
+_FEW_OUTSIDERS = 16
 
 # A block of the exact check holds about this many characters, and at most 256 lines.
 _BLOCK_CHARACTERS = 1 << 18
@@ -93,7 +96,8 @@ def remove_repeated_lines(
     texts = keyed(docs.select("doc_id", "text"))
     order = [F.asc_nulls_last("doc_id"), DOC_KEY, "line_no"]
     firsts = settle(keep_first(line_fingerprints(texts, min_similarity), ["node"], order))
-    groups = _similar_lines(texts, firsts, min_similarity)
+    shared = settle(_keys_among(firsts, Sieve.of(_repeated_keys(firsts), "crowd")))
+    groups = _similar_lines(texts, settle_sparse(_distinct_crowds(shared)), min_similarity)
     survivors = keep_first(with_roots(firsts.drop("blocks"), groups), ["root"], order)
     kept = settle(survivors.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("_kept")))
 
@@ -127,27 +131,73 @@ def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
     return remove_repeated_lines(read_texts(spark, location))
 
 
-def _similar_lines(docs: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+def _distinct_crowds(shared: DataFrame) -> DataFrame:
+    """The lines that share each block, with its pivot ``other``.
+
+    Similar lines share many blocks. Of those with the same lines, going by a digest, one is kept.
+    """
+    crowds = shared.groupBy("crowd").agg(
+        F.min("node").alias("other"),
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("node")).alias("digest"),
+    )
+    alike = crowds.where("size > 1").groupBy("other", "size", "digest")
+    pivots = alike.agg(F.min("crowd").alias("crowd")).select("crowd", "other")
+    return skew_join(shared, pivots, "crowd")
+
+
+def _similar_lines(docs: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
     """The groups of the distinct lines.
 
     Each line is first compared with one pivot per block, which is linear even if a third of all
-    lines share that block. Only where a block then still holds several groups do these meet.
+    lines share that block. Only where a block then still holds several groups do these meet: as
+    listed pairs, each once however many blocks it shares, or in tiles if the pairs are many.
     """
-    shared = settle(_keys_among(lines, Sieve.of(_repeated_keys(lines), "crowd")))
-    sized = shared.groupBy("crowd").agg(F.min("node").alias("other"), F.count("*").alias("size"))
-    pivots = settle_sparse(sized.where("size > 1").drop("size"))
-    members = settle_sparse(skew_join(shared, pivots, "crowd"))
-    texts = settle(_texts_of(docs, Sieve.of(members, "node")))
 
-    def are_similar(ones: pa.Array, others: pa.Array) -> list[bool]:
-        pairs = zip(ones.to_pylist(), others.to_pylist())
-        return [is_similar(one, other, min_similarity) for one, other in pairs]
+    def test(ones: pa.Array, others: pa.Array) -> list[bool]:
+        return are_similar(ones.to_pylist(), others.to_pylist(), min_similarity).tolist()
 
-    pairs = members.select("node", "other").where("node != other").distinct()
-    groups = connected_groups(verified_links(pairs, texts, are_similar))
     search = partial(similar_pairs, min_similarity=min_similarity)
-    crowds = with_roots(members.drop("other"), groups)
-    return connected_groups(groups.union(bridging_links(crowds, texts, search, _BLOCK_CHARACTERS)))
+    followers = members.where("node != other")
+    texts = settle(_texts_of(docs, Sieve.of(members, "node")))
+    pairs = followers.select("node", "other").distinct()
+    groups = connected_groups(verified_links(pairs, texts, test))
+    lines = with_roots(texts.select("node", "length"), groups)
+    crowds = settle_sparse(_divided_crowds(skew_join(followers.drop("other"), lines, "node")))
+    has_few = F.col("outsiders") <= _FEW_OUTSIDERS
+    listed = verified_links(_open_pairs(crowds.where(has_few), min_similarity), texts, test)
+    large = crowds.where(~has_few).select("crowd", "node", "root")
+    tiled = bridging_links(large, texts, search, _BLOCK_CHARACTERS)
+    return connected_groups(groups.union(listed).union(tiled))
+
+
+def _divided_crowds(members: DataFrame) -> DataFrame:
+    """The members of crowds with several groups, with the ``main`` one and its ``outsiders``."""
+    crowds = (
+        members.groupBy("crowd", "root")
+        .count()
+        .groupBy("crowd")
+        .agg(
+            F.max(F.struct("count", "root"))["root"].alias("main"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+        )
+    )
+    return skew_join(members, crowds.where("outsiders > 0"), "crowd")
+
+
+def _open_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+    """The distinct pairs from different groups of a crowd that their lengths don't rule out."""
+    outsiders = members.where("root != main").selectExpr(
+        "crowd", "node AS other", "root AS other_root", "length AS other_length"
+    )
+    spare = F.greatest("length", "other_length") * (1 - min_similarity) + 1
+    return (
+        skew_join(members, outsiders, "crowd")
+        .where("root = main OR root < other_root")
+        .where(F.abs(F.col("length") - F.col("other_length")) < spare)
+        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        .distinct()
+    )
 
 
 def _repeated_keys(lines: DataFrame) -> DataFrame:
@@ -196,7 +246,8 @@ def _texts_of(docs: DataFrame, wanted: Sieve) -> DataFrame:
         return words.text_at(words.starts[starts]), [nodes[is_wanted], spelt]
 
     lines = flat_map_texts(docs, read, "node long, payload string", []).dropDuplicates(["node"])
-    return lines.withColumn("weight", F.greatest(F.length("payload"), F.lit(_LEAST_WEIGHT)))
+    sized = lines.withColumn("length", F.length("payload"))
+    return sized.withColumn("weight", F.greatest("length", F.lit(_LEAST_WEIGHT)))
 
 
 def _spelt(words: Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -229,20 +280,36 @@ def _simhash(hashes: np.ndarray, sizes: np.ndarray, lines: np.ndarray) -> np.nda
     # No word makes a quorum alone, or all lines that hold the same long one would meet.
     sizes = np.minimum(entries.astype(np.uint8), _QUORUM_BYTES // 2).astype(np.int64)
     bounds = bounds_of(np.bincount(line.view(np.int64), minlength=count))
-    firsts, totals = bounds[:-1], sums(sizes, bounds)
+    totals = sums(sizes, bounds)
     quorum = np.ceil(_QUORUM_SHARE * totals).astype(np.int64).clip(_LEAST_QUORUM, _QUORUM_BYTES)
     quorum = np.minimum(quorum, totals)
     frame = line << _WORD_BITS | sizes.view(np.uint64)
     scale = (256 // sizes).view(np.uint64) << size_bits
-
-    blocks = np.empty((count, BLOCKS), np.int64)
-    for number, seed in enumerate(seeds(BLOCKS) | np.uint64(1)):
-        ranked = np.sort((words * seed >> np.uint64(40)) * scale | frame)
-        held = bounds_of(ranked.view(np.int64) & 255)
-        turnout = np.searchsorted(held, held[firsts] + quorum) - firsts
-        votes = mix(ranked[ranges(firsts, turnout)] % (np.uint64(1) << _WORD_BITS) ^ seed)
-        blocks[:, number] = _majority(votes, turnout) % (1 << BLOCK_BITS) + (number << BLOCK_BITS)
-    return blocks
+    openings = np.arange(count + 1, dtype=np.uint64) << _WORD_BITS
+
+    # Only the words up to a rank that should hold the quorum a few times over are sorted.
+    last_rank = (_QUORUMS_SORTED * quorum << 32) // sums(sizes * sizes, bounds)
+    last_draw = np.minimum(np.repeat(last_rank, np.diff(bounds)) // (256 // sizes), (1 << 24) - 1)
+    last_draw = last_draw.view(np.uint64) << np.uint64(40) | np.uint64((1 << 40) - 1)
+
+    def elect(seed: np.uint64, chosen: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Whether each asked line has its quorum among the chosen words, and if so its block."""
+        ranked = (words.take(chosen) * seed >> np.uint64(40)) * scale.take(chosen)
+        ranked |= frame.take(chosen)
+        ranked.sort()
+        held, firsts = bounds_of(ranked.view(np.int64) & 255), ranked.searchsorted(openings[asked])
+        ends = held.searchsorted(held[firsts] + quorum[asked])
+        is_met = ends <= np.append(firsts[1:], len(ranked))
+        turnout = (ends - firsts)[is_met]
+        voters = ranked[ranges(firsts[is_met], turnout)] & np.uint64((1 << _WORD_BITS) - 1)
+        return is_met, _majority(mix(voters ^ seed), turnout)
+
+    blocks = np.empty((BLOCKS, count), np.int64)
+    for block, seed in zip(blocks, seeds(BLOCKS) | np.uint64(1), strict=True):
+        is_met, bits = elect(seed, np.flatnonzero(words * seed <= last_draw), np.arange(count))
+        block[is_met], rest = bits, np.flatnonzero(~is_met)
+        block[rest] = elect(seed, ranges(bounds[rest], np.diff(bounds)[rest]), rest)[1]
+    return blocks.T % (1 << BLOCK_BITS) + (np.arange(BLOCKS) << BLOCK_BITS)
 
 
 def _remnants(words: Words, lines: np.ndarray, min_similarity: float) -> tuple[np.ndarray, ...]:
@@ -279,16 +346,20 @@ def _majority(votes: np.ndarray, turnout: np.ndarray) -> np.ndarray:
     """Per non-empty list of 64-bit votes, the bits that most of them set.
 
     A hash of all the votes breaks ties, or the second of two voters would have no say.
-    Every bit gets a byte, and eight bytes are added at once, in runs too short to overflow one.
+    All 64 counts are kept at once, in one word per binary digit. They start so high that a
+    majority carries into the top digit.
     """
-    bits = np.unpackbits(votes.view(np.uint8)).reshape(-1, 64)
-    firsts, runs = bounds_of(turnout)[:-1], -(-turnout // 255)
-    run_starts = np.repeat(firsts, runs) + 255 * ranges(0, runs)
-    per_run = np.add.reduceat(bits.view(np.uint64), run_starts).view(np.uint8)
-    first_runs = bounds_of(runs)[:-1]
-    ayes = per_run[first_runs].astype(np.int32)
-    for long in np.flatnonzero(runs > 1):
-        ayes[long] = per_run[first_runs[long] :][: runs[long]].sum(axis=0)
-    casting = np.unpackbits(mix(np.add.reduceat(votes, firsts)).view(np.uint8)).reshape(-1, 64)
-    wins = 2 * ayes + casting > turnout[:, None].astype(np.int32)
-    return np.packbits(wins).view(np.int64)
+    bounds, most = bounds_of(turnout), int(turnout.max(initial=0))
+    order = np.argsort((most - turnout).astype(np.min_scalar_type(most)), kind="stable")
+    firsts, voting = bounds[order], len(turnout) - np.cumsum(np.bincount(turnout))
+    top = (most // 2 + 1).bit_length()
+    start = (1 << top) - turnout[order] // 2 - 1
+    digits = (-(start >> np.arange(top + 1)[:, None] & 1)).view(np.uint64)
+    casting = (mix(sums(votes, bounds)) * (turnout & 1 == 0))[order]
+    for carry in (casting, *(votes[firsts[: voting[turn]] + turn] for turn in range(most))):
+        for digit in digits[:, : len(carry)]:
+            digit ^= carry
+            carry &= ~digit
+    wins = np.empty(len(turnout), np.int64)
+    wins[order] = digits[top].view(np.int64)
+    return wins

@@ -1,6 +1,8 @@
+import random
 import re
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +62,38 @@ def test_tile_search_joins_all_that_is_similar(texts):
     assert groups_of(found) == groups_of(similar)
 
 
+@pytest.mark.parametrize("letters", ["ab é", "".join(map(chr, range(0x4E00, 0x4F00)))])
+def test_pairs_compared_together_equal_those_compared_singly(letters):
+    chance, pairs = random.Random(0), []
+    for size in [*range(330), *[0] * 40]:
+        one = chance.choices(letters, k=size)
+        other = one.copy()
+        for place in chance.choices(range(size + 1), k=3):
+            gone, new = (chance.randrange(size // 6 + 1) for _ in range(2))
+            other[place : place + gone] = chance.choices(letters, k=new)
+        pairs.append(("".join(one), "".join(other)))
+    for threshold in (0.5, 0.8, 0.95, 1.0):
+        expected = [is_similar(one, other, threshold) for one, other in pairs]
+        assert edit_distance.are_similar(*zip(*pairs), threshold).tolist() == expected
+
+
+def test_unrelated_lines_of_a_tile_are_not_compared_singly(monkeypatch):
+    singly = Mock(wraps=is_similar)
+    monkeypatch.setattr(edit_distance, "is_similar", singly)
+    words, places = prose(1, 40).split(), np.arange(100)
+    texts = pa.array(" ".join(random.Random(seed).sample(words, 40)) for seed in range(100))
+    assert not list(similar_pairs(texts, places, places[:, None] < places, 0.8))
+    assert singly.call_count < len(texts)
+
+
+def test_listed_pairs_and_tiles_join_the_same_lines(spark, monkeypatch):
+    texts = [edited(prose(n % 3, 30).replace(".", ""), n, 2 + n % 4) for n in range(90)]
+    for outsiders in (0, len(texts)):
+        monkeypatch.setattr(line_dedup, "_FEW_OUTSIDERS", outsiders)
+        removed, expected = removed_by_operator_and_all_pairs(spark, texts, 88)
+        assert expected and removed == expected
+
+
 def test_first_occurrence_stays(spark):
     notice = "Subscribe to our weekly newsletter for the latest stories, offers and local events"
     docs = documents(
