@@ -45,6 +45,7 @@ from cartstrata.llm.corpus import (
     read_texts,
     settle,
     settle_sparse,
+    settled,
     shielding_columns,
     with_findings,
 )
@@ -95,10 +96,12 @@ def remove_repeated_lines(
     """
     texts = keyed(docs.select("doc_id", "text"))
     order = [F.asc_nulls_last("doc_id"), DOC_KEY, "line_no"]
-    firsts = settle(keep_first(line_fingerprints(texts, min_similarity), ["node"], order))
-    shared = settle(_keys_among(firsts, Sieve.of(_repeated_keys(firsts), "crowd")))
-    groups = _similar_lines(texts, settle_sparse(_distinct_crowds(shared)), min_similarity)
-    survivors = keep_first(with_roots(firsts.drop("blocks"), groups), ["root"], order)
+    with settled(keep_first(line_fingerprints(texts, min_similarity), ["node"], order)) as lines:
+        firsts = settle(lines.drop("blocks"))
+        with settled(_keys_among(lines, Sieve.of(_repeated_keys(lines), "crowd"))) as shared:
+            members = settle_sparse(_distinct_crowds(shared))
+    groups = _similar_lines(texts, members, min_similarity)
+    survivors = keep_first(with_roots(firsts, groups), ["root"], order)
     kept = settle(survivors.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("_kept")))
 
     wordless = F.transform("_lines", lambda line, place: F.when(~line.rlike(LETTER), place))
@@ -159,16 +162,16 @@ def _similar_lines(docs: DataFrame, members: DataFrame, min_similarity: float) -
 
     search = partial(similar_pairs, min_similarity=min_similarity)
     followers = members.where("node != other")
-    texts = settle(_texts_of(docs, Sieve.of(members, "node")))
-    pairs = followers.select("node", "other").distinct()
-    groups = connected_groups(verified_links(pairs, texts, test))
-    lines = with_roots(texts.select("node", "length"), groups)
-    crowds = settle_sparse(_divided_crowds(skew_join(followers.drop("other"), lines, "node")))
-    has_few = F.col("outsiders") <= _FEW_OUTSIDERS
-    listed = verified_links(_open_pairs(crowds.where(has_few), min_similarity), texts, test)
-    large = crowds.where(~has_few).select("crowd", "node", "root")
-    tiled = bridging_links(large, texts, search, _BLOCK_CHARACTERS)
-    return connected_groups(groups.union(listed).union(tiled))
+    with settled(_texts_of(docs, Sieve.of(members, "node"))) as texts:
+        pairs = followers.select("node", "other").distinct()
+        groups = connected_groups(verified_links(pairs, texts, test))
+        lines = with_roots(texts.select("node", "length"), groups)
+        crowds = settle_sparse(_divided_crowds(skew_join(followers.drop("other"), lines, "node")))
+        has_few = F.col("outsiders") <= _FEW_OUTSIDERS
+        listed = verified_links(_open_pairs(crowds.where(has_few), min_similarity), texts, test)
+        large = crowds.where(~has_few).select("crowd", "node", "root")
+        tiled = bridging_links(large, texts, search, _BLOCK_CHARACTERS)
+        return connected_groups(groups.union(listed).union(tiled))
 
 
 def _divided_crowds(members: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +15,7 @@ from hypothesis import strategies as st
 from cartstrata.llm import edit_distance, line_dedup
 from cartstrata.llm.corpus import keyed
 from cartstrata.llm.edit_distance import is_similar, levenshtein, similar_pairs
+from cartstrata.sources.scratch import shared_folder
 from tests.llm.corpora import ODD_ROWS, documents, edited, groups_of, prose
 from tests.support import tuples
 
@@ -168,3 +171,14 @@ def test_odd_rows_and_empty_table(spark):
     assert Counter(row[:2] for row in cleaned) == Counter(ODD_ROWS)
     assert {row[-1] for row in cleaned} == {0}
     assert line_dedup.remove_repeated_lines(documents(spark, [])).isEmpty()
+
+
+def test_fingerprints_and_line_texts_are_freed_before_documents_are_rewritten(spark):
+    folder = Path(shared_folder(spark))
+    earlier = set(folder.rglob("*.parquet"))
+    docs = documents(spark, [(1, prose(1, 30)), (2, edited(prose(1, 30), 0, 1))])
+    cleaned = line_dedup.remove_repeated_lines(docs)
+    left = set(folder.rglob("*.parquet")) - earlier
+    stored = {name for file in left for name in pq.read_schema(file).names}
+    assert stored and not stored & {"blocks", "payload"}
+    assert tuples(cleaned.select("doc_id", "lines_removed")) == [(1, 0), (2, 1)]
