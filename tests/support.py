@@ -70,6 +70,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """What the work writes to shuffles when, as with large tables, no join side is small."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work()
+    return so_far() - before
+
+
 @contextmanager
 def computed_ahead(
     request: pytest.FixtureRequest, compute: Callable[..., object]
