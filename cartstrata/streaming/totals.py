@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartstrata.dataset import Dataset, priced_items
 from cartstrata.functions.aggregates import leading, total
 from cartstrata.operators.joins import lookup, skew_join
+from cartstrata.operators.screening import screen
 from cartstrata.plans.mart import residents
 from cartstrata.schema import ACCOUNT, CATEGORY, ITEMS, PERSON, POSITION, PURCHASED
 from cartstrata.session import concurrently
@@ -59,7 +60,8 @@ class CustomerTotals(StreamJob):
     def _changes(self, arrived: DataFrame) -> DataFrame:
         """The arrived items that count, each with the earlier one that it ``displaces``, if any."""
         earlier = self.items.read_or_empty(arrived, weeks_in(arrived))
-        logged = skew_join(earlier, arrived.select("order_id").distinct(), "order_id", "left_semi")
+        # Items of other orders that slip through meet no new item, and so change nothing.
+        logged, _ = screen(earlier, arrived, ["order_id"])
         key = [*ITEMS.key, WEEK]
 
         # The position comes first in the struct, so its minimum is the earliest row.

@@ -3,6 +3,7 @@
 import pytest
 
 from cartstrata.operators import screening
+from cartstrata.operators.joins import skew_join
 from cartstrata.sources.scratch import small_table
 from tests.support import shuffled_bytes, tuples
 
@@ -34,3 +35,9 @@ def test_delete_is_exact_with_a_full_filter_or_another_key_type(spark, table, wi
     positions = small_table(spark, [(1,), (None,)], "file_pos int")
     table.delete([wide.where("file_pos % 100 = 0").select("key"), positions])
     assert tuples(table.read()) == tuples(wide.where("file_pos % 100 > 0 AND file_pos <> 1"))
+
+
+def test_a_splittable_join_shuffles_about_as_much_as_a_plain_one(spark, wide):
+    keys = wide.selectExpr("xxhash64(key) AS key")
+    plain = shuffled_bytes(spark, lambda: keys.join(keys, "key").count())
+    assert 0 < shuffled_bytes(spark, lambda: skew_join(keys, keys, "key").count()) < 1.25 * plain
