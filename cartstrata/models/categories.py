@@ -12,6 +12,7 @@ from cartstrata.functions.aggregates import leading
 from cartstrata.functions.numbers import read_number
 from cartstrata.functions.text import clean_category
 from cartstrata.operators.joins import skew_join
+from cartstrata.operators.reshape import spread_by
 from cartstrata.schema import CATEGORY, POSITION, PRODUCT_MEASURES, PRODUCTS
 from cartstrata.sources.scratch import materialize, materialize_measured
 
@@ -19,6 +20,8 @@ from cartstrata.sources.scratch import materialize, materialize_measured
 MIN_VARIANCE = 1e-3
 # The side of a grid cell, in standard deviations within a category.
 CELL_WIDTH = 3.0
+# A product becomes a row per cell, and each of those a row per candidate.
+PRODUCTS_PER_TASK = 10_000
 
 _GOLDEN_SECTION = 0.618034
 
@@ -45,14 +48,16 @@ def predict_categories(training: DataFrame, products: DataFrame) -> DataFrame:
     fit = F.log("size")
     for name, spread in learned.items():
         fit -= F.coalesce(((F.col(name) - F.col(f"mean_{name}")) / spread) ** 2 / 2, F.lit(0.0))
-    nominees = skew_join(products.select("product_id", *learned, cell), leaders, "cell")
+    asked = spread_by(products, "product_id", PRODUCTS_PER_TASK)
+    nominees = skew_join(asked.select("product_id", *learned, cell), leaders, "cell")
     nominated = skew_join(nominees, profiles, "category").groupBy("product_id", *learned)
     first = materialize(
         nominated.agg(leading("category", by=fit).alias("category"), F.max(fit).alias("fit"))
     )
     scored = first.select("product_id", "category", "fit")
     if learned:
-        rivals = _rivals(first.drop("category"), profiles, learned)
+        searching = spread_by(first.drop("category"), "product_id", PRODUCTS_PER_TASK)
+        rivals = _rivals(searching, profiles, learned).where(fit >= F.col("fit"))
         scored = scored.union(rivals.select("product_id", "category", fit))
     best = scored.groupBy("product_id").agg(leading("category", "fit").alias("predicted_category"))
     return products.join(best, "product_id", "left")
@@ -126,7 +131,8 @@ def _rivals(products: DataFrame, profiles: DataFrame, spreads: dict[str, float])
         searching = searching.withColumn(f"place_{name}", F.expr(near))
         placed = placed.withColumn(f"place_{name}", F.expr(own))
     places = [f"place_{name}" for name in spreads]
-    return skew_join(searching, placed, ["measures", "width", *places])
+    # Spark sizes the products as they were before they multiplied, and would broadcast them.
+    return skew_join(searching.hint("merge"), placed, ["measures", "width", *places])
 
 
 def _cells(spreads: dict[str, float]) -> Column:

@@ -2,10 +2,12 @@
 
 import pytest
 
+from cartstrata.models import categories
 from cartstrata.operators import screening
 from cartstrata.operators.joins import skew_join
+from cartstrata.schema import PRODUCT_MEASURES
 from cartstrata.sources.scratch import small_table
-from tests.support import shuffled_bytes, tuples
+from tests.support import executed_plan, shuffled_bytes, tuples
 
 ROWS = 20_000
 
@@ -41,3 +43,15 @@ def test_a_splittable_join_shuffles_about_as_much_as_a_plain_one(spark, wide):
     keys = wide.selectExpr("xxhash64(key) AS key")
     plain = shuffled_bytes(spark, lambda: keys.join(keys, "key").count())
     assert 0 < shuffled_bytes(spark, lambda: skew_join(keys, keys, "key").count()) < 1.25 * plain
+
+
+def test_tasks_that_score_categories_get_a_bounded_number_of_products(spark, monkeypatch):
+    monkeypatch.setattr(categories, "PRODUCTS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    measures = [f"double(id % 2) AS {name}" for name in PRODUCT_MEASURES]
+    products = spark.range(2 * tasks - 1).selectExpr(
+        "string(id) AS product_id", "string(id % 2) AS known_category", *measures
+    )
+    predicted = categories.predict_categories(products, products)
+    assert f", {tasks}), REPARTITION_BY_NUM" in executed_plan(predicted)
+    assert predicted.where("predicted_category = known_category").count() == 2 * tasks - 1
