@@ -31,7 +31,7 @@ from cartstrata.schema import (
 class Recipe:
     """Three optional steps, applied in this order.
 
-    ``transform`` is any function from DataFrame to DataFrame that keeps ``file_pos``. Of the rows
+    ``transform`` is any deterministic function of a DataFrame that keeps ``file_pos``. Of the rows
     it returns, the first per ``key`` stays. ``types`` maps columns to Spark types: other columns
     become text, and a value that doesn't fit its type fails the job.
     """
@@ -40,11 +40,15 @@ class Recipe:
     key: Sequence[str] = ()
     types: Mapping[str, str] = field(default_factory=dict)
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def apply(
+        self,
+        rows: DataFrame,
+        deduplicate: Callable[[DataFrame, Sequence[str]], DataFrame] = keep_first,
+    ) -> DataFrame:
         if self.transform:
             rows = rows.transform(self.transform)
         if self.key:
-            rows = keep_first(rows, self.key)
+            rows = deduplicate(rows, self.key)
         return with_types(rows, self.types)
 
 

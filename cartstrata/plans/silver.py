@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartstrata import schema
 from cartstrata.dataset import Dataset
+from cartstrata.operators.dedup import drop_repeats
 from cartstrata.plans.bronze import Load
 from cartstrata.plans.recipes import SILVER_RECIPES, TYPED_PAYMENTS, Recipe
 from cartstrata.schema import EXPORTS, POSITION, SourceTable
@@ -31,7 +32,7 @@ def build_silver(
     """
 
     def curate(name: str) -> Load:
-        rows = recipes[name].apply(warehouse.table(BRONZE, name).read())
+        rows = recipes[name].apply(warehouse.table(BRONZE, name).read(), drop_repeats)
         return Load(SILVER, name, warehouse.table(SILVER, name).replace(rows, label=run))
 
     if names is None:

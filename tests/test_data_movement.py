@@ -5,6 +5,8 @@ import pytest
 from cartstrata.models import categories
 from cartstrata.operators import screening
 from cartstrata.operators.joins import skew_join
+from cartstrata.plans.recipes import Recipe
+from cartstrata.plans.silver import build_silver
 from cartstrata.schema import PRODUCT_MEASURES
 from cartstrata.sources.scratch import small_table
 from tests.support import executed_plan, shuffled_bytes, tuples
@@ -55,3 +57,12 @@ def test_tasks_that_score_categories_get_a_bounded_number_of_products(spark, mon
     predicted = categories.predict_categories(products, products)
     assert f", {tasks}), REPARTITION_BY_NUM" in executed_plan(predicted)
     assert predicted.where("predicted_category = known_category").count() == 2 * tasks - 1
+
+
+def test_silver_shuffles_only_rows_that_may_repeat(spark, warehouse, table, wide):
+    later = f"file_pos + {ROWS} AS file_pos", "if(file_pos < 500, NULL, key) AS key", "value"
+    table.append(wide.where("file_pos % 100 = 0").selectExpr(*later))
+    recipes = {"things": Recipe(key=["key"])}
+    assert 0 < shuffled_bytes(spark, lambda: build_silver(warehouse, recipes=recipes)) < 30 * ROWS
+    stored = tuples(warehouse.table("silver", "things").read())
+    assert len(stored) == ROWS + 1 and stored == tuples(recipes["things"].apply(table.read()))
