@@ -66,3 +66,7 @@ def test_silver_shuffles_only_rows_that_may_repeat(spark, warehouse, table, wide
     assert 0 < shuffled_bytes(spark, lambda: build_silver(warehouse, recipes=recipes)) < 30 * ROWS
     stored = tuples(warehouse.table("silver", "things").read())
     assert len(stored) == ROWS + 1 and stored == tuples(recipes["things"].apply(table.read()))
+
+
+def test_stored_ids_take_far_less_than_their_text(warehouse, table):
+    assert warehouse.storage.size(table.folder) < 110 * ROWS
