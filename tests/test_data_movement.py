@@ -3,11 +3,12 @@
 import pytest
 
 from cartstrata.models import categories
+from cartstrata.models.recommendations import recommend
 from cartstrata.operators import screening
 from cartstrata.operators.joins import skew_join
 from cartstrata.plans.recipes import Recipe
 from cartstrata.plans.silver import build_silver
-from cartstrata.schema import PRODUCT_MEASURES
+from cartstrata.schema import CATEGORY, PERSON, PRODUCT_MEASURES
 from cartstrata.sources.scratch import small_table
 from tests.support import executed_plan, shuffled_bytes, tuples
 
@@ -70,3 +71,12 @@ def test_silver_shuffles_only_rows_that_may_repeat(spark, warehouse, table, wide
 
 def test_stored_ids_take_far_less_than_their_text(warehouse, table):
     assert warehouse.storage.size(table.folder) < 110 * ROWS
+
+
+def test_suggestions_are_not_shuffled_as_a_row_each(spark):
+    history = spark.range(ROWS).selectExpr(
+        f"md5(string(id div 4)) AS {PERSON}",
+        f"string(pmod(xxhash64(id), 50) * 4 + id % 4) AS {CATEGORY}",
+        "1L AS orders",
+    )
+    assert 0 < shuffled_bytes(spark, lambda: recommend(history, 5).toArrow()) < 500 * ROWS
