@@ -80,3 +80,9 @@ def test_suggestions_are_not_shuffled_as_a_row_each(spark):
         "1L AS orders",
     )
     assert 0 < shuffled_bytes(spark, lambda: recommend(history, 5).toArrow()) < 500 * ROWS
+
+
+def test_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, table, wide):
+    changes = wide.where("file_pos % 100 = 0").selectExpr("file_pos", "key", "'new' AS value")
+    assert 0 < shuffled_bytes(spark, lambda: table.upsert(changes, ["key"])) < 20 * ROWS
+    assert tuples(table.read()) == tuples(wide.where("file_pos % 100 > 0").union(changes))
