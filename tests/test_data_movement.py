@@ -9,7 +9,7 @@ from cartstrata.operators.joins import skew_join
 from cartstrata.plans.recipes import Recipe
 from cartstrata.plans.silver import build_silver
 from cartstrata.schema import CATEGORY, PERSON, PRODUCT_MEASURES
-from cartstrata.sources.scratch import small_table
+from cartstrata.sources.scratch import materialize, small_table
 from tests.support import executed_plan, shuffled_bytes, tuples
 
 ROWS = 20_000
@@ -86,3 +86,7 @@ def test_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, table, wide
     changes = wide.where("file_pos % 100 = 0").selectExpr("file_pos", "key", "'new' AS value")
     assert 0 < shuffled_bytes(spark, lambda: table.upsert(changes, ["key"])) < 20 * ROWS
     assert tuples(table.read()) == tuples(wide.where("file_pos % 100 > 0").union(changes))
+
+
+def test_intermediate_results_are_compressed_like_tables(warehouse, wide):
+    assert 0 < sum(map(warehouse.storage.size, materialize(wide).inputFiles())) < 110 * ROWS
