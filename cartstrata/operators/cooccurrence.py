@@ -54,6 +54,7 @@ def basket_centrality(members: DataFrame, passes: int, damping: float) -> DataFr
     baskets = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
     baskets = materialize(baskets.withColumn("group", F.monotonically_increasing_id()))
     linked = skew_join(members, baskets, "basket").selectExpr("`group` AS basket", "item", "size")
+    linked = materialize(linked)
     nodes = materialize(_number_items(linked))
     network = materialize(skew_join(linked, nodes, "item").drop("item"))
 

@@ -5,6 +5,7 @@ import pytest
 from cartstrata.models import categories
 from cartstrata.models.recommendations import recommend
 from cartstrata.operators import screening
+from cartstrata.operators.cooccurrence import basket_centrality
 from cartstrata.operators.joins import skew_join
 from cartstrata.plans.recipes import Recipe
 from cartstrata.plans.silver import build_silver
@@ -57,6 +58,7 @@ def test_tasks_that_score_categories_get_a_bounded_number_of_products(spark, mon
     )
     predicted = categories.predict_categories(products, products)
     assert f", {tasks}), REPARTITION_BY_NUM" in executed_plan(predicted)
+    assert "SortMergeJoin [measures" in executed_plan(predicted)
     assert predicted.where("predicted_category = known_category").count() == 2 * tasks - 1
 
 
@@ -90,3 +92,10 @@ def test_merge_does_not_shuffle_the_rows_that_it_leaves_alone(spark, table, wide
 
 def test_intermediate_results_are_compressed_like_tables(warehouse, wide):
     assert 0 < sum(map(warehouse.storage.size, materialize(wide).inputFiles())) < 110 * ROWS
+
+
+def test_centrality_joins_by_basket_names_only_once(spark):
+    name = "array_join(transform(sequence(1, 16), n -> sha2(id div 2 || '-' || n, 512)), '')"
+    members = spark.range(2_000).selectExpr(f"{name} AS basket", "string(id % 50) AS item")
+    names = 1_000 * 16 * 128
+    assert 0 < shuffled_bytes(spark, lambda: basket_centrality(members, 1, 0.85)) < 4 * names
