@@ -13,16 +13,20 @@ import numpy as np
 import pyarrow as pa
 
 from cartstrata.llm.arrays import is_new
+from cartstrata.llm.subsequences import least_edits
 
 # How many words to skip on either side when looking for where two texts agree again.
 _SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
-_TRIGRAM_BINS = 2039
 # Up to this length, the distance itself costs less than looking for anchors.
 _LONG_TEXT = 4_000
 # Pairs are compared together in lots of about this many characters, unless they are too few.
 _LOT_CHARACTERS = 1 << 19
 _LEAST_LOT = 32
 _SYMBOLS = 128
+# The rows of a table that are worked on move down once in this many columns.
+_STRIP = 256
+# Aligning words seldom confirms a pair that needs more than this share of its allowed edits.
+_ALIGNED_SHARE = 0.7
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -30,34 +34,42 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
     allowed = allowed_edits(max(len(one), len(other)), min_similarity)
     if abs(len(one) - len(other)) > allowed:
         return False
-    left, right = one.split(" "), other.split(" ")
-    if _word_edits(left, right, allowed) <= allowed:
-        return True
-    if len(one) > _LONG_TEXT and _anchored_edits(left, right) <= allowed:
-        return True
-    return levenshtein(one, other, allowed) <= allowed
+    return _aligns(one, other, allowed) or levenshtein(one, other, allowed) <= allowed
 
 
 def are_similar(ones: Sequence[str], others: Sequence[str], min_similarity: float) -> np.ndarray:
-    """:func:`is_similar` for many pairs. Those of about the same length are compared together."""
+    """:func:`is_similar` for many pairs.
+
+    Common subsequences rule out most unrelated pairs, and aligning words confirms most similar
+    ones. Of the rest, those of about the same length are compared together.
+    """
+    texts = np.array([ones, others], object)
     lengths = np.array([list(map(len, ones)), list(map(len, others))], np.int64)
     longer = lengths.max(axis=0)
     allowed = allowed_edits(longer, min_similarity).astype(np.int64)
-    similar = longer - lengths.min(axis=0) <= allowed
-    # Cutting as much from the end of both texts never adds to their distance, and unrelated texts
-    # use up the allowed edits early. So the openings are compared first.
-    openings = lengths - np.maximum(longer - 2 * allowed - 8, 0)
-    order = np.flatnonzero(similar)[np.argsort(longer[similar])]
+    similar = np.zeros(len(longer), bool)
+
+    def align(places: np.ndarray) -> None:
+        similar[places] = list(map(_aligns, *texts[:, places], allowed[places].tolist()))
+
+    fits, is_long = longer - lengths.min(axis=0) <= allowed, longer > _LONG_TEXT
+    # Aligning is linear in the length and ruling out is not, so long texts are aligned first.
+    align(np.flatnonzero(fits & is_long))
+    rest = np.flatnonzero(fits & ~similar)
+    longer_first = np.where(lengths[0] == longer, texts, texts[::-1])
+    least = least_edits(*longer_first[:, rest], allowed[rest])
+    align(rest[(least <= _ALIGNED_SHARE * allowed[rest]) & ~is_long[rest]])
+    rest = rest[(least <= allowed[rest]) & ~similar[rest]]
+
+    order = rest[~is_long[rest]]
+    order = order[np.argsort(longer[order])]
     sizes = longer[order]
     cuts = is_new(np.cumsum(sizes + 64) // _LOT_CHARACTERS) | is_new(np.frexp(sizes | 63)[1])
-    for lot in np.split(order, np.flatnonzero(cuts | is_new(sizes > _LONG_TEXT))):
-        for ends in (openings, lengths):
-            if len(lot) >= _LEAST_LOT and longer[lot[-1]] <= _LONG_TEXT:
-                spans = zip(lot.tolist(), *ends[:, lot].tolist())
-                pairs = [(ones[place][:i], others[place][:j]) for place, i, j in spans]
-                distances, are_exact = _least_distances(pairs, int(allowed[lot[-1]]))
-                similar[lot] = distances <= allowed[lot]
-                lot = lot[:0] if are_exact and ends is lengths else lot[similar[lot]]
+    for lot in (*np.split(order, np.flatnonzero(cuts)), rest[is_long[rest]]):
+        if len(lot) >= _LEAST_LOT and not is_long[lot[-1]]:
+            distances, are_exact = _least_distances(texts.T[lot].tolist(), int(allowed[lot[-1]]))
+            similar[lot] = distances <= allowed[lot]
+            lot = lot[:0] if are_exact else lot[similar[lot]]
         similar[lot] = [is_similar(ones[place], others[place], min_similarity) for place in lot]
     return similar
 
@@ -67,50 +79,59 @@ def similar_pairs(
 ) -> Iterator[tuple[int, int]]:
     """Similar pairs among those in question, skipping pairs whose groups have been joined.
 
-    An edit destroys at most three trigrams, so counting the common ones rules many pairs out. The
-    others are compared in growing lots, so that groups which join early spare most of the work.
+    They are compared in growing lots, so that groups which join early spare most of the work.
     """
     lines, groups = np.array(texts.to_pylist(), object), groups.copy()
     lengths = np.array([len(line) for line in lines])
-    longer = np.maximum.outer(lengths, lengths)
-    allowed = allowed_edits(longer, min_similarity)
-    in_question = in_question & (abs(lengths[:, None] - lengths) <= allowed)
-    trigrams = np.stack([_trigram_counts(line) for line in lines])
-    asking, waiting, compared = np.flatnonzero(in_question.any(axis=1)), [], 0
-    for row in asking:
-        others = np.flatnonzero(in_question[row] & (groups != groups[row]))
-        lost = longer[row, others] - 2 - np.minimum(trigrams[row], trigrams[others]).sum(axis=1)
-        waiting += [(row, other) for other in others[lost <= 3 * allowed[row, others]]]
-        if len(waiting) > (0 if row == asking[-1] else 8 * compared):
-            pairs, waiting, compared = np.array(waiting), [], compared + len(waiting)
-            for one, other in pairs[are_similar(*lines[pairs.T], min_similarity)]:
-                if groups[one] != groups[other]:
-                    groups[groups == groups[other]] = groups[one]
-                    yield one, other
+    allowed = allowed_edits(np.maximum.outer(lengths, lengths), min_similarity)
+    waiting = np.argwhere(in_question & (abs(lengths[:, None] - lengths) <= allowed))
+    size = len(lines)
+    while len(waiting := waiting[groups[waiting[:, 0]] != groups[waiting[:, 1]]]):
+        pairs, waiting, size = waiting[:size], waiting[size:], 4 * size
+        for one, other in pairs[are_similar(*lines[pairs.T], min_similarity)]:
+            if groups[one] != groups[other]:
+                groups[groups == groups[other]] = groups[one]
+                yield one, other
 
 
 def levenshtein(one: str, other: str, limit: float = inf) -> int:
     """The edit distance, with a whole column of its table in one integer (Myers, 1999).
 
     Beyond ``limit``, any number above that is returned: the table never falls along a diagonal,
-    so the work ends as soon as the diagonal of the last cell has passed the limit.
+    so the work ends as soon as the diagonal of the last cell has passed the limit. Only the band
+    of rows that a path within the limit can reach is worked on.
     """
+    surplus = len(one) - len(other)
+    if abs(surplus) > limit or not other:
+        return abs(surplus)
+    limit = int(min(limit, len(one) + len(other)))
+    reach = (limit - abs(surplus)) // 2
     places: dict[str, int] = {}
     for place, character in enumerate(one):
         places[character] = places.get(character, 0) | 1 << place
-    rises = column = (1 << len(one)) - 1
-    falls = 0
-    for done, character in enumerate(other, start=1):
-        matches = places.get(character, 0) | falls
-        level = ((matches & rises) + rises ^ rises | matches) & column
-        gains = (falls | column ^ (level | rises)) << 1 | 1
-        rises, falls = ((rises & level) << 1 | column ^ (level | gains)) & column, gains & level
-        if done % 16 == 0 and (row := done + len(one) - len(other)) > 0:
-            above = (1 << row) - 1
-            least = done + (rises & above).bit_count() - (falls & above).bit_count()
-            if least > limit:
-                return least
-    return len(other) + rises.bit_count() - falls.bit_count()
+    rises = falls = column = top = at_top = 0
+
+    def growth(row: int) -> int:
+        """By how much the current column grows from its first row to this one."""
+        above = (1 << row - top) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(other), _STRIP):
+        strip = other[start : start + _STRIP]
+        gone = max(0, start + min(0, surplus) - reach) - top
+        top, at_top = top + gone, growth(top + gone)
+        bottom = min(len(one), start + _STRIP + max(0, surplus) + reach)
+        known, column = column >> gone, (1 << bottom - top) - 1
+        rises, falls = rises >> gone | column ^ known, falls >> gone
+        in_band = {character: places.get(character, 0) >> top & column for character in set(strip)}
+        for done, character in enumerate(strip, start=start + 1):
+            matches = in_band[character] | falls
+            level = ((matches & rises) + rises ^ rises | matches) & column
+            gains = (falls | column ^ (level | rises)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | column ^ (level | gains)) & column, gains & level
+            if done % 16 == 0 and (row := done + surplus) > 0 and done + growth(row) > limit:
+                return limit + 1
+    return min(len(other) + growth(len(one)), limit + 1)
 
 
 def allowed_edits(length: int | np.ndarray, min_similarity: float) -> float | np.ndarray:
@@ -163,10 +184,19 @@ def _least_distances(pairs: list[tuple[str, str]], limit: int) -> tuple[np.ndarr
     return width + ups - downs, numbers[-1] <= _SYMBOLS
 
 
+def _aligns(one: str, other: str, allowed: float) -> bool:
+    """Whether aligning whole words shows the texts to be within the allowed edits."""
+    left, right = one.split(" "), other.split(" ")
+    if _word_edits(left, right, allowed) <= allowed:
+        return True
+    return len(one) > _LONG_TEXT and _anchored_edits(left, right) <= allowed
+
+
 def _word_edits(left: list[str], right: list[str], limit: float = inf) -> int:
     """The cost of a greedy alignment of whole words, which is never below the edit distance."""
     i = j = cost = 0
-    while i < len(left) and j < len(right) and cost <= limit:
+    i_end, j_end = len(left), len(right)
+    while i < i_end and j < j_end and cost <= limit:
         if left[i] == right[j]:
             i, j = i + 1, j + 1
             continue
@@ -209,9 +239,3 @@ def _single_phrases(words: list[str]) -> dict[tuple[str, ...], int]:
 
 def _characters(words: list[str]) -> int:
     return sum(map(len, words)) + len(words)
-
-
-def _trigram_counts(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    trigrams = (codes[:-2] * 1_000_003 + codes[1:-1] * 1_009 + codes[2:]) % _TRIGRAM_BINS
-    return np.bincount(trigrams, minlength=_TRIGRAM_BINS).astype(np.int32)

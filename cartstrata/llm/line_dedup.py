@@ -27,7 +27,6 @@ from cartstrata.llm.arrays import (
     bounds_of,
     distinct,
     from_binaries,
-    from_lists,
     is_new,
     mix,
     owners,
@@ -37,7 +36,7 @@ from cartstrata.llm.arrays import (
     to_binaries,
     to_lists,
 )
-from cartstrata.llm.batches import Columns, flat_map_texts, map_batches
+from cartstrata.llm.batches import Columns, chunks, flat_map_texts, map_batches
 from cartstrata.llm.corpus import (
     DOC_KEY,
     DOCUMENT,
@@ -47,6 +46,7 @@ from cartstrata.llm.corpus import (
     settle_sparse,
     settled,
     shielding_columns,
+    text_or_empty,
     with_findings,
 )
 from cartstrata.llm.edit_distance import allowed_edits, are_similar, similar_pairs
@@ -65,7 +65,8 @@ BLOCK_BITS = 56
 _QUORUM_BYTES = 22
 _QUORUM_SHARE = 0.45
 _LEAST_QUORUM = 10
-_QUORUMS_SORTED = 3
+# The ranks of this many words in all blocks still fit the processor's cache.
+_WORDS_PER_SORT = 1 << 12
 
 # Lines up to this length always meet if they are this few edits apart: all that 0.8 allows.
 _SHORT_LINE = 19
@@ -96,21 +97,23 @@ def remove_repeated_lines(
     """
     texts = keyed(docs.select("doc_id", "text"))
     order = [F.asc_nulls_last("doc_id"), DOC_KEY, "line_no"]
-    with settled(keep_first(line_fingerprints(texts, min_similarity), ["node"], order)) as lines:
-        firsts = settle(lines.drop("blocks"))
+    unique = keep_first(line_fingerprints(texts, min_similarity, packed=True), ["node"], order)
+    with settled(unique.withColumn("n_blocks", F.expr("octet_length(blocks) div 8"))) as lines:
+        firsts = settle(lines.drop("blocks", "n_blocks"))
         with settled(_keys_among(lines, Sieve.of(_repeated_keys(lines), "crowd"))) as shared:
             members = settle_sparse(_distinct_crowds(shared))
-    groups = _similar_lines(texts, members, min_similarity)
+    groups = _similar_lines(texts, firsts, members, min_similarity)
     survivors = keep_first(with_roots(firsts, groups), ["root"], order)
     kept = settle(survivors.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("_kept")))
 
-    wordless = F.transform("_lines", lambda line, place: F.when(~line.rlike(LETTER), place))
+    others = F.array_except(F.sequence(F.lit(0), F.array_size("_lines") - 1), "_kept")
+    wordless = F.filter(others, lambda at: ~F.get("_lines", at).rlike(LETTER))
     places = F.sort_array(F.concat("_kept", "_wordless"))
     removed = F.array_size("_lines") - F.array_size("_wordless") - F.size("_kept")
     return (
         with_findings(docs, kept)
         .withColumns({"_lines": F.split("text", "\n"), "_kept": F.coalesce("_kept", F.array())})
-        .withColumn("_wordless", F.array_compact(wordless))
+        .withColumn("_wordless", wordless)
         .withColumns(
             {
                 "text": F.array_join(F.transform(places, lambda at: F.get("_lines", at)), "\n"),
@@ -122,10 +125,15 @@ def remove_repeated_lines(
     )
 
 
-def line_fingerprints(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Per line with words: its ``line_no``, the hash ``node`` of its words, and its ``blocks``."""
-    columns = "line_no int, node long, blocks array<long>"
-    fingerprint = partial(_fingerprint, min_similarity=min_similarity)
+def line_fingerprints(
+    docs: DataFrame, min_similarity: float = MIN_SIMILARITY, *, packed: bool = False
+) -> DataFrame:
+    """Per line with words: its ``line_no``, the hash ``node`` of its words, and its ``blocks``.
+
+    ``packed`` blocks are one binary value of eight bytes each, which is cheaper to move and store.
+    """
+    columns = f"line_no int, node long, blocks {'binary' if packed else 'array<long>'}"
+    fingerprint = partial(_fingerprint, min_similarity=min_similarity, packed=packed)
     return flat_map_texts(docs, fingerprint, columns, DOCUMENT)
 
 
@@ -149,7 +157,9 @@ def _distinct_crowds(shared: DataFrame) -> DataFrame:
     return skew_join(shared, pivots, "crowd")
 
 
-def _similar_lines(docs: DataFrame, members: DataFrame, min_similarity: float) -> DataFrame:
+def _similar_lines(
+    docs: DataFrame, firsts: DataFrame, members: DataFrame, min_similarity: float
+) -> DataFrame:
     """The groups of the distinct lines.
 
     Each line is first compared with one pivot per block, which is linear even if a third of all
@@ -162,7 +172,7 @@ def _similar_lines(docs: DataFrame, members: DataFrame, min_similarity: float) -
 
     search = partial(similar_pairs, min_similarity=min_similarity)
     followers = members.where("node != other")
-    with settled(_texts_of(docs, Sieve.of(members, "node"))) as texts:
+    with settled(_texts_of(docs, firsts.join(members, "node", "left_semi"))) as texts:
         pairs = followers.select("node", "other").distinct()
         groups = connected_groups(verified_links(pairs, texts, test))
         lines = with_roots(texts.select("node", "length"), groups)
@@ -205,12 +215,12 @@ def _open_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
 
 def _repeated_keys(lines: DataFrame) -> DataFrame:
     """The blocks that several lines have. They are shuffled as packed bytes, not as a row each."""
-    total = lines.agg(F.sum(F.size("blocks"))).first()[0] or 0
+    total = lines.agg(F.sum("n_blocks")).first()[0] or 0
     shares = 1 + total // _KEYS_PER_SORT
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            keys = np.sort(from_lists(batch["blocks"])[0])
+            keys = np.sort(from_binaries(batch["blocks"], "i8")[0])
             # Two copies show that a key repeats, so a very common one doesn't swell its share.
             keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
             share = keys // ((BLOCKS << BLOCK_BITS) // shares)
@@ -228,27 +238,33 @@ def _repeated_keys(lines: DataFrame) -> DataFrame:
 def _keys_among(lines: DataFrame, shared: Sieve) -> DataFrame:
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            blocks, bounds = from_lists(batch["blocks"])
+            blocks, bounds = from_binaries(batch["blocks"], "i8")
             chosen = np.flatnonzero(shared.passes(blocks))
             yield batch["node"].take(np.searchsorted(bounds, chosen, "right") - 1), blocks[chosen]
 
     return map_batches(lines.select("node", "blocks"), sift, "node long, crowd long")
 
 
-def _texts_of(docs: DataFrame, wanted: Sieve) -> DataFrame:
-    """The wanted normalised lines, read again so that no other text is shuffled or stored."""
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted normalised lines, read again so that no other text is shuffled or stored.
 
-    def read(texts: pa.Array) -> tuple[np.ndarray, Columns]:
-        words = Words.of_letters(texts)
-        lines = words.split_at(words.places_of(b"\n"))
-        hashes = hash_runs(words.hashes(), lines).view(np.int64)
-        nodes, firsts = np.unique(hashes, return_index=True)
-        is_wanted = wanted.passes(nodes)
-        starts, sizes = lines[firsts[is_wanted]], np.diff(lines)[firsts[is_wanted]]
-        spelt = _spelt(words, starts, sizes)
-        return words.text_at(words.starts[starts]), [nodes[is_wanted], spelt]
-
-    lines = flat_map_texts(docs, read, "node long, payload string", []).dropDuplicates(["node"])
+    They are picked by their document and ``line_no``, so the others are not even split into words.
+    """
+    spots = Sieve.of(wanted.selectExpr(f"{DOC_KEY} ^ line_no AS spot"), "spot")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for keys, texts in (chunk.columns for chunk in chunks(batches, "text")):
+            split = pc.split_pattern(texts, "\n")
+            counts = pc.list_value_length(split).to_numpy()
+            is_wanted = spots.passes(np.repeat(keys.to_numpy(), counts) ^ ranges(0, counts))
+            if is_wanted.any():
+                words = Words.of_letters(split.flatten().filter(is_wanted))
+                bounds = distinct(words.bounds)
+                nodes = hash_runs(words.hashes(), bounds).view(np.int64)
+                yield nodes, _spelt(words, bounds[:-1], np.diff(bounds))
+
+    source = docs.select(DOC_KEY, text_or_empty().alias("text"))
+    lines = map_batches(source, read, "node long, payload string").dropDuplicates(["node"])
     sized = lines.withColumn("length", F.length("payload"))
     return sized.withColumn("weight", F.greatest("length", F.lit(_LEAST_WEIGHT)))
 
@@ -257,7 +273,9 @@ def _spelt(words: Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pc.binary_join(to_lists(words.strings(ranges(starts, sizes)), bounds_of(sizes)), " ")
 
 
-def _fingerprint(texts: pa.Array, min_similarity: float) -> tuple[np.ndarray, Columns]:
+def _fingerprint(
+    texts: pa.Array, min_similarity: float, packed: bool
+) -> tuple[np.ndarray, Columns]:
     words = Words.of_letters(texts)
     breaks, hashes = words.places_of(b"\n"), words.hashes()
     lines = words.split_at(breaks)
@@ -268,7 +286,8 @@ def _fingerprint(texts: pa.Array, min_similarity: float) -> tuple[np.ndarray, Co
     short, remnants = _remnants(words, lines, min_similarity)
     blocks = np.insert(voted.ravel(), BLOCKS * (short + 1), remnants)
     bounds = bounds_of(BLOCKS + np.bincount(short, minlength=len(starts)))
-    return origins, [numbers, hash_runs(hashes, lines).view(np.int64), to_lists(blocks, bounds)]
+    per_line = (to_binaries if packed else to_lists)(blocks, bounds)
+    return origins, [numbers, hash_runs(hashes, lines).view(np.int64), per_line]
 
 
 def _simhash(hashes: np.ndarray, sizes: np.ndarray, lines: np.ndarray) -> np.ndarray:
@@ -279,40 +298,50 @@ def _simhash(hashes: np.ndarray, sizes: np.ndarray, lines: np.ndarray) -> np.nda
     count, size_bits = len(lines) - 1, np.uint64(8)
     words = hashes >> np.uint64(32) << size_bits | np.minimum(sizes, 255).view(np.uint64)
     entries = distinct(owners(lines).view(np.uint64) << _WORD_BITS | words)
-    line, words = entries >> _WORD_BITS, mix(entries % (np.uint64(1) << _WORD_BITS))
+    line, words = entries >> _WORD_BITS, mix(entries & np.uint64((1 << _WORD_BITS) - 1))
     # No word makes a quorum alone, or all lines that hold the same long one would meet.
     sizes = np.minimum(entries.astype(np.uint8), _QUORUM_BYTES // 2).astype(np.int64)
     bounds = bounds_of(np.bincount(line.view(np.int64), minlength=count))
     totals = sums(sizes, bounds)
     quorum = np.ceil(_QUORUM_SHARE * totals).astype(np.int64).clip(_LEAST_QUORUM, _QUORUM_BYTES)
     quorum = np.minimum(quorum, totals)
-    frame = line << _WORD_BITS | sizes.view(np.uint64)
-    scale = (256 // sizes).view(np.uint64) << size_bits
-    openings = np.arange(count + 1, dtype=np.uint64) << _WORD_BITS
-
-    # Only the words up to a rank that should hold the quorum a few times over are sorted.
-    last_rank = (_QUORUMS_SORTED * quorum << 32) // sums(sizes * sizes, bounds)
-    last_draw = np.minimum(np.repeat(last_rank, np.diff(bounds)) // (256 // sizes), (1 << 24) - 1)
-    last_draw = last_draw.view(np.uint64) << np.uint64(40) | np.uint64((1 << 40) - 1)
-
-    def elect(seed: np.uint64, chosen: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Whether each asked line has its quorum among the chosen words, and if so its block."""
-        ranked = (words.take(chosen) * seed >> np.uint64(40)) * scale.take(chosen)
-        ranked |= frame.take(chosen)
+    # A last entry, which ranks after all words, fills up the shorter lines of a lot.
+    words, counts = np.append(words, np.uint64(0)), np.diff(bounds)
+    scale = np.append(256 // sizes, 0).view(np.uint64) << size_bits
+    frame = np.append(sizes, -256).view(np.uint64)
+    block_seeds = seeds(BLOCKS) | np.uint64(1)
+
+    def elect(lot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The votes and turnout per line and block. The lot's last line has the most words."""
+        turns = np.arange(counts[lot[-1]])
+        chosen = np.where(turns < counts[lot, None], bounds[lot, None] + turns, -1).ravel()
+        ranked = block_seeds[:, None] * words[chosen]
+        ranked >>= np.uint64(40)
+        ranked *= scale[chosen]
+        ranked |= frame[chosen]
+        ranked = ranked.reshape(-1, len(turns))
         ranked.sort()
-        held, firsts = bounds_of(ranked.view(np.int64) & 255), ranked.searchsorted(openings[asked])
-        ends = held.searchsorted(held[firsts] + quorum[asked])
-        is_met = ends <= np.append(firsts[1:], len(ranked))
-        turnout = (ends - firsts)[is_met]
-        voters = ranked[ranges(firsts[is_met], turnout)] & np.uint64((1 << _WORD_BITS) - 1)
-        return is_met, _majority(mix(voters ^ seed), turnout)
+        rows = np.arange(len(ranked)).reshape(BLOCKS, -1).T.ravel()
+        turnout = _turnout(ranked, np.tile(quorum[lot], BLOCKS))[rows]
+        voters = ranked.take(ranges(len(turns) * rows, turnout))
+        return mix(voters ^ np.repeat(np.tile(block_seeds, len(lot)), turnout)), turnout
+
+    blocks, order = np.empty((count, BLOCKS), np.int64), np.argsort(counts)
+    cuts = is_new(np.cumsum(counts[order]) // _WORDS_PER_SORT) | is_new(np.frexp(counts[order])[1])
+    if ballots := [elect(lot) for lot in np.split(order, np.flatnonzero(cuts))[1:]]:
+        blocks[order] = _majority(*map(np.concatenate, zip(*ballots))).reshape(-1, BLOCKS)
+    return blocks & (1 << BLOCK_BITS) - 1 | np.arange(BLOCKS) << BLOCK_BITS
+
 
-    blocks = np.empty((BLOCKS, count), np.int64)
-    for block, seed in zip(blocks, seeds(BLOCKS) | np.uint64(1), strict=True):
-        is_met, bits = elect(seed, np.flatnonzero(words * seed <= last_draw), np.arange(count))
-        block[is_met], rest = bits, np.flatnonzero(~is_met)
-        block[rest] = elect(seed, ranges(bounds[rest], np.diff(bounds)[rest]), rest)[1]
-    return blocks.T % (1 << BLOCK_BITS) + (np.arange(BLOCKS) << BLOCK_BITS)
+def _turnout(ranked: np.ndarray, quorum: np.ndarray) -> np.ndarray:
+    """How many words of each row it takes to hold its quorum. A word's last byte is its size."""
+    missing, turnout = quorum.astype(np.int16), np.zeros(len(ranked), np.int8)
+    for words in ranked.T:
+        if not (is_open := missing > 0).any():
+            break
+        turnout += is_open
+        missing -= words.astype(np.uint8)
+    return turnout.astype(np.int64)
 
 
 def _remnants(words: Words, lines: np.ndarray, min_similarity: float) -> tuple[np.ndarray, ...]:
@@ -349,20 +378,17 @@ def _majority(votes: np.ndarray, turnout: np.ndarray) -> np.ndarray:
     """Per non-empty list of 64-bit votes, the bits that most of them set.
 
     A hash of all the votes breaks ties, or the second of two voters would have no say.
-    All 64 counts are kept at once, in one word per binary digit. They start so high that a
-    majority carries into the top digit.
+    Lists of one length are counted together, in a word per count with the bits that reached it.
     """
-    bounds, most = bounds_of(turnout), int(turnout.max(initial=0))
-    order = np.argsort((most - turnout).astype(np.min_scalar_type(most)), kind="stable")
-    firsts, voting = bounds[order], len(turnout) - np.cumsum(np.bincount(turnout))
-    top = (most // 2 + 1).bit_length()
-    start = (1 << top) - turnout[order] // 2 - 1
-    digits = (-(start >> np.arange(top + 1)[:, None] & 1)).view(np.uint64)
-    casting = (mix(sums(votes, bounds)) * (turnout & 1 == 0))[order]
-    for carry in (casting, *(votes[firsts[: voting[turn]] + turn] for turn in range(most))):
-        for digit in digits[:, : len(carry)]:
-            digit ^= carry
-            carry &= ~digit
-    wins = np.empty(len(turnout), np.int64)
-    wins[order] = digits[top].view(np.int64)
-    return wins
+    starts, wins = bounds_of(turnout), np.empty(len(turnout), np.uint64)
+    for size in np.flatnonzero(np.bincount(turnout)):
+        lists = np.flatnonzero(turnout == size)
+        cast = list(votes.take(starts[lists] + np.arange(size)[:, None]))
+        if size % 2 == 0:
+            cast.append(mix(sum(cast)))
+        reached = np.zeros((size // 2 + 1, len(lists)), np.uint64)
+        for vote in cast:
+            reached[1:] |= reached[:-1] & vote
+            reached[0] |= vote
+        wins[lists] = reached[-1]
+    return wins.view(np.int64)

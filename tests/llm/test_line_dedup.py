@@ -182,3 +182,44 @@ def test_fingerprints_and_line_texts_are_freed_before_documents_are_rewritten(sp
     stored = {name for file in left for name in pq.read_schema(file).names}
     assert stored and not stored & {"blocks", "payload"}
     assert tuples(cleaned.select("doc_id", "lines_removed")) == [(1, 0), (2, 1)]
+
+
+def test_unrelated_lines_of_few_words_need_no_distance_table(monkeypatch):
+    words, places = prose(1, 12).split(), np.arange(60)
+    texts = pa.array(" ".join(random.Random(seed).choices(words, k=100)) for seed in range(60))
+    together, singly = Mock(wraps=edit_distance._least_distances), Mock(wraps=levenshtein)
+    monkeypatch.setattr(edit_distance, "_least_distances", together)
+    monkeypatch.setattr(edit_distance, "levenshtein", singly)
+    assert not list(similar_pairs(texts, places, places[:, None] < places, 0.8))
+    assert together.call_count == 0 and singly.call_count < 20
+
+
+def test_packed_fingerprints_hold_the_same_blocks(spark):
+    docs = keyed(documents(spark, [(1, f"Short one\n\n{prose(1, 40)}"), (2, None), (3, "a")]))
+    listed, packed = (
+        {row.node: row.blocks for row in line_dedup.line_fingerprints(docs, packed=form).collect()}
+        for form in (False, True)
+    )
+    assert len(listed) == 3
+    assert {node: np.frombuffer(blocks, "i8").tolist() for node, blocks in packed.items()} == listed
+
+
+def test_blocks_of_a_line_do_not_depend_on_its_neighbours():
+    def blocks(texts):
+        return line_dedup._fingerprint(pa.array(texts), 0.8, False)[1][-1].to_pylist()
+
+    texts = [prose(seed, 1 + seed) for seed in range(150)] + [" ".join("abcdefghijklmnopqrstuvw")]
+    assert blocks(texts) == [blocks([text])[0] for text in texts]
+
+
+@pytest.mark.parametrize("strip", [1, 5, 16])
+def test_distance_within_a_moving_band_equals_the_textbook(monkeypatch, strip):
+    monkeypatch.setattr(edit_distance, "_STRIP", strip)
+    chance = random.Random(strip)
+    for _ in range(300):
+        parts = ["".join(chance.choices("abc", k=chance.randrange(25))) for _ in range(3)]
+        one, other = ("".join(chance.choices(parts, k=chance.randrange(5))) for _ in range(2))
+        distance = textbook_distance(one, other)
+        for limit in (distance // 2, distance - 1, distance, distance + 1, 1_000):
+            found = levenshtein(one, other, limit)
+            assert found == distance or limit < found < distance
