@@ -8,25 +8,33 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise, product
 from math import inf
 from operator import itemgetter
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cartstrata.llm.arrays import is_new
 from cartstrata.llm.subsequences import least_edits
 
 # How many words to skip on either side when looking for where two texts agree again.
-_SKIPS = sorted(product(range(4), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
+_REACH = 4
+_SKIPS = sorted(product(range(_REACH), repeat=2), key=lambda skip: (max(skip), -min(skip)))[1:]
 # Up to this length, the distance itself costs less than looking for anchors.
 _LONG_TEXT = 4_000
-# Pairs are compared together in lots of about this many characters, unless they are too few.
-_LOT_CHARACTERS = 1 << 19
-_LEAST_LOT = 32
-_SYMBOLS = 128
+# Pairs are compared together in lots of about this many table cells, unless they are too few.
+_LOT_CELLS = 1 << 23
+_LEAST_LOT = 6
+_FIRST_LOT = 256
+# Half a band must have the bits to count all columns of a text that isn't long.
+_LEAST_BAND = 32
 # The rows of a table that are worked on move down once in this many columns.
 _STRIP = 256
 # Aligning words seldom confirms a pair that needs more than this share of its allowed edits.
 _ALIGNED_SHARE = 0.7
+# Texts look alike if they share an end and their lengths differ by this share of the allowed edits.
+_CLOSE_SHARE = 0.4
+_END = 8
 
 
 def is_similar(one: str, other: str, min_similarity: float) -> bool:
@@ -40,37 +48,40 @@ def is_similar(one: str, other: str, min_similarity: float) -> bool:
 def are_similar(ones: Sequence[str], others: Sequence[str], min_similarity: float) -> np.ndarray:
     """:func:`is_similar` for many pairs.
 
-    Common subsequences rule out most unrelated pairs, and aligning words confirms most similar
+    Aligning words confirms most similar pairs, and common subsequences rule out most unrelated
     ones. Of the rest, those of about the same length are compared together.
     """
     texts = np.array([ones, others], object)
     lengths = np.array([list(map(len, ones)), list(map(len, others))], np.int64)
-    longer = lengths.max(axis=0)
+    longer, surplus = lengths.max(axis=0), abs(lengths[0] - lengths[1])
     allowed = allowed_edits(longer, min_similarity).astype(np.int64)
     similar = np.zeros(len(longer), bool)
 
     def align(places: np.ndarray) -> None:
         similar[places] = list(map(_aligns, *texts[:, places], allowed[places].tolist()))
 
-    fits, is_long = longer - lengths.min(axis=0) <= allowed, longer > _LONG_TEXT
     # Aligning is linear in the length and ruling out is not, so long texts are aligned first.
-    align(np.flatnonzero(fits & is_long))
+    # So are those that look alike, as ruling out would read them to their end in vain.
+    fits, is_long = surplus <= allowed, longer > _LONG_TEXT
+    is_early, close = fits & is_long, np.flatnonzero(surplus <= _CLOSE_SHARE * allowed)
+    is_early[close] |= np.fromiter(map(_share_an_end, *texts[:, close]), bool)
+    align(np.flatnonzero(is_early))
     rest = np.flatnonzero(fits & ~similar)
     longer_first = np.where(lengths[0] == longer, texts, texts[::-1])
     least = least_edits(*longer_first[:, rest], allowed[rest])
-    align(rest[(least <= _ALIGNED_SHARE * allowed[rest]) & ~is_long[rest]])
+    align(rest[(least <= _ALIGNED_SHARE * allowed[rest]) & ~is_early[rest]])
     rest = rest[(least <= allowed[rest]) & ~similar[rest]]
 
-    order = rest[~is_long[rest]]
+    is_single = is_long[rest] | (len(rest) < _LEAST_LOT)
+    for place in rest[is_single]:
+        similar[place] = is_similar(ones[place], others[place], min_similarity)
+    order = rest[~is_single]
     order = order[np.argsort(longer[order])]
-    sizes = longer[order]
-    cuts = is_new(np.cumsum(sizes + 64) // _LOT_CHARACTERS) | is_new(np.frexp(sizes | 63)[1])
-    for lot in (*np.split(order, np.flatnonzero(cuts)), rest[is_long[rest]]):
-        if len(lot) >= _LEAST_LOT and not is_long[lot[-1]]:
-            distances, are_exact = _least_distances(texts.T[lot].tolist(), int(allowed[lot[-1]]))
-            similar[lot] = distances <= allowed[lot]
-            lot = lot[:0] if are_exact else lot[similar[lot]]
-        similar[lot] = [is_similar(ones[place], others[place], min_similarity) for place in lot]
+    cells = np.cumsum((longer[order] + 64) * (allowed[order] + _LEAST_BAND))
+    cuts = is_new(cells // _LOT_CELLS) | is_new(np.frexp((longer[order] | 63) ** 2)[1])
+    for lot in np.split(order, np.flatnonzero(cuts))[1:]:
+        distances = _least_distances(*longer_first[:, lot], int(allowed[lot[-1]]))
+        similar[lot] = distances <= allowed[lot]
     return similar
 
 
@@ -85,7 +96,7 @@ def similar_pairs(
     lengths = np.array([len(line) for line in lines])
     allowed = allowed_edits(np.maximum.outer(lengths, lengths), min_similarity)
     waiting = np.argwhere(in_question & (abs(lengths[:, None] - lengths) <= allowed))
-    size = len(lines)
+    size = max(len(lines), _FIRST_LOT)
     while len(waiting := waiting[groups[waiting[:, 0]] != groups[waiting[:, 1]]]):
         pairs, waiting, size = waiting[:size], waiting[size:], 4 * size
         for one, other in pairs[are_similar(*lines[pairs.T], min_similarity)]:
@@ -101,14 +112,14 @@ def levenshtein(one: str, other: str, limit: float = inf) -> int:
     so the work ends as soon as the diagonal of the last cell has passed the limit. Only the band
     of rows that a path within the limit can reach is worked on.
     """
+    one, other = _trimmed(one, other)
     surplus = len(one) - len(other)
-    if abs(surplus) > limit or not other:
+    if abs(surplus) > limit or not (one and other):
         return abs(surplus)
     limit = int(min(limit, len(one) + len(other)))
     reach = (limit - abs(surplus)) // 2
-    places: dict[str, int] = {}
-    for place, character in enumerate(one):
-        places[character] = places.get(character, 0) | 1 << place
+    codes = _codes([one], len(one))
+    places = {character: _packed(codes == ord(character)) for character in set(one)}
     rises = falls = column = top = at_top = 0
 
     def growth(row: int) -> int:
@@ -139,49 +150,58 @@ def allowed_edits(length: int | np.ndarray, min_similarity: float) -> float | np
     return (length * (1 - min_similarity) + 1e-6) // 1
 
 
-def _least_distances(pairs: list[tuple[str, str]], limit: int) -> tuple[np.ndarray, bool]:
-    """The pairs' distances, or any number for one above ``limit``, and whether they are exact.
+def _least_distances(longer: np.ndarray, shorter: np.ndarray, limit: int) -> np.ndarray:
+    """The pairs' distances, or any number above ``limit`` for one that is above it.
 
-    They are lower bounds if there are so many characters that some must share a symbol. This is
-    :func:`levenshtein` with columns cut into 64-bit words, each of which runs a step behind the one
-    above it. Only the words within ``limit`` of the diagonal are worked on.
+    Their lengths must differ by no more than that. This is :func:`levenshtein` on just the
+    diagonals that a path within the limit can reach (Hyyrö, 2003), with the bands of all pairs
+    side by side in one integer. The last bit of a band takes its carry.
     """
+    surplus = np.array([len(one) - len(other) for one, other in zip(longer, shorter)])
+    above = (limit - surplus) // 2
+    width, band = max(1, *map(len, shorter)), max(_LEAST_BAND, (limit + 9) // 8 * 8)
     # A common ending changes no distance, so all tables can be given the same width.
-    width = max(len(other) for _, other in pairs)
-    heights = np.array([len(one) + width - len(other) for one, other in pairs])
-    words, count = int(heights.max()) // 64 + 1, len(pairs)
-    padded = "".join(one.ljust(64 * words) + other.ljust(width) for one, other in pairs)
+    down = _codes([" " * rows + one for rows, one in zip(above.tolist(), longer)], width + band - 1)
+    across = _codes(shorter, width)
+    equal = sliding_window_view(down, band, axis=1) == across[..., None]
+    bands = np.packbits(equal, bitorder="little").view(f"V{band // 8}").reshape(-1, width)
+
+    bits, last = np.arange(band), above + surplus
+    inside = _packed(np.tile(bits < band - 1, len(last)))
+    falls, diagonal = _packed(bits < above[:, None]), _packed(bits == last[:, None])
+    rises, spared = inside ^ falls, 0
+    for column in bands.T.copy().view(f"V{len(last) * band // 8}").ravel().tolist():
+        matches = int.from_bytes(column, "little") | falls
+        level = ((matches & rises) + rises ^ rises | matches) & inside
+        gains, below = falls | inside ^ (level | rises), level >> 1 & inside
+        rises, falls = rises & level | inside ^ (below | gains), below & gains
+        spared += level & diagonal
+    # Each pair's steps without an edit have been counted from the bit of its last cell upwards.
+    places, counter = last + band * np.arange(len(last)), (1 << width.bit_length()) - 1
+    return surplus + width - [spared >> place & counter for place in places.tolist()]
+
+
+def _codes(texts: Sequence[str], width: int) -> np.ndarray:
+    """A row of code points per text, filled up with spaces, in the smallest type that fits."""
+    padded = "".join(text.ljust(width) for text in texts)
     codes = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-    numbers = np.cumsum(np.bincount(codes) > 0)
-    kinds = min(int(numbers[-1]), _SYMBOLS)
-    symbols = (numbers % kinds).astype(np.uint8).take(codes).reshape(count, -1).T.copy()
-    down, backwards = symbols[: 64 * words], symbols[64 * words :][::-1]
-
-    slots = kinds * np.arange(words * count).reshape(words, count)
-    places = np.zeros(kinds * words * count, np.uint64)
-    for bit in range(64):
-        places[slots + down[bit::64]] |= np.uint64(1 << bit)
-    falls = np.zeros((words, count), np.uint64)
-    rises = ~falls
-    gained, lost = (np.full((words + 1, count), first, np.uint64) for first in (1, 0))
-    for step in range(width + words - 1):
-        low = max(0, step - width + 1, (step - limit) // 65)
-        high = max(low, min(words, step + 1, (step + limit) // 65 + 1))
-        rise, fall, at = rises[low:high], falls[low:high], width - 1 - step
-        matches = places.take(slots[low:high] + backwards[at + low : at + high])
-        matches |= fall | lost[low:high]
-        level = (matches & rise) + rise ^ rise | matches
-        gains, losses = fall | ~(level | rise), rise & level
-        gains_above, losses_above = gains << 1 | gained[low:high], losses << 1 | lost[low:high]
-        gained[low + 1 : high + 1], lost[low + 1 : high + 1] = gains >> 63, losses >> 63
-        gained[low], lost[low] = 1, 0
-        rise[:], fall[:] = losses_above | ~(level | gains_above), gains_above & level
-    unused = (64 * np.arange(1, words + 1)[:, None] - heights).clip(0, 64).astype(np.uint64)
-    ups, downs = (
-        np.unpackbits((steps << unused).T.copy().view(np.uint8), axis=1).sum(axis=1, dtype=np.int64)
-        for steps in (rises, falls)
-    )
-    return width + ups - downs, numbers[-1] <= _SYMBOLS
+    return codes.astype(np.min_scalar_type(codes.max())).reshape(-1, width)
+
+
+def _packed(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+
+def _trimmed(one: str, other: str) -> tuple[str, str]:
+    """The texts without their common beginning and ending, which change no distance."""
+    for _ in range(2):
+        same = len(commonprefix([one, other]))
+        one, other = one[same:][::-1], other[same:][::-1]
+    return one, other
+
+
+def _share_an_end(one: str, other: str) -> bool:
+    return one[:_END] == other[:_END] or one[-_END:] == other[-_END:]
 
 
 def _aligns(one: str, other: str, allowed: float) -> bool:
@@ -200,10 +220,13 @@ def _word_edits(left: list[str], right: list[str], limit: float = inf) -> int:
         if left[i] == right[j]:
             i, j = i + 1, j + 1
             continue
-        agreeing = (
-            (a, b) for a, b in _SKIPS if left[i + a : i + a + 2] == right[j + b : j + b + 2]
-        )
-        a, b = next(agreeing, (1, 1))
+        if left[i + 1 : i + 3] == right[j + 1 : j + 3]:
+            cost += max(len(left[i]), len(right[j])) + 1
+            i, j = i + 1, j + 1
+            continue
+        mine = [left[at : at + 2] for at in range(i, i + _REACH)]
+        theirs = [right[at : at + 2] for at in range(j, j + _REACH)]
+        a, b = next(((a, b) for a, b in _SKIPS if mine[a] == theirs[b]), (1, 1))
         cost += max(_characters(left[i : i + a]), _characters(right[j : j + b]))
         i, j = i + a, j + b
     return cost + _characters(left[i:]) + _characters(right[j:])
@@ -238,4 +261,4 @@ def _single_phrases(words: list[str]) -> dict[tuple[str, ...], int]:
 
 
 def _characters(words: list[str]) -> int:
-    return sum(map(len, words)) + len(words)
+    return len("".join(words)) + len(words)

@@ -14,6 +14,7 @@ For longer lines the search is probabilistic, and needs similar lines to share m
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 from itertools import combinations
 
@@ -29,7 +30,6 @@ from cartstrata.llm.arrays import (
     from_binaries,
     is_new,
     mix,
-    owners,
     ranges,
     seeds,
     sums,
@@ -51,27 +51,22 @@ from cartstrata.llm.corpus import (
 )
 from cartstrata.llm.edit_distance import allowed_edits, are_similar, similar_pairs
 from cartstrata.llm.linking import bridging_links, connected_groups, verified_links, with_roots
-from cartstrata.llm.sieve import Sieve
+from cartstrata.llm.sieve import KEY_BITS, Sieve
+from cartstrata.llm.simhash import BLOCK_BITS, BLOCKS, simhash
 from cartstrata.llm.words import LETTER, Words, hash_runs
 from cartstrata.operators.dedup import keep_first
 from cartstrata.operators.joins import skew_join
+from cartstrata.operators.screening import screen
 
 MIN_SIMILARITY = 0.8
-BLOCKS = 32
-BLOCK_BITS = 56
-
-# Words vote until they hold this many bytes, or this share of a shorter line. A few short words
-# would give a block that countless unrelated lines share.
-_QUORUM_BYTES = 22
-_QUORUM_SHARE = 0.45
-_LEAST_QUORUM = 10
-# The ranks of this many words in all blocks still fit the processor's cache.
-_WORDS_PER_SORT = 1 << 12
 
 # Lines up to this length always meet if they are this few edits apart: all that 0.8 allows.
 _SHORT_LINE = 19
 _SHORT_EDITS = 3
 
+# For steps that are soon freed, neither strong compression nor a dictionary repays its time.
+_LIGHTLY = {"compression": "snappy", "parquet.enable.dictionary": "false"}
+
 _KEYS_PER_SORT = 1 << 20
 # With up to this many lines outside its largest group, a block's pairs are few enough to list.
 _FEW_OUTSIDERS = 16
@@ -96,14 +91,15 @@ def remove_repeated_lines(
     get the same text. The two counts replace columns of their names, and others pass through.
     """
     texts = keyed(docs.select("doc_id", "text"))
-    order = [F.asc_nulls_last("doc_id"), DOC_KEY, "line_no"]
-    unique = keep_first(line_fingerprints(texts, min_similarity, packed=True), ["node"], order)
-    with settled(unique.withColumn("n_blocks", F.expr("octet_length(blocks) div 8"))) as lines:
-        firsts = settle(lines.drop("blocks", "n_blocks"))
-        with settled(_keys_among(lines, Sieve.of(_repeated_keys(lines), "crowd"))) as shared:
+    with _distinct_lines(line_fingerprints(texts, min_similarity, packed=True)) as lines:
+        firsts = settle(lines.drop("blocks"))
+        repeated = _repeated_keys(lines, firsts.agg(F.sum("n_blocks")).first()[0] or 0)
+        with settled(_keys_among(lines, Sieve.of(repeated, "key")), **_LIGHTLY) as shared:
             members = settle_sparse(_distinct_crowds(shared))
     groups = _similar_lines(texts, firsts, members, min_similarity)
-    survivors = keep_first(with_roots(firsts, groups), ["root"], order)
+    linked, alone = screen(firsts.drop("n_blocks"), groups, ["node"])
+    leaders = _earliest(with_roots(linked, _hashed(groups)), "root")
+    survivors = alone.unionByName(leaders.drop("root"))
     kept = settle(survivors.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("_kept")))
 
     others = F.array_except(F.sequence(F.lit(0), F.array_size("_lines") - 1), "_kept")
@@ -111,7 +107,7 @@ def remove_repeated_lines(
     places = F.sort_array(F.concat("_kept", "_wordless"))
     removed = F.array_size("_lines") - F.array_size("_wordless") - F.size("_kept")
     return (
-        with_findings(docs, kept)
+        with_findings(docs, _hashed(kept))
         .withColumns({"_lines": F.split("text", "\n"), "_kept": F.coalesce("_kept", F.array())})
         .withColumn("_wordless", wordless)
         .withColumns(
@@ -142,6 +138,29 @@ def deduplicated_lines(spark: SparkSession, location: str) -> DataFrame:
     return remove_repeated_lines(read_texts(spark, location))
 
 
+def _earliest(lines: DataFrame, key: str) -> DataFrame:
+    return keep_first(lines, [key], [F.asc_nulls_last("doc_id"), DOC_KEY, "line_no"])
+
+
+def _hashed(details: DataFrame) -> DataFrame:
+    """Narrow rows, few per key, that a join looks up by hash so that it sorts neither side."""
+    return details.hint("shuffle_hash")
+
+
+@contextmanager
+def _distinct_lines(fingerprints: DataFrame) -> Iterator[DataFrame]:
+    """The first occurrence of each line, with its ``n_blocks``, for the length of a block.
+
+    Fingerprints are about as large as the text, so only those that may have a copy are shuffled.
+    """
+    sized = fingerprints.withColumn("n_blocks", F.expr("octet_length(blocks) div 8"))
+    with settled(sized, **_LIGHTLY) as lines:
+        copied = settle(lines.groupBy("node").count().where("count > 1").select("node"))
+        copies, single = screen(lines, copied, ["node"])
+        with settled(_earliest(copies, "node"), **_LIGHTLY) as originals:
+            yield single.unionByName(originals)
+
+
 def _distinct_crowds(shared: DataFrame) -> DataFrame:
     """The lines that share each block, with its pivot ``other``.
 
@@ -154,7 +173,7 @@ def _distinct_crowds(shared: DataFrame) -> DataFrame:
     )
     alike = crowds.where("size > 1").groupBy("other", "size", "digest")
     pivots = alike.agg(F.min("crowd").alias("crowd")).select("crowd", "other")
-    return skew_join(shared, pivots, "crowd")
+    return skew_join(shared, _hashed(pivots), "crowd")
 
 
 def _similar_lines(
@@ -172,10 +191,11 @@ def _similar_lines(
 
     search = partial(similar_pairs, min_similarity=min_similarity)
     followers = members.where("node != other")
-    with settled(_texts_of(docs, firsts.join(members, "node", "left_semi"))) as texts:
+    wanted = firsts.join(_hashed(members.select("node")), "node", "left_semi")
+    with settled(_texts_of(docs, wanted), **_LIGHTLY) as texts:
         pairs = followers.select("node", "other").distinct()
         groups = connected_groups(verified_links(pairs, texts, test))
-        lines = with_roots(texts.select("node", "length"), groups)
+        lines = _hashed(with_roots(texts.select("node", "length"), _hashed(groups)))
         crowds = settle_sparse(_divided_crowds(skew_join(followers.drop("other"), lines, "node")))
         has_few = F.col("outsiders") <= _FEW_OUTSIDERS
         listed = verified_links(_open_pairs(crowds.where(has_few), min_similarity), texts, test)
@@ -195,7 +215,7 @@ def _divided_crowds(members: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    return skew_join(members, crowds.where("outsiders > 0"), "crowd")
+    return skew_join(members, _hashed(crowds.where("outsiders > 0")), "crowd")
 
 
 def _open_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
@@ -205,7 +225,7 @@ def _open_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
     )
     spare = F.greatest("length", "other_length") * (1 - min_similarity) + 1
     return (
-        skew_join(members, outsiders, "crowd")
+        skew_join(members, _hashed(outsiders), "crowd")
         .where("root = main OR root < other_root")
         .where(F.abs(F.col("length") - F.col("other_length")) < spare)
         .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
@@ -213,26 +233,31 @@ def _open_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _repeated_keys(lines: DataFrame) -> DataFrame:
-    """The blocks that several lines have. They are shuffled as packed bytes, not as a row each."""
-    total = lines.agg(F.sum("n_blocks")).first()[0] or 0
-    shares = 1 + total // _KEYS_PER_SORT
+def _repeated_keys(lines: DataFrame, total: int) -> DataFrame:
+    """Of the ``total`` blocks, those that several lines have, cut to the bits that a sieve reads.
+
+    They are shuffled as packed bytes, not as a row each. Within a share, the last four tell a key.
+    """
+    width = min((1 << KEY_BITS) // (1 + total // _KEYS_PER_SORT), 1 << 32)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            keys = np.sort(from_binaries(batch["blocks"], "i8")[0])
+            keys = from_binaries(batch["blocks"], "i8")[0] & (1 << KEY_BITS) - 1
+            keys.sort()
             # Two copies show that a key repeats, so a very common one doesn't swell its share.
-            keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
-            share = keys // ((BLOCKS << BLOCK_BITS) // shares)
-            starts = np.flatnonzero(is_new(share))
-            yield share[starts], to_binaries(keys, np.append(starts, len(keys)))
+            keys = np.delete(keys, np.flatnonzero(keys[2:] == keys[:-2]))
+            bounds = np.searchsorted(keys, np.arange(0, (1 << KEY_BITS) + width, width))
+            shares = np.flatnonzero(np.diff(bounds))
+            yield shares, to_binaries(keys.astype(np.uint32), np.append(bounds[shares], len(keys)))
 
     def repeated(share: pa.Table) -> pa.Table:
-        keys = np.sort(from_binaries(share["keys"].combine_chunks(), "i8")[0])
-        return pa.table({"crowd": distinct(keys[~is_new(keys)])})
+        ends = np.sort(from_binaries(share["ends"].combine_chunks(), "u4")[0])
+        twice = distinct(ends[~is_new(ends)]).astype(np.int64)
+        least = share["share"][0].as_py() * width
+        return pa.table({"key": least + (twice - least) % (1 << 32)})
 
-    dealt = map_batches(lines.select("blocks"), deal, "share long, keys binary")
-    return dealt.groupBy("share").applyInArrow(repeated, "crowd long")
+    dealt = map_batches(lines.select("blocks"), deal, "share long, ends binary")
+    return dealt.groupBy("share").applyInArrow(repeated, "key long")
 
 
 def _keys_among(lines: DataFrame, shared: Sieve) -> DataFrame:
@@ -282,7 +307,7 @@ def _fingerprint(
     starts = words.starts[lines[:-1]]
     origins = words.text_at(starts)
     numbers = np.searchsorted(breaks, starts) - np.searchsorted(breaks, words.offsets)[origins]
-    voted = _simhash(hashes, words.ends - words.starts, lines)
+    voted = simhash(hashes, words.ends - words.starts, lines)
     short, remnants = _remnants(words, lines, min_similarity)
     blocks = np.insert(voted.ravel(), BLOCKS * (short + 1), remnants)
     bounds = bounds_of(BLOCKS + np.bincount(short, minlength=len(starts)))
@@ -290,60 +315,6 @@ def _fingerprint(
     return origins, [numbers, hash_runs(hashes, lines).view(np.int64), per_line]
 
 
-def _simhash(hashes: np.ndarray, sizes: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """Each line's blocks, each with its own number above its bits. A repeated word votes once.
-
-    A word's rank is a hash over its size, so it votes about as often as changing it costs edits.
-    """
-    count, size_bits = len(lines) - 1, np.uint64(8)
-    words = hashes >> np.uint64(32) << size_bits | np.minimum(sizes, 255).view(np.uint64)
-    entries = distinct(owners(lines).view(np.uint64) << _WORD_BITS | words)
-    line, words = entries >> _WORD_BITS, mix(entries & np.uint64((1 << _WORD_BITS) - 1))
-    # No word makes a quorum alone, or all lines that hold the same long one would meet.
-    sizes = np.minimum(entries.astype(np.uint8), _QUORUM_BYTES // 2).astype(np.int64)
-    bounds = bounds_of(np.bincount(line.view(np.int64), minlength=count))
-    totals = sums(sizes, bounds)
-    quorum = np.ceil(_QUORUM_SHARE * totals).astype(np.int64).clip(_LEAST_QUORUM, _QUORUM_BYTES)
-    quorum = np.minimum(quorum, totals)
-    # A last entry, which ranks after all words, fills up the shorter lines of a lot.
-    words, counts = np.append(words, np.uint64(0)), np.diff(bounds)
-    scale = np.append(256 // sizes, 0).view(np.uint64) << size_bits
-    frame = np.append(sizes, -256).view(np.uint64)
-    block_seeds = seeds(BLOCKS) | np.uint64(1)
-
-    def elect(lot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The votes and turnout per line and block. The lot's last line has the most words."""
-        turns = np.arange(counts[lot[-1]])
-        chosen = np.where(turns < counts[lot, None], bounds[lot, None] + turns, -1).ravel()
-        ranked = block_seeds[:, None] * words[chosen]
-        ranked >>= np.uint64(40)
-        ranked *= scale[chosen]
-        ranked |= frame[chosen]
-        ranked = ranked.reshape(-1, len(turns))
-        ranked.sort()
-        rows = np.arange(len(ranked)).reshape(BLOCKS, -1).T.ravel()
-        turnout = _turnout(ranked, np.tile(quorum[lot], BLOCKS))[rows]
-        voters = ranked.take(ranges(len(turns) * rows, turnout))
-        return mix(voters ^ np.repeat(np.tile(block_seeds, len(lot)), turnout)), turnout
-
-    blocks, order = np.empty((count, BLOCKS), np.int64), np.argsort(counts)
-    cuts = is_new(np.cumsum(counts[order]) // _WORDS_PER_SORT) | is_new(np.frexp(counts[order])[1])
-    if ballots := [elect(lot) for lot in np.split(order, np.flatnonzero(cuts))[1:]]:
-        blocks[order] = _majority(*map(np.concatenate, zip(*ballots))).reshape(-1, BLOCKS)
-    return blocks & (1 << BLOCK_BITS) - 1 | np.arange(BLOCKS) << BLOCK_BITS
-
-
-def _turnout(ranked: np.ndarray, quorum: np.ndarray) -> np.ndarray:
-    """How many words of each row it takes to hold its quorum. A word's last byte is its size."""
-    missing, turnout = quorum.astype(np.int16), np.zeros(len(ranked), np.int8)
-    for words in ranked.T:
-        if not (is_open := missing > 0).any():
-            break
-        turnout += is_open
-        missing -= words.astype(np.uint8)
-    return turnout.astype(np.int64)
-
-
 def _remnants(words: Words, lines: np.ndarray, min_similarity: float) -> tuple[np.ndarray, ...]:
     """Numbers of short lines, each with a hash of what some deletions leave of that line.
 
@@ -372,23 +343,3 @@ def _remnant_weights(length: int, min_similarity: float) -> np.ndarray:
     for row, kept in zip(weights, choices, strict=True):
         row[list(kept)] = factors[: len(kept)]
     return weights
-
-
-def _majority(votes: np.ndarray, turnout: np.ndarray) -> np.ndarray:
-    """Per non-empty list of 64-bit votes, the bits that most of them set.
-
-    A hash of all the votes breaks ties, or the second of two voters would have no say.
-    Lists of one length are counted together, in a word per count with the bits that reached it.
-    """
-    starts, wins = bounds_of(turnout), np.empty(len(turnout), np.uint64)
-    for size in np.flatnonzero(np.bincount(turnout)):
-        lists = np.flatnonzero(turnout == size)
-        cast = list(votes.take(starts[lists] + np.arange(size)[:, None]))
-        if size % 2 == 0:
-            cast.append(mix(sum(cast)))
-        reached = np.zeros((size // 2 + 1, len(lists)), np.uint64)
-        for vote in cast:
-            reached[1:] |= reached[:-1] & vote
-            reached[0] |= vote
-        wins[lists] = reached[-1]
-    return wins.view(np.int64)

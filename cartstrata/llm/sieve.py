@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # 32 MB however many keys there are. Beyond some 50 million keys it just lets more rows through.
 _WORDS = 1 << 22
 _BIT_SHIFTS = (22, 28, 34)
+# Keys that agree in this many low bits are the same to a sieve.
+KEY_BITS = _BIT_SHIFTS[-1] + 6
 
 
 @dataclass(frozen=True)
@@ -31,5 +33,9 @@ class Sieve:
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """True for every key that was added, and for few others."""
-        bits = np.bitwise_or.reduce([1 << (keys >> shift & 63) for shift in _BIT_SHIFTS])
-        return self.words.value[keys & (_WORDS - 1)] & bits == bits
+        words = self.words.value.take(keys & (_WORDS - 1))
+        passed = (words >> (keys >> _BIT_SHIFTS[0] & 63) & 1).astype(bool)
+        for shift in _BIT_SHIFTS[1:]:
+            left = np.nonzero(passed)
+            passed[left] = words[left] >> (keys[left] >> shift & 63) & 1
+        return passed

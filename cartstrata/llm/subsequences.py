@@ -86,14 +86,16 @@ def _advance(
     """
     # A shift by all 64 bits leaves nothing, so no carry crosses from one pair to the next.
     shifts = np.where(follows[1:], _SPAN, 64).astype(np.uint64)
-    for symbols in read:
-        matches = places.take(slots + symbols)
-        matches &= column
-        total = column + matches
-        total[1:] += total[:-1] >> shifts
-        column ^= matches
-        column |= total
-        column &= _FULL
+    total, full = np.empty_like(column), np.array(_FULL)
+    earlier, later, rows = total[:-1], total[1:], 1 + _LOT_WORDS // len(column)
+    for start in range(0, len(read), rows):
+        for matches in places.take(slots + read[start : start + rows]):
+            matches &= column
+            np.add(column, matches, total)
+            later += earlier >> shifts
+            column ^= matches
+            column |= total
+            column &= full
     return column
 
 

@@ -223,3 +223,34 @@ def test_distance_within_a_moving_band_equals_the_textbook(monkeypatch, strip):
         for limit in (distance // 2, distance - 1, distance, distance + 1, 1_000):
             found = levenshtein(one, other, limit)
             assert found == distance or limit < found < distance
+
+
+def test_lightly_edited_lines_are_confirmed_without_being_read_in_full(monkeypatch):
+    ruling_out = Mock(wraps=edit_distance.least_edits)
+    monkeypatch.setattr(edit_distance, "least_edits", ruling_out)
+    ones = [prose(seed, 60) for seed in range(50)]
+    others = [edited(text, seed, 1) for seed, text in enumerate(ones)]
+    assert edit_distance.are_similar(ones, others, 0.8).all()
+    assert sum(len(call.args[0]) for call in ruling_out.call_args_list) == 0
+
+
+@pytest.mark.parametrize("limit", [0, 1, 7, 30, 31, 38, 39, 90])
+def test_distances_of_bands_side_by_side_equal_the_textbook(limit):
+    chance, pairs = random.Random(limit), [("", ""), ("a" * limit, "")]
+    while len(pairs) < 40:
+        parts = ["".join(chance.choices("ab 語", k=chance.randrange(40))) for _ in range(3)]
+        one, other = ("".join(chance.choices(parts, k=chance.randrange(1, 5))) for _ in range(2))
+        if 0 <= len(one) - len(other) <= limit:
+            pairs.append((one, other))
+    found = edit_distance._least_distances(*np.array(pairs, object).T, limit)
+    expected = [min(textbook_distance(*pair), limit + 1) for pair in pairs]
+    assert found.clip(max=limit + 1).tolist() == expected
+
+
+@pytest.mark.parametrize("total", [1, 700 << 20])
+def test_repeated_blocks_are_found_however_many_shares_there_are(spark, total):
+    last = (1 << line_dedup.KEY_BITS) - 1
+    keys = np.append([0, last], np.random.default_rng(0).integers(1 << 61, size=1_000))
+    rows = [(keys[:size].tobytes(),) for size in (1_002, 300, 10, 10, 10)]
+    found = line_dedup._repeated_keys(spark.createDataFrame(rows, "blocks binary"), total)
+    assert sorted(key for (key,) in found.collect()) == sorted(keys[:300] & last)
